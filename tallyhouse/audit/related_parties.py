@@ -1,0 +1,186 @@
+"""Ties between accounts and between entities: shared credentials, and loans inside the group.
+
+A number or phone may be shared by very many accounts. Its holders are therefore never paired with
+each other or with its payers; the shared value stands between them as a node of its own.
+"""
+
+from __future__ import annotations
+
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.numbers import or_zero, total_or_zero
+from tallyhouse.functions.text import account_key, upper_text
+from tallyhouse.layout import LOANS
+from tallyhouse.operators.graphs import connected_components, strong_components
+from tallyhouse.schemas import ACCOUNT
+from tallyhouse.sources.scratch import Scratch, checkpoint
+
+_LINKING_COLUMNS = ("account_no", "login_name", "phone")
+
+
+def linked_account_groups(accounts: DataFrame) -> DataFrame:
+    """Each account with the group that shared numbers, logins or phones tie it into, however indirectly.
+
+    A group is named after its smallest account. An account without ties is a group of one.
+    """
+    named = accounts.dropna(subset="account_alias").select(F.struct(*account_key()).alias("node"), *_LINKING_COLUMNS)
+    held = named.unpivot("node", list(_LINKING_COLUMNS), "column", "value").where(F.col("value") != "")
+    holders = held.groupBy("column", "value").agg(F.min("node").alias("src"), F.max("node").alias("last"))
+    shared = checkpoint(holders.where(F.col("src") != F.col("last")).drop("last"))
+    links = held.join(shared, ["column", "value"]).select("src", F.col("node").alias("dst"))
+
+    members = connected_components(links.where(F.col("src") != F.col("dst")))
+    groups = members.groupBy("component").agg(
+        F.min("node").alias("smallest"),
+        F.count("*").alias("group_accounts"),
+        F.count_distinct("node.entity").alias("group_entities"),
+    )
+    smallest = F.coalesce("smallest", "node")
+    return (
+        named.select("node")
+        .distinct()
+        .join(members.join(checkpoint(groups), "component"), "node", "left")
+        .fillna({"group_accounts": 1, "group_entities": 1})
+        .select(
+            "node.*",
+            *(smallest[name].alias(f"group_{label}") for name, label in zip(ACCOUNT, ("entity", "alias"))),
+            "group_accounts",
+            "group_entities",
+        )
+    )
+
+
+def intercompany_positions(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The converted loans between each pair of entities as each side booked them; `mismatch` should be 0.
+
+    The other side of a loan is the entity that registered its card. A card that several entities
+    registered names nobody, so its loans are left out.
+    """
+    owners = (
+        _card_holders(accounts)
+        .groupBy("card")
+        .agg(F.min("entity").alias("owner"), F.max("entity").alias("last_owner"))
+        .where(F.col("owner") == F.col("last_owner"))
+    )
+    loans = (
+        ledger.where(F.col("subject_l1") == LOANS)
+        .groupBy(upper_text("entity"), F.col("other_card").alias("card"))
+        .agg(
+            F.sum("amount_converted").alias("net"),
+            F.count("*").alias("entries"),
+            F.count_if(F.col("amount_converted").isNull()).alias("unconverted_entries"),
+        )
+    )
+    booker, owner, net = F.col("entity"), F.col("owner"), F.col("net")
+    return (
+        loans.join(owners, "card")
+        .where(booker != owner)
+        .groupBy(F.least(booker, owner).alias("entity_a"), F.greatest(booker, owner).alias("entity_b"))
+        .agg(
+            total_or_zero(F.when(booker < owner, net)).alias("net_a"),
+            total_or_zero(F.when(booker > owner, net)).alias("net_b"),
+            total_or_zero(net).alias("mismatch"),
+            *(F.sum(name).alias(name) for name in ("entries", "unconverted_entries")),
+        )
+    )
+
+
+def largest_entity(ledger: DataFrame) -> DataFrame:
+    """The one `entity` with the most ledger rows; on a tie, the first by name."""
+    sizes = ledger.groupBy(upper_text("entity")).agg(F.count("*").alias("entries"))
+    return sizes.orderBy(F.desc("entries"), "entity").limit(1).select("entity")
+
+
+def loan_chain_reach(ledger: DataFrame, accounts: DataFrame, sources: DataFrame) -> DataFrame:
+    """Every entity that the sources' money reaches through loans, with the fewest `hops` that takes.
+
+    `via` is the first by name of the lenders on such a shortest chain. Each pass follows only the
+    loans of the entities that the pass before reached.
+    """
+    with Scratch(ledger.sparkSession) as scratch:
+        loans, holders = scratch.save(_loans(ledger)), scratch.save(_card_holders(accounts))
+        start = sources.select(upper_text("entity"), F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via"))
+        reached = frontier = scratch.save(start)
+        for hops in count(1):
+            lent = loans.join(frontier, "entity", "semi").groupBy("card").agg(F.min("entity").alias("via"))
+            borrowers = holders.join(lent, "card").groupBy("entity").agg(F.min("via").alias("via"))
+            frontier = scratch.save(borrowers.join(reached, "entity", "anti").withColumn("hops", F.lit(hops)))
+            if frontier.isEmpty():
+                return checkpoint(reached)
+            reached = reached.unionByName(frontier)
+
+
+def circular_lending_groups(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The entities whose loans come back to them through others, grouped by the circle they are in.
+
+    `borrowers` counts the members of its own group that an entity lends to directly.
+    """
+    with Scratch(ledger.sparkSession) as scratch:
+        loans = scratch.save(_loans(ledger))
+        holders = scratch.save(_card_holders(accounts).distinct().join(loans, "card", "semi"))
+        components = strong_components(_lending_edges(loans, holders))
+
+        entities = components.where(~F.col("node.is_card")).select(F.col("node.name").alias("entity"), "component")
+        sizes = entities.groupBy("component").agg(F.min("entity").alias("group_entity"), F.count("*").alias("group_size"))
+        members = scratch.save(entities.join(scratch.save(sizes.where(F.col("group_size") > 1)), "component"))
+        groups = members.join(_direct_borrowers(members, loans, holders, scratch), "entity")
+        return checkpoint(groups.select("entity", "group_entity", "group_size", "borrowers"))
+
+
+def _loans(ledger: DataFrame) -> DataFrame:
+    """The distinct (entity, card) where the entity has paid a loan to that card."""
+    lent = ledger.where((F.col("subject_l1") == LOANS) & (F.col("amount") < 0) & (F.col("other_card") != ""))
+    return lent.select(upper_text("entity"), F.col("other_card").alias("card")).distinct()
+
+
+def _card_holders(accounts: DataFrame) -> DataFrame:
+    """(card, entity) for each register row with an account number."""
+    return accounts.where(F.col("account_no") != "").select(F.col("account_no").alias("card"), upper_text("entity"))
+
+
+def _lending_edges(loans: DataFrame, holders: DataFrame) -> DataFrame:
+    """Edges from lender to borrower; by way of the card where several entities registered it."""
+
+    def node(name: str, is_card: bool) -> Column:
+        return F.struct(F.lit(is_card).alias("is_card"), F.col(name).alias("name"))
+
+    cards = holders.groupBy("card").agg(F.min("entity").alias("holder"), (F.count("*") > 1).alias("shared"))
+    target = F.when(F.col("shared"), node("card", True)).otherwise(node("holder", False))
+    paid = loans.join(cards, "card").select(node("entity", False).alias("src"), target.alias("dst"))
+    passed_on = holders.join(cards.where("shared"), "card", "semi").select(node("card", True), node("entity", False))
+    return paid.union(passed_on)
+
+
+def _direct_borrowers(members: DataFrame, loans: DataFrame, holders: DataFrame, scratch: Scratch) -> DataFrame:
+    """(entity, borrowers): how many other members of its group hold a card that the entity pays.
+
+    The holders of a lender's most widely shared card are counted without being listed. Only those
+    of its other cards are listed, to leave out the ones already counted.
+    """
+    membership = members.select("entity", "component")
+    group_card = ["component", "card"]
+    held = scratch.save(holders.join(membership, "entity").withColumnRenamed("entity", "holder"))
+    widths = held.groupBy(*group_card).agg(F.count("*").alias("width"))
+    paid = scratch.save(loans.join(membership, "entity").join(widths, group_card))
+    widest = paid.groupBy("entity").agg(F.max(F.struct("width", "card")).alias("widest"))
+    holds = held.select("card", "holder")
+
+    other_cards = paid.join(widest, "entity").where(F.col("card") != F.col("widest.card"))
+    others = (
+        other_cards.join(held, group_card)
+        .where(F.col("holder") != F.col("entity"))
+        .select("entity", "widest.card", "holder")
+        .join(holds, ["card", "holder"], "anti")
+        .groupBy("entity")
+        .agg(F.count_distinct("holder").alias("others"))
+    )
+    own_cards = holds.select("card", F.col("holder").alias("entity"), F.lit(1).alias("itself"))
+    return (
+        widest.select("entity", "widest.*")
+        .join(own_cards, ["card", "entity"], "left")
+        .join(others, "entity", "left")
+        .select("entity", (F.col("width") - or_zero("itself") + or_zero("others")).alias("borrowers"))
+    )
