@@ -33,8 +33,7 @@ def position_of(cells: Column, header: str) -> Column:
 
 def has_headers(cells: Column, headers: Iterable[str]) -> Column:
     """Whether the sheet has every one of the headers."""
-    present = cells["header"]
-    return reduce(and_, (F.array_contains(present, header) for header in headers))
+    return reduce(and_, (position_of(cells, header) > 0 for header in headers))
 
 
 def cell_under(cells: Column, header: str) -> Column:
