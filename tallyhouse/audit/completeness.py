@@ -47,8 +47,7 @@ def repeated_ledger_entries(ledger: DataFrame) -> DataFrame:
     return (
         ledger.where(F.col("entry_ts").isNotNull() & (F.col("amount") != 0))
         .groupBy(upper_text("entity"), day, upper_text("account_alias"), "amount", "other_card", upper_text("memo"))
-        # A set of months stays tiny, and spares these wide rows the second shuffle of a distinct count.
-        .agg(F.count("*").alias("copies"), F.size(F.collect_set("period")).cast("bigint").alias("periods"))
+        .agg(F.count("*").alias("copies"), F.count_distinct("period").alias("periods"))
         .where(F.col("copies") > 1)
         .withColumn("excess_amount", (F.col("amount") * (F.col("copies") - 1)).cast(TOTAL))
     )

@@ -54,8 +54,8 @@ def unmapped_keys(facts: Mapping[Fact, DataFrame], accounts: DataFrame, mappings
 
     def unmatched(source: _Lookup) -> DataFrame:
         used = source.uses(("entity", "key_value"), "row_count")
-        known = source.keys_of(source.table, source.key)
-        missing = lookup(used, known, {name: F.col(name) for name in source.key}, "anti")
+        known = source.keys_of(source.table, source.key).distinct()
+        missing = lookup(used, known, source.key, "anti", spread_by=() if "entity" in source.key else ["entity"])
         return missing.select(F.lit(source.name).alias("lookup"), "*")
 
     return stack(map(unmatched, _lookups(facts, accounts, mappings)))

@@ -12,6 +12,7 @@ from tallyhouse.functions.numbers import line_total, or_zero, total, total_or_ze
 from tallyhouse.functions.text import account_key, upper_text
 from tallyhouse.layout import DEPOSIT, EXPENSE, WITHDRAWAL
 from tallyhouse.operators.facts import stack
+from tallyhouse.operators.projection import evaluate_once
 from tallyhouse.schemas import ACCOUNT, TOTAL
 
 PRICE_TOLERANCE = Decimal("0.01")
@@ -95,10 +96,9 @@ def report_ledger_reconciliation(report: DataFrame, ledger: DataFrame) -> DataFr
 
 def expense_price_mismatches(expenses: DataFrame) -> DataFrame:
     """The parsed expenses whose amount is more than a cent off the quantity times unit price in their memo."""
-    expected = line_total(F.col("quantity"), F.col("unit_price"))
+    priced = expenses.select("entity", "period", "entry_ts", "subject_l4", "quantity", "unit_price", "amount")
     return (
-        expenses.select("entity", "period", "entry_ts", "subject_l4", "quantity", "unit_price", "amount")
-        .withColumn("expected", expected)
+        evaluate_once(priced, expected=line_total(F.col("quantity"), F.col("unit_price")))
         .withColumn("difference", F.abs("amount") - F.col("expected"))
         .where(F.abs("difference") > F.lit(PRICE_TOLERANCE))
     )

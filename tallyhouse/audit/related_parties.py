@@ -15,6 +15,7 @@ from tallyhouse.functions.numbers import or_zero, total_or_zero
 from tallyhouse.functions.text import account_key, upper_text
 from tallyhouse.layout import LOANS
 from tallyhouse.operators.graphs import connected_components, strong_components
+from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import ACCOUNT
 from tallyhouse.sources.scratch import Scratch, checkpoint
 
@@ -64,6 +65,7 @@ def intercompany_positions(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
         .groupBy("card")
         .agg(F.min("entity").alias("owner"), F.max("entity").alias("last_owner"))
         .where(F.col("owner") == F.col("last_owner"))
+        .drop("last_owner")
     )
     loans = (
         ledger.where(F.col("subject_l1") == LOANS)
@@ -76,7 +78,7 @@ def intercompany_positions(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     booker, owner, net = F.col("entity"), F.col("owner"), F.col("net")
     return (
-        loans.join(owners, "card")
+        _by_card(loans, owners)
         .where(booker != owner)
         .groupBy(F.least(booker, owner).alias("entity_a"), F.greatest(booker, owner).alias("entity_b"))
         .agg(
@@ -106,7 +108,7 @@ def loan_chain_reach(ledger: DataFrame, accounts: DataFrame, sources: DataFrame)
         reached = frontier = scratch.save(start)
         for hops in count(1):
             lent = loans.join(frontier, "entity", "semi").groupBy("card").agg(F.min("entity").alias("via"))
-            borrowers = holders.join(lent, "card").groupBy("entity").agg(F.min("via").alias("via"))
+            borrowers = _by_card(holders, lent).groupBy("entity").agg(F.min("via").alias("via"))
             frontier = scratch.save(borrowers.join(reached, "entity", "anti").withColumn("hops", F.lit(hops)))
             if frontier.isEmpty():
                 return checkpoint(reached)
@@ -120,7 +122,7 @@ def circular_lending_groups(ledger: DataFrame, accounts: DataFrame) -> DataFrame
     """
     with Scratch(ledger.sparkSession) as scratch:
         loans = scratch.save(_loans(ledger))
-        holders = scratch.save(_card_holders(accounts).distinct().join(loans, "card", "semi"))
+        holders = scratch.save(_by_card(_card_holders(accounts), loans.select("card").distinct()).distinct())
         components = strong_components(_lending_edges(loans, holders))
 
         entities = components.where(~F.col("node.is_card")).select(F.col("node.name").alias("entity"), "component")
@@ -141,6 +143,11 @@ def _card_holders(accounts: DataFrame) -> DataFrame:
     return accounts.where(F.col("account_no") != "").select(F.col("account_no").alias("card"), upper_text("entity"))
 
 
+def _by_card(entity_cards: DataFrame, cards: DataFrame) -> DataFrame:
+    """Inner join to a table with one row per card, spreading a card's many entities over several tasks."""
+    return lookup(entity_cards, cards, ["card"], "inner", spread_by=["entity"])
+
+
 def _lending_edges(loans: DataFrame, holders: DataFrame) -> DataFrame:
     """Edges from lender to borrower; by way of the card where several entities registered it."""
 
@@ -149,8 +156,8 @@ def _lending_edges(loans: DataFrame, holders: DataFrame) -> DataFrame:
 
     cards = holders.groupBy("card").agg(F.min("entity").alias("holder"), (F.count("*") > 1).alias("shared"))
     target = F.when(F.col("shared"), node("card", True)).otherwise(node("holder", False))
-    paid = loans.join(cards, "card").select(node("entity", False).alias("src"), target.alias("dst"))
-    passed_on = holders.join(cards.where("shared"), "card", "semi").select(node("card", True), node("entity", False))
+    paid = _by_card(loans, cards).select(node("entity", False).alias("src"), target.alias("dst"))
+    passed_on = _by_card(holders, cards.where("shared")).select(node("card", True), node("entity", False))
     return paid.union(passed_on)
 
 
@@ -164,11 +171,11 @@ def _direct_borrowers(members: DataFrame, loans: DataFrame, holders: DataFrame,
     group_card = ["component", "card"]
     held = scratch.save(holders.join(membership, "entity").withColumnRenamed("entity", "holder"))
     widths = held.groupBy(*group_card).agg(F.count("*").alias("width"))
-    paid = scratch.save(loans.join(membership, "entity").join(widths, group_card))
+    paid = scratch.save(lookup(loans.join(membership, "entity"), widths, group_card, "inner", spread_by=["entity"]))
     widest = paid.groupBy("entity").agg(F.max(F.struct("width", "card")).alias("widest"))
     holds = held.select("card", "holder")
 
-    other_cards = paid.join(widest, "entity").where(F.col("card") != F.col("widest.card"))
+    other_cards = lookup(paid, widest, ["entity"], spread_by=["card"]).where(F.col("card") != F.col("widest.card"))
     others = (
         other_cards.join(held, group_card)
         .where(F.col("holder") != F.col("entity"))

@@ -14,8 +14,7 @@ from tallyhouse.operators.conversion import Rates
 from tallyhouse.operators.facts import prepare_stored
 from tallyhouse.operators.mappings import Mappings
 from tallyhouse.schemas import FACTS, Fact, Schema, ddl
-
-STREAM_BATCH_BYTES = 64 * 2**30
+from tallyhouse.sources.streams import file_stream
 
 
 @dataclass(frozen=True)
@@ -30,10 +29,9 @@ class Books:
         return self.spark.read.schema(ddl(schema)).parquet(f"{self.data_dir}/{name}.parquet")
 
     def stream_table(self, name: str, schema: Schema) -> DataFrame:
-        """A table as a stream of its files, in batches of bounded size."""
-        reader = self.spark.readStream.schema(ddl(schema)).option("maxBytesPerTrigger", STREAM_BATCH_BYTES)
+        """A table as a stream of its files."""
         # The stream source insists on a folder unless it is given a pattern, and a table may be one file.
-        return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
+        return file_stream(self.spark, schema).parquet(f"{self.data_dir}/{{{name}.parquet}}")
 
     def stored(self, fact: Fact) -> DataFrame:
         """A fact's rows of both tiers, in the entities' own currencies."""

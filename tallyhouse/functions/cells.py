@@ -1,7 +1,8 @@
 """Expressions over a sheet row's `cells`, an array of (header, kind, text) in column order.
 
 Sheets differ in their columns, so choosing columns is array work within each row. It needs no
-shuffle, and one plan serves every workbook.
+shuffle, and one plan serves every workbook. Lookups by header go through a column `headers`, which
+the caller sets once to the headers of `cells`.
 """
 
 from __future__ import annotations
@@ -21,29 +22,24 @@ def is_named(header: Column) -> Column:
     return header.isNotNull() & ~header.startswith(SCRATCH_HEADER_PREFIX)
 
 
-def named_cells(cells: Column) -> Column:
+def named_cells() -> Column:
     """The cells without those of scratch columns."""
-    return F.filter(cells, lambda cell: is_named(cell["header"]))
+    return F.filter("cells", lambda cell: is_named(cell["header"]))
 
 
-def position_of(cells: Column, header: str) -> Column:
-    """The place of a header, from 1; 0 if the sheet lacks it."""
-    return F.array_position(cells["header"], header).cast("int")
+def cells_through(header: str) -> Column:
+    """The cells up to and including a header's; none if the sheet lacks it."""
+    return F.slice("cells", 1, F.array_position("cells.header", header).cast("int"))
 
 
-def has_headers(cells: Column, headers: Iterable[str]) -> Column:
+def has_headers(headers: Iterable[str]) -> Column:
     """Whether the sheet has every one of the headers."""
-    return reduce(and_, (position_of(cells, header) > 0 for header in headers))
+    return reduce(and_, (F.array_position("headers", header) > 0 for header in headers))
 
 
-def cell_under(cells: Column, header: str) -> Column:
+def cell_under(header: str) -> Column:
     """The cell below a header; null if the sheet lacks it."""
-    return F.get(cells, position_of(cells, header) - 1)
-
-
-def cells_through(cells: Column, header: str) -> Column:
-    """The cells up to and including a header's; none if the sheet lacks it."""
-    return F.slice(cells, 1, position_of(cells, header))
+    return F.get("cells", F.array_position("headers", header) - 1)
 
 
 def number_text(cell: Column) -> Column:

@@ -29,25 +29,27 @@ def short_memo_fields(parts: Column) -> dict[str, Column]:
 
 
 def full_memo_fields(parts: Column) -> dict[str, Column]:
-    """The fields of a full memo, with the flags and currency details found in its note."""
+    """The fields of a full memo, with the flags found in its note. A garbled number is null."""
     fields = {name: F.get(parts, place) for place, name in enumerate(FULL_FORM)}
-    note = fields["note"]
     return {
         **fields,
         **{name: parse_grouped_number(fields[name]) for name in NUMBER_FIELDS},
-        "prepaid": keyword_flag(note, PREPAID_WORD),
-        "bundle": keyword_flag(note, BUNDLE_WORD),
-        **parse_fx_note(note),
+        "prepaid": keyword_flag(fields["note"], PREPAID_WORD),
+        "bundle": keyword_flag(fields["note"], BUNDLE_WORD),
     }
 
 
-def parse_fx_note(note: Column) -> dict[str, Column]:
-    """Currency, foreign amount and rate from a note such as ``预付*100USD*6.35``.
+def note_pieces(note: Column) -> Column:
+    """A note split at its asterisks, with ASCII digits; null if it has none."""
+    return F.when(note.contains("*"), F.split(ascii_digits(note), r"\*"))
+
+
+def foreign_payment_fields(pieces: Column) -> dict[str, Column]:
+    """Currency, foreign amount and rate from the pieces of a note such as ``预付*100USD*6.35``.
 
     These describe the payment and feed no conversion. Thousands separators aren't understood
     here: ``*1,200USD`` gives the amount 1 in the currency ``,USD``.
     """
-    pieces = F.split(ascii_digits(F.when(note.contains("*"), note)), r"\*")
     payment, rate = F.get(pieces, 1), F.get(pieces, 2)
     return {
         "memo_currency": F.regexp_replace(payment, r"[0-9().+?:]", ""),

@@ -26,7 +26,9 @@ def parse_number(text: Column, dtype: str = MONEY) -> Column:
 def parse_whole_number(text: Column) -> Column:
     """A count: ``12``, ``12.0`` and ``1e3`` are read, while ``12.5`` gives null."""
     exact = text.try_cast("decimal(38,19)")
-    return F.when(text.rlike(_DECIMAL_TEXT) & (exact % 1 == 0), exact.try_cast("bigint"))
+    whole = exact.try_cast("bigint")
+    # Nearly all counts are bare digits, and the first branch spares them the decimal arithmetic.
+    return F.when(text.rlike(r"^\d+\z"), text.try_cast("bigint")).when(text.rlike(_DECIMAL_TEXT) & (exact == whole), whole)
 
 
 def parse_grouped_number(text: Column, dtype: str = MEMO_NUMBER) -> Column:
@@ -36,7 +38,7 @@ def parse_grouped_number(text: Column, dtype: str = MEMO_NUMBER) -> Column:
 
 def first_number(text: Column, dtype: str = MEMO_NUMBER) -> Column:
     """The first unsigned number anywhere in the text: ``USD12.5`` gives 12.5."""
-    return F.regexp_substr(text, F.lit(r"\d+(?:\.\d+)?")).try_cast(dtype)
+    return F.regexp_extract(text, r"\d+(?:\.\d+)?", 0).try_cast(dtype)
 
 
 def extract_decimal(text: Column, dtype: str = MONEY) -> Column:
@@ -46,7 +48,7 @@ def extract_decimal(text: Column, dtype: str = MONEY) -> Column:
     decimal point are trusted, because bare digits in a remark are often not the figure.
     """
     plain = ascii_digits(F.replace(text, F.lit(",")))
-    embedded = F.regexp_substr(plain, F.lit(r"(?<!\d)\d+\.\d+")).try_cast(dtype)
+    embedded = F.regexp_extract(plain, r"(?<!\d)\d+\.\d+", 0).try_cast(dtype)
     return F.coalesce(parse_number(plain, dtype), embedded)
 
 

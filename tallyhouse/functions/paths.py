@@ -18,8 +18,8 @@ def file_name() -> Column:
 
 
 def folder() -> Column:
-    """The name of the folder that directly holds the file."""
-    return F.split_part("path", F.lit("/"), F.lit(-2))
+    """The name of the folder that directly holds the file; empty for a bare file name."""
+    return F.substring_index(F.substring_index(F.concat(F.lit("/"), "path"), "/", -2), "/", 1)
 
 
 def file_status() -> Column:

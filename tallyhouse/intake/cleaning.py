@@ -6,6 +6,8 @@ that can't be read gives null and its row stays; `errors` lists what was lost.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tallyhouse.functions.dates import truncate_to_day
 from tallyhouse.functions.text import null_tokens
 from tallyhouse.intake import sheets
 from tallyhouse.intake.report_grid import clean_daily_report
-from tallyhouse.layout import CURRENT, Layout
+from tallyhouse.layout import CURRENT, MEMO_CUTOVER, Layout
 from tallyhouse.operators.expenses import since_cutover, with_memo_fields
 from tallyhouse.schemas import BALANCE_FIELDS, BALANCES, LEDGER, MEMO_FIELDS, REPORT, Fact
 
@@ -24,9 +26,9 @@ def clean_ledger(rows: DataFrame, layout: Layout = CURRENT) -> DataFrame:
     return entries.withColumn("entry_ts", truncate_to_day(F.col("entry_ts"))) if layout.month_end else entries
 
 
-def clean_expenses(rows: DataFrame) -> DataFrame:
+def clean_expenses(rows: DataFrame, cutover: date = MEMO_CUTOVER) -> DataFrame:
     """The dated entries of the expense sheet. Memos since the cutover are parsed; older ones stay."""
-    return with_memo_fields(sheets.EXPENSES.records(rows), since_cutover())
+    return with_memo_fields(sheets.EXPENSES.records(rows), since_cutover(cutover))
 
 
 def clean_balances(rows: DataFrame, layout: Layout = CURRENT) -> DataFrame:

@@ -5,7 +5,9 @@ A bad file loses only that file, a bad sheet only that sheet, and a bad cell onl
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import reduce
 from operator import and_, or_
 
@@ -16,12 +18,14 @@ from tallyhouse.functions import paths
 from tallyhouse.functions.dates import parse_date
 from tallyhouse.intake import sheets as forms
 from tallyhouse.intake.report_grid import line_item, markers_of, report_cells, starts_with_items
-from tallyhouse.intake.sheets import BAD_DATE, BAD_NUMBER, Reader, SheetForm
+from tallyhouse.intake.sheets import BAD_NUMBER, PLACE, Reader, SheetForm
 from tallyhouse.layout import (
     ACCOUNT_SHEET,
     ALL_SHEETS,
+    AMOUNT_HEADER,
     BALANCE_SHEETS,
     CURRENT,
+    DATE_HEADER,
     EXPENSE_SHEET,
     LEDGER_SHEETS,
     MEMO_HEADER,
@@ -29,8 +33,9 @@ from tallyhouse.layout import (
     REPORT_SHEET,
     Layout,
 )
-from tallyhouse.operators.expenses import memo_faults, since_cutover
+from tallyhouse.operators.expenses import faulty_memos, since_cutover
 from tallyhouse.operators.facts import stack
+from tallyhouse.operators.projection import evaluate_once
 from tallyhouse.schemas import LOAD_ERRORS
 
 WRONG_WIDTH = "wrong_width"
@@ -43,8 +48,6 @@ BAD_DAY_HEADER = "bad_day_header"
 MALFORMED_MEMO = "malformed_memo"
 MISSING_RATE = "missing_rate"
 
-_PLACE = ("path", "sheet", "row_no")
-
 
 def load_errors(rows: DataFrame, layout: Layout = CURRENT, sheets: Sequence[str] = ALL_SHEETS) -> DataFrame:
     """Every rejected file, sheet, row and cell among the given sheets, with its reason."""
@@ -72,31 +75,36 @@ def decode_errors(decoded: DataFrame) -> DataFrame:
 
 def sheet_errors(rows: DataFrame, layout: Layout = CURRENT, sheets: Sequence[str] = ALL_SHEETS) -> DataFrame:
     """The files and sheets that give no records at all, one row each: (path, sheet, reason, detail)."""
-    sheet, cells = F.col("sheet"), F.col("cells")
+    sheet, wanted = F.col("sheet"), _forms_among(layout, sheets)
     is_report = sheet == REPORT_SHEET
-    checks = [(form.applies(), form.fits(form.counted_cells())) for form in _forms_among(layout, sheets)]
-    fits = _first_match([(is_report, starts_with_items(cells)), *checks])
-    markers = markers_of(layout).values()
+    if "error" not in rows.columns:
+        rows = rows.withColumns(dict.fromkeys(("error", "detail"), F.lit(None).cast("string")))
 
-    checked = rows.where(sheet.isin(*sheets) & cells.isNotNull()).select(
-        "path", "sheet", fits.alias("fits"), F.when(is_report, line_item(cells)).alias("item")
+    checked = _with_counted_cells(rows.where(sheet.isNull() | sheet.isin(*sheets)), wanted).withColumns(
+        {
+            "fits": _first_match([(is_report, starts_with_items()), *((f.applies(), f.fits()) for f in wanted)]),
+            "item": F.when(is_report, line_item()),
+        }
     )
+    markers = markers_of(layout).values()
     has_markers = reduce(and_, (F.bool_or(F.col("item").eqNullSafe(marker)) for marker in markers))
-    verdicts = checked.groupBy("path", "sheet").agg(F.bool_and("fits").alias("fits"), has_markers.alias("marked"))
+    verdicts = checked.groupBy("path", "sheet", "error", "detail").agg(
+        F.bool_and("fits").alias("fits"), has_markers.alias("marked")
+    )
 
     misfit = ~F.col("fits")
     faults = [
+        (F.isnotnull("error"), F.col("error"), F.col("detail")),
         (misfit & (sheet == ACCOUNT_SHEET), WRONG_WIDTH, f"needs exactly {len(forms.ACCOUNTS.readers)} named columns"),
         (misfit, MISSING_HEADER, "a needed header is absent, misspelt or out of place"),
         (is_report & ~F.col("marked"), MISSING_MARKER, "needs the items " + " and ".join(markers)),
     ]
-    rejected = verdicts.select(
+    return verdicts.select(
         "path",
         "sheet",
         _first_match((found, reason) for found, reason, _ in faults).alias("reason"),
         _first_match((found, detail) for found, _, detail in faults).alias("detail"),
     ).dropna(subset="reason")
-    return rejected.unionByName(decode_errors(rows)) if "error" in rows.columns else rejected
 
 
 def cell_errors(rows: DataFrame, layout: Layout = CURRENT, sheets: Sequence[str] = ALL_SHEETS) -> DataFrame:
@@ -105,39 +113,32 @@ def cell_errors(rows: DataFrame, layout: Layout = CURRENT, sheets: Sequence[str]
     Returns (path, sheet, row_no, header, text, reason).
     """
     wanted = _forms_among(layout, sheets)
-    cells, cell, header, offset = F.col("cells"), F.col("cell"), F.col("cell.header"), F.col("offset")
-    with_amounts = [form for form in wanted if "amount" in form.must_read]
-
-    counted = rows.where(F.col("sheet").isin(*sheets)).select(
-        *_PLACE, _first_match((form.applies(), form.counted_cells()) for form in wanted).alias("cells")
+    counted = _with_counted_cells(rows.where(F.col("sheet").isin([s for s in sheets if s != REPORT_SHEET])), wanted)
+    judged = evaluate_once(
+        counted.where(_first_match((form.applies(), form.fits()) for form in wanted)),
+        is_record=_first_match((form.applies(), form.is_record()) for form in wanted),
     )
-    sound = counted.where(_first_match((form.applies(), form.fits(cells)) for form in wanted))
-    judged = sound.withColumns(
-        {
-            "has_amount": forms.PLAIN_LEDGER.is_record(cells),
-            "is_record": _first_match((form.applies(), form.is_record(cells)) for form in wanted),
-        }
-    )
-    exploded = judged.select(*_PLACE, "has_amount", "is_record", F.posexplode("cells").alias("offset", "cell"))
-
-    def bound_to(columns: Iterable[tuple[SheetForm, list[str]]]) -> Column:
-        matches = (form.applies() & form.binds(names, header, offset) for form, names in columns if names)
-        return reduce(or_, matches, F.lit(False))
+    is_record, cell = F.col("is_record"), F.col("cell")
+    judged = evaluate_once(judged, has_amount=is_record | forms.PLAIN_LEDGER.is_record())
+    cells = judged.select(*PLACE, "is_record", "has_amount", F.posexplode("cells").alias("offset", "cell"))
 
     def read_by(reader: Reader) -> Column:
-        return bound_to((form, [name for name, used in form.readers.items() if used == reader]) for form in wanted)
+        columns = ((form, [name for name, used in form.readers.items() if used == reader]) for form in wanted)
+        return reduce(or_, (f.applies() & f.binds(names, cell["header"], F.col("offset")) for f, names in columns if names))
+
+    readers = list(dict.fromkeys(reader for form in wanted for reader in form.readers.values() if reader.failure))
+    checked = evaluate_once(cells, reader=_first_match((read_by(reader), n) for n, reader in enumerate(readers)))
 
-    filled, has_amount, is_record = cell["text"].isNotNull(), F.col("has_amount"), F.col("is_record")
-    fallible = dict.fromkeys(reader for form in wanted for reader in form.readers.values() if reader.failure)
+    filled, has_amount = cell["text"].isNotNull(), F.col("has_amount")
     reason = _first_match(
         [
-            (~has_amount & filled & bound_to((form, ["amount"]) for form in with_amounts), AMOUNT_NOT_NUMERIC),
-            (~is_record & has_amount & bound_to([(forms.EXPENSES, ["entry_ts"])]), UNDATED_EXPENSE),
-            (~is_record | ~filled, F.lit(None)),
-            *((read_by(reader), _why_unread(reader, cell)) for reader in fallible),
+            (is_record, F.when(filled, _why_unread(cell, readers, F.col("reader")))),
+            (~has_amount & filled & (cell["header"] == AMOUNT_HEADER), AMOUNT_NOT_NUMERIC),
+            (has_amount & forms.EXPENSES.applies() & (cell["header"] == DATE_HEADER), UNDATED_EXPENSE),
         ]
     )
-    return exploded.select(*_PLACE, "cell.header", "cell.text", reason.alias("reason")).dropna(subset="reason")
+    findings = evaluate_once(checked.dropna(subset="reader"), reason=reason).dropna(subset="reason")
+    return findings.select(*PLACE, "cell.header", "cell.text", "reason")
 
 
 def rejected_cells(rows: DataFrame) -> DataFrame:
@@ -151,7 +152,7 @@ def rejected_cells(rows: DataFrame) -> DataFrame:
 def report_errors(rows: DataFrame, layout: Layout = CURRENT) -> DataFrame:
     """Report cells that give no amount, and, once per sheet, headers that are no date."""
     cell = F.col("cell")
-    unread = F.when(cell["text"].isNotNull(), _why_unread(forms.STRICT_NUMBER, cell))
+    unread = F.when(cell["text"].isNotNull(), _why_unread(cell, [forms.STRICT_NUMBER], F.lit(0)))
     undated = F.when(parse_date(cell["header"]).isNull(), BAD_DAY_HEADER)
     findings = F.array(
         F.struct("row_no", cell["text"].alias("text"), unread.alias("reason")),
@@ -163,27 +164,37 @@ def report_errors(rows: DataFrame, layout: Layout = CURRENT) -> DataFrame:
 
 def memo_errors(rows: DataFrame) -> DataFrame:
     """The expenses since the cutover whose memo lacks a field or garbles a number; `detail` says which."""
-    expenses = forms.EXPENSES.records(rows).where(since_cutover())
-    return expenses.select(
-        *_PLACE,
+    needed = replace(forms.EXPENSES, readers={name: forms.EXPENSES.readers[name] for name in forms.EXPENSES.needed})
+    return faulty_memos(needed.records(rows).where(since_cutover())).select(
+        *PLACE,
         F.lit(MEMO_HEADER).alias("header"),
         F.col("memo").alias("text"),
         F.lit(MALFORMED_MEMO).alias("reason"),
-        memo_faults().alias("detail"),
-    ).where(F.col("detail") != "")
+        F.col("faults").alias("detail"),
+    )
 
 
 def _forms_among(layout: Layout, sheets: Sequence[str]) -> list[SheetForm]:
     return [form for form in forms.forms_of(layout) if set(form.sheets) & set(sheets)]
 
 
-def _why_unread(reader: Reader, cell: Column) -> Column:
-    """Why a filled cell gives no value; null if it gives one."""
-    unread = F.when(reader(cell).isNull(), reader.failure)
-    return F.when(cell["kind"] != "number", TEXT_MEASURE).otherwise(unread) if reader.numbers_only else unread
+def _with_counted_cells(rows: DataFrame, wanted: list[SheetForm]) -> DataFrame:
+    """Rows of several forms, each with the cells that count in its own."""
+    cases = [(form.applies(), form.counted_cells()) for form in wanted]
+    return forms.with_cells(rows, _first_match([*cases, (F.lit(True), F.col("cells"))]))
+
+
+def _why_unread(cell: Column, readers: Sequence[Reader], chosen: Column) -> Column:
+    """Why a filled cell gives no value when the reader at index `chosen` reads it; null if it gives one."""
+    strict = [index for index, reader in enumerate(readers) if reader.numbers_only]
+    by_rule = defaultdict(list)
+    for index, reader in enumerate(readers):
+        by_rule[reader.parse, reader.failure].append(index)
+    failures = ((chosen.isin(found) & parse(cell["text"]).isNull(), why) for (parse, why), found in by_rule.items())
+    return _first_match([(chosen.isin(strict) & (cell["kind"] != "number"), TEXT_MEASURE), *failures])
 
 
-def _first_match(cases: Iterable[tuple[Column, Column | str]]) -> Column:
+def _first_match(cases: Iterable[tuple[Column, object]]) -> Column:
     """The value of the first case whose condition holds; null if none does."""
     first, *others = cases
     return reduce(lambda chosen, case: chosen.when(*case), others, F.when(*first))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import paths
 from tallyhouse.functions.text import upper_text
 from tallyhouse.operators.joins import lookup
-from tallyhouse.periods import closing_period, open_periods, relative_period
+from tallyhouse.periods import OPEN_MONTHS, closing_period, open_periods, relative_period
 from tallyhouse.sources.workbooks import select_workbooks
 
 
@@ -45,6 +45,21 @@ def retired_workbooks(files: DataFrame, as_of: date) -> DataFrame:
     return lookup(retired, continuing, keys, spread_by=["file_name"]).fillna({"entity_continues": False})
 
 
+def late_workbook_saves(files: DataFrame) -> DataFrame:
+    """The workbooks saved after their month had left the open tier, with the `days_late`.
+
+    No refresh reads them any more, so a change made after the close is missing from the books until
+    the month is reloaded.
+    """
+    closed_on = F.add_months("period", OPEN_MONTHS)
+    days_late = F.datediff(F.col("modified_at").cast("date"), closed_on)
+    return (
+        select_workbooks(files)
+        .where(days_late >= 0)
+        .select("path", "entity", "period", "modified_at", closed_on.alias("closed_on"), days_late.alias("days_late"))
+    )
+
+
 def latest_snapshot(files: DataFrame, as_of: date) -> DataFrame:
     """The `path` of each workbook that the account register is taken from.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse import layout
 from tallyhouse.books import Books
 from tallyhouse.defaults import FIRST_WORKBOOK_PERIOD, RUN_DATE
+from tallyhouse.functions import paths
 from tallyhouse.functions.dates import entry_day
 from tallyhouse.intake import cleaning, errors, inventory, profiling, register_history, report_grid
 from tallyhouse.layout import CURRENT, HISTORY, Layout
@@ -36,6 +37,17 @@ def retired_workbooks(spark: SparkSession, data_dir: str, *, as_of: date = RUN_D
     return inventory.retired_workbooks(Books(spark, data_dir).workbook_files, as_of)
 
 
+def late_workbook_saves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the workbooks saved after their month was no longer open, which may need a reload."""
+    return inventory.late_workbook_saves(Books(spark, data_dir).workbook_files)
+
+
+def register_sources(spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE) -> DataFrame:
+    """List the workbooks that the account register comes from, to see whose accounts are a month old."""
+    sources = inventory.latest_snapshot(Books(spark, data_dir).workbook_files, as_of)
+    return sources.select("path", paths.entity(), paths.period())
+
+
 def decode_workbooks(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Decode every workbook into its non-blank cells. Writes `sheet_rows` and `load_errors`."""
     folder = output_folder(spark, output_dir)

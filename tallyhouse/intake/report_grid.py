@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse import layout as labels
 from tallyhouse.functions import paths
-from tallyhouse.functions.cells import cell_under, is_named, named_cells, number_text, position_of
+from tallyhouse.functions.cells import cell_under, cells_through, is_named, number_text
 from tallyhouse.functions.dates import parse_date
-from tallyhouse.intake.sheets import STRICT_NUMBER
+from tallyhouse.intake.sheets import PLACE, STRICT_NUMBER
 from tallyhouse.layout import CURRENT, ITEM_HEADER, REPORT_SHEET, Layout
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.projection import evaluate_once
 from tallyhouse.periods import day_header, folder_name
 
 
@@ -24,18 +25,19 @@ def markers_of(layout: Layout) -> dict[str, str]:
     return {"section_start": labels.DISTRIBUTABLE_CASH_ITEM, "section_end": labels.BAD_DEBT_ITEM}
 
 
-def starts_with_items(cells: Column) -> Column:
+def starts_with_items() -> Column:
     """Whether the first named column is that of the line items, as a report needs."""
-    return F.get(named_cells(cells), 0)["header"].eqNullSafe(ITEM_HEADER)
+    leading = F.filter(cells_through(ITEM_HEADER), lambda cell: is_named(cell["header"]))
+    return F.size(leading) == 1
 
 
-def line_item(cells: Column) -> Column:
+def line_item() -> Column:
     """The line item of a report row; null if it is blank."""
-    return cell_under(cells, ITEM_HEADER)["text"]
+    return cell_under(ITEM_HEADER)["text"]
 
 
 def report_lines(rows: DataFrame, layout: Layout = CURRENT) -> DataFrame:
-    """The report rows that hold figures, as (path, sheet, row_no, cells, item).
+    """The report rows that hold figures, as (path, sheet, row_no, cells, headers, item).
 
     In the current layout the rows strictly between the two markers go; reversed markers remove
     nothing. In the history layout everything from the marker on goes. A marker's first row counts,
@@ -43,12 +45,12 @@ def report_lines(rows: DataFrame, layout: Layout = CURRENT) -> DataFrame:
 
     Marker rows are aggregated and joined back, because a window would sort whole sheets.
     """
-    cells, item, row_no = F.col("cells"), F.col("item"), F.col("row_no")
-    sheets = rows.where(F.col("sheet") == REPORT_SHEET).select("path", "sheet", "row_no", "cells")
-    lines = sheets.withColumn("item", line_item(cells)).where(item.isNotNull())
+    item, row_no = F.col("item"), F.col("row_no")
+    sheets = rows.where(F.col("sheet") == REPORT_SHEET).select(*PLACE, "cells", F.col("cells.header").alias("headers"))
+    lines = evaluate_once(sheets, item=line_item()).where(item.isNotNull())
 
     markers = markers_of(layout)
-    marker_rows = lines.where(item.isin(*markers.values()) & starts_with_items(cells))
+    marker_rows = lines.where(item.isin(*markers.values()) & starts_with_items())
     first_rows = (F.min(F.when(item == marker, row_no)).alias(name) for name, marker in markers.items())
     sections = marker_rows.groupBy("path").agg(*first_rows).dropna()
 
@@ -66,14 +68,13 @@ def report_cells(rows: DataFrame, layout: Layout = CURRENT) -> DataFrame:
     """
     cells = F.col("cells")
     if layout.cutoff:
-        last = position_of(cells, day_header(layout.cutoff))
-        cells = F.when(last > 0, F.slice(cells, 1, last)).otherwise(cells)
-    place = ("path", "sheet", "row_no")
-    lines = report_lines(rows, layout).select(*place, paths.entity(), paths.period(), "item", cells.alias("cells"))
-    grid = lines.select(*place, "entity", "period", "item", F.posexplode("cells").alias("offset", "cell"))
+        last_day = day_header(layout.cutoff)
+        cells = F.when(F.array_contains("cells.header", last_day), cells_through(last_day)).otherwise(cells)
+    lines = report_lines(rows, layout).select(*PLACE, paths.entity(), paths.period(), "item", cells.alias("cells"))
+    grid = lines.select(*PLACE, "entity", "period", "item", F.posexplode("cells").alias("offset", "cell"))
     header = F.col("cell.header")
     days = grid.where(is_named(header) & (header != ITEM_HEADER))
-    return days.select(*place, (F.col("offset") + 1).alias("col_no"), "entity", "period", "item", "cell")
+    return days.select(*PLACE, (F.col("offset") + 1).alias("col_no"), "entity", "period", "item", "cell")
 
 
 def clean_daily_report(rows: DataFrame, layout: Layout = CURRENT) -> DataFrame:
@@ -92,7 +93,7 @@ def zero_profit_alerts(rows: DataFrame, cutoff: date) -> DataFrame:
     profit line counts, and a blank or text cell there raises no alert.
     """
     lines = report_lines(rows.where(paths.folder() == folder_name(cutoff)))
-    profit = number_text(cell_under(F.col("cells"), day_header(cutoff))).try_cast("double")
+    profit = number_text(cell_under(day_header(cutoff))).try_cast("double")
     first_profit = lines.where(F.col("item") == labels.PROFIT_ITEM).groupBy("path")
     return (
         first_profit.agg(F.min_by(profit, "row_no").alias("profit"))

@@ -21,6 +21,9 @@ from tallyhouse.functions.dates import parse_date, parse_loose_date, parse_times
 from tallyhouse.functions.numbers import extract_decimal, parse_number, parse_whole_number
 from tallyhouse.functions.text import null_tokens, strip_identifier
 from tallyhouse.layout import HEADERS, Layout
+from tallyhouse.operators.projection import evaluate_once
+
+PLACE = ("path", "sheet", "row_no")
 
 BAD_DATE = "bad_date"
 BAD_NUMBER = "bad_number"
@@ -82,56 +85,59 @@ class SheetForm:
         return F.col("sheet").isin(*self.sheets)
 
     def counted_cells(self) -> Column:
-        """The part of a row's `cells` that columns may bind to."""
-        return cells_through(F.col("cells"), self.last_header) if self.last_header else F.col("cells")
+        """The part of a row's `cells` that columns may bind to. The methods below expect only these."""
+        return cells_through(self.last_header) if self.last_header else F.col("cells")
 
-    def fits(self, cells: Column) -> Column:
-        """Whether the counted cells have the columns that the form needs."""
-        return has_headers(cells, (HEADERS[name] for name in self.needed))
+    def fits(self) -> Column:
+        """Whether the sheet has the columns that the form needs."""
+        return has_headers(HEADERS[name] for name in self.needed)
 
-    def cell(self, cells: Column, name: str) -> Column:
-        """The one of the counted cells that a column binds to."""
-        return cell_under(cells, HEADERS[name])
+    def cell(self, name: str) -> Column:
+        """The cell that a column binds to."""
+        return cell_under(HEADERS[name])
 
     def binds(self, names: list[str], header: Column, offset: Column) -> Column:
-        """Whether the counted cell with this header and offset binds to one of the named columns."""
+        """Whether the cell with this header and offset binds to one of the named columns."""
         return header.isin([HEADERS[name] for name in names])
 
-    def value(self, cells: Column, name: str) -> Column:
-        """A column's typed value, read from the counted cells."""
-        return self.readers[name](self.cell(cells, name))
-
-    def is_record(self, cells: Column) -> Column:
+    def is_record(self) -> Column:
         """Whether a row holds a record, as opposed to a blank line, a label or a total."""
-        required = [self.value(cells, name) for name in self.must_read]
-        required += [self.cell(cells, name)["text"] for name in self.must_fill]
+        required = [self.readers[name](self.cell(name)) for name in self.must_read]
+        required += [self.cell(name)["text"] for name in self.must_fill]
         return reduce(and_, map(F.isnotnull, required))
 
     def records(self, rows: DataFrame) -> DataFrame:
         """The typed records in the sheets of this form, each with its place, entity and period."""
-        cells = F.col("cells")
-        counted = rows.where(self.applies()).withColumn("cells", self.counted_cells())
-        values = (self.value(cells, name).alias(name) for name in self.readers)
-        kept = counted.where(self.fits(cells) & self.is_record(cells))
-        return kept.select("path", "sheet", "row_no", paths.entity(), paths.period(), *values)
+        sound = with_cells(rows.where(self.applies()), self.counted_cells()).where(self.fits())
+        bound = evaluate_once(sound, **{name: self.cell(name) for name in self.readers})
+        for name in self.must_fill:
+            bound = bound.where(F.isnotnull(f"{name}.text"))
+        typed = evaluate_once(bound, **{name: read(F.col(name)) for name, read in self.readers.items()})
+        tagged = evaluate_once(typed.dropna(subset=self.must_read), entity=paths.entity(), period=paths.period())
+        return tagged.select(*PLACE, "entity", "period", *self.readers)
 
 
 class PositionalForm(SheetForm):
     """A kind of sheet whose named columns are taken in order, whatever their headers say."""
 
     def counted_cells(self) -> Column:
-        return named_cells(F.col("cells"))
+        return named_cells()
 
-    def fits(self, cells: Column) -> Column:
-        return F.size(cells) == len(self.readers)
+    def fits(self) -> Column:
+        return F.size("cells") == len(self.readers)
 
-    def cell(self, cells: Column, name: str) -> Column:
-        return F.get(cells, list(self.readers).index(name))
+    def cell(self, name: str) -> Column:
+        return F.get("cells", list(self.readers).index(name))
 
     def binds(self, names: list[str], header: Column, offset: Column) -> Column:
         return offset.isin([list(self.readers).index(name) for name in names])
 
 
+def with_cells(rows: DataFrame, cells: Column) -> DataFrame:
+    """The rows with `cells` narrowed to the given ones, and with their `headers`."""
+    return evaluate_once(rows, cells=cells, headers=cells["header"])
+
+
 PLAIN_LEDGER = SheetForm(
     sheets=layout.PLAIN_LEDGER_SHEETS,
     readers={

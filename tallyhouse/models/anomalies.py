@@ -45,33 +45,36 @@ def unusual_entry_scores(ledger: DataFrame) -> DataFrame:
             F.sum(F.pow("size", 2)).alias("size_squares"),
         )
     )
-    norms = counts.select(*_TRAITS)
-    for learned in (
-        _size_norms(counts),
-        _rarity(counts, ["owner"], "subject", "subject_score"),
-        _rarity(counts, ["owner"], "timing", "timing_score"),
-        _rarity(counts.where(F.col("party") != ""), ["owner", "subject"], "party", "counterparty_score"),
-    ):
-        norms = lookup(norms, learned, {name: F.col(name) for name in _TRAITS if name in learned.columns})
+    by_subject = _size_norms(counts).join(_rarity(counts, ["owner"], "subject", "subject_score"), ["owner", "subject"])
+    by_timing = _rarity(counts, ["owner"], "timing", "timing_score")
+    by_party = _rarity(counts.where(F.col("party") != ""), ["owner", "subject"], "party", "counterparty_score")
+    norms = lookup(counts.select(*_TRAITS), by_subject, ["owner", "subject"], spread_by=["party"])
+    norms = lookup(norms, by_timing, ["owner", "timing"], spread_by=["party"])
+    norms = norms.join(by_party, ["owner", "subject", "party"], "left")
 
     deviation = F.pow(F.col("size") - F.col("size_mean"), 2) / F.col("size_variance")
     scores = {aspect: or_zero(f"{aspect}_score") for aspect in ASPECTS}
     strongest = F.greatest(*(F.struct(score.alias("score"), F.lit(name).alias("aspect")) for name, score in scores.items()))
     return (
-        lookup(entries, norms, {name: F.col(name) for name in _TRAITS}, spread_by=[])
+        entries.join(norms, _TRAITS, "left")
         .withColumn("amount_score", (_TAIL_DEGREES + 1) / 2 * F.log1p(deviation / _TAIL_DEGREES))
         .select(
             *_SHOWN,
             F.nullif(F.col("party"), F.lit("")).alias("counterparty"),
             "amount",
             "amount_converted",
-            *(F.round(score, 4).alias(f"{aspect}_score") for aspect, score in scores.items()),
-            F.round(sum(scores.values()), 4).alias("score"),
+            *(_four_places(score).alias(f"{aspect}_score") for aspect, score in scores.items()),
+            _four_places(sum(scores.values())).alias("score"),
             strongest["aspect"].alias("main_reason"),
         )
     )
 
 
+def _four_places(score: Column) -> Column:
+    """The score rounded in floating point; Spark's ``round`` would go through a decimal for every row."""
+    return F.rint(score * 1e4) / 1e4
+
+
 def _traits() -> dict[str, Column]:
     """What an entry is compared by. None is null, so all can serve as join keys."""
     moment = F.col("entry_ts")
@@ -112,5 +115,5 @@ def _rarity(counts: DataFrame, within: list[str], trait: str, score: str) -> Dat
     entries = F.col("entries")
     values = counts.groupBy(*within, trait).agg(F.sum(entries).cast("double").alias("entries"))
     typical = values.groupBy(*within).agg((F.sum(entries * entries) / F.sum(entries)).alias("typical"))
-    compared = lookup(values, typical, {name: F.col(name) for name in within})
+    compared = lookup(values, typical, within, spread_by=[trait])
     return compared.select(*within, trait, F.greatest(F.log(F.col("typical") / entries), F.lit(0.0)).alias(score))

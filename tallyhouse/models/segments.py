@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.text import upper_text
 from tallyhouse.layout import EXPENSE
+from tallyhouse.schemas import TOTAL
 from tallyhouse.sources.scratch import checkpoint
 
 SEGMENTS = 4
@@ -33,13 +34,14 @@ def entity_cost_segments(ledger: DataFrame, segments: int = SEGMENTS) -> DataFra
     if not subjects:
         return spending.select("entity", "spend", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
-    amounts = F.array(*subjects)
+    # Shares are divided as decimals, so that equal mixes give exactly equal profiles.
+    shares = F.array(*((F.col(subject) / F.col("spend")).cast("double") for subject in subjects))
+    spend = F.aggregate(F.array(*subjects), F.lit(0).cast(TOTAL), lambda so_far, part: so_far + part)
     profiles = checkpoint(
         by_subject.toDF("entity", *subjects)
         .fillna(0)
-        .withColumn("spend", F.aggregate(amounts, F.lit(0).cast(spending.schema["spend"].dataType), lambda a, b: a + b))
-        .withColumn("profile", F.transform(amounts, lambda part: part.cast("double") / F.col("spend").cast("double")))
-        .select("entity", "spend", "profile", array_to_vector(F.col("profile")).alias("features"))
+        .withColumn("spend", spend)
+        .select("entity", "spend", shares.alias("profile"), array_to_vector(shares).alias("features"))
         .sortWithinPartitions("entity")
     )
     model = KMeans(k=segments, predictionCol="segment", tol=1e-4, maxIter=300, seed=0).fit(profiles)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import upper_text
+from tallyhouse.sources.scratch import checkpoint
 
 TERM_BUCKETS = 2**16
 
@@ -29,18 +30,15 @@ def train_subject_model(expenses: DataFrame) -> PipelineModel | None:
     Terms are hashed, so the model's size depends only on the number of subjects. Recurring memos
     are learned once, with their count as weight.
     """
-    examples = _distinct_memos(expenses.dropna(subset="subject_l3"), "subject_l3").persist()
-    try:
-        if examples.isEmpty():
-            return None
-        stages = [
-            StringIndexer(inputCol="subject_l3", outputCol="label", stringOrderType="alphabetAsc"),
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_BUCKETS),
-            NaiveBayes(weightCol="entries", smoothing=0.1),
-        ]
-        return Pipeline(stages=stages).fit(examples)
-    finally:
-        examples.unpersist()
+    examples = checkpoint(_distinct_memos(expenses.dropna(subset="subject_l3"), "subject_l3"))
+    if examples.isEmpty():
+        return None
+    stages = [
+        StringIndexer(inputCol="subject_l3", outputCol="label", stringOrderType="alphabetAsc"),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_BUCKETS),
+        NaiveBayes(weightCol="entries", smoothing=0.1),
+    ]
+    return Pipeline(stages=stages).fit(examples)
 
 
 def suggest_subjects(model: PipelineModel | None, expenses: DataFrame) -> DataFrame:

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.memos import FULL_FORM, NUMBER_FIELDS, full_memo_fields, memo_parts, short_memo_fields
+from tallyhouse.functions import memos
 from tallyhouse.functions.text import contains_any
 from tallyhouse.layout import EXPENSE, MEMO_CUTOVER, SHORT_MEMO_SUBJECTS
+from tallyhouse.operators.projection import evaluate_once
 from tallyhouse.schemas import MEMO_FIELDS
 
 
-def since_cutover() -> Column:
+def since_cutover(cutover: date = MEMO_CUTOVER) -> Column:
     """Whether an entry is dated when expense memos were already structured; null if undated."""
-    return F.col("entry_ts") >= F.lit(MEMO_CUTOVER).cast("timestamp_ntz")
+    return F.col("entry_ts") >= F.lit(cutover).cast("timestamp_ntz")
 
 
 def is_structured_expense() -> Column:
@@ -27,17 +30,9 @@ def with_memo_fields(entries: DataFrame, structured: Column) -> DataFrame:
     Other rows keep their memo and get nulls. `subject_l3` decides between the full and the short
     form. All three cases are branches of one projection, so the entries are scanned once.
     """
-    split = entries.withColumns(
-        {
-            "_parts": F.when(structured, memo_parts(F.col("memo"))),
-            "_short": F.when(structured, _uses_short_form()),
-        }
-    )
-    parts, is_short = F.col("_parts"), F.col("_short")
-    full, short = full_memo_fields(parts), short_memo_fields(parts)
-    fields = {name: F.when(is_short, short.get(name)).otherwise(full[name]) for name in MEMO_FIELDS}
     memo = F.when(structured, F.upper("memo")).otherwise(F.col("memo"))
-    return split.withColumns({"memo": memo, **fields}).drop("_parts", "_short")
+    parsed = _split_memos(entries, structured).withColumns({"memo": memo, **_memo_fields()})
+    return parsed.drop("_short", "_full", "_note")
 
 
 def structured_expenses(ledger: DataFrame) -> DataFrame:
@@ -45,26 +40,34 @@ def structured_expenses(ledger: DataFrame) -> DataFrame:
     return with_memo_fields(ledger.where(is_structured_expense()), F.lit(True))
 
 
-def memo_faults() -> Column:
-    """The names of the fields that a structured memo lacks or garbles; empty for a sound memo.
+def faulty_memos(expenses: DataFrame) -> DataFrame:
+    """The structured expenses whose memo lacks or garbles fields, with their names in `faults`.
 
     A field left empty on purpose is no fault, and neither is a missing note.
     """
-    parts = memo_parts(F.col("memo"))
-    full, short = full_memo_fields(parts), short_memo_fields(parts)
-    written = {name: F.get(parts, FULL_FORM.index(name)) for name in NUMBER_FIELDS}
-    full_faults = {
-        **{name: full[name].isNull() & ~text.eqNullSafe("") for name, text in written.items()},
-        "counterparty": full["counterparty"].isNull(),
-        **{name: full["note"].contains("*") & full[name].isNull() for name in ("foreign_amount", "memo_rate")},
+    fields = _memo_fields()
+    written = {name: F.get("_full", memos.FULL_FORM.index(name)) for name in memos.NUMBER_FIELDS}
+    expected = {
+        **{name: F.isnotnull("_full") & ~text.eqNullSafe("") for name, text in written.items()},
+        "counterparty": F.lit(True),
+        **dict.fromkeys(("foreign_amount", "memo_rate"), F.isnotnull("_note")),
     }
-    short_faults = {"counterparty": short["counterparty"].isNull()}
+    faults = F.concat_ws(", ", *(F.when(is_due & fields[name].isNull(), name) for name, is_due in expected.items()))
+    checked = evaluate_once(_split_memos(expenses, F.lit(True)), faults=faults)
+    return checked.where(F.col("faults") != "").select(*expenses.columns, "faults")
 
-    def listed(faults: dict[str, Column]) -> Column:
-        return F.concat_ws(", ", *(F.when(found, name) for name, found in faults.items()))
 
-    return F.when(_uses_short_form(), listed(short_faults)).otherwise(listed(full_faults))
+def _split_memos(entries: DataFrame, structured: Column) -> DataFrame:
+    """Add each structured memo's parts, as `_short` or as `_full`, and the pieces of a full memo's `_note`."""
+    parts, is_short = memos.memo_parts(F.col("memo")), contains_any(F.col("subject_l3"), SHORT_MEMO_SUBJECTS)
+    forms = {"_short": F.when(structured & is_short, parts), "_full": F.when(structured & ~is_short, parts)}
+    note = F.get("_full", memos.FULL_FORM.index("note"))
+    return entries.withColumns(forms).withColumn("_note", memos.note_pieces(note))
 
 
-def _uses_short_form() -> Column:
-    return contains_any(F.col("subject_l3"), SHORT_MEMO_SUBJECTS)
+def _memo_fields() -> dict[str, Column]:
+    """The memo fields of rows that `_split_memos` has prepared."""
+    fields = {**memos.full_memo_fields(F.col("_full")), **memos.foreign_payment_fields(F.col("_note"))}
+    for name, value in memos.short_memo_fields(F.col("_short")).items():
+        fields[name] = F.coalesce(fields[name], value)
+    return {name: fields[name] for name in MEMO_FIELDS}

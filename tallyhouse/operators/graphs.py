@@ -9,11 +9,17 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import cycles
 from tallyhouse.sources.scratch import Scratch, checkpoint
 
+EDGES_PER_TASK = 500_000
+
+cloudpickle.register_pickle_by_value(cycles)
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every end of an edge, ignoring direction. Component numbers are arbitrary.
@@ -28,8 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             ends = edges.select(F.explode(F.array("src", "dst")).alias("id"), F.least("src", "dst").alias("into"))
             merges.append(scratch.save(ends.groupBy("id").agg(F.min("into").alias("into"))))
             merged = _with_ends(edges, merges[-1]).where(F.col("src_into") != F.col("dst_into"))
-            ends = ("src_into", "dst_into")
-            edges = scratch.save(merged.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst")).distinct())
+            pair = ("src_into", "dst_into")
+            edges = scratch.save(merged.select(F.least(*pair).alias("src"), F.greatest(*pair).alias("dst")).distinct())
 
         members = nodes
         for merge in merges:
@@ -37,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return checkpoint(members.select("node", F.col("id").alias("component")))
 
 
-def strong_components(edges: DataFrame) -> DataFrame:
+def strong_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """(node, component), where nodes share a component exactly if each can reach the other.
 
     A node on no cycle is either alone in its component or left out.
@@ -45,17 +51,23 @@ def strong_components(edges: DataFrame) -> DataFrame:
     Each pass finds every node's lowest-numbered ancestor and descendant. Where the two are the same
     node, that node's component is settled. All members of any other component agree in both, so
     edges between nodes that disagree lie on no cycle, and the rest falls into independent pieces.
+    Pieces of at most `edges_per_task` edges are finished side by side; larger ones get another pass.
     """
     with Scratch(edges.sparkSession) as scratch:
         nodes, edges = _numbered(edges, scratch)
         settled = [nodes.select("id", F.col("id").alias("component")).limit(0)]
         while not edges.isEmpty():
-            lowest = _lowest_relatives(edges, scratch)
+            lowest = scratch.save(_lowest_relatives(edges, scratch))
             is_settled = F.col("ancestor") == F.col("descendant")
             settled.append(lowest.where(is_settled).select("id", F.col("ancestor").alias("component")))
+
             pieces = lowest.where(~is_settled).select("id", F.struct("ancestor", "descendant").alias("piece"))
-            inner = _with_ends(edges, scratch.save(pieces)).where(F.col("src_piece") == F.col("dst_piece"))
-            edges = scratch.save(inner.select("src", "dst"))
+            inner = _with_ends(edges, pieces).where(F.col("src_piece") == F.col("dst_piece"))
+            inner = scratch.save(inner.select(F.col("src_piece").alias("piece"), "src", "dst"))
+            large = scratch.save(inner.groupBy("piece").count().where(F.col("count") > edges_per_task))
+            small = inner.join(large, "piece", "anti").groupBy("piece")
+            settled.append(small.applyInArrow(cycles.components_of_piece, "id bigint, component bigint"))
+            edges = inner.join(large, "piece", "semi").drop("piece")
         return checkpoint(nodes.join(reduce(DataFrame.union, settled), "id").select("node", "component"))
 
 

@@ -7,19 +7,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 16
-
+from tallyhouse.session import broadcast_limit, estimated_bytes
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+SALTS = 16
 
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    on: Mapping[str, Column],
+    on: Mapping[str, Column] | Sequence[str],
     how: str = "left",
     spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
@@ -32,14 +28,18 @@ def lookup(
     free to split any of these tasks that is still too large.
 
     Args:
-        on: Each key column of `table`, with the expression over `rows` that must equal it.
+        on: Each key column of `table` with the expression over `rows` that must equal it, or just
+            the names if both sides have them.
         how: ``left``, ``inner``, ``semi`` or ``anti``.
         spread_by: Columns of `rows` that vary within a key; by default, its dates. The salt is
             their hash and not a random number, so a retried task sends each row the same way.
+            Pass ``()`` where rows are already summed so far that no key can be hot.
     """
+    if not isinstance(on, Mapping):
+        on = {name: F.col(name) for name in on}
     keys = {f"_key_{name}": value for name, value in on.items()}
     table = table.withColumnsRenamed(dict(zip(on, keys)))
-    if fits_broadcast(table):
+    if estimated_bytes(table) <= broadcast_limit(rows.sparkSession):
         table = F.broadcast(table)
     else:
         if spread_by is None:

@@ -6,6 +6,7 @@ Items match exactly. The other keys ignore case, and nothing is trimmed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +16,12 @@ from tallyhouse.functions.text import account_key, upper_text
 from tallyhouse.operators.joins import lookup
 
 
-def join_accounts(rows: DataFrame, accounts: DataFrame, *attributes: Column | str) -> DataFrame:
+def join_accounts(
+    rows: DataFrame, accounts: DataFrame, *attributes: Column | str, spread_by: Sequence[str] | None = None
+) -> DataFrame:
     """Add attributes of the registered account with the row's `entity` and `account_alias`."""
     keys = {"entity": F.upper("entity"), "account_alias": F.upper("account_alias")}
-    return lookup(rows, accounts.select(*account_key(), *attributes), keys)
+    return lookup(rows, accounts.select(*account_key(), *attributes), keys, spread_by=spread_by)
 
 
 @dataclass(frozen=True, eq=False)
@@ -29,9 +32,10 @@ class Mappings:
     provider_map: DataFrame
     subject_map: DataFrame
 
-    def join_entities(self, rows: DataFrame, *attributes: str) -> DataFrame:
+    def join_entities(self, rows: DataFrame, *attributes: str, spread_by: Sequence[str] | None = None) -> DataFrame:
         """Add attributes of the row's `entity`, such as its company and group."""
-        return lookup(rows, self.entity_map.select(upper_text("entity"), *attributes), {"entity": F.upper("entity")})
+        entities = self.entity_map.select(upper_text("entity"), *attributes)
+        return lookup(rows, entities, {"entity": F.upper("entity")}, spread_by=spread_by)
 
     def join_providers(self, rows: DataFrame) -> DataFrame:
         """Add the `provider_code` and `bank_tier` of the row's `provider`."""
@@ -41,4 +45,4 @@ class Mappings:
     def join_subjects(self, rows: DataFrame) -> DataFrame:
         """Add the three subject levels and the `account_code` of the row's `item`."""
         subjects = self.subject_map.select("item", "subject_l1", "subject_l2", "subject_l3", "account_code")
-        return lookup(rows, subjects, {"item": F.col("item")})
+        return lookup(rows, subjects, ["item"])

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_tasks
 from tallyhouse.sources.scratch import checkpoint
 
 ROWS_PER_BLOCK = 10_000
@@ -21,7 +22,8 @@ def total_before(
     even size instead. Each range is summed on its own and starts from the total of those before
     it, so only one row per range and partition is ever brought together.
 
-    `order_by` must be unique within a partition, and the partition columns must not be null.
+    `order_by` must be unique within a partition. This is meant for a few large partitions, such as
+    months, whose columns aren't null; that bounds the table of range totals, which is broadcast.
     """
     ranges = rows.repartitionByRange(*partition_by, *order_by).withColumn("_range", F.spark_partition_id())
     # Range bounds come from a sample, so both uses below must read the same stored copy.
@@ -35,7 +37,8 @@ def total_before(
     range_totals = ranges.groupBy(*keys).agg(F.sum(value).alias("_total"))
     offsets = range_totals.select(*keys, sum_so_far("_total", partition_by, ["_range"]).alias("_offset"))
     return (
-        ranges.join(offsets, keys)
+        ranges.join(F.broadcast(offsets), keys)
+        .repartitionById(shuffle_tasks(rows.sparkSession), "_range")
         .withColumn("total_before", F.col("_offset") + sum_so_far(value, keys, order_by))
         .select(*rows.columns, "total_before")
     )
@@ -51,6 +54,6 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     starts = F.explode(F.sequence(F.lit(1), copies, F.lit(ROWS_PER_BLOCK)))
     blocks = rows.where(copies > 0).withColumn("_first", starts)
     # An explicit task count keeps adaptive execution from merging blocks, which look tiny to it.
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = shuffle_tasks(rows.sparkSession)
     numbers = F.sequence("_first", F.least(F.col("_first") + (ROWS_PER_BLOCK - 1), copies))
     return blocks.repartition(tasks, *blocks.columns).withColumn("copy_no", F.explode(numbers)).drop("_first", count)

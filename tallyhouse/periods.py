@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+OPEN_MONTHS = 2
 REPORTING_LAG_DAYS = 2
 
 
@@ -26,7 +27,7 @@ def open_periods(as_of: date) -> list[date]:
 
 def closing_period(as_of: date) -> date:
     """The newest month that is no longer open on the run date."""
-    return relative_period(as_of, -2)
+    return relative_period(as_of, -OPEN_MONTHS)
 
 
 def cutoff_day(as_of: date, lag: int = REPORTING_LAG_DAYS) -> date:

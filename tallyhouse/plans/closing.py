@@ -80,6 +80,8 @@ def reload_periods(
     The months are replaced whole: an entity that no longer has a workbook loses its rows.
     """
     first, last = (date(as_of.year, month, 1) for month in (first_month, last_month))
+    if last > closing_period(as_of):
+        raise ValueError(f"{last:%Y-%m} isn't closed yet on {as_of}")
     backfill_history(files, rates, warehouse, first, last, layout=layout)
 
 

@@ -52,6 +52,12 @@ def daily_refresh(
     return control_totals(warehouse.read(tier=OPEN))
 
 
+def daily_refresh_preview(spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE) -> DataFrame:
+    """List every file, sheet, cell and missing rate that a daily refresh would log, changing no table."""
+    books = Books(spark, data_dir)
+    return refresh.preview_errors(books.workbook_files, books.rates, as_of)
+
+
 def account_register_refresh(
     spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from tallyhouse.periods import cutoff_day, open_periods
 from tallyhouse.plans.loading import Load, decoded_once
 from tallyhouse.schemas import FACTS, OPEN, Fact
 from tallyhouse.session import run_together
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.scratch import Scratch, checkpoint
 from tallyhouse.sources.tables import PartitionedTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sources.workbooks import require_workbooks, select_workbooks
@@ -55,6 +55,12 @@ def daily_refresh(files: DataFrame, rates: Rates, warehouse: Warehouse, as_of: d
     _record_newest_save(warehouse, workbooks)
 
 
+def preview_errors(files: DataFrame, rates: Rates, as_of: date) -> DataFrame:
+    """The load errors that `daily_refresh` would write, so that clerks can fix them beforehand."""
+    with decoded_once(select_workbooks(files, open_periods(as_of)), ALL_SHEETS) as rows:
+        return checkpoint(Load(rows, Layout(cutoff=cutoff_day(as_of)), rates).errors())
+
+
 def refresh_accounts(files: DataFrame, warehouse: Warehouse, as_of: date) -> None:
     """Rebuild only the account register, from each file's newest workbook. Writes `register_errors` too."""
     workbooks = require_workbooks(files, open_periods(as_of)).join(latest_snapshot(files, as_of), "path", "semi")

@@ -17,6 +17,7 @@ from tallyhouse.functions.text import account_key, upper_text
 from tallyhouse.layout import DEPOSIT, FROZEN_FUNDS, WITHDRAWAL
 from tallyhouse.operators.mappings import Mappings, join_accounts
 from tallyhouse.schemas import ACCOUNT, TOTAL
+from tallyhouse.sources.scratch import checkpoint
 
 IDLE_AFTER_DAYS = 30
 
@@ -129,7 +130,7 @@ def deposit_withdrawal_flows(ledger: DataFrame, mappings: Mappings) -> DataFrame
         .agg(*(F.sum(value).alias(name) for name, value in {**money, **counts}.items()))
     )
     return (
-        mappings.join_entities(entity_days, "company")
+        mappings.join_entities(entity_days, "company", spread_by=())
         .groupBy("company", "entry_day")
         .agg(*(total_or_zero(name).alias(name) for name in money), *(or_zero(F.sum(name)).alias(name) for name in counts))
     )
@@ -141,13 +142,14 @@ def provider_fee_rates(balances: DataFrame, accounts: DataFrame) -> DataFrame:
         total(or_zero("inflow") + or_zero("outflow")).alias("volume"),
         total(or_zero("inflow_fee") + or_zero("outflow_fee")).alias("fees"),
     )
-    providers = (
-        join_accounts(account_months, accounts, upper_text("provider"))
+    providers = checkpoint(
+        join_accounts(account_months, accounts, upper_text("provider"), spread_by=())
         .groupBy("period", "provider")
         .agg(total("volume").alias("volume"), total("fees").alias("fees"))
     )
+    months = providers.groupBy("period").agg(F.sum("volume").alias("all_volume"))
     return (
-        providers.withColumn("all_volume", F.sum("volume").over(Window.partitionBy("period")))
+        providers.join(months, "period")
         .withColumns({"fee_rate": ratio("fees", "volume"), "volume_share": ratio("volume", "all_volume")})
         .drop("all_volume")
     )

@@ -31,7 +31,7 @@ def rate_coverage(facts: Iterable[DataFrame], rates: Rates) -> DataFrame:
     )
     quotes = rates.fx_rates.withColumn("status", F.when(F.col("rate").isNull(), "null_rate").otherwise("ok"))
     return (
-        lookup(needed, quotes, {name: F.col(name) for name in ("currency", "rate_month")})
+        lookup(needed, quotes, ["currency", "rate_month"], spread_by=())
         .fillna({"status": "missing"})
         .select("currency", "period", "rate_month", "rate", "status", "entities", "fact_rows")
     )

@@ -42,7 +42,7 @@ def profit_to_date(report: DataFrame) -> DataFrame:
 def group_profit_rollup(report: DataFrame, mappings: Mappings) -> DataFrame:
     """Monthly profit overall and by group, company and entity, with the number of entities in each."""
     levels = ("group_no", "company", "entity")
-    placed = mappings.join_entities(profit_by(report, "period"), "group_no", "company")
+    placed = mappings.join_entities(profit_by(report, "period"), "group_no", "company", spread_by=())
     groups, depth = monthly_subtotals(placed, levels, from_depth=0)
     subtotals = groups.agg(depth, total("profit").alias("profit"), F.count_distinct("entity").alias("entities"))
     return subtotals.select("period", "depth", *levels, "profit", "entities")

@@ -36,6 +36,11 @@ def operations_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return _offered(OPERATIONS, Books(spark, data_dir).converted(OPERATIONS).select(views.OPERATIONS_COLUMNS))
 
 
+def week_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first and last reported day of each week number as the daily view shows them, years merged."""
+    return views.week_bounds(Books(spark, data_dir).report)
+
+
 def week_bounds_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last reported day of each week, for each tier and year."""
     return views.week_bounds(Books(spark, data_dir).report, by_year=True)

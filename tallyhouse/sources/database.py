@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import tempfile
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -47,10 +48,12 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
-        """An in-memory Derby database inside a single-machine session, for trying an export out."""
+        """A new Derby database inside a single-machine session, for trying an export out."""
         if not is_single_machine(spark):
             raise RuntimeError(f"executors can't share an embedded database; set {SETTING_PREFIX}url")
-        return cls(spark, "jdbc:derby:memory:tallyhouse;create=true")
+        folder = tempfile.mkdtemp(prefix="tallyhouse-database-")
+        spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder}/derby.log")
+        return cls(spark, f"jdbc:derby:{folder}/books;create=true")
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """A table's rows, fetched in parallel ranges of the date or number column `split_by`."""

@@ -20,8 +20,13 @@ from tallyhouse.functions import paths
 from tallyhouse.layout import ALL_SHEETS
 from tallyhouse.periods import folder_name
 from tallyhouse.schemas import DECODED_ROWS, ddl
+from tallyhouse.session import estimated_bytes
 from tallyhouse.sources import xlsx
 from tallyhouse.sources.storage import Location
+from tallyhouse.sources.streams import file_stream
+
+_BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+_SPLIT_BYTES = 128 * 2**20
 
 # The decoder travels with its tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -35,16 +40,20 @@ class MissingPeriodError(FileNotFoundError):
 
 
 def scan_period_files(spark: SparkSession, root: str, periods: Sequence[date]) -> DataFrame:
-    """The files in the given months' folders below `root`. No other folder is even listed."""
+    """The files in the given months' folders below `root`. No other folder is even listed.
+
+    Save times are in UTC. Spark's file source passes over empty files and over names that start
+    with ``_`` or ``.``, so those are neither loaded nor reported.
+    """
     folders = {period: Location(spark, root) / folder_name(period) for period in periods}
     if missing := [period for period, folder in folders.items() if not folder.exists()]:
         raise MissingPeriodError(missing)
-    return from_binary_files(spark.read.format("binaryFile").load([f.uri for f in folders.values()]))
+    return _as_files(spark.read.format("binaryFile").load([folder.uri for folder in folders.values()]))
 
 
-def from_binary_files(files: DataFrame) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source, batch or stream, with the columns that jobs expect."""
-    return files.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "content")
+def watch_files(spark: SparkSession, root: str) -> DataFrame:
+    """A stream of the files that appear in the folders directly below `root`."""
+    return _as_files(file_stream(spark, _BINARY_FILE).format("binaryFile").load(f"{root}/*"))
 
 
 def select_workbooks(files: DataFrame, periods: Sequence[date] | None = None) -> DataFrame:
@@ -86,7 +95,12 @@ def sheet_cells(rows: DataFrame) -> DataFrame:
     return cells.select("path", "sheet", "row_no", (F.col("offset") + 1).alias("col_no"), "cell.*")
 
 
+def _as_files(binary_files: DataFrame) -> DataFrame:
+    in_utc = "timestampadd(microsecond, unix_micros(modificationTime), timestamp_ntz '1970-01-01')"
+    return binary_files.selectExpr("path", f"{in_utc} as modified_at", "content")
+
+
 def _spread_over_cores(files: DataFrame) -> DataFrame:
-    """Shuffle the files only if cores would idle: decoding costs far more than their size suggests."""
+    """Shuffle the files only if they are too few to fill the cores: decoding costs far more than reading."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "path")
+    return files if estimated_bytes(files) > cores * _SPLIT_BYTES else files.repartition(cores, "path")

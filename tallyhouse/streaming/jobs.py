@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.schemas import Schema
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.storage import Location
 from tallyhouse.sources.tables import PartitionedTable, Table
 
@@ -56,20 +56,11 @@ class BatchLog:
 
 def fold_into(table: PartitionedTable, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
     """Replace the partitions that `changes` touch by ``combine(their rows, changes)``."""
-    with cached(changes):
+    with Scratch(changes.sparkSession) as scratch:
+        changes = scratch.save(changes)
         table.update(distinct_values(changes, table.partitioned_by), lambda stored: combine(stored, changes))
 
 
 def distinct_values(rows: DataFrame, partition_column: str) -> list:
     """The partitions that the rows fall into: months or buckets, and so always few."""
-    return [value for value, in rows.select(partition_column).distinct().collect()]
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[None]:
-    """Compute the rows only once within the ``with`` block."""
-    rows.persist()
-    try:
-        yield
-    finally:
-        rows.unpersist()
+    return [value for (value,) in rows.select(partition_column).distinct().collect()]

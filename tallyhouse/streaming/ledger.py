@@ -74,15 +74,9 @@ class DistinctLedger(StreamingJob):
         self.table = BatchLog(folder / "entries", {**LEDGER.source_schema, "entry_id": "binary"})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        varying = ("entity", "tier", "entry_ts")
-        fixed = [name for name in LEDGER.source_schema if name not in varying]
-        identity = ["entity_key", "entry_day", *fixed]
-        entries = (
-            batch.withColumns({"entity_key": F.upper("entity"), "entry_day": entry_day()})
-            .groupBy(*identity)
-            .agg(F.max(F.struct("entry_ts", "entity", "tier")).alias("copy"))
-            .select("copy.*", *fixed, F.unhex(F.sha2(F.to_json(F.struct(*identity)), 256)).alias("entry_id"))
-        )
+        exact = (name for name in LEDGER.source_schema if name not in ("entity", "tier", "entry_ts"))
+        identity = F.to_json(F.struct(upper_text("entity"), entry_day().alias("entry_day"), *exact))
+        entries = batch.withColumn("entry_id", F.unhex(F.sha2(identity, 256))).dropDuplicates(["entry_id"])
         in_scope = (F.col("batch_id") < batch_id) & F.col("period").isin(distinct_values(batch, "period"))
         written = self.table.read().where(in_scope).select("entry_id")
         self.table.write(entries.join(written, "entry_id", "anti"), batch_id)
