@@ -27,8 +27,9 @@ def memo_terms(memo: Column) -> Column:
 def train_subject_model(expenses: DataFrame) -> PipelineModel | None:
     """A naive Bayes model of `subject_l3` given `memo`; None if no expense has both.
 
-    Terms are hashed, so the model's size depends only on the number of subjects. Recurring memos
-    are learned once, with their count as weight.
+    It is the complement variant, which doesn't favour the few subjects that hold most entries. Terms
+    are hashed, so the model's size depends only on the number of subjects. Recurring memos are
+    learned once, with their count as weight.
     """
     examples = checkpoint(_distinct_memos(expenses.dropna(subset="subject_l3"), "subject_l3"))
     if examples.isEmpty():
@@ -36,7 +37,7 @@ def train_subject_model(expenses: DataFrame) -> PipelineModel | None:
     stages = [
         StringIndexer(inputCol="subject_l3", outputCol="label", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_BUCKETS),
-        NaiveBayes(weightCol="entries", smoothing=0.1),
+        NaiveBayes(weightCol="entries", modelType="complement"),
     ]
     return Pipeline(stages=stages).fit(examples)
 

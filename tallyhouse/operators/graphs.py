@@ -74,8 +74,9 @@ def strong_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) ->
 def _lowest_relatives(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """(id, ancestor, descendant): the lowest id that reaches each node, and that it reaches.
 
-    Labels travel along the edges in both directions at once. A node also takes over the label of
-    the node that its own label names, which doubles the distance covered in a step.
+    Labels travel along the edges in both directions at once. A node that takes a label also keeps a
+    shortcut from the node it names. A node gathers only logarithmically many of these, and they let
+    a lower label cross a long chain in a few steps, wherever it enters.
     """
     down = edges.select(F.lit(True).alias("down"), F.col("src").alias("giver"), F.col("dst").alias("id"))
     arcs = down.union(edges.select(F.lit(False), "dst", "src"))
@@ -87,14 +88,15 @@ def _lowest_relatives(edges: DataFrame, scratch: Scratch) -> DataFrame:
         candidates = own.withColumn("previous", F.col("label")).unionByName(offers, allowMissingColumns=True)
         lowest = [F.min(name).alias(name) for name in ("label", "previous")]
         labels = scratch.save(candidates.groupBy("down", "id").agg(*lowest))
-        if labels.where(F.col("label") < F.col("previous")).isEmpty():
+        improved = labels.where(F.col("label") < F.col("previous"))
+        if improved.isEmpty():
             return labels.groupBy("id").agg(
                 F.min(F.when(F.col("down"), F.col("label"))).alias("ancestor"),
                 F.min(F.when(~F.col("down"), F.col("label"))).alias("descendant"),
             )
         own = labels.drop("previous")
-        shortcuts = own.select("down", F.col("label").alias("giver"), "id")
-        offers = arcs.union(shortcuts).join(own.withColumnRenamed("id", "giver"), ["down", "giver"]).drop("giver")
+        arcs = arcs.union(improved.select("down", "label", "id"))
+        offers = arcs.join(own.withColumnRenamed("id", "giver"), ["down", "giver"]).drop("giver")
 
 
 def _numbered(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:

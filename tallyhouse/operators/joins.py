@@ -7,9 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import broadcast_limit, estimated_bytes
+from tallyhouse.session import broadcast_limit, estimated_bytes, shuffle_tasks
 
-SALTS = 16
+_FEWEST_SALTS, _MOST_SALTS = 4, 256
+_COPIED_BYTES_PER_TASK = 2**20
 
 
 def lookup(
@@ -24,8 +25,8 @@ def lookup(
     The result is that of a plain equi-join: null keys match nothing and a key that the table
     repeats multiplies the row. A table that is checked to be small is broadcast, so the rows don't
     move. A larger one is joined on the key plus a salt, which deals the rows of a hot key out over
-    `SALTS` tasks. No later step can reuse the salted partitioning, so adaptive execution is also
-    free to split any of these tasks that is still too large.
+    many tasks. No later step can reuse the salted partitioning, so adaptive execution is also free
+    to split any of these tasks that is still too large.
 
     Args:
         on: Each key column of `table` with the expression over `rows` that must equal it, or just
@@ -39,12 +40,20 @@ def lookup(
         on = {name: F.col(name) for name in on}
     keys = {f"_key_{name}": value for name, value in on.items()}
     table = table.withColumnsRenamed(dict(zip(on, keys)))
-    if estimated_bytes(table) <= broadcast_limit(rows.sparkSession):
+    if spread_by is None:
+        spread_by = [name for name, dtype in rows.dtypes if dtype.startswith(("date", "timestamp"))]
+
+    size = estimated_bytes(table)
+    if size <= broadcast_limit(rows.sparkSession):
         table = F.broadcast(table)
-    else:
-        if spread_by is None:
-            spread_by = [name for name, dtype in rows.dtypes if dtype.startswith(("date", "timestamp"))]
-        if spread_by:
-            table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-            keys["_salt"] = F.pmod(F.hash(*spread_by), F.lit(SALTS))
+    elif spread_by:
+        salts = _salt_count(size, shuffle_tasks(rows.sparkSession))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        keys["_salt"] = F.pmod(F.hash(*spread_by), F.lit(salts))
     return rows.join(table, [value == F.col(name) for name, value in keys.items()], how).drop(*keys)
+
+
+def _salt_count(table_bytes: int, tasks: int) -> int:
+    """As many salts as are cheap and useful. Each costs a copy of the table, and a few per task even out."""
+    affordable = tasks * _COPIED_BYTES_PER_TASK // max(table_bytes, 1)
+    return max(_FEWEST_SALTS, min(affordable, 8 * tasks, _MOST_SALTS))

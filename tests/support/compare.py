@@ -1,6 +1,8 @@
 """Holding Spark results to expected rows."""
 
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -38,6 +40,13 @@ def assert_matches_sql(frame, connection, statement):
     assert _floats(actual) == pytest.approx(_floats(expected), rel=1e-9)
 
 
+def plan_of(frame):
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def data_files(folder):
     """Every Parquet file below a folder. Spark names files anew on each write, so equal sets mean untouched."""
     return set(Path(folder).rglob("*.parquet"))
