@@ -30,8 +30,8 @@ def linked_account_groups(accounts: DataFrame) -> DataFrame:
     named = accounts.dropna(subset="account_alias").select(F.struct(*account_key()).alias("node"), *_LINKING_COLUMNS)
     held = named.unpivot("node", list(_LINKING_COLUMNS), "column", "value").where(F.col("value") != "")
     holders = held.groupBy("column", "value").agg(F.min("node").alias("src"), F.max("node").alias("last"))
-    shared = checkpoint(holders.where(F.col("src") != F.col("last")).drop("last"))
-    links = held.join(shared, ["column", "value"]).select("src", F.col("node").alias("dst"))
+    shared = holders.where(F.col("src") != F.col("last")).drop("last")
+    links = lookup(held, shared, ["column", "value"], "inner", spread_by=["node"]).withColumnRenamed("node", "dst")
 
     members = connected_components(links.where(F.col("src") != F.col("dst")))
     groups = members.groupBy("component").agg(
@@ -43,7 +43,7 @@ def linked_account_groups(accounts: DataFrame) -> DataFrame:
     return (
         named.select("node")
         .distinct()
-        .join(members.join(checkpoint(groups), "component"), "node", "left")
+        .join(lookup(members, groups, ["component"], spread_by=["node"]), "node", "left")
         .fillna({"group_accounts": 1, "group_entities": 1})
         .select(
             "node.*",
@@ -107,7 +107,7 @@ def loan_chain_reach(ledger: DataFrame, accounts: DataFrame, sources: DataFrame)
         start = sources.select(upper_text("entity"), F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via"))
         reached = frontier = scratch.save(start)
         for hops in count(1):
-            lent = loans.join(frontier, "entity", "semi").groupBy("card").agg(F.min("entity").alias("via"))
+            lent = _by_entity(loans, frontier.select("entity")).groupBy("card").agg(F.min("entity").alias("via"))
             borrowers = _by_card(holders, lent).groupBy("entity").agg(F.min("via").alias("via"))
             frontier = scratch.save(borrowers.join(reached, "entity", "anti").withColumn("hops", F.lit(hops)))
             if frontier.isEmpty():
@@ -126,8 +126,12 @@ def circular_lending_groups(ledger: DataFrame, accounts: DataFrame) -> DataFrame
         components = strong_components(_lending_edges(loans, holders))
 
         entities = components.where(~F.col("node.is_card")).select(F.col("node.name").alias("entity"), "component")
-        sizes = entities.groupBy("component").agg(F.min("entity").alias("group_entity"), F.count("*").alias("group_size"))
-        members = scratch.save(entities.join(scratch.save(sizes.where(F.col("group_size") > 1)), "component"))
+        circles = (
+            entities.groupBy("component")
+            .agg(F.min("entity").alias("group_entity"), F.count("*").alias("group_size"))
+            .where(F.col("group_size") > 1)
+        )
+        members = scratch.save(lookup(entities, circles, ["component"], "inner", spread_by=["entity"]))
         groups = members.join(_direct_borrowers(members, loans, holders, scratch), "entity")
         return checkpoint(groups.select("entity", "group_entity", "group_size", "borrowers"))
 
@@ -148,6 +152,11 @@ def _by_card(entity_cards: DataFrame, cards: DataFrame) -> DataFrame:
     return lookup(entity_cards, cards, ["card"], "inner", spread_by=["entity"])
 
 
+def _by_entity(entity_cards: DataFrame, entities: DataFrame) -> DataFrame:
+    """Inner join to a table with one row per entity, spreading an entity's many cards over several tasks."""
+    return lookup(entity_cards, entities, ["entity"], "inner", spread_by=["card"])
+
+
 def _lending_edges(loans: DataFrame, holders: DataFrame) -> DataFrame:
     """Edges from lender to borrower; by way of the card where several entities registered it."""
 
@@ -169,13 +178,13 @@ def _direct_borrowers(members: DataFrame, loans: DataFrame, holders: DataFrame,
     """
     membership = members.select("entity", "component")
     group_card = ["component", "card"]
-    held = scratch.save(holders.join(membership, "entity").withColumnRenamed("entity", "holder"))
+    held = scratch.save(_by_entity(holders, membership).withColumnRenamed("entity", "holder"))
     widths = held.groupBy(*group_card).agg(F.count("*").alias("width"))
-    paid = scratch.save(lookup(loans.join(membership, "entity"), widths, group_card, "inner", spread_by=["entity"]))
+    paid = scratch.save(lookup(_by_entity(loans, membership), widths, group_card, "inner", spread_by=["entity"]))
     widest = paid.groupBy("entity").agg(F.max(F.struct("width", "card")).alias("widest"))
     holds = held.select("card", "holder")
 
-    other_cards = lookup(paid, widest, ["entity"], spread_by=["card"]).where(F.col("card") != F.col("widest.card"))
+    other_cards = _by_entity(paid, widest).where(F.col("card") != F.col("widest.card"))
     others = (
         other_cards.join(held, group_card)
         .where(F.col("holder") != F.col("entity"))

@@ -4,7 +4,8 @@ WITH standing AS (
     FROM account_balances AS b
     WHERE b.account_alias IS NOT NULL AND biz_date IS NOT NULL AND opening IS NOT NULL AND closing IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY upper(b.entity), upper(b.account_alias), biz_date ORDER BY period DESC, closing DESC, opening DESC) = 1
+        PARTITION BY upper(b.entity), upper(b.account_alias), biz_date
+        ORDER BY period DESC, closing DESC, opening DESC) = 1
 )
 SELECT entity, account_alias, biz_date, opening,
        lag(biz_date) OVER by_day AS previous_date,

@@ -7,7 +7,8 @@ WITH owners AS (
     HAVING count(DISTINCT upper(entity)) = 1
 ),
 loans AS (
-    SELECT upper(entity) AS booker, least(booker, holder) AS entity_a, greatest(booker, holder) AS entity_b, amount_converted
+    SELECT upper(entity) AS booker, least(booker, holder) AS entity_a, greatest(booker, holder) AS entity_b,
+           amount_converted
     FROM ${converted_ledger} JOIN owners ON account_no = other_card
     WHERE subject_l1 = '借入借出' AND booker <> holder
 )

@@ -1,7 +1,9 @@
 -- Each account with all accounts that chains of shared values lead to.
 WITH RECURSIVE named AS (
     SELECT [upper(entity), upper(account_alias)] AS account,
-           ['number ' || nullif(account_no, ''), 'login ' || nullif(login_name, ''), 'phone ' || nullif(phone, '')] AS ties
+           ['number ' || nullif(account_no, ''),
+            'login ' || nullif(login_name, ''),
+            'phone ' || nullif(phone, '')] AS ties
     FROM account_register
     WHERE account_alias IS NOT NULL
 ),

@@ -1,6 +1,7 @@
 -- Every day of an entity's span without a real profit figure, gathered into runs.
 WITH unreported AS (
-    SELECT upper(entity) AS entity, unnest(generate_series(min(biz_date), max(biz_date), INTERVAL 1 DAY))::DATE AS biz_date
+    SELECT upper(entity) AS entity,
+           unnest(generate_series(min(biz_date), max(biz_date), INTERVAL 1 DAY))::DATE AS biz_date
     FROM daily_report
     GROUP BY upper(entity)
     EXCEPT

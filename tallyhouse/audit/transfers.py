@@ -88,5 +88,8 @@ def _claim_receipts(days: DataFrame, by_day: Window, settlement_days: int) -> Da
 
 def _outcome(sent_day: Column, received_day: Column, status: str, times: Column) -> Column:
     return F.struct(
-        sent_day.alias("sent_day"), received_day.alias("received_day"), F.lit(status).alias("status"), times.alias("times")
+        sent_day.alias("sent_day"),
+        received_day.alias("received_day"),
+        F.lit(status).alias("status"),
+        times.alias("times"),
     )

@@ -28,7 +28,8 @@ def parse_whole_number(text: Column) -> Column:
     exact = text.try_cast("decimal(38,19)")
     whole = exact.try_cast("bigint")
     # Nearly all counts are bare digits, and the first branch spares them the decimal arithmetic.
-    return F.when(text.rlike(r"^\d+\z"), text.try_cast("bigint")).when(text.rlike(_DECIMAL_TEXT) & (exact == whole), whole)
+    bare_digits = F.when(text.rlike(r"^\d+\z"), text.try_cast("bigint"))
+    return bare_digits.when(text.rlike(_DECIMAL_TEXT) & (exact == whole), whole)
 
 
 def parse_grouped_number(text: Column, dtype: str = MEMO_NUMBER) -> Column:
@@ -48,8 +49,8 @@ def extract_decimal(text: Column, dtype: str = MONEY) -> Column:
     decimal point are trusted, because bare digits in a remark are often not the figure.
     """
     plain = ascii_digits(F.replace(text, F.lit(",")))
-    embedded = F.regexp_extract(plain, r"(?<!\d)\d+\.\d+", 0).try_cast(dtype)
-    return F.coalesce(parse_number(plain, dtype), embedded)
+    embedded = F.regexp_extract(plain, r"(?<!\d)\d+\.\d+", 0)
+    return F.when(plain.rlike(_DECIMAL_TEXT), plain).otherwise(embedded).try_cast(dtype)
 
 
 def line_total(quantity: Column, unit_price: Column) -> Column:

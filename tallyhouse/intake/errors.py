@@ -113,31 +113,19 @@ def cell_errors(rows: DataFrame, layout: Layout = CURRENT, sheets: Sequence[str]
     Returns (path, sheet, row_no, header, text, reason).
     """
     wanted = _forms_among(layout, sheets)
-    counted = _with_counted_cells(rows.where(F.col("sheet").isin([s for s in sheets if s != REPORT_SHEET])), wanted)
-    judged = evaluate_once(
-        counted.where(_first_match((form.applies(), form.fits()) for form in wanted)),
-        is_record=_first_match((form.applies(), form.is_record()) for form in wanted),
-    )
-    is_record, cell = F.col("is_record"), F.col("cell")
-    judged = evaluate_once(judged, has_amount=is_record | forms.PLAIN_LEDGER.is_record())
-    cells = judged.select(*PLACE, "is_record", "has_amount", F.posexplode("cells").alias("offset", "cell"))
-
-    def read_by(reader: Reader) -> Column:
-        columns = ((form, [name for name, used in form.readers.items() if used == reader]) for form in wanted)
-        return reduce(or_, (f.applies() & f.binds(names, cell["header"], F.col("offset")) for f, names in columns if names))
-
     readers = list(dict.fromkeys(reader for form in wanted for reader in form.readers.values() if reader.failure))
-    checked = evaluate_once(cells, reader=_first_match((read_by(reader), n) for n, reader in enumerate(readers)))
-
-    filled, has_amount = cell["text"].isNotNull(), F.col("has_amount")
-    reason = _first_match(
-        [
-            (is_record, F.when(filled, _why_unread(cell, readers, F.col("reader")))),
-            (~has_amount & filled & (cell["header"] == AMOUNT_HEADER), AMOUNT_NOT_NUMERIC),
-            (has_amount & forms.EXPENSES.applies() & (cell["header"] == DATE_HEADER), UNDATED_EXPENSE),
-        ]
+    cells = _cells_of_sound_sheets(rows.where(F.col("sheet").isin([s for s in sheets if s != REPORT_SHEET])), wanted)
+    reader_index = _first_match((_is_read_by(reader, wanted), index) for index, reader in enumerate(readers))
+    fallible = evaluate_once(cells, reader=reader_index).dropna(subset="reader")
+
+    cell, has_amount = F.col("cell"), F.col("has_amount")
+    filled = cell["text"].isNotNull()
+    reason = (
+        F.when(F.col("is_record"), F.when(filled, _why_unread(cell, readers, F.col("reader"))))
+        .when(~has_amount & filled & (cell["header"] == AMOUNT_HEADER), AMOUNT_NOT_NUMERIC)
+        .when(has_amount & forms.EXPENSES.applies() & (cell["header"] == DATE_HEADER), UNDATED_EXPENSE)
     )
-    findings = evaluate_once(checked.dropna(subset="reader"), reason=reason).dropna(subset="reason")
+    findings = evaluate_once(fallible, reason=reason).dropna(subset="reason")
     return findings.select(*PLACE, "cell.header", "cell.text", "reason")
 
 
@@ -184,6 +172,23 @@ def _with_counted_cells(rows: DataFrame, wanted: list[SheetForm]) -> DataFrame:
     return forms.with_cells(rows, _first_match([*cases, (F.lit(True), F.col("cells"))]))
 
 
+def _cells_of_sound_sheets(rows: DataFrame, wanted: list[SheetForm]) -> DataFrame:
+    """Each counted `cell` with its `offset`, and whether its row `is_record` and `has_amount`."""
+    sound = _with_counted_cells(rows, wanted).where(_first_match((form.applies(), form.fits()) for form in wanted))
+    sound = evaluate_once(sound, is_record=_first_match((form.applies(), form.is_record()) for form in wanted))
+    sound = evaluate_once(sound, has_amount=F.col("is_record") | forms.PLAIN_LEDGER.is_record())
+    return sound.select(*PLACE, "is_record", "has_amount", F.posexplode("cells").alias("offset", "cell"))
+
+
+def _is_read_by(reader: Reader, wanted: list[SheetForm]) -> Column:
+    """Whether a `cell` binds to a column that its sheet's form reads with this reader."""
+    matches = []
+    for form in wanted:
+        if names := [name for name, used in form.readers.items() if used == reader]:
+            matches.append(form.applies() & form.binds(names, F.col("cell.header"), F.col("offset")))
+    return reduce(or_, matches)
+
+
 def _why_unread(cell: Column, readers: Sequence[Reader], chosen: Column) -> Column:
     """Why a filled cell gives no value when the reader at index `chosen` reads it; null if it gives one."""
     strict = [index for index, reader in enumerate(readers) if reader.numbers_only]

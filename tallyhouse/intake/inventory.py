@@ -1,4 +1,4 @@
-"""What the shared folder holds, judged by file names alone."""
+"""What the shared folder holds, going by names and save times alone."""
 
 from __future__ import annotations
 

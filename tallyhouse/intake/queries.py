@@ -144,8 +144,9 @@ def account_register_history(spark: SparkSession, data_dir: str, *, output_dir:
     The earlier months are loaded in bulk, and the newest is merged in as a monthly run would do it.
     """
     history = register_history.history_table(output_folder(spark, output_dir))
+    accounts = cleaning.clean_accounts(Books(spark, data_dir).sheet_rows)
     with Scratch(spark) as scratch:
-        states = scratch.save(register_history.monthly_states(cleaning.clean_accounts(Books(spark, data_dir).sheet_rows)))
+        states = scratch.save(register_history.monthly_states(accounts))
         newest = states.select(F.max("valid_from")).first()[0]
         history.overwrite(register_history.join_runs(states.where(F.col("valid_from") < F.lit(newest))))
         if newest:

@@ -20,7 +20,12 @@ from tallyhouse.sources.storage import Location
 from tallyhouse.sources.tables import PartitionedTable
 
 STATE = ("provider", "account_no", "status")
-SCHEMA = {**dict.fromkeys(ACCOUNT, "string"), "valid_from": "date", "valid_to": "date", **dict.fromkeys(STATE, "string")}
+SCHEMA = {
+    **dict.fromkeys(ACCOUNT, "string"),
+    "valid_from": "date",
+    "valid_to": "date",
+    **dict.fromkeys(STATE, "string"),
+}
 
 
 def history_table(folder: Location) -> PartitionedTable:
@@ -42,7 +47,8 @@ def join_runs(runs: DataFrame) -> DataFrame:
     """Fuse each account's runs that touch and have the same state. An account has at most one a month."""
     in_order = Window.partitionBy(*ACCOUNT).orderBy("valid_from")
     state = F.struct(*STATE)
-    continues = (F.lag("valid_to").over(in_order) == F.col("valid_from")) & state.eqNullSafe(F.lag(state).over(in_order))
+    touches = F.lag("valid_to").over(in_order) == F.col("valid_from")
+    continues = touches & state.eqNullSafe(F.lag(state).over(in_order))
     return (
         runs.withColumn("starts_run", F.when(continues, 0).otherwise(1))
         .withColumn("run", F.sum("starts_run").over(in_order))

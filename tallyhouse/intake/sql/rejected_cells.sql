@@ -13,7 +13,7 @@ dated_balance_cells AS (
     SELECT * FROM ${balance_cells}
     QUALIFY bool_or(header = '日期' AND kind <> 'blank') OVER (PARTITION BY path, sheet, row_no)
 ),
-judged AS (
+checked AS (
     SELECT path, sheet, row_no, header, text, CASE
         WHEN header = '金额' AND kind <> 'blank' AND NOT has_amount THEN 'amount_not_numeric'
         WHEN header = '日期' AND has_amount AND as_timestamp IS NULL AND sheet = '费用' THEN 'undated_expense'
@@ -30,4 +30,4 @@ judged AS (
         END
     FROM dated_balance_cells
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM checked WHERE reason IS NOT NULL

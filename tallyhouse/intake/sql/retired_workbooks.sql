@@ -7,4 +7,5 @@ SELECT DISTINCT w.*,
                WHERE n.period = w.period + INTERVAL 1 MONTH AND upper(n.entity) = upper(w.entity)) AS entity_continues
 FROM workbooks AS w
 WHERE w.period < DATE '2022-05-01'
-  AND NOT EXISTS (SELECT 1 FROM workbooks AS n WHERE n.period = w.period + INTERVAL 1 MONTH AND n.file_name = w.file_name)
+  AND NOT EXISTS (SELECT 1 FROM workbooks AS n
+                  WHERE n.period = w.period + INTERVAL 1 MONTH AND n.file_name = w.file_name)

@@ -1,5 +1,5 @@
 -- Every file with its status, and for workbooks the job that loads them.
-WITH judged AS (
+WITH checked AS (
     SELECT path, octet_length(content) AS size_bytes, split_part(path, '/', -1) AS name,
            CASE WHEN NOT regexp_full_match(split_part(path, '/', -2), '\d{4}-([1-9]|1[012])') THEN 'other_folder'
                 WHEN NOT ends_with(name, 'xlsx') THEN 'not_xlsx'
@@ -14,4 +14,4 @@ SELECT path, status,
             WHEN period = DATE '2022-03-01' THEN 'monthly'
             WHEN period <= DATE '2022-05-01' THEN 'daily' END AS load_job,
        size_bytes
-FROM judged
+FROM checked

@@ -1,4 +1,7 @@
-"""Scoring ledger entries by how unlike their entity's other bookings they are."""
+"""Scoring ledger entries by how unlike their entity's normal bookings they are.
+
+Both steps take converted entries with parsed memos, as a warehouse holds them.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +11,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import entry_day
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import checkpoint
-
-ASPECTS = ("amount", "subject", "timing", "counterparty")
-
-_TRAITS = ["owner", "subject", "timing", "party"]
-_SHOWN = ("entity", "period", "tier", "entry_ts", "subject_l1", "subject_l2", "subject_l3", "account_alias")
+from tallyhouse.session import run_together
+from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.storage import Location
+from tallyhouse.sources.tables import Table
 
 # Log amounts are taken to follow Student's t, whose heavy tails keep one typo from dwarfing all
 # other scores. Their spread starts from a few imagined entries that differ by a factor of e.
@@ -21,63 +22,82 @@ _TAIL_DEGREES = 8
 _PRIOR_ENTRIES = 4
 
 
-def unusual_entry_scores(ledger: DataFrame) -> DataFrame:
-    """Every converted, memo-parsed entry with four partial scores, their sum and the `main_reason`.
+class BookingNorms:
+    """What is normal for each entity, kept as three tables so that later entries can be scored too.
 
-    Each partial score is the log of how much less likely the entry is than a typical one of its
-    entity: 0 is ordinary, and 4.6 is a hundred times rarer.
-
-    * amount: its size among the entity's entries of the same subject and direction;
-    * subject: how seldom the entity books that subject in that direction;
-    * timing: how seldom it books at such a time, such as at night, undated or out of period;
-    * counterparty: how seldom that card or payee appears under that subject.
-
-    What is normal is learned from counts per combination of traits, so the entries themselves are
-    joined only once.
+    A ``typical_...`` figure says how many entries share their value with the average entry. Rarity
+    is measured against it, so where every card is new, a new card is nothing unusual.
     """
-    size = F.log1p(F.abs("amount_converted").cast("double"))
-    entries = ledger.withColumns({**_traits(), "size": size})
-    counts = checkpoint(
-        entries.groupBy(*_TRAITS).agg(
-            F.count("*").alias("entries"),
-            F.count("size").alias("sized"),
-            F.sum("size").alias("size_sum"),
-            F.sum(F.pow("size", 2)).alias("size_squares"),
+
+    def __init__(self, folder: Location):
+        subject = {"owner": "string", "subject": "string"}
+        self._entities = Table(
+            folder / "entities",
+            {"owner": "string", "timings": "map<string,bigint>", **_doubles("typical_timing", "typical_subject")},
         )
-    )
-    by_subject = _size_norms(counts).join(_rarity(counts, ["owner"], "subject", "subject_score"), ["owner", "subject"])
-    by_timing = _rarity(counts, ["owner"], "timing", "timing_score")
-    by_party = _rarity(counts.where(F.col("party") != ""), ["owner", "subject"], "party", "counterparty_score")
-    norms = lookup(counts.select(*_TRAITS), by_subject, ["owner", "subject"], spread_by=["party"])
-    norms = lookup(norms, by_timing, ["owner", "timing"], spread_by=["party"])
-    norms = norms.join(by_party, ["owner", "subject", "party"], "left")
-
-    deviation = F.pow(F.col("size") - F.col("size_mean"), 2) / F.col("size_variance")
-    scores = {aspect: or_zero(f"{aspect}_score") for aspect in ASPECTS}
-    strongest = F.greatest(*(F.struct(score.alias("score"), F.lit(name).alias("aspect")) for name, score in scores.items()))
-    return (
-        entries.join(norms, _TRAITS, "left")
-        .withColumn("amount_score", (_TAIL_DEGREES + 1) / 2 * F.log1p(deviation / _TAIL_DEGREES))
-        .select(
-            *_SHOWN,
-            F.nullif(F.col("party"), F.lit("")).alias("counterparty"),
-            "amount",
-            "amount_converted",
-            *(_four_places(score).alias(f"{aspect}_score") for aspect, score in scores.items()),
+        self._subjects = Table(
+            folder / "subjects",
+            {**subject, "subject_entries": "bigint", **_doubles("size_mean", "size_variance", "typical_party")},
+        )
+        self._parties = Table(folder / "parties", {**subject, "party": "string", "party_entries": "bigint"})
+
+    def learn(self, ledger: DataFrame) -> None:
+        """Replace the norms by those of the given entries, which are read once."""
+        spark, entries = ledger.sparkSession, F.sum("entries").alias("entries")
+        sizes = {"sized": F.count("size"), "size_sum": F.sum("size"), "size_squares": F.sum(F.pow("size", 2))}
+        traits = _with_traits(ledger).groupBy("owner", "subject", "timing", "party")
+
+        with Scratch(spark) as scratch:
+            counts = scratch.save(traits.agg(F.count("*").alias("entries"), *(v.alias(k) for k, v in sizes.items())))
+            parties = counts.groupBy("owner", "subject", "party").agg(entries, *(F.sum(k).alias(k) for k in sizes))
+            timings = counts.groupBy("owner", "timing").agg(entries)
+
+            def write_profiles() -> None:
+                self._subjects.overwrite(_subject_norms(parties))
+                self._entities.overwrite(_entity_norms(self._subjects.read(), timings))
+
+            # Most cards appear once, and one that isn't listed is scored just the same.
+            recurring = parties.where(F.col("party").isNotNull() & (F.col("entries") > 1))
+            listed = recurring.withColumnRenamed("entries", "party_entries")
+            run_together(spark, [write_profiles, lambda: self._parties.overwrite(listed)])
+
+    def score(self, ledger: DataFrame) -> DataFrame:
+        """Every entry with four partial scores, their sum as `score` and the largest as `main_reason`.
+
+        Each partial score is the log of how much less likely the entry is than a typical one of its
+        entity: 0 is ordinary, and 4.6 is a hundred times rarer. An unknown entity scores 0.
+
+        * amount: its size among the entity's entries of the same subject and direction;
+        * subject: how seldom the entity books that subject in that direction;
+        * timing: how seldom it books at such a time, such as at night, undated or out of period;
+        * counterparty: how seldom that card or payee appears under that subject.
+        """
+        entries = lookup(_with_traits(ledger), self._entities.read(), ["owner"])
+        entries = lookup(entries, self._subjects.read(), ["owner", "subject"])
+        entries = lookup(entries, self._parties.read(), ["owner", "subject", "party"])
+
+        deviation = F.pow(F.col("size") - F.col("size_mean"), 2) / F.col("size_variance")
+        aspects = {
+            "amount": (_TAIL_DEGREES + 1) / 2 * F.log1p(deviation / _TAIL_DEGREES),
+            "subject": _rarity("typical_subject", F.col("subject_entries")),
+            "timing": _rarity("typical_timing", F.try_element_at("timings", "timing")),
+            "counterparty": F.when(F.col("party").isNotNull(), _rarity("typical_party", F.col("party_entries"))),
+        }
+        scores = {aspect: F.col(f"{aspect}_score") for aspect in aspects}
+        labelled = (F.struct(score.alias("score"), F.lit(name).alias("aspect")) for name, score in scores.items())
+        top = F.greatest(*labelled)
+        return entries.withColumns({f"{name}_score": _four_places(value) for name, value in aspects.items()}).select(
+            *("entity", "period", "entry_ts", "subject_l1", "subject_l2", "subject_l3", "account_alias"),
+            F.col("party").alias("counterparty"),
+            *("amount", "amount_converted", *scores.values()),
             _four_places(sum(scores.values())).alias("score"),
-            strongest["aspect"].alias("main_reason"),
+            F.when(top["score"] > 0, top["aspect"]).alias("main_reason"),
         )
-    )
-
-
-def _four_places(score: Column) -> Column:
-    """The score rounded in floating point; Spark's ``round`` would go through a decimal for every row."""
-    return F.rint(score * 1e4) / 1e4
 
 
-def _traits() -> dict[str, Column]:
-    """What an entry is compared by. None is null, so all can serve as join keys."""
-    moment = F.col("entry_ts")
+def _with_traits(ledger: DataFrame) -> DataFrame:
+    """Add what entries are compared by: `owner`, `subject`, `timing`, `party` and the log `size`."""
+    moment, month = F.col("entry_ts"), F.trunc(entry_day(), "month")
     direction = F.when(F.col("amount") < 0, "out").when(F.col("amount") > 0, "in").otherwise("zero")
     time_of_day = (
         F.when(moment == entry_day().cast("timestamp_ntz"), "no time")
@@ -87,33 +107,55 @@ def _traits() -> dict[str, Column]:
     )
     timing = (
         F.when(moment.isNull(), "undated")
-        .when(F.trunc(entry_day(), "month") < F.col("period"), "booked late")
-        .when(F.trunc(entry_day(), "month") > F.col("period"), "booked early")
+        .when(month < F.col("period"), "booked late")
+        .when(month > F.col("period"), "booked early")
         .otherwise(F.concat_ws(" ", F.when(F.weekday(entry_day()) >= 5, "weekend"), time_of_day))
     )
-    return {
-        "owner": F.upper("entity"),
-        "subject": F.concat_ws("/", "subject_l1", "subject_l2", "subject_l3", direction),
-        "timing": timing,
-        "party": F.coalesce(F.nullif(F.col("other_card"), F.lit("")), "counterparty", F.lit("")),
-    }
+    return ledger.withColumns(
+        {
+            "owner": F.upper("entity"),
+            "subject": F.concat_ws("/", "subject_l1", "subject_l2", "subject_l3", direction),
+            "timing": timing,
+            "party": F.coalesce(*(F.when(F.col(name) != "", F.col(name)) for name in ("other_card", "counterparty"))),
+            "size": F.log1p(F.abs("amount_converted").cast("double")),
+        }
+    )
 
 
-def _size_norms(counts: DataFrame) -> DataFrame:
-    """The mean and variance of log amounts for each entity and subject."""
+def _subject_norms(parties: DataFrame) -> DataFrame:
     sized, size_sum = F.sum("sized"), F.sum("size_sum")
     mean = F.try_divide(size_sum, sized)
-    variance = (F.sum("size_squares") - size_sum * mean + _PRIOR_ENTRIES) / (sized + _PRIOR_ENTRIES)
-    return counts.groupBy("owner", "subject").agg(mean.alias("size_mean"), variance.alias("size_variance"))
+    return parties.groupBy("owner", "subject").agg(
+        F.sum("entries").alias("subject_entries"),
+        mean.alias("size_mean"),
+        ((F.sum("size_squares") - size_sum * mean + _PRIOR_ENTRIES) / (sized + _PRIOR_ENTRIES)).alias("size_variance"),
+        _typical(F.when(F.col("party").isNotNull(), F.col("entries"))).alias("typical_party"),
+    )
+
 
+def _entity_norms(subjects: DataFrame, timings: DataFrame) -> DataFrame:
+    by_subject = subjects.groupBy("owner").agg(_typical(F.col("subject_entries")).alias("typical_subject"))
+    # There are only eleven kinds of timing, so an entity's counts fit into one row.
+    by_timing = timings.groupBy("owner").agg(
+        F.map_from_entries(F.collect_list(F.struct("timing", "entries"))).alias("timings"),
+        _typical(F.col("entries")).alias("typical_timing"),
+    )
+    return by_subject.join(by_timing, "owner")
 
-def _rarity(counts: DataFrame, within: list[str], trait: str, score: str) -> DataFrame:
-    """How much rarer each value of a trait is than the value of a typical entry in its group.
 
-    Measuring against the typical entry means that, where every card is new, a new card is ordinary.
-    """
-    entries = F.col("entries")
-    values = counts.groupBy(*within, trait).agg(F.sum(entries).cast("double").alias("entries"))
-    typical = values.groupBy(*within).agg((F.sum(entries * entries) / F.sum(entries)).alias("typical"))
-    compared = lookup(values, typical, within, spread_by=[trait])
-    return compared.select(*within, trait, F.greatest(F.log(F.col("typical") / entries), F.lit(0.0)).alias(score))
+def _typical(entries: Column) -> Column:
+    """Aggregate: the count of a group's values, averaged over its entries rather than over its values."""
+    return F.sum(F.pow(entries, 2)) / F.sum(entries)
+
+
+def _rarity(typical: str, entries: Column) -> Column:
+    return F.greatest(F.log(F.col(typical) / F.coalesce(entries, F.lit(1))), F.lit(0.0))
+
+
+def _four_places(score: Column) -> Column:
+    """The score rounded, or 0 for null. Spark's own rounding would go through a decimal for every row."""
+    return F.rint(or_zero(score) * 1e4) / 1e4
+
+
+def _doubles(*names: str) -> dict[str, str]:
+    return dict.fromkeys(names, "double")

@@ -59,6 +59,9 @@ def entity_cost_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.entity_cost_segments(Books(spark, data_dir).ledger)
 
 
-def unusual_entry_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entry scored by how unusual its amount, subject, timing and counterparty are for its entity."""
-    return anomalies.unusual_entry_scores(Books(spark, data_dir).converted(LEDGER))
+def unusual_entry_scores(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Every entry scored by how unusual its amount, subject, timing and counterparty are. Writes `booking_norms`."""
+    ledger = Books(spark, data_dir).converted(LEDGER)
+    norms = anomalies.BookingNorms(output_folder(spark, output_dir) / "booking_norms")
+    norms.learn(ledger)
+    return norms.score(ledger)

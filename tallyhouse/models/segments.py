@@ -32,7 +32,7 @@ def entity_cost_segments(ledger: DataFrame, segments: int = SEGMENTS) -> DataFra
     by_subject = spending.groupBy("entity").pivot("subject_l2").agg(F.first("spend"))
     subjects = [f"subject_{number}" for number in range(len(by_subject.columns) - 1)]
     if not subjects:
-        return _one_segment(spending)
+        return spending.select("entity", "spend", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
     # Shares are divided as decimals, so that equal mixes give exactly equal profiles.
     shares = F.array(*((F.col(subject) / F.col("spend")).cast("double") for subject in subjects))
@@ -44,16 +44,12 @@ def entity_cost_segments(ledger: DataFrame, segments: int = SEGMENTS) -> DataFra
         .select("entity", "spend", shares.alias("profile"), array_to_vector(shares).alias("features"))
         .sortWithinPartitions("entity")
     )
-    if profiles.select("profile").distinct().limit(2).count() < 2:
-        return _one_segment(profiles)
-    model = KMeans(k=segments, predictionCol="segment", tol=1e-4, maxIter=300, seed=0).fit(profiles)
+    # The default solver fails where there are fewer different profiles than segments, and the default
+    # two seeding steps can leave a segment without a seed.
+    kmeans = KMeans(k=segments, solver="row", initSteps=segments, tol=1e-4, maxIter=300, seed=0)
+    model = kmeans.setPredictionCol("segment").fit(profiles)
 
     centre = F.get(F.lit([centre.tolist() for centre in model.clusterCenters()]), F.col("segment"))
     gaps = F.zip_with("profile", centre, lambda share, typical: share - typical)
     distance = F.aggregate(gaps, F.lit(0.0), F.hypot)
     return model.transform(profiles).select("entity", "spend", "segment", distance.alias("distance"))
-
-
-def _one_segment(entities: DataFrame) -> DataFrame:
-    """The answer where there are no two profiles to tell apart, which k-means can't be fitted to."""
-    return entities.select("entity", "spend", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))

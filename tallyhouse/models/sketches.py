@@ -53,9 +53,11 @@ def distinct_cards(ledger: DataFrame) -> DataFrame:
         .groupBy(upper_text("entity"), "period")
         .agg(F.count("*").alias("entries"), F.hll_sketch_agg("other_card", CARD_SKETCH_BITS).alias("sketch"))
     )
-    return sketches.cube("entity", "period").agg(
-        F.sum("entries").alias("entries"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("cards")
+    merged = sketches.cube("entity", "period").agg(
+        F.sum("entries").alias("entries"), F.hll_union_agg("sketch").alias("sketch")
     )
+    # A union with itself makes a sketch forget the order of its input, so the same cards give the same figure.
+    return merged.withColumn("cards", F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))).drop("sketch")
 
 
 def frequent_cards(ledger: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:

@@ -1,8 +1,8 @@
 """Graph searches as repeated joins, for edge tables of (src, dst).
 
 Every pass is written to shared storage, so plans stay short and a lost executor costs one pass.
-Neighbours are only ever reduced with `min`, which Spark pre-aggregates, and each join reads two
-stored tables and feeds a shuffle on another key, so adaptive execution can split a hub's edges.
+Neighbours are only ever reduced with `min`, which Spark pre-aggregates, and a hub's edges are
+spread over tasks by their other end.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import cycles
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import Scratch, checkpoint
 
 EDGES_PER_TASK = 500_000
@@ -39,8 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
         members = nodes
         for merge in merges:
-            members = members.join(merge, "id", "left").select("node", F.coalesce("into", "id").alias("id"))
-        return checkpoint(members.select("node", F.col("id").alias("component")))
+            members = lookup(members, merge, ["id"], spread_by=["node"])
+            members = members.select("node", F.coalesce("into", "id").alias("id"))
+        return checkpoint(members.withColumnRenamed("id", "component"))
 
 
 def strong_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -65,9 +67,9 @@ def strong_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) ->
             inner = _with_ends(edges, pieces).where(F.col("src_piece") == F.col("dst_piece"))
             inner = scratch.save(inner.select(F.col("src_piece").alias("piece"), "src", "dst"))
             large = scratch.save(inner.groupBy("piece").count().where(F.col("count") > edges_per_task))
-            small = inner.join(large, "piece", "anti").groupBy("piece")
+            small = lookup(inner, large, ["piece"], "anti", spread_by=["src", "dst"]).groupBy("piece")
             settled.append(small.applyInArrow(cycles.components_of_piece, "id bigint, component bigint"))
-            edges = inner.join(large, "piece", "semi").drop("piece")
+            edges = lookup(inner, large, ["piece"], "semi", spread_by=["src", "dst"]).drop("piece")
         return checkpoint(nodes.join(reduce(DataFrame.union, settled), "id").select("node", "component"))
 
 
@@ -96,7 +98,8 @@ def _lowest_relatives(edges: DataFrame, scratch: Scratch) -> DataFrame:
             )
         own = labels.drop("previous")
         arcs = arcs.union(improved.select("down", "label", "id"))
-        offers = arcs.join(own.withColumnRenamed("id", "giver"), ["down", "giver"]).drop("giver")
+        givers = own.withColumnRenamed("id", "giver")
+        offers = lookup(arcs, givers, ["down", "giver"], "inner", spread_by=["id"]).drop("giver")
 
 
 def _numbered(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
@@ -115,6 +118,7 @@ def _numbered(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]
 
 def _with_ends(edges: DataFrame, nodes: DataFrame, key: str = "id") -> DataFrame:
     """The edges between the given nodes, with each node column added as `src_...` and `dst_...`."""
-    for end in ("src", "dst"):
-        edges = edges.join(nodes.toDF(*(end if name == key else f"{end}_{name}" for name in nodes.columns)), end)
+    for end, other_end in (("src", "dst"), ("dst", "src")):
+        named = nodes.toDF(*(end if name == key else f"{end}_{name}" for name in nodes.columns))
+        edges = lookup(edges, named, [end], "inner", spread_by=[other_end])
     return edges

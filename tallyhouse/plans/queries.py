@@ -7,7 +7,7 @@ Jobs that change existing books first import the stored facts into that folder.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
 from uuid import uuid4
@@ -241,14 +241,16 @@ def refresh_and_publish(
     return published[REPORT]
 
 
-def database_export(spark: SparkSession, data_dir: str, *, database: Database | None = None) -> DataFrame:
+def database_export(
+    spark: SparkSession, data_dir: str, *, database: Database | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Load the converted open months into a relational database; returns control totals read from it.
 
     Without `database`, the ``spark.tallyhouse.database.*`` settings name the connection. A
-    single-machine session that has none gets an embedded database, which only it can see.
+    single-machine session that has none gets an embedded database in `output_dir`, which only it can see.
     """
     books = Books(spark, data_dir)
-    database = database or Database.from_settings(spark) or Database.embedded(spark)
+    database = database or Database.from_settings(spark) or Database.embedded(output_folder(spark, output_dir))
     books.rates.validate()
     converted = {
         fact: books.rates.convert(keep_originals(fact, rows), fact.converted)
@@ -263,7 +265,7 @@ def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[B
 
 
 def _convert_open(
-    spark: SparkSession, data_dir: str, facts: Iterable[Fact], as_of: date, output_dir: str | None
+    spark: SparkSession, data_dir: str, facts: Sequence[Fact], as_of: date, output_dir: str | None
 ) -> dict[Fact, DataFrame]:
     books, warehouse = _open(spark, data_dir, output_dir)
     converting.convert_open(books.facts(facts, OPEN), books.rates, warehouse, as_of)
@@ -271,7 +273,7 @@ def _convert_open(
 
 
 def _convert_closed(
-    spark: SparkSession, data_dir: str, facts: Iterable[Fact], as_of: date, output_dir: str | None
+    spark: SparkSession, data_dir: str, facts: Sequence[Fact], as_of: date, output_dir: str | None
 ) -> dict[Fact, DataFrame]:
     books, warehouse = _open(spark, data_dir, output_dir)
     converting.convert_closed(books.facts(facts, CLOSED), books.rates, warehouse, as_of)
@@ -280,7 +282,11 @@ def _convert_closed(
 
 
 def _restate(
-    spark: SparkSession, data_dir: str, facts: Iterable[Fact], pairs: Sequence[tuple[date, date]], output_dir: str | None
+    spark: SparkSession,
+    data_dir: str,
+    facts: Sequence[Fact],
+    pairs: Sequence[tuple[date, date]],
+    output_dir: str | None,
 ) -> dict[Fact, DataFrame]:
     books, warehouse = _open(spark, data_dir, output_dir)
     converting.import_books(books.facts(facts, CLOSED), books.rates, warehouse)
@@ -294,10 +300,12 @@ def _amounts(facts: Mapping[Fact, DataFrame]) -> DataFrame:
         rows.withColumns({"fact": F.lit(fact.name), "biz_date": F.col(fact.dated_by).cast("date")})
         for fact, rows in facts.items()
     )
-    return tagged.select("fact", "entity", "period", "biz_date", "amount", "amount_converted", "stake", "stake_converted")
+    money = ("amount", "amount_converted", "stake", "stake_converted")
+    return tagged.select("fact", "entity", "period", "biz_date", *money)
 
 
 def _balance_figures(facts: Mapping[Fact, DataFrame]) -> DataFrame:
     """The balance rows with each money column beside its original."""
     money = [name for pair in BALANCES.converted.items() for name in pair]
-    return facts[BALANCES].select("entity", "period", "source_sheet", "biz_date", "account_alias", *BALANCE_COUNTS, *money)
+    account_day = ("entity", "period", "source_sheet", "biz_date", "account_alias")
+    return facts[BALANCES].select(*account_day, *BALANCE_COUNTS, *money)

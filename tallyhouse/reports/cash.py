@@ -132,7 +132,10 @@ def deposit_withdrawal_flows(ledger: DataFrame, mappings: Mappings) -> DataFrame
     return (
         mappings.join_entities(entity_days, "company", spread_by=())
         .groupBy("company", "entry_day")
-        .agg(*(total_or_zero(name).alias(name) for name in money), *(or_zero(F.sum(name)).alias(name) for name in counts))
+        .agg(
+            *(total_or_zero(name).alias(name) for name in money),
+            *(or_zero(F.sum(name)).alias(name) for name in counts),
+        )
     )
 
 

@@ -12,7 +12,8 @@ calendar AS (
     GROUP BY entity
 ),
 carried AS (
-    SELECT c.entity, c.biz_date, s.account_alias, arg_max(s.closing, s.biz_date) AS closing, max(s.biz_date) AS reported_on
+    SELECT c.entity, c.biz_date, s.account_alias,
+           arg_max(s.closing, s.biz_date) AS closing, max(s.biz_date) AS reported_on
     FROM calendar AS c JOIN standing AS s ON s.entity = c.entity AND s.biz_date <= c.biz_date
     GROUP BY ALL
 )

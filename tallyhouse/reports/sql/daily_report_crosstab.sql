@@ -1,7 +1,8 @@
 -- The converted report with one column per day of the month.
 WITH slotted AS (
     SELECT period, item, amount_converted,
-           unnest([CASE WHEN date_trunc('month', biz_date) = period THEN strftime(biz_date, 'd%d') ELSE 'other_days' END,
+           unnest([CASE WHEN date_trunc('month', biz_date) = period THEN strftime(biz_date, 'd%d')
+                        ELSE 'other_days' END,
                    'total']) AS slot
     FROM ${converted_report}
 )

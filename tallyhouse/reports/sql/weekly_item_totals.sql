@@ -6,5 +6,7 @@ WITH weeks AS (
     WHERE biz_date IS NOT NULL
     GROUP BY ALL
 )
-SELECT *, amount_converted - lag(amount_converted) OVER (PARTITION BY entity, item ORDER BY cal_year, week_no) AS week_change
+SELECT *,
+       amount_converted - lag(amount_converted) OVER by_week AS week_change
 FROM weeks
+WINDOW by_week AS (PARTITION BY entity, item ORDER BY cal_year, week_no)

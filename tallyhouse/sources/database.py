@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
-import tempfile
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.session import is_single_machine
+from tallyhouse.sources.storage import Location
 
 BATCH_ROWS = 1000
 SETTING_PREFIX = "spark.tallyhouse.database."
@@ -47,13 +48,13 @@ class Database:
         return cls(spark, url, options) if url else None
 
     @classmethod
-    def embedded(cls, spark: SparkSession) -> Database:
-        """A new Derby database inside a single-machine session, for trying an export out."""
-        if not is_single_machine(spark):
-            raise RuntimeError(f"executors can't share an embedded database; set {SETTING_PREFIX}url")
-        folder = tempfile.mkdtemp(prefix="tallyhouse-database-")
-        spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder}/derby.log")
-        return cls(spark, f"jdbc:derby:{folder}/books;create=true")
+    def embedded(cls, folder: Location) -> Database:
+        """A Derby database that runs inside a single-machine session, for trying an export out."""
+        address = urlsplit(folder.uri)
+        if not is_single_machine(folder.spark) or address.scheme not in ("", "file"):
+            raise RuntimeError(f"an embedded database needs one machine and a local folder; set {SETTING_PREFIX}url")
+        folder.spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{address.path}/derby.log")
+        return cls(folder.spark, f"jdbc:derby:{address.path}/database;create=true")
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """A table's rows, fetched in parallel ranges of the date or number column `split_by`."""

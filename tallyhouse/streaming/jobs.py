@@ -54,7 +54,9 @@ class BatchLog:
         return self._table.read()
 
 
-def fold_into(table: PartitionedTable, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+def fold_into(
+    table: PartitionedTable, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
     """Replace the partitions that `changes` touch by ``combine(their rows, changes)``."""
     with Scratch(changes.sparkSession) as scratch:
         changes = scratch.save(changes)

@@ -31,7 +31,8 @@ NUMBER_CELLS = [
 ]
 DATE_CELLS = [
     *[datetime(2022, 3, 8, 23, 59, 59), datetime(2022, 3, 9), datetime(2022, 3, 13, 2, 30), datetime(2022, 4, 2, 8)],
-    *["2022/3/9", "2022-03-10 07:08:09", "2022/3-9", "2022/2/30", " 2022/3/9", "2022-3", "2021年5月3日", "月底", 44630, None],
+    *["2022/3/9", "2022-03-10 07:08:09", "2022/3-9", "2022/2/30", " 2022/3/9", "2022-3"],
+    *["2021年5月3日", "月底", 44630, None],
 ]
 TEXT_CELLS = ["x", "Ab", "ab", " 007\t", "　007", "NaT", " None ", "None", "finance", 12, False, None]
 
@@ -78,7 +79,8 @@ class _Draw(Random):
         for _ in range(count):
             period = self.choice(PERIODS)
             day = period + timedelta(days=self.choice([-40, -1, 0, 0, 1, 2, 4, 7, 8, 9, 12, 19, 20, 30]))
-            rows.append({"entity": self.choice(ENTITIES), "period": period, **fields(day if self.random() > 0.05 else None)})
+            booking = {"entity": self.choice(ENTITIES), "period": period}
+            rows.append({**booking, **fields(day if self.random() > 0.05 else None)})
         return [{**row, "tier": self.choice(schemas.TIERS)} for row in self.repeated(rows) + [rows[0]] * (count // 10)]
 
     def entry(self, day):
@@ -140,7 +142,7 @@ class _Draw(Random):
         return [f"share/{folder}/{name}" for folder in folders for name in self.sample(names, 4)]
 
     def files(self):
-        strays = ["2022-05/d.xlsx", "2022-13/d.xlsx", "2022-5/old/d.xlsx", "2022-5/d.XLSX", "2022-4/~$Big.xlsx", "d.xlsx"]
+        strays = "2022-05/d.xlsx 2022-13/d.xlsx 2022-5/old/d.xlsx 2022-5/d.XLSX 2022-4/~$Big.xlsx d.xlsx".split()
         contents = {path: workbook(self.sheets()) for path in [*self.paths(), *(f"share/{stray}" for stray in strays)]}
         contents["share/2022-4/f.xlsx"] = workbook(self.sheets())
         contents["share/2022-5/f.xlsx"] = contents["share/2022-4/f.xlsx"][:500]

@@ -26,11 +26,15 @@ def package(sheet_data, *, styles=_DATE_AS_STYLE_ONE, strings="", properties="")
     """An .xlsx file from hand-written XML: each sheet's rows, the styles and the shared strings."""
 
     def links(*targets):
-        listed = (f'<Relationship Id="r{n}" Type="{LINKS}/{role}" Target="{to}"/>' for n, (role, to) in enumerate(targets))
+        listed = (
+            f'<Relationship Id="r{number}" Type="{LINKS}/{role}" Target="{target}"/>'
+            for number, (role, target) in enumerate(targets)
+        )
         return f"<Relationships>{''.join(listed)}</Relationships>"
 
     sheet_parts = [f"worksheets/sheet{number + 1}.xml" for number in range(len(sheet_data))]
     listing = "".join(f'<sheet name="{escape(name)}" r:id="r{number}"/>' for number, name in enumerate(sheet_data))
+    book = f"{properties}<sheets>{listing}</sheets>"
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
         "xl/_rels/workbook.xml.rels": links(
@@ -38,7 +42,7 @@ def package(sheet_data, *, styles=_DATE_AS_STYLE_ONE, strings="", properties="")
             ("styles", "/xl/styles.xml"),
             ("sharedStrings", "sharedStrings.xml"),
         ),
-        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{properties}<sheets>{listing}</sheets></workbook>',
+        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{book}</workbook>',
         "xl/styles.xml": f'<styleSheet xmlns="{MAIN}">{styles}</styleSheet>',
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{strings}</sst>',
     }

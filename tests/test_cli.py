@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import named_queries
 from tallyhouse.cli import main
 from tallyhouse.sources.database import Database
+from tallyhouse.sources.storage import Location
 from tests.support.compare import rows_of, values_of
 from tests.support.share import FEB, MAR, simple_share, simple_workbook
 from tests.support.tables import write_books
@@ -61,7 +62,7 @@ def test_the_life_of_a_warehouse(spark, run, tmp_path, settings):
     assert run("publish {tables} {books} --to {here}/extracts") == 0
     assert monthly_totals(spark, tmp_path / "extracts" / "log") == final
 
-    database = Database.embedded(spark)
+    database = Database.embedded(Location(spark, str(tmp_path)))
     settings({"spark.tallyhouse.database.url": database.url})
     assert run("export-database {books}") == 0
     assert database.row_count("open_ledger") == 7

@@ -4,13 +4,14 @@ import pytest
 
 from tallyhouse.schemas import LEDGER
 from tallyhouse.sources.database import Database
+from tallyhouse.sources.storage import Location
 from tests.support.compare import rows_of
 from tests.support.tables import fact_rows
 
 
 @pytest.fixture
-def database(spark):
-    return Database.embedded(spark)
+def database(spark, tmp_path):
+    return Database.embedded(Location(spark, str(tmp_path)))
 
 
 @pytest.fixture

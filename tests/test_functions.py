@@ -27,7 +27,7 @@ CASES = {
     numbers.first_number: {"USD12.5": Decimal("12.5"), "-7.": 7, "1,200": 1, "待定": None},
     numbers.extract_decimal: {
         **{"1,234.50元": Decimal("1234.5"), "-5.5": Decimal("-5.5"), "-5.5元": Decimal("5.5"), "１２０": 120},
-        **dict.fromkeys(["120单", "abc", None]),
+        **dict.fromkeys(["120单", "abc", "1.5E+17", None]),
     },
     dates.parse_timestamp: {
         "2022/3/9": datetime(2022, 3, 9),

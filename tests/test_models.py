@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from tallyhouse.books import Books
 from tallyhouse.catalog import sql_statements
 from tallyhouse.models import queries
+from tallyhouse.models.anomalies import BookingNorms
 from tallyhouse.models.forecast import deposit_forecast
 from tallyhouse.models.segments import entity_cost_segments
 from tallyhouse.models.sketches import distinct_cards, frequent_cards
 from tallyhouse.models.subjects import suggest_subjects
+from tallyhouse.operators.facts import prepare_stored
 from tallyhouse.schemas import LEDGER, REPORT
+from tallyhouse.sources.storage import claim_folder
 from tests.support.compare import connect, rows_of, values_of
-from tests.support.tables import fact_rows, write_books
+from tests.support.tables import fact_rows, ringgit_rates, write_books
 
 BOOKING = {"entity": "a", "period": "2022-03-01", "tier": "open"}
 MAY_10 = date(2022, 5, 10)
@@ -70,7 +73,9 @@ def test_card_sketches_hold_up_among_very_many_cards(spark):
     ledger = spark.range(0, 600_000, 1, 6).selectExpr(
         "'a' as entity", "date '2022-03-01' as period", "'充值提现' as subject_l1", f"{card} as other_card"
     )
-    assert values_of(distinct_cards(ledger), "cards") == pytest.approx([398_402] * 4, rel=0.03)
+    estimates = values_of(distinct_cards(ledger.coalesce(1)), "cards")
+    assert estimates == pytest.approx([398_402] * 4, rel=0.03)
+    assert values_of(distinct_cards(ledger.union(ledger)), "cards") == estimates
     assert rows_of(frequent_cards(ledger)) == [("hot", 200_000, 600_000), ("just frequent", 1600, 600_000)]
 
 
@@ -149,16 +154,18 @@ def test_segments_are_a_settled_and_tight_clustering(spark, data_dir):
     assert sum(row.distance**2 for row in result.values()) < 0.6 * ((profiles - profiles.mean()) ** 2).sum().sum()
 
 
-@pytest.mark.parametrize("entities", [1, 6])
-def test_entities_with_the_same_mix_share_a_segment_whatever_their_size(spark, entities):
+@pytest.mark.parametrize(("mixes", "sizes"), [(1, 1), (1, 6), (3, 1), (3, 20), (4, 2)])
+def test_entities_with_the_same_mix_share_a_segment_whatever_their_size(spark, mixes, sizes):
     rows = [
-        {"entity": f"e{size}", "subject_l1": "费用", "subject_l2": subject, "amount": Decimal(amount) * size}
-        for size in range(1, entities + 1)
-        for subject, amount in (("a.`b`", "-0.1"), ("entity", "-0.7"), ("ENTITY", "-0.3"))
+        {"entity": f"{mix} {size}", "subject_l1": "费用", "subject_l2": subject, "amount": Decimal(amount) * size}
+        for mix in range(mixes)
+        for size in range(1, sizes + 1)
+        for subject, amount in (("a.`b`", "-0.1"), ("entity", "-0.7"), ("ENTITY", -(20**mix)))
     ]
     result = entity_cost_segments(fact_rows(spark, LEDGER, rows))
-    assert len(set(values_of(result, "segment"))) == 1
-    assert values_of(result, "distance") == pytest.approx([0] * entities)
+    segment_of_mix = set(rows_of(result, F.substring_index("entity", " ", 1), "segment"))
+    assert sorted(segment for _, segment in segment_of_mix) == list(range(mixes))
+    assert values_of(result, "distance") == pytest.approx([0] * mixes * sizes)
 
 
 def test_planted_oddities_get_the_highest_scores_for_the_right_reasons(spark, tmp_path):
@@ -189,6 +196,18 @@ def test_planted_oddities_get_the_highest_scores_for_the_right_reasons(spark, tm
     assert rows_of(scores.where("score > 2"), "account_alias", "main_reason") == [(r, r) for r in sorted(oddities)]
 
 
+def test_saved_norms_score_entries_that_they_have_never_seen(spark, tmp_path):
+    def entries(*rows):
+        stored = fact_rows(spark, LEDGER, ({"subject_l1": "费用", "amount": -100, **row} for row in rows))
+        return ringgit_rates(spark).convert(prepare_stored(LEDGER, stored))
+
+    BookingNorms(claim_folder(spark, str(tmp_path))).learn(entries(*[{}] * 100))
+    scores = BookingNorms(claim_folder(spark, str(tmp_path))).score(entries({}, {"amount": 100}, {"entity": "new"}))
+
+    expected = [("a", 0, None), ("a", 4.6052, "subject"), ("new", 0, None)]
+    assert rows_of(scores, "entity", "score", "main_reason") == expected
+
+
 def test_every_entry_gets_one_finite_score(spark, data_dir):
     scores = queries.unusual_entry_scores(spark, data_dir)
     shown = ("entity", "period", "entry_ts", "amount")
