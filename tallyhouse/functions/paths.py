@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORKBOOK = "workbook"
+WORKBOOK_ENDING = "xlsx"
 
 _MONTH_FOLDER = r"^\d{4}-(?:[1-9]|1[0-2])\z"
-_WORKBOOK_ENDING = "xlsx"
 _LOCK_FILE_MARK = "~$"
 
 
@@ -27,7 +27,7 @@ def file_status() -> Column:
     name = file_name()
     return (
         F.when(~folder().rlike(_MONTH_FOLDER), "other_folder")
-        .when(~name.endswith(_WORKBOOK_ENDING), "not_xlsx")
+        .when(~name.endswith(WORKBOOK_ENDING), "not_xlsx")
         .when(name.contains(_LOCK_FILE_MARK), "lock_file")
         .otherwise(WORKBOOK)
     )

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 _OWNER_MARKER = "_tallyhouse"
+_HIDDEN = ("_", ".")
+_ASCII_ENCODINGS = ("ANSI_X3.4-1968", "US-ASCII")
 
 
 class Location:
@@ -41,15 +45,38 @@ class Location:
             entries = file_system.listStatusIterator(path)
             while entries.hasNext():
                 name = entries.next().getPath().getName()
-                if not name.startswith(("_", ".")):
+                if not name.startswith(_HIDDEN):
                     return self / name
         return None
 
+    def count_matching(self, pattern: str) -> int:
+        """How many names in this folder match a glob pattern."""
+        return len(self._matching(pattern))
+
+    def unseen_files(self, pattern: str) -> list[tuple[str, int]]:
+        """The matching files that Spark's readers pass over as empty or hidden: (path, save time in ms)."""
+        return [
+            (status.getPath().toString(), status.getModificationTime())
+            for status in self._matching(pattern)
+            if (status.getLen() == 0 or status.getPath().getName().startswith(_HIDDEN)) and status.isFile()
+        ]
+
+    def require_unicode_names(self) -> None:
+        """Refuse a local folder if Java runs in an ASCII locale, where it silently omits all other names."""
+        file_system, _ = self.hadoop()
+        encoding = self.spark.sparkContext.getSystemProperty("sun.jnu.encoding")
+        if file_system.getUri().getScheme() == "file" and encoding in _ASCII_ENCODINGS:
+            raise ValueError(f"Spark can't list non-ASCII names in {self.uri}; start it with LC_ALL=C.UTF-8")
+
     def touch(self) -> None:
         """Create an empty marker file, and the folders above it, unless it is there already."""
         file_system, path = self.hadoop()
         file_system.createNewFile(path)
 
+    def _matching(self, pattern: str) -> Sequence:
+        file_system, path = (self / pattern).hadoop()
+        return file_system.globStatus(path)
+
 
 def claim_folder(spark: SparkSession, uri: str) -> Location:
     """An output folder that is new, empty or was set up by this library.

@@ -43,16 +43,31 @@ def scan_period_files(spark: SparkSession, root: str, periods: Sequence[date]) -
     """The files in the given months' folders below `root`. No other folder is even listed.
 
     Save times are in UTC. Spark's file source passes over empty files and over names that start
-    with ``_`` or ``.``, so those are neither loaded nor reported.
+    with ``_`` or ``.``. Such workbooks are added without content, so that a load reports them.
     """
-    folders = {period: Location(spark, root) / folder_name(period) for period in periods}
-    if missing := [period for period, folder in folders.items() if not folder.exists()]:
+    share = Location(spark, root)
+    share.require_unicode_names()
+    folders = [share / folder_name(period) for period in periods]
+    if missing := [period for period, folder in zip(periods, folders) if not folder.exists()]:
         raise MissingPeriodError(missing)
-    return _as_files(spark.read.format("binaryFile").load([folder.uri for folder in folders.values()]))
+
+    files = spark.read.format("binaryFile").load([folder.uri for folder in folders])
+    pattern = f"*{paths.WORKBOOK_ENDING}"
+    seen = files.where(F.col("path").endswith(paths.WORKBOOK_ENDING)).count()
+    if seen < sum(folder.count_matching(pattern) for folder in folders):
+        unseen = [file for folder in folders for file in folder.unseen_files(pattern)]
+        # The limit drops nothing. It tells Spark how small this list is, which it would otherwise take for huge.
+        stand_ins = spark.createDataFrame(unseen, "path string, saved bigint").limit(len(unseen))
+        files = files.union(stand_ins.selectExpr("path", "timestamp_millis(saved)", "0", "x''"))
+    return _as_files(files)
 
 
 def watch_files(spark: SparkSession, root: str) -> DataFrame:
-    """A stream of the files that appear in the folders directly below `root`."""
+    """A stream of the files that appear in the folders directly below `root`, except empty and hidden ones.
+
+    A file is read as soon as it is seen, so it must be moved into place whole.
+    """
+    Location(spark, root).require_unicode_names()
     return _as_files(file_stream(spark, _BINARY_FILE).format("binaryFile").load(f"{root}/*"))
 
 

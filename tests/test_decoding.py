@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
+from tallyhouse.functions import paths
 from tallyhouse.sources.workbooks import (
     MissingPeriodError,
     read_workbooks,
@@ -119,3 +120,21 @@ def test_scanning_reads_only_the_wanted_month_folders(spark, tmp_path):
     assert rows_of(workbooks, "entity", "period", "modified_at") == [("a b", date(2022, 3, 1), datetime(2022, 1, 8))]
     with pytest.raises(MissingPeriodError, match="2022-4"):
         scan_period_files(spark, str(tmp_path), [date(2022, 3, 1), date(2022, 4, 1)])
+
+
+def test_workbooks_that_spark_passes_over_are_reported(spark, tmp_path):
+    (tmp_path / "2022-3" / "folder.xlsx").mkdir(parents=True)
+    sound = workbook({"s": [["h"], [1]]})
+    for name, content in {"甲.xlsx": sound, "empty.xlsx": b"", "_hidden.xlsx": sound}.items():
+        (tmp_path / "2022-3" / name).write_bytes(content)
+
+    rows = read_workbooks(select_workbooks(scan_period_files(spark, str(tmp_path), [date(2022, 3, 1)])), ["s"])
+
+    expected = [("_hidden", "unreadable_file"), ("empty", "unreadable_file"), ("甲", None)]
+    assert rows_of(rows, paths.entity(), "error") == expected
+
+
+def test_a_locale_that_would_hide_names_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getSystemProperty", lambda _: "ANSI_X3.4-1968")
+    with pytest.raises(ValueError, match="non-ASCII"):
+        scan_period_files(spark, str(tmp_path), [date(2022, 3, 1)])
