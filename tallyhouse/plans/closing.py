@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from tallyhouse.layout import HISTORY, MONTH_END, Layout
 from tallyhouse.operators.conversion import Rates, chosen_months
 from tallyhouse.periods import closing_period, period_range
-from tallyhouse.plans.loading import Load, decoded_once, sheets_of
-from tallyhouse.schemas import CLOSED, FACTS, HISTORY_FACTS, OPEN, Fact
+from tallyhouse.plans.loading import load_workbooks, sheets_of
+from tallyhouse.schemas import CLOSED, FACTS, HISTORY_FACTS, OPEN
 from tallyhouse.session import run_together
 from tallyhouse.sources.tables import PartitionedTable
 from tallyhouse.sources.warehouse import Warehouse
@@ -103,11 +103,8 @@ def _load_closed(
     rates.validate()
     facts = HISTORY_FACTS if layout.history else FACTS
 
-    with decoded_once(workbooks, sheets_of(facts)) as rows:
-        load = Load(rows, layout, rates, rate_month)
-
-        def write_fact(fact: Fact) -> None:
-            warehouse.table(fact, CLOSED).replace(periods, load.records(fact))
-
-        writes = [partial(write_fact, fact) for fact in facts]
-        run_together(warehouse.spark, [*writes, lambda: warehouse.load_errors.replace(periods, load.errors())])
+    with load_workbooks(workbooks, sheets_of(facts), layout, rates, rate_month) as load:
+        load.store(
+            lambda fact, records: warehouse.table(fact, CLOSED).replace(periods, records),
+            lambda errors: warehouse.load_errors.replace(periods, errors),
+        )

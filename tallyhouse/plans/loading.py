@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from tallyhouse.intake.errors import MISSING_RATE, as_load_errors, load_errors
 from tallyhouse.layout import Layout
 from tallyhouse.operators.conversion import Rates
 from tallyhouse.operators.facts import keep_originals
-from tallyhouse.schemas import Fact
+from tallyhouse.schemas import FACTS, Fact
+from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.workbooks import read_workbooks
 
@@ -39,9 +41,10 @@ def decoded_once(workbooks: DataFrame, sheets: Sequence[str]) -> Iterator[DataFr
 
 @dataclass(frozen=True, eq=False)
 class Load:
-    """Decoded rows together with the way a job reads and converts them."""
+    """The decoded `rows` of some `sheets`, together with the way a job reads and converts them."""
 
     rows: DataFrame
+    sheets: Sequence[str]
     layout: Layout
     rates: Rates
     rate_month: Column | None = None
@@ -57,4 +60,27 @@ class Load:
         unconverted = self.rates.without_rate(workbooks.select("path", paths.entity(), paths.period()), self.rate_month)
         detail = F.format_string("no %s rate for %s", "currency", F.col("rate_month").cast("string"))
         missing_rates = unconverted.withColumns({"reason": F.lit(MISSING_RATE), "detail": detail})
-        return load_errors(self.rows, self.layout).unionByName(as_load_errors(missing_rates))
+        return load_errors(self.rows, self.layout, self.sheets).unionByName(as_load_errors(missing_rates))
+
+    def store(
+        self,
+        write_fact: Callable[[Fact, DataFrame], None],
+        write_errors: Callable[[DataFrame], None],
+        *other_writes: Callable[[], None],
+    ) -> None:
+        """Hand the errors and the records of each decoded fact to their writers, all side by side."""
+
+        def store_fact(fact: Fact) -> None:
+            write_fact(fact, self.records(fact))
+
+        fact_writes = (partial(store_fact, fact) for fact in FACTS if set(fact.sheets) <= set(self.sheets))
+        run_together(self.rows.sparkSession, [lambda: write_errors(self.errors()), *fact_writes, *other_writes])
+
+
+@contextmanager
+def load_workbooks(
+    workbooks: DataFrame, sheets: Sequence[str], layout: Layout, rates: Rates, rate_month: Column | None = None
+) -> Iterator[Load]:
+    """A `Load` of the workbooks that is valid for the length of the ``with`` block."""
+    with decoded_once(workbooks, sheets) as rows:
+        yield Load(rows, sheets, layout, rates, rate_month)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +16,8 @@ from tallyhouse.layout import ACCOUNT_SHEET, ALL_SHEETS, Layout
 from tallyhouse.operators.conversion import Rates
 from tallyhouse.operators.joins import lookup
 from tallyhouse.periods import cutoff_day, open_periods
-from tallyhouse.plans.loading import Load, decoded_once
-from tallyhouse.schemas import FACTS, OPEN, Fact
+from tallyhouse.plans.loading import decoded_once, load_workbooks
+from tallyhouse.schemas import OPEN
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import Scratch, checkpoint
 from tallyhouse.sources.tables import PartitionedTable
@@ -36,29 +35,22 @@ def daily_refresh(files: DataFrame, rates: Rates, warehouse: Warehouse, as_of: d
     workbooks = require_workbooks(files, periods)
     rates.validate()
 
-    with decoded_once(workbooks, ALL_SHEETS) as rows:
-        load = Load(rows, Layout(cutoff=cutoff), rates)
-
-        def write_fact(fact: Fact) -> None:
-            warehouse.table(fact, OPEN).overwrite(load.records(fact))
-
-        newest_rows = rows.join(latest_snapshot(files, as_of), "path", "semi")
-        run_together(
-            warehouse.spark,
-            [
-                *(partial(write_fact, fact) for fact in FACTS),
-                lambda: warehouse.load_errors.replace(periods, load.errors()),
-                lambda: warehouse.accounts.overwrite(clean_accounts(newest_rows)),
-                lambda: warehouse.alerts.overwrite(zero_profit_alerts(rows, cutoff)),
-            ],
+    with load_workbooks(workbooks, ALL_SHEETS, Layout(cutoff=cutoff), rates) as load:
+        newest_rows = load.rows.join(latest_snapshot(files, as_of), "path", "semi")
+        load.store(
+            lambda fact, records: warehouse.table(fact, OPEN).overwrite(records),
+            lambda errors: warehouse.load_errors.replace(periods, errors),
+            lambda: warehouse.accounts.overwrite(clean_accounts(newest_rows)),
+            lambda: warehouse.alerts.overwrite(zero_profit_alerts(load.rows, cutoff)),
         )
     _record_newest_save(warehouse, workbooks)
 
 
 def preview_errors(files: DataFrame, rates: Rates, as_of: date) -> DataFrame:
     """The load errors that `daily_refresh` would write, so that clerks can fix them beforehand."""
-    with decoded_once(select_workbooks(files, open_periods(as_of)), ALL_SHEETS) as rows:
-        return checkpoint(Load(rows, Layout(cutoff=cutoff_day(as_of)), rates).errors())
+    workbooks = select_workbooks(files, open_periods(as_of))
+    with load_workbooks(workbooks, ALL_SHEETS, Layout(cutoff=cutoff_day(as_of)), rates) as load:
+        return checkpoint(load.errors())
 
 
 def refresh_accounts(files: DataFrame, warehouse: Warehouse, as_of: date) -> None:
@@ -102,14 +94,12 @@ def incremental_refresh(
         def merge(table: PartitionedTable, fresh: DataFrame) -> None:
             table.update(periods, lambda stored: lookup(stored, changed, entity_month, "anti").unionByName(fresh))
 
-        with decoded_once(lookup(workbooks, changed, entity_month, "semi", ["path"]), ALL_SHEETS) as rows:
-            load = Load(rows, Layout(cutoff=cutoff_day(as_of)), rates)
-
-            def merge_fact(fact: Fact) -> None:
-                merge(warehouse.table(fact, OPEN), load.records(fact))
-
-            merges = [partial(merge_fact, fact) for fact in FACTS]
-            run_together(warehouse.spark, [*merges, lambda: merge(warehouse.load_errors, load.errors())])
+        to_reload = lookup(workbooks, changed, entity_month, "semi", spread_by=["path"])
+        with load_workbooks(to_reload, ALL_SHEETS, Layout(cutoff=cutoff_day(as_of)), rates) as load:
+            load.store(
+                lambda fact, records: merge(warehouse.table(fact, OPEN), records),
+                lambda errors: merge(warehouse.load_errors, errors),
+            )
     _record_newest_save(warehouse, workbooks)
 
 

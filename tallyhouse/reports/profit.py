@@ -13,6 +13,7 @@ from tallyhouse.functions.numbers import ratio, total
 from tallyhouse.functions.text import upper_text
 from tallyhouse.layout import EXPENSE, PROFIT_ITEM
 from tallyhouse.operators.facts import stack
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.mappings import Mappings
 from tallyhouse.operators.sequences import total_before
 from tallyhouse.reports.statements import monthly_subtotals
@@ -57,7 +58,7 @@ def entity_profit_ranking(report: DataFrame) -> DataFrame:
     monthly = checkpoint(profit_by(report, "period").dropna(subset="profit"))
     ties = monthly.groupBy("period", "profit").agg(F.count("*").alias("entities"))
     ranks = total_before(ties, "entities", order_by=[F.desc("profit")], partition_by=["period"])
-    ranked = monthly.join(ranks, ["period", "profit"]).select(
+    ranked = lookup(monthly, ranks, ["period", "profit"], spread_by=["entity"]).select(
         "period", "entity", "profit", (F.col("total_before") + 1).alias("profit_rank")
     )
 

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from tallyhouse.layout import CURRENT
 from tallyhouse.operators.conversion import Rates
-from tallyhouse.plans.loading import Load, decoded_once, sheets_of
+from tallyhouse.plans.loading import load_workbooks, sheets_of
 from tallyhouse.schemas import FACTS, LOAD_ERRORS, Fact
-from tallyhouse.session import run_together
 from tallyhouse.sources.storage import Location
 from tallyhouse.sources.workbooks import select_workbooks
 from tallyhouse.streaming.jobs import BatchLog, StreamingJob
@@ -20,6 +17,7 @@ class WorkbookIntake(StreamingJob):
     """Adds the converted records of each arriving (path, content) to the four fact tables, exactly once.
 
     A file counts when it first appears. Later saves under the same path are for the daily refresh.
+    The rates are those at the start of the run, so restart the job once a new month's rate is in.
     """
 
     def __init__(self, folder: Location, rates: Rates):
@@ -30,14 +28,11 @@ class WorkbookIntake(StreamingJob):
         self.load_errors = BatchLog(folder / "load_errors", LOAD_ERRORS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with decoded_once(select_workbooks(batch), sheets_of(FACTS)) as rows:
-            load = Load(rows, CURRENT, self.rates)
-
-            def write_fact(fact: Fact) -> None:
-                self.facts[fact].write(load.records(fact), batch_id)
-
-            writes = [partial(write_fact, fact) for fact in FACTS]
-            run_together(batch.sparkSession, [*writes, lambda: self.load_errors.write(load.errors(), batch_id)])
+        with load_workbooks(select_workbooks(batch), sheets_of(FACTS), CURRENT, self.rates) as load:
+            load.store(
+                lambda fact, records: self.facts[fact].write(records, batch_id),
+                lambda errors: self.load_errors.write(errors, batch_id),
+            )
 
     def read(self) -> dict[Fact, DataFrame]:
         """The records loaded so far."""
