@@ -18,6 +18,7 @@ from tallyhouse.operators.mappings import Mappings
 from tallyhouse.schemas import ACCOUNT, BALANCES, LEDGER, REPORT, Fact
 
 _TYPED_IS_LONGER, _TYPED_IS_SHORTER = -1, 0
+_DIGEST_LENGTH = 64
 
 
 @dataclass(frozen=True, eq=False)
@@ -109,7 +110,8 @@ def _typo_patterns(aliases: DataFrame, shortened: int, whole: int) -> DataFrame:
 
     A replaced character is found under its position, with the rest of the alias. An added or lost
     one is found where one side's shortened alias meets the other's whole alias. Of a run of equal
-    characters only the first is taken out, since all give the same shortened alias.
+    characters only the first is taken out, since all give the same shortened alias. A long rest is
+    replaced by its digest, so that a memo pasted into the alias column isn't shuffled once per character.
     """
     alias, position = F.col("account_alias"), F.col("position")
     rest = F.overlay(alias, F.lit(""), position, 1)
@@ -122,6 +124,7 @@ def _typo_patterns(aliases: DataFrame, shortened: int, whole: int) -> DataFrame:
     return (
         aliases.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(alias))))
         .withColumn("rest", F.when(position == 0, alias).otherwise(rest))
+        .withColumn("rest", F.when(F.length("rest") < _DIGEST_LENGTH, F.col("rest")).otherwise(F.sha2("rest", 256)))
         .withColumn("slot", F.explode(slots))
         .drop("position")
     )

@@ -88,6 +88,10 @@ class Books:
     @cached_property
     def rates(self) -> Rates:
         """Who books in which currency, and the monthly exchange rates."""
+        return self.read_rates()
+
+    def read_rates(self) -> Rates:
+        """The `rates` as their files are now, for jobs that run long enough to see them change."""
         return Rates(
             entity_currency=self.read_table("entity_currency", schemas.ENTITY_CURRENCY),
             fx_rates=self.read_table("fx_rates", schemas.FX_RATES),

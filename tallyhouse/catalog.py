@@ -37,6 +37,7 @@ def sql_statements() -> dict[str, str]:
         for folder in folders
         if folder.is_dir()
         for file in folder.iterdir()
+        if file.name.endswith(".sql")
     }
 
     def expand(name: str) -> str:

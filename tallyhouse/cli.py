@@ -216,7 +216,7 @@ def _watch(run: _Run) -> None:
     """Load each workbook once, as it lands."""
     root = run.args.workbooks
     files = watch_files(run.spark, root) if root else run.books.stream_table("workbook_files", WORKBOOK_FILES)
-    job = WorkbookIntake(claim_folder(run.spark, run.args.to), run.books.rates)
+    job = WorkbookIntake(claim_folder(run.spark, run.args.to), run.books.read_rates)
     job.start(files, run.args.every).awaitTermination()
 
 

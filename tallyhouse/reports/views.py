@@ -98,7 +98,10 @@ def view_of(fact: Fact, rows: DataFrame, accounts: DataFrame, mappings: Mappings
 
 
 def register_views(facts: Mapping[Fact, DataFrame], accounts: DataFrame, mappings: Mappings) -> None:
-    """Offer each fact's view to the session's SQL under its name in `VIEW_NAMES`."""
+    """Offer each fact's view to the session's SQL under its name in `VIEW_NAMES`.
+
+    A view is tied to the files that its tables had when they were read, so register again after a job.
+    """
     for fact, rows in facts.items():
         view_of(fact, rows, accounts, mappings).createOrReplaceTempView(VIEW_NAMES[fact])
 

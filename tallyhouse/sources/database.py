@@ -8,7 +8,6 @@ from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.session import is_single_machine
 from tallyhouse.sources.storage import Location
@@ -58,10 +57,9 @@ class Database:
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """A table's rows, fetched in parallel ranges of the date or number column `split_by`."""
-        whole = self._reader(dbtable=table).load()
-        low, high = whole.select(F.min(split_by), F.max(split_by)).first() if split_by else (None, None)
+        low, high = self._extremes(table, split_by) if split_by else (None, None)
         if low is None:
-            return whole
+            return self._reader(dbtable=table).load()
         ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
         return self._reader(dbtable=table, numPartitions=self.connections, **ranges).load()
 
@@ -88,6 +86,11 @@ class Database:
             log.warning("table %s holds %d rows instead of %d", table, loaded, expected)
         raise RuntimeError(f"could not load exactly {expected} rows into table {table}")
 
+    def _extremes(self, table: str, column: str) -> tuple:
+        """A column's least and greatest value, found by the database so that no rows are fetched."""
+        quoted = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+        return self._reader(query=f"select min({quoted}) as low, max({quoted}) as high from {table}").load().first()
+
     def _reader(self, **options: object) -> DataFrameReader:
         defaults = {"url": self.url, "fetchsize": BATCH_ROWS, "preferTimestampNTZ": True}
         return self.spark.read.format("jdbc").options(**{**defaults, **self.options, **options})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.layout import CURRENT
@@ -17,18 +19,21 @@ class WorkbookIntake(StreamingJob):
     """Adds the converted records of each arriving (path, content) to the four fact tables, exactly once.
 
     A file counts when it first appears. Later saves under the same path are for the daily refresh.
-    The rates are those at the start of the run, so restart the job once a new month's rate is in.
+
+    Args:
+        read_rates: Called for each batch, so that a long run picks up each new month's rate.
     """
 
-    def __init__(self, folder: Location, rates: Rates):
+    def __init__(self, folder: Location, read_rates: Callable[[], Rates]):
         super().__init__(folder)
-        rates.validate()
-        self.rates = rates
+        self.read_rates = read_rates
         self.facts = {fact: BatchLog(folder / fact.name, fact.schema) for fact in FACTS}
         self.load_errors = BatchLog(folder / "load_errors", LOAD_ERRORS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with load_workbooks(select_workbooks(batch), sheets_of(FACTS), CURRENT, self.rates) as load:
+        rates = self.read_rates()
+        rates.validate()
+        with load_workbooks(select_workbooks(batch), sheets_of(FACTS), CURRENT, rates) as load:
             load.store(
                 lambda fact, records: self.facts[fact].write(records, batch_id),
                 lambda errors: self.load_errors.write(errors, batch_id),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,21 +22,25 @@ class DailyLedgerTotals(StreamingJob):
 
     Adding twice would double a total, so each one remembers the last batch that it includes, and a
     replayed batch is added only where it isn't in yet.
+
+    Args:
+        read_rates: Called for each batch, so that a long run picks up each new month's rate.
     """
 
     _KEY = {"entity": "string", "entry_day": "date", "subject_l1": "string"}
     _TOTALS = {"entries": "bigint", "money_in": TOTAL, "money_out": TOTAL, "unconverted_entries": "bigint"}
 
-    def __init__(self, folder: Location, rates: Rates):
+    def __init__(self, folder: Location, read_rates: Callable[[], Rates]):
         super().__init__(folder)
-        self.rates = rates
+        self.read_rates = read_rates
         schema = {**self._KEY, **self._TOTALS, "last_batch": "bigint", "entry_month": "string"}
         self.table = PartitionedTable(folder / "totals", schema, "entry_month")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         amount = F.col("amount_converted")
         changes = (
-            self.rates.convert(batch)
+            self.read_rates()
+            .convert(batch)
             .groupBy(upper_text("entity"), entry_day().alias("entry_day"), "subject_l1")
             .agg(
                 F.count("*").alias("entries"),

@@ -23,7 +23,7 @@ from tallyhouse.streaming.monitors import LatestBalances, MissingFigureAlerts
 def stream_workbook_intake(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Load every workbook exactly once as it arrives; returns control totals."""
     books = Books(spark, data_dir)
-    job = WorkbookIntake(output_folder(spark, output_dir) / "workbook_intake", books.rates)
+    job = WorkbookIntake(output_folder(spark, output_dir) / "workbook_intake", books.read_rates)
     job.catch_up(books.stream_table("workbook_files", WORKBOOK_FILES))
     return control_totals(job.read())
 
@@ -31,7 +31,7 @@ def stream_workbook_intake(spark: SparkSession, data_dir: str, *, output_dir: st
 def stream_daily_ledger_totals(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep converted daily totals per entity and subject current as entries arrive, however late."""
     books = Books(spark, data_dir)
-    job = DailyLedgerTotals(output_folder(spark, output_dir) / "daily_ledger_totals", books.rates)
+    job = DailyLedgerTotals(output_folder(spark, output_dir) / "daily_ledger_totals", books.read_rates)
     job.catch_up(books.stream(LEDGER))
     return job.read()
 

@@ -8,6 +8,7 @@ from tallyhouse.books import Books
 from tallyhouse.catalog import named_queries
 from tallyhouse.intake import cleaning
 from tallyhouse.intake.errors import sheet_errors
+from tallyhouse.operators.facts import prepare_stored, stack
 from tallyhouse.plans.converting import import_books
 from tallyhouse.reports.views import view_of
 from tallyhouse.schemas import BALANCES, LEDGER
@@ -77,6 +78,31 @@ def test_listings_never_read_the_files_content(spark, sample_dir, name):
     assert "content" not in "".join(re.findall("ReadSchema: .*", plan_of(QUERIES[name](spark, sample_dir))))
 
 
+def test_a_mass_of_identical_rows_is_split_in_every_join_of_a_view(spark, tmp_path, settings, as_if_large):
+    settings(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    data_dir = write_books(
+        tmp_path,
+        ledger_entries=[{"entity": "a", "period": "2022-03-01", "tier": "open", "amount": 1}] * 5000,
+        account_register=[{"entity": "a", "account_alias": "x"}],
+        entity_map=[{"entity": "a"}],
+        provider_map=[{"provider": "p"}],
+        entity_currency=[{"entity": "a", "currency": "MYR"}],
+        fx_rates=[{"currency": "MYR", "rate_month": "2022-02-01", "rate": 2}],
+    )
+    books = Books(spark, data_dir)
+    ledger = books.rates.convert(prepare_stored(LEDGER, stack([books.ledger] * 4)))
+    totals = view_of(LEDGER, ledger, books.accounts, books.mappings).groupBy("entity").sum("amount_converted")
+
+    assert totals.collect() == [("a", 40_000)]
+    assert len(re.findall(r"^\(\d+\) SortMergeJoin\(skew=true\)", plan_of(totals), re.M)) == 5
+
+
 def test_filters_reach_the_scan_through_the_conversion(spark, sample_dir, as_if_large):
     assert re.search(r"PushedFilters: .*EqualTo\(item,", plan_of(QUERIES["profit_to_date"](spark, sample_dir)))
 

@@ -7,11 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.books import Books
 from tallyhouse.catalog import named_queries, sql_definitions
+from tallyhouse.schemas import LEDGER
+from tallyhouse.sources.storage import claim_folder
+from tallyhouse.sources.streams import file_stream
 from tallyhouse.streaming.intake import WorkbookIntake
 from tallyhouse.streaming.ledger import DailyLedgerTotals, DistinctLedger
 from tallyhouse.streaming.monitors import LatestBalances, MissingFigureAlerts
 from tests.support.compare import assert_matches_sql, connect, rows_of
+from tests.support.tables import arrow_table, write_books
 
 JOBS = {
     "stream_workbook_intake": (WorkbookIntake, "workbook_files"),
@@ -56,3 +61,26 @@ def test_three_deliveries_and_a_replay_equal_one_delivery(spark, awkward_dir, tm
         assert_matches_sql(run(), connect(awkward_dir), sql_definitions()[name])
     else:
         assert rows_of(run()) == rows_of(query(spark, awkward_dir))
+
+
+def test_a_running_job_picks_up_a_new_rate(spark, tmp_path):
+    books = Books(spark, str(tmp_path))
+    job = DailyLedgerTotals(claim_folder(spark, str(tmp_path / "out")), books.read_rates)
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    running = job.start(file_stream(spark, LEDGER.source_schema).parquet(str(arrivals)), every="100 milliseconds")
+
+    try:
+        for rate_month, period, rate in (("2022-02-01", "2022-03-01", 2), ("2022-03-01", "2022-04-01", 3)):
+            quote = {"currency": "MYR", "rate_month": rate_month, "rate": rate}
+            write_books(tmp_path, entity_currency=[{"entity": "a", "currency": "MYR"}], fx_rates=[quote])
+            entries = arrow_table(LEDGER.source_schema, [{"entity": "a", "period": period, "amount": 100}])
+            pq.write_table(entries, tmp_path / "incoming")
+            (tmp_path / "incoming").rename(arrivals / f"{period}.parquet")
+            # The first wait may be answered by a look at the folder that began before the file was there.
+            running.processAllAvailable()
+            running.processAllAvailable()
+    finally:
+        running.stop()
+
+    assert rows_of(job.read(), "entries", "money_in", "unconverted_entries") == [(2, 500, 0)]
