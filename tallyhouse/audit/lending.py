@@ -1,7 +1,7 @@
-"""Ties between accounts and between entities: shared credentials, and loans inside the group.
+"""Loans between the entities themselves: what they net to, how far they reach and where they run in circles.
 
-A number or phone may be shared by very many accounts. Its holders are therefore never paired with
-each other or with its payers; the shared value stands between them as a node of its own.
+An entity lends to another if it pays a loan to a card that the other has registered. Very many may
+pay or register one card, so the searches pass through the card and don't pair payers with holders.
 """
 
 from __future__ import annotations
@@ -12,46 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero, total_or_zero
-from tallyhouse.functions.text import account_key, upper_text
+from tallyhouse.functions.text import upper_text
 from tallyhouse.layout import LOANS
-from tallyhouse.operators.graphs import connected_components, strong_components
+from tallyhouse.operators.graphs import strong_components
 from tallyhouse.operators.joins import lookup
-from tallyhouse.schemas import ACCOUNT
 from tallyhouse.sources.scratch import Scratch, checkpoint
 
-_LINKING_COLUMNS = ("account_no", "login_name", "phone")
-
-
-def linked_account_groups(accounts: DataFrame) -> DataFrame:
-    """Each account with the group that shared numbers, logins or phones tie it into, however indirectly.
-
-    A group is named after its smallest account. An account without ties is a group of one.
-    """
-    named = accounts.dropna(subset="account_alias").select(F.struct(*account_key()).alias("node"), *_LINKING_COLUMNS)
-    held = named.unpivot("node", list(_LINKING_COLUMNS), "column", "value").where(F.col("value") != "")
-    holders = held.groupBy("column", "value").agg(F.min("node").alias("src"), F.max("node").alias("last"))
-    shared = holders.where(F.col("src") != F.col("last")).drop("last")
-    links = lookup(held, shared, ["column", "value"], "inner", spread_by=["node"]).withColumnRenamed("node", "dst")
-
-    members = connected_components(links.where(F.col("src") != F.col("dst")))
-    groups = members.groupBy("component").agg(
-        F.min("node").alias("smallest"),
-        F.count("*").alias("group_accounts"),
-        F.count_distinct("node.entity").alias("group_entities"),
-    )
-    smallest = F.coalesce("smallest", "node")
-    return (
-        named.select("node")
-        .distinct()
-        .join(lookup(members, groups, ["component"], spread_by=["node"]), "node", "left")
-        .fillna({"group_accounts": 1, "group_entities": 1})
-        .select(
-            "node.*",
-            *(smallest[name].alias(f"group_{label}") for name, label in zip(ACCOUNT, ("entity", "alias"))),
-            "group_accounts",
-            "group_entities",
-        )
-    )
+_HOPS_PER_MERGE = 8
 
 
 def intercompany_positions(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -100,12 +67,13 @@ def loan_chain_reach(ledger: DataFrame, accounts: DataFrame, sources: DataFrame)
     """Every entity that the sources' money reaches through loans, with the fewest `hops` that takes.
 
     `via` is the first by name of the lenders on such a shortest chain. Each pass follows only the
-    loans of the entities that the pass before reached.
+    loans of the entities that the pass before reached. The passes are merged into one table now and
+    then, so that a long chain doesn't make every later plan longer.
     """
     with Scratch(ledger.sparkSession) as scratch:
         loans, holders = scratch.save(_loans(ledger)), scratch.save(_card_holders(accounts))
         start = sources.select(upper_text("entity"), F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via"))
-        reached = frontier = scratch.save(start)
+        reached = frontier = scratch.save(start.distinct())
         for hops in count(1):
             lent = _by_entity(loans, frontier.select("entity")).groupBy("card").agg(F.min("entity").alias("via"))
             borrowers = _by_card(holders, lent).groupBy("entity").agg(F.min("via").alias("via"))
@@ -113,6 +81,8 @@ def loan_chain_reach(ledger: DataFrame, accounts: DataFrame, sources: DataFrame)
             if frontier.isEmpty():
                 return checkpoint(reached)
             reached = reached.unionByName(frontier)
+            if hops % _HOPS_PER_MERGE == 0:
+                reached = scratch.save(reached)
 
 
 def circular_lending_groups(ledger: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.audit import completeness, lookups, reconciliation, related_parties, sampling, transfers
+from tallyhouse.audit import completeness, lending, linked_accounts, lookups, reconciliation, sampling, transfers
 from tallyhouse.books import Books
 from tallyhouse.operators.expenses import structured_expenses
 from tallyhouse.schemas import BALANCES, CLOSED, LEDGER, REPORT
@@ -89,22 +89,22 @@ def monetary_unit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of accounts tied together by shared numbers, logins or phones."""
-    return related_parties.linked_account_groups(Books(spark, data_dir).accounts)
+    return linked_accounts.linked_account_groups(Books(spark, data_dir).accounts)
 
 
 def intercompany_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans between each pair of entities, and what fails to cancel on consolidation."""
     books = Books(spark, data_dir)
-    return related_parties.intercompany_positions(books.rates.convert(books.ledger), books.accounts)
+    return lending.intercompany_positions(books.rates.convert(books.ledger), books.accounts)
 
 
 def loan_chain_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entities that the largest entity's money can reach through chains of loans."""
     books = Books(spark, data_dir)
-    return related_parties.loan_chain_reach(books.ledger, books.accounts, related_parties.largest_entity(books.ledger))
+    return lending.loan_chain_reach(books.ledger, books.accounts, lending.largest_entity(books.ledger))
 
 
 def circular_lending_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of entities whose loans run in a circle."""
     books = Books(spark, data_dir)
-    return related_parties.circular_lending_groups(books.ledger, books.accounts)
+    return lending.circular_lending_groups(books.ledger, books.accounts)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import entry_day
@@ -61,7 +61,7 @@ def _daily_counts(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _claim_receipts(days: DataFrame, by_day: Window, settlement_days: int) -> DataFrame:
+def _claim_receipts(days: DataFrame, by_day: WindowSpec, settlement_days: int) -> DataFrame:
     """Number a route's receipts by day, and find the numbers that each day's payments take.
 
     A day's own receipts are those after number `before`, up to `through`. Its payments take those

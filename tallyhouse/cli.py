@@ -17,7 +17,7 @@ from tallyhouse.catalog import named_queries
 from tallyhouse.layout import HISTORY, MONTH_END
 from tallyhouse.periods import closing_period, open_periods, period_range
 from tallyhouse.plans import closing, converting, publishing, refresh, rollover
-from tallyhouse.schemas import CLOSED, HISTORY_FACTS, OPEN, TIERS, WORKBOOK_FILES
+from tallyhouse.schemas import CLOSED, HISTORY_FACTS, TIERS, WORKBOOK_FILES
 from tallyhouse.session import build_session
 from tallyhouse.sources.database import SETTING_PREFIX, Database
 from tallyhouse.sources.storage import claim_folder
@@ -208,7 +208,7 @@ def _export_database(run: _Run) -> None:
     database = Database.from_settings(run.spark)
     if database is None:
         raise ValueError(f"the setting {SETTING_PREFIX}url must name the database")
-    publishing.export_open_tier(run.warehouse.read(tier=OPEN), database)
+    publishing.export_open_tier(run.warehouse.read(), database)
 
 
 @_command("watch", "--tables", "--workbooks", "--to", "--every")

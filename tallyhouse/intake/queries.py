@@ -49,18 +49,18 @@ def register_sources(spark: SparkSession, data_dir: str, *, as_of: date = RUN_DA
 
 
 def decode_workbooks(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Decode every workbook into its non-blank cells. Writes `sheet_rows` and `load_errors`."""
+    """Decode every workbook into its non-blank cells. Writes `sheet_rows` and `decode_errors`."""
     folder = output_folder(spark, output_dir)
     rows = _keep(folder / "sheet_rows", read_workbooks(select_workbooks(Books(spark, data_dir).workbook_files)))
-    _keep(folder / "load_errors", errors.as_load_errors(errors.decode_errors(rows)))
+    _keep(folder / "decode_errors", errors.as_load_errors(errors.decode_errors(rows)))
     return sheet_cells(rows).dropna(subset="text")
 
 
 def workbook_load_errors(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Validate every workbook and list the files and sheets that can't be loaded. Writes `load_errors`."""
+    """Validate every workbook and list the files and sheets that can't be loaded. Writes `workbook_errors`."""
     rows = read_workbooks(select_workbooks(Books(spark, data_dir).workbook_files))
     found = errors.as_load_errors(errors.sheet_errors(rows))
-    return _keep(output_folder(spark, output_dir) / "load_errors", found).drop("row_no", "header", "text")
+    return _keep(output_folder(spark, output_dir) / "workbook_errors", found).drop("row_no", "header", "text")
 
 
 def rejected_cells(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -92,44 +92,49 @@ def reload_impact(
 
 
 def clean_ledger(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Turn the five plain ledger sheets into one typed ledger. Writes `load_errors`."""
-    rows = _validated_rows(spark, data_dir, output_dir, layout.PLAIN_LEDGER_SHEETS)
+    """Turn the five plain ledger sheets into one typed ledger. Writes `ledger_errors`."""
+    rows = _validated_rows(data_dir, layout.PLAIN_LEDGER_SHEETS, output_folder(spark, output_dir) / "ledger_errors")
     return cleaning.clean_ledger(rows).withColumn("entry_day", entry_day())
 
 
 def clean_expenses(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Turn the expense sheets into typed entries with parsed memos. Writes `load_errors`."""
-    return cleaning.clean_expenses(_validated_rows(spark, data_dir, output_dir, [layout.EXPENSE_SHEET])).drop("sheet")
+    """Turn the expense sheets into typed entries with parsed memos. Writes `expense_errors`."""
+    rows = _validated_rows(data_dir, [layout.EXPENSE_SHEET], output_folder(spark, output_dir) / "expense_errors")
+    return cleaning.clean_expenses(rows).drop("sheet")
 
 
 def clean_balances(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Turn the bank and provider balance sheets into daily account balances. Writes `load_errors`."""
-    return cleaning.clean_balances(_validated_rows(spark, data_dir, output_dir, layout.BALANCE_SHEETS))
+    """Turn the bank and provider balance sheets into daily account balances. Writes `balance_errors`."""
+    rows = _validated_rows(data_dir, layout.BALANCE_SHEETS, output_folder(spark, output_dir) / "balance_errors")
+    return cleaning.clean_balances(rows)
 
 
 def clean_daily_report(
     spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn report grids into rows, without the balance section and days not yet due. Writes `load_errors`."""
+    """Turn report grids into rows, without the balance section and days not yet due. Writes `report_errors`."""
     daily = Layout(cutoff=cutoff_day(as_of))
-    rows = _validated_rows(spark, data_dir, output_dir, [layout.REPORT_SHEET], daily)
+    rows = _validated_rows(data_dir, [layout.REPORT_SHEET], output_folder(spark, output_dir) / "report_errors", daily)
     return report_grid.clean_daily_report(rows, daily)
 
 
 def clean_daily_report_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Turn report grids into rows by the old layout, which ends at the balance section. Writes `load_errors`."""
-    rows = _validated_rows(spark, data_dir, output_dir, [layout.REPORT_SHEET], HISTORY)
+    """Turn report grids into rows by the old layout, which ends at the balance section. Writes `old_report_errors`."""
+    error_table = output_folder(spark, output_dir) / "old_report_errors"
+    rows = _validated_rows(data_dir, [layout.REPORT_SHEET], error_table, HISTORY)
     return report_grid.clean_daily_report(rows, HISTORY)
 
 
 def clean_accounts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Turn every month's account sheets into typed register rows. Writes `load_errors`."""
-    return cleaning.clean_accounts(_validated_rows(spark, data_dir, output_dir, [layout.ACCOUNT_SHEET]))
+    """Turn every month's account sheets into typed register rows. Writes `account_errors`."""
+    rows = _validated_rows(data_dir, [layout.ACCOUNT_SHEET], output_folder(spark, output_dir) / "account_errors")
+    return cleaning.clean_accounts(rows)
 
 
 def clean_operations(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Turn the operations sheets into typed order counts, stakes and results. Writes `load_errors`."""
-    return cleaning.clean_operations(_validated_rows(spark, data_dir, output_dir, [layout.OPERATIONS_SHEET]))
+    """Turn the operations sheets into typed order counts, stakes and results. Writes `operations_errors`."""
+    rows = _validated_rows(data_dir, [layout.OPERATIONS_SHEET], output_folder(spark, output_dir) / "operations_errors")
+    return cleaning.clean_operations(rows)
 
 
 def expense_memo_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,11 +160,11 @@ def account_register_history(spark: SparkSession, data_dir: str, *, output_dir:
 
 
 def _validated_rows(
-    spark: SparkSession, data_dir: str, output_dir: str | None, sheets: Sequence[str], sheet_layout: Layout = CURRENT
+    data_dir: str, sheets: Sequence[str], error_table: Location, sheet_layout: Layout = CURRENT
 ) -> DataFrame:
     """The sheet rows, after writing down what cleaning the given sheets will reject."""
-    rows = Books(spark, data_dir).sheet_rows
-    _keep(output_folder(spark, output_dir) / "load_errors", errors.load_errors(rows, sheet_layout, sheets))
+    rows = Books(error_table.spark, data_dir).sheet_rows
+    _keep(error_table, errors.load_errors(rows, sheet_layout, sheets))
     return rows
 
 

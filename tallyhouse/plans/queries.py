@@ -2,7 +2,7 @@
 
 Each writes its tables into `output_dir`, by default a new folder on shared storage, and returns
 what it reads back from them. Control totals are row counts and sums per fact, entity and month.
-Jobs that change existing books first import the stored facts into that folder.
+Jobs that change existing books first import the stored facts, unless that folder has them.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from tallyhouse.books import Books
 from tallyhouse.defaults import FIRST_WORKBOOK_PERIOD, LAST_RUN, RESTATEMENT, RUN_DATE
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.text import upper_text
-from tallyhouse.operators.facts import control_totals, keep_originals, stack
+from tallyhouse.operators.facts import control_totals, stack
 from tallyhouse.periods import closing_period
 from tallyhouse.plans import closing, converting, publishing, refresh, rollover
 from tallyhouse.schemas import (
@@ -252,10 +252,7 @@ def database_export(
     books = Books(spark, data_dir)
     database = database or Database.from_settings(spark) or Database.embedded(output_folder(spark, output_dir))
     books.rates.validate()
-    converted = {
-        fact: books.rates.convert(keep_originals(fact, rows), fact.converted)
-        for fact, rows in books.facts(tier=OPEN).items()
-    }
+    converted = {fact: books.converted(fact) for fact in FACTS}
     publishing.export_open_tier(converted, database)
     return control_totals({fact: database.read(publishing.database_table(fact), split_by="period") for fact in FACTS})
 

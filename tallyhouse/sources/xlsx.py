@@ -33,7 +33,7 @@ _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 _BLANK = ("blank", None)
 _BATCH_ROWS = 4096
 
-Value = tuple[str, "str | None"]
+Value = tuple[str, str | None]
 
 
 def decode_files(

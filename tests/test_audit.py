@@ -10,7 +10,7 @@ from random import Random
 import pytest
 
 from tallyhouse.catalog import named_queries, sql_definitions
-from tests.support.compare import assert_matches_sql, connect, rows_of
+from tests.support.compare import assert_matches_sql, connect, rows_of, values_of
 from tests.support.tables import write_books
 
 BOOKING = {"entity": "a", "period": "2022-03-01", "tier": "closed"}
@@ -91,6 +91,11 @@ def test_loans_to_cards_that_many_entities_registered(checked, name):
     assert checked(name, ledger_entries=loans, account_register=holdings).count() > 20
 
 
+def test_a_long_chain_of_loans_is_followed_to_its_end(checked):
+    loans, holdings = [loan(n, n + 1) for n in range(18)], [holding(n, n) for n in range(19)]
+    assert max(values_of(checked("loan_chain_reach", ledger_entries=loans, account_register=holdings), "hops")) == 18
+
+
 def test_a_placeholder_phone_links_thousands_of_accounts_without_pairing_them(spark, tmp_path):
     accounts = [{"entity": f"e{n % 7}", "account_alias": f"a{n}", "phone": "000"} for n in range(20_000)]
     accounts += [{"entity": "e0", "account_alias": "alone", "login_name": "000"}]

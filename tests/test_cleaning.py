@@ -5,10 +5,11 @@ from decimal import Decimal
 
 import pytest
 
+from tallyhouse.intake import queries
 from tallyhouse.intake.cleaning import clean_balances, clean_expenses, clean_fact
 from tallyhouse.intake.errors import load_errors
 from tallyhouse.intake.report_grid import clean_daily_report, zero_profit_alerts
-from tallyhouse.layout import CURRENT, HISTORY, MONTH_END, Layout
+from tallyhouse.layout import BALANCE_SHEETS, CURRENT, HISTORY, MONTH_END, PLAIN_LEDGER_SHEETS, Layout
 from tallyhouse.schemas import LEDGER, MEMO_FIELDS
 from tests.support.compare import rows_of, values_of
 from tests.support.workbooks import ITEM, sheet_frame
@@ -166,3 +167,21 @@ def test_malformed_memos_are_reported_with_their_faulty_fields(spark):
         (8, "counterparty"),
     ]
     assert values_of(clean_expenses(rows), "row_no") == [3, 4, 5, 6, 7, 8]
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "sheets", "reasons"),
+    [
+        (queries.clean_ledger, "ledger_errors", PLAIN_LEDGER_SHEETS, {"missing_header", "amount_not_numeric"}),
+        (queries.clean_expenses, "expense_errors", ["费用"], {"missing_header", "undated_expense", "malformed_memo"}),
+        (queries.clean_balances, "balance_errors", BALANCE_SHEETS, {"missing_header", "text_measure"}),
+        (queries.clean_daily_report, "report_errors", ["日报"], {"missing_marker", "text_measure", "bad_day_header"}),
+        (queries.clean_accounts, "account_errors", ["三方与银行资料"], {"wrong_width", "text_measure", "bad_date"}),
+        (queries.clean_operations, "operations_errors", ["运营信息"], {"amount_not_numeric", "bad_date"}),
+    ],
+)
+def test_a_cleaning_query_keeps_the_errors_of_its_sheets(spark, awkward_dir, tmp_path, query, table, sheets, reasons):
+    query(spark, awkward_dir, output_dir=str(tmp_path))
+    written = spark.read.parquet(str(tmp_path / table))
+    assert set(values_of(written, "sheet")) == set(sheets)
+    assert set(values_of(written, "reason")) >= reasons

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.books import Books
@@ -82,6 +83,22 @@ def failing_writes(patch, part_of_path):
     patch.setattr(Table, "_write_over", write_or_stop)
 
 
+def test_an_import_is_redone_after_a_stop_but_never_replaces_existing_books(spark, files, rates, empty_warehouse):
+    def import_entry(fact, amount):
+        rows = fact_rows(spark, fact, [{"period": FEB, "tier": CLOSED}]).withColumn("amount", amount)
+        import_books({fact: rows}, rates, empty_warehouse)
+
+    with pytest.raises(PySparkException):
+        import_entry(OPERATIONS, F.raise_error(F.lit("stopped")).cast("int"))
+    import_entry(OPERATIONS, F.lit(1))
+    import_entry(OPERATIONS, F.lit(2))
+    assert totals(empty_warehouse, [OPERATIONS]) == {(CLOSED, FEB): 1}
+
+    backfill_history(files, rates, empty_warehouse, MAR, MAR)
+    import_entry(LEDGER, F.lit(1))
+    assert totals(empty_warehouse, [LEDGER]) == ARCHIVED
+
+
 def test_daily_refresh_rebuilds_the_open_tier_and_the_tables_around_it(files, rates, warehouse):
     for _ in range(2):
         daily_refresh(files, rates, warehouse, RUN_DATE)
