@@ -17,15 +17,14 @@ from tallyhouse.schemas import BALANCES, TIERS, TOTAL, Fact
 
 def tier_overlap(facts: Mapping[Fact, DataFrame]) -> DataFrame:
     """The months that an entity has in both tiers, and how many of their rows are the very same."""
-    in_tier = {tier: F.col("tier") == tier for tier in TIERS}
+    rows_per_tier = [F.count_if(F.col("tier") == tier).alias(tier) for tier in TIERS]
 
     def distinct_rows(fact: Fact, rows: DataFrame) -> DataFrame:
         # Whole rows are compared only in the few months that occur in both tiers. That list has one
         # row per calendar month at most, so it is safe to broadcast.
-        months = rows.groupBy("period").agg(*(F.bool_or(found).alias(tier) for tier, found in in_tier.items()))
-        contested = rows.join(F.broadcast(months.where(F.least(*TIERS)).select("period")), "period", "semi")
-        copies = contested.groupBy(upper_text("entity"), "period", *fact.fields)
-        counted = copies.agg(*(F.count_if(found).alias(tier) for tier, found in in_tier.items()))
+        months = rows.groupBy("period").agg(*rows_per_tier).where(F.least(*TIERS) > 0).select("period")
+        contested = rows.join(F.broadcast(months), "period", "semi")
+        counted = contested.groupBy(upper_text("entity"), "period", *fact.fields).agg(*rows_per_tier)
         amount = F.col("closing" if fact is BALANCES else "amount").alias("amount")
         return counted.select(F.lit(fact.name).alias("fact"), "entity", "period", amount, *TIERS)
 

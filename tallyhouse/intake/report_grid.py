@@ -56,7 +56,7 @@ def report_lines(rows: DataFrame, layout: Layout = CURRENT) -> DataFrame:
 
     start, end = F.col("section_start"), F.col("section_end")
     outside_section = row_no < start if layout.history else (row_no <= start) | (row_no >= end)
-    placed = lookup(lines, sections, {"path": F.col("path")}, "inner", spread_by=["row_no"])
+    placed = lookup(lines, sections, ["path"], "inner", spread_by=["row_no"])
     return placed.where(outside_section).drop(*markers)
 
 

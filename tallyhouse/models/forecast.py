@@ -43,6 +43,7 @@ def deposit_forecast(report: DataFrame, last_known_day: date) -> DataFrame:
     # Counting in one ordinary day keeps a factor positive, and near 1 where there is little evidence.
     relative = F.try_divide(value, F.col("mean"))
     factor = (F.sum(relative) + 1) / (F.count(relative) + 1)
+    # Seven rows at most.
     factors = F.broadcast(history.groupBy("weekday").agg(factor.alias("factor")))
 
     def with_factor(days: DataFrame) -> DataFrame:

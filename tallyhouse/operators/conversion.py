@@ -78,7 +78,8 @@ class Rates:
     ) -> DataFrame:
         """Fill reporting-currency columns from own-currency ones, rounding half up to four places.
 
-        The originals are only read, so converting again never compounds.
+        The originals are only read, so converting again never compounds. A product too large for
+        the money type is null, so that one mistyped amount can't stop a load.
 
         Args:
             columns: Each column to fill, with the column that holds its original.

@@ -50,7 +50,8 @@ def lookup(
         salts = _salt_count(size, shuffle_tasks(rows.sparkSession))
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         keys["_salt"] = F.pmod(F.hash(*spread_by), F.lit(salts))
-    return rows.join(table, [value == F.col(name) for name, value in keys.items()], how).drop(*keys)
+    # As columns the keys are computed once a row; in the join condition, again for each comparison of a sort.
+    return rows.withColumns(keys).join(table, list(keys), how).drop(*keys)
 
 
 def _salt_count(table_bytes: int, tasks: int) -> int:

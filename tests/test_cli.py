@@ -79,6 +79,8 @@ def test_watching_loads_each_file_once(spark, run, tmp_path):
     (tmp_path / "share" / "2022-6" / "new.xlsx").write_bytes(simple_workbook(6))
     assert run("watch {tables} {share} --to {here}/live") == 0
     assert monthly_totals(spark, tmp_path / "live" / "ledger") == {2: 2, 3: 63, 4: 524, 5: 505, 6: 6}
+    errors = rows_of(spark.read.parquet(f"{tmp_path}/live/load_errors"), F.month("period"), "reason")
+    assert errors == [(2, "missing_rate"), (5, "missing_rate"), (5, "unreadable_file")]
 
 
 def test_a_query_can_be_listed_shown_and_saved(spark, run, tmp_path, capsys):
