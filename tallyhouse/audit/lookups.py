@@ -16,6 +16,7 @@ from tallyhouse.operators.facts import stack
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.mappings import Mappings
 from tallyhouse.schemas import ACCOUNT, BALANCES, LEDGER, REPORT, Fact
+from tallyhouse.session import shuffle_tasks
 
 _TYPED_IS_LONGER, _TYPED_IS_SHORTER = -1, 0
 _DIGEST_LENGTH = 64
@@ -121,8 +122,11 @@ def _typo_patterns(aliases: DataFrame, shortened: int, whole: int) -> DataFrame:
         .when(starts_run, F.array(position, F.lit(shortened)))
         .otherwise(F.array(position))
     )
+    # Tasks are sized by their input, which here is a small fraction of what they produce. Hashing
+    # the key anew keeps Spark from dropping this shuffle as redundant.
     return (
-        aliases.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(alias))))
+        aliases.repartition(shuffle_tasks(aliases.sparkSession), F.xxhash64(*ACCOUNT))
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.length(alias))))
         .withColumn("rest", F.when(position == 0, alias).otherwise(rest))
         .withColumn("rest", F.when(F.length("rest") < _DIGEST_LENGTH, F.col("rest")).otherwise(F.sha2("rest", 256)))
         .withColumn("slot", F.explode(slots))
