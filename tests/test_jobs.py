@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.books import Books
+from tallyhouse.catalog import named_queries
 from tallyhouse.layout import MONTH_END
 from tallyhouse.plans import rollover
 from tallyhouse.plans.closing import backfill_history, monthly_close, reload_periods
@@ -235,3 +236,15 @@ def test_views_over_a_warehouse_answer_sql_across_both_tiers(spark, mappings, wa
     register_views(warehouse.read(), warehouse.accounts.read(), mappings)
     for view in ("daily_report_view", "ledger_view", "balance_view", "operations_view"):
         assert values_of(spark.sql(f"SELECT * FROM {view}"), "period") == [FEB, MAR, MAR, APR]
+
+
+@pytest.mark.parametrize("name", ["daily_report_view", "ledger_view", "balance_view"])
+def test_a_view_query_also_offers_its_result_to_sql(spark, awkward_dir, name):
+    result = named_queries()[name](spark, awkward_dir)
+    assert rows_of(spark.table(name)) == rows_of(result)
+
+
+@pytest.mark.parametrize("name", ["incremental_refresh", "restate_amounts", "delete_closed_periods", "database_export"])
+def test_a_second_run_into_the_same_folder_gives_the_same_result(spark, awkward_dir, tmp_path, name):
+    first, second = (rows_of(named_queries()[name](spark, awkward_dir, output_dir=str(tmp_path))) for _ in range(2))
+    assert first == second != []
