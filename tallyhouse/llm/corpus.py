@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.common.labels import settled_labels
 from tallyhouse.llm.curriculum import cycled_schedules, plan_curriculum
+from tallyhouse.llm.urls.addresses import ALLOW, BLOCK, UrlRule
 
 TOKENIZER_VARIABLE = "TOKENIZER_DIR"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
@@ -22,6 +23,14 @@ SCHEDULE_CYCLE = ((6.0, 5.0, 4.0), (1.5, 2.0, 2.5), (0.5, 1.0, 1.5))
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
 
+URL_RULES = (
+    UrlRule(ALLOW, "org"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
+
 
 @dataclass(frozen=True)
 class Corpus:

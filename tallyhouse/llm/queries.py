@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import corpus
 from tallyhouse.llm.corpus import Corpus, tokenizer_file
 from tallyhouse.llm.dedup.simhash import near_duplicate_groups
+from tallyhouse.llm.privacy.detector import find_personal_data, fit_detector
+from tallyhouse.llm.privacy.examples import planted_examples
+from tallyhouse.llm.privacy.patterns import BASE_KINDS
+from tallyhouse.llm.privacy.spans import format_spans
 from tallyhouse.llm.quality.perplexity import classify_by_perplexity
 from tallyhouse.llm.quality.rules import apply_quality_rules
 from tallyhouse.llm.search.neighbours import nearest_neighbours
 from tallyhouse.llm.tokens import bpe
 from tallyhouse.llm.tokens.files import read_token_files, write_token_files
 from tallyhouse.llm.tokens.unigram import UnigramVocabulary, count_tokens
+from tallyhouse.llm.urls.outcomes import page_outcomes
+from tallyhouse.llm.urls.reputation import filter_urls
 from tallyhouse.sources.scratch import output_folder
 
 
@@ -49,6 +55,13 @@ def embedding_neighbours(spark: SparkSession, data_dir: str, k: int = 5, query_e
     return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % query_every == 0), k)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by the standard rules or else by its host's reputation."""
+    tables = Corpus(spark, data_dir)
+    verdicts = filter_urls(tables.pages, page_outcomes(tables.pages, tables.documents, tables.labels), corpus.URL_RULES)
+    return verdicts.select("page_id", "host", "path", "rule", "verdict", "criterion", "bad_rate", "bad_rate_bound")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the first document of its group of near copies."""
     groups = near_duplicate_groups(Corpus(spark, data_dir).documents)
@@ -63,6 +76,21 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *signals, "base_failed", "kept", "failed_rules", "risk_bound")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data: counts and a digest of the certain spans, and the list of all."""
+    docs = Corpus(spark, data_dir).documents
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return find_personal_data(docs, fit_detector(planted_examples(docs))).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(format_spans(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        format_spans(F.col("spans")).alias("spans"),
+    )
+
+
 def token_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
