@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 WORKBOOK = "workbook"
 WORKBOOK_ENDING = "xlsx"
+MONTH_FOLDER = "[0-9]{4}-(?:[1-9]|1[0-2])"
 
-_MONTH_FOLDER = r"^\d{4}-(?:[1-9]|1[0-2])\z"
 _LOCK_FILE_MARK = "~$"
 
 
@@ -26,7 +26,7 @@ def file_status() -> Column:
     """``workbook``, or why the file is none: ``other_folder``, ``not_xlsx`` or ``lock_file``."""
     name = file_name()
     return (
-        F.when(~folder().rlike(_MONTH_FOLDER), "other_folder")
+        F.when(~folder().rlike(rf"^{MONTH_FOLDER}\z"), "other_folder")
         .when(~name.endswith(WORKBOOK_ENDING), "not_xlsx")
         .when(name.contains(_LOCK_FILE_MARK), "lock_file")
         .otherwise(WORKBOOK)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import tempfile
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,8 +59,8 @@ class Scratch:
         file_system, path = self._folder.hadoop()
         file_system.delete(path, True)
 
-    def save(self, rows: DataFrame) -> DataFrame:
+    def save(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the rows and read them back, which cuts their lineage and gives them a true size."""
         table = (self._folder / uuid4().hex).uri
-        rows.write.parquet(table)
+        rows.write.partitionBy(*partition_by).parquet(table)
         return rows.sparkSession.read.schema(rows.schema).parquet(table)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import SparkSession
 
 _OWNER_MARKER = "_tallyhouse"
@@ -49,17 +47,20 @@ class Location:
                     return self / name
         return None
 
-    def count_matching(self, pattern: str) -> int:
-        """How many names in this folder match a glob pattern."""
-        return len(self._matching(pattern))
-
-    def unseen_files(self, pattern: str) -> list[tuple[str, int]]:
-        """The matching files that Spark's readers pass over as empty or hidden: (path, save time in ms)."""
-        return [
-            (status.getPath().toString(), status.getModificationTime())
-            for status in self._matching(pattern)
-            if (status.getLen() == 0 or status.getPath().getName().startswith(_HIDDEN)) and status.isFile()
-        ]
+    def move_data_into(self, target: Location) -> None:
+        """Move all that Spark would read from this folder into another, which must hold none of these names."""
+        file_system, folder = target.hadoop()
+        for name in self.children():
+            if not name.startswith(_HIDDEN):
+                file_system.mkdirs(folder)
+                if not file_system.rename((self / name).hadoop()[1], (target / name).hadoop()[1]):
+                    raise OSError(f"could not move {name} into {target.uri}")
+
+    def arrow_uri(self) -> str:
+        """The full address under which PyArrow reaches this location from inside a task."""
+        file_system, path = self.hadoop()
+        scheme, _, rest = file_system.makeQualified(path).toUri().toASCIIString().partition(":")
+        return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
 
     def require_unicode_names(self) -> None:
         """Refuse a local folder if Java runs in an ASCII locale, where it silently omits all other names."""
@@ -73,10 +74,6 @@ class Location:
         file_system, path = self.hadoop()
         file_system.createNewFile(path)
 
-    def _matching(self, pattern: str) -> Sequence:
-        file_system, path = (self / pattern).hadoop()
-        return file_system.globStatus(path)
-
 
 def claim_folder(spark: SparkSession, uri: str) -> Location:
     """An output folder that is new, empty or was set up by this library.

@@ -1,22 +1,29 @@
 """Parquet tables with a fixed schema, written so that every job is safe to run again.
 
-A table takes one writer at a time.
+A table takes one writer at a time. Its old rows stay until the new ones are complete.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import Schema, ddl
+from tallyhouse.session import run_together
 from tallyhouse.sources.storage import Location
 
-_PENDING = "_pending"
-_READY = "_READY"
-_APPLIED = "_APPLIED"
+# A stage holds new rows, the names of the partitions that they replace, and a marker for each step done.
+_ROWS, _REPLACES = "rows", "replaces"
+_READY, _CLEARED, _APPLIED = "_READY", "_CLEARED", "_APPLIED"
+
+
+def by_month(rows: DataFrame) -> DataFrame:
+    """Gather each month in as few tasks as its size allows, so that not every task writes a file into every month."""
+    return rows.hint("rebalance", "period")
 
 
 class Table:
@@ -29,18 +36,72 @@ class Table:
         self.spark = location.spark
 
     def read(self) -> DataFrame:
-        """The table's rows; none if it was never written."""
-        if not self.location.exists():
-            return self._no_rows()
-        return self.spark.read.schema(ddl(self.schema)).parquet(self.location.uri).select(*self.schema)
+        """The table's rows; none if it was never written. After a stop in mid-swap, these are the new rows."""
+        for stage in self._unfinished_stages():
+            return self._read(stage / _ROWS, *([self.location] if (stage / _CLEARED).exists() else []))
+        return self._read(self.location)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to those already there."""
+        self.recover()
         self._writer(rows).mode("append").parquet(self.location.uri)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
-        self._write_over(self.location, rows, "static")
+        self.recover()
+        if self.location.exists():
+            self._swap_staged(rows)
+        else:
+            self._write_over(self.location, rows, "static")
+
+    def fill(self, rows: DataFrame) -> None:
+        """Replace those folders of `folders_by` for which rows come, and leave the others alone."""
+        self.recover()
+        self._write_over(self.location, rows, "dynamic")
+
+    def recover(self) -> None:
+        """Complete a swap that an earlier run staged but did not finish. Every write does so first."""
+        for stage in self._unfinished_stages():
+            self._commit(stage)
+
+    def _swap_staged(self, rows: DataFrame, folder_names: Sequence[str] = ()) -> None:
+        """Write the rows beside the table, then put those files in place of the named folders, or of everything."""
+        stage = self._stages / uuid4().hex
+        self._write_over(stage / _ROWS, rows, "static")
+        for marker in (*(stage / _REPLACES / name for name in folder_names), stage / _READY):
+            marker.touch()
+        self._commit(stage)
+        # The marker goes first, so that a half-removed stage is never taken for a complete one.
+        for leftover in (stage / _READY, stage):
+            file_system, path = leftover.hadoop()
+            file_system.delete(path, True)
+
+    def _commit(self, stage: Location) -> None:
+        names = (stage / _REPLACES).children() or [""]
+        if not (stage / _CLEARED).exists():
+            self._empty(self.location / name for name in names)
+            (stage / _CLEARED).touch()
+        for name in names:
+            (stage / _ROWS / name).move_data_into(self.location / name)
+        (stage / _APPLIED).touch()
+
+    @property
+    def _stages(self) -> Location:
+        parent, slash, name = self.location.uri.rpartition("/")
+        return Location(self.spark, f"{parent}{slash}.pending/{name}")
+
+    def _unfinished_stages(self) -> list[Location]:
+        stages = (self._stages / name for name in self._stages.children())
+        return [stage for stage in stages if (stage / _READY).exists() and not (stage / _APPLIED).exists()]
+
+    def _empty(self, folders: Iterable[Location]) -> None:
+        filled = (folder for folder in folders if folder.first_data_file())
+        run_together(self.spark, (partial(self._write_over, folder, self._no_rows(), "static") for folder in filled))
+
+    def _read(self, *folders: Location) -> DataFrame:
+        reader = self.spark.read.schema(ddl(self.schema))
+        first, *others = [reader.parquet(folder.uri) for folder in folders if folder.exists()] or [self._no_rows()]
+        return reduce(DataFrame.unionByName, others, first).select(*self.schema)
 
     def _write_over(self, folder: Location, rows: DataFrame, scope: str) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope).parquet(folder.uri)
@@ -50,7 +111,7 @@ class Table:
         return typed.write.partitionBy(*self.folders_by)
 
     def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], ddl(self.schema)).limit(0)
+        return self.spark.range(0).selectExpr(*(f"cast(null as {t}) as {c}" for c, t in self.schema.items())).limit(0)
 
 
 class PartitionedTable(Table):
@@ -63,18 +124,17 @@ class PartitionedTable(Table):
         super().__init__(location, schema, [partitioned_by])
         self.partitioned_by = partitioned_by
 
+    def read(self) -> DataFrame:
+        """The table's rows; none if it was never written. After a stop in mid-swap, `recover` comes first."""
+        return self._read(self.location)
+
     def partitions(self) -> list[str]:
         """The value of each partition folder, as text."""
-        prefix = f"{self.partitioned_by}="
+        prefix = self._folder_name("")
         return [name.removeprefix(prefix) for name in self.location.children() if name.startswith(prefix)]
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to those already there."""
-        self.recover()
-        super().append(rows)
-
     def overwrite(self, rows: DataFrame) -> None:
-        """Make `rows` the table's whole content. The old rows stay readable until the new are complete."""
+        """Make `rows` the table's whole content."""
         self.recover()
         self._swap(self.partitions(), rows)
 
@@ -86,53 +146,30 @@ class PartitionedTable(Table):
     def delete(self, partitions: Iterable) -> None:
         """Empty the given partitions. One without rows is no error."""
         self.recover()
-        self._empty(value for value in partitions if self._folder(value).first_data_file())
+        self._empty(map(self._folder, partitions))
 
     def update(self, partitions: Iterable, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of the given partitions by `change` applied to them.
+        """Replace the rows of the given partitions by `change` applied to them, which must stay within them.
 
-        The table is the only copy of those rows, so the result is first written in full beside it.
-        If the run stops while swapping, `recover` completes the swap from there.
+        The table is the only copy of those rows, so the result is first written in full beside it,
+        and its files are then moved in. If the run stops while moving, `recover` completes the move.
         """
         self.recover()
         values = [str(value) for value in partitions]
         changed = change(self.read().where(F.col(self.partitioned_by).cast("string").isin(values)))
         if any(self._folder(value).first_data_file() for value in values):
-            self._swap_staged(values, changed)
+            self._swap_staged(changed, list(map(self._folder_name, values)))
         elif values:
             self._swap(values, changed)
 
-    def recover(self) -> None:
-        """Complete an `update` that an earlier run staged but did not finish. Every write does so first."""
-        for stage in map(self._stage, (self.location / _PENDING).children()):
-            if (stage.location / _READY).exists() and not (stage.location / _APPLIED).exists():
-                self._swap(stage.partitions(), stage.read())
-                (stage.location / _APPLIED).touch()
-
-    def _swap_staged(self, partitions: list[str], rows: DataFrame) -> None:
-        stage = self._stage(uuid4().hex)
-        stage.append(rows)
-        # A partition that ends up without rows needs a folder too, or a recovery would skip it.
-        for folder in [*map(stage._folder, partitions), stage.location]:
-            (folder / _READY).touch()
-        self._swap(partitions, stage.read())
-        # The marker goes first, so that a half-removed stage is never taken for a complete one.
-        for leftover in (stage.location / _READY, stage.location):
-            file_system, path = leftover.hadoop()
-            file_system.delete(path, True)
-
     def _swap(self, partitions: Iterable, rows: DataFrame) -> None:
         old_files = {value: self._folder(value).first_data_file() for value in partitions}
         self._write_over(self.location, rows, "dynamic")
         # Spark only swaps partitions that received rows; the others still have their old files.
-        self._empty(value for value, old in old_files.items() if old and old.exists())
-
-    def _empty(self, partitions: Iterable) -> None:
-        for folder in map(self._folder, partitions):
-            self._write_over(folder, self._no_rows(), "static")
+        self._empty(self._folder(value) for value, old in old_files.items() if old and old.exists())
 
     def _folder(self, value: object) -> Location:
-        return self.location / f"{self.partitioned_by}={value}"
+        return self.location / self._folder_name(value)
 
-    def _stage(self, name: str) -> PartitionedTable:
-        return PartitionedTable(self.location / _PENDING / name, self.schema, self.partitioned_by)
+    def _folder_name(self, value: object) -> str:
+        return f"{self.partitioned_by}={value}"

@@ -6,9 +6,13 @@ from a shared folder; a Parquet table with these columns does as well, and suits
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
-from datetime import date
-from functools import partial
+from dataclasses import dataclass
+from datetime import date, datetime
+from functools import partial, reduce
+from operator import or_
+from os.path import commonprefix
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +26,11 @@ from tallyhouse.periods import folder_name
 from tallyhouse.schemas import DECODED_ROWS, ddl
 from tallyhouse.session import estimated_bytes
 from tallyhouse.sources import xlsx
+from tallyhouse.sources.folders import BYTES_PER_TASK, list_files, with_content
 from tallyhouse.sources.storage import Location
 from tallyhouse.sources.streams import file_stream
 
 _BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
-_SPLIT_BYTES = 128 * 2**20
 
 # The decoder travels with its tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -39,27 +43,47 @@ class MissingPeriodError(FileNotFoundError):
         super().__init__("no workbooks for " + ", ".join(map(folder_name, sorted(periods))))
 
 
+@dataclass(frozen=True, eq=False)
+class FoundWorkbooks:
+    """The workbooks of some months.
+
+    Attributes:
+        files: Their rows, with `entity` and `period`.
+        missing: Those of the months that have none.
+        newest_save: The latest of their save times, as it was when they were found.
+    """
+
+    files: DataFrame
+    missing: frozenset[date]
+    newest_save: datetime | None
+
+    def required(self) -> FoundWorkbooks:
+        """The same, or `MissingPeriodError` if a month has no workbook.
+
+        Jobs call this before they write: a month without workbooks usually means an unmounted share,
+        and loading it would wipe that month's books.
+        """
+        if self.missing:
+            raise MissingPeriodError(self.missing)
+        return self
+
+
+def month_folders(share: Location) -> list[str]:
+    """The names of the month folders in a shared folder."""
+    return [name for name in share.children() if re.fullmatch(paths.MONTH_FOLDER, name)]
+
+
 def scan_period_files(spark: SparkSession, root: str, periods: Sequence[date]) -> DataFrame:
-    """The files in the given months' folders below `root`. No other folder is even listed.
+    """Every file in the given months' folders below `root`, whatever its name or size. No other folder is listed.
 
-    Save times are in UTC. Spark's file source passes over empty files and over names that start
-    with ``_`` or ``.``. Such workbooks are added without content, so that a load reports them.
+    Names and save times, in UTC, are taken once. Tasks read a file's bytes only if it is decoded, and
+    one that can't be opened by then counts as empty, so that a load reports it.
     """
     share = Location(spark, root)
-    share.require_unicode_names()
-    folders = [share / folder_name(period) for period in periods]
-    if missing := [period for period, folder in zip(periods, folders) if not folder.exists()]:
+    if missing := [period for period in periods if not (share / folder_name(period)).exists()]:
         raise MissingPeriodError(missing)
-
-    files = spark.read.format("binaryFile").load([folder.uri for folder in folders])
-    pattern = f"*{paths.WORKBOOK_ENDING}"
-    seen = files.where(F.col("path").endswith(paths.WORKBOOK_ENDING)).count()
-    if seen < sum(folder.count_matching(pattern) for folder in folders):
-        unseen = [file for folder in folders for file in folder.unseen_files(pattern)]
-        # The limit drops nothing. It tells Spark how small this list is, which it would otherwise take for huge.
-        stand_ins = spark.createDataFrame(unseen, "path string, saved bigint").limit(len(unseen))
-        files = files.union(stand_ins.selectExpr("path", "timestamp_millis(saved)", "0", "x''"))
-    return _as_files(files)
+    files = with_content(list_files(share, list(map(folder_name, periods))), share)
+    return files.select("path", "modified_at", F.coalesce("content", F.lit(b"")).alias("content"))
 
 
 def watch_files(spark: SparkSession, root: str) -> DataFrame:
@@ -79,17 +103,25 @@ def select_workbooks(files: DataFrame, periods: Sequence[date] | None = None) ->
     return workbooks.withColumns({"entity": paths.entity(), "period": paths.period()})
 
 
-def require_workbooks(files: DataFrame, periods: Sequence[date]) -> DataFrame:
-    """The workbooks of the given months, each of which must have at least one.
+def find_workbooks(files: DataFrame, periods: Sequence[date]) -> FoundWorkbooks:
+    """The workbooks of the given months, found in one pass over names and save times.
 
-    Jobs call this before they write: a month without workbooks usually means an unmounted share,
-    and loading it would wipe that month's books.
+    That pass also learns in which folder each month lies. Spark can push a folder down to the scan,
+    which then skips the content of all other months.
     """
     workbooks = select_workbooks(files, periods)
-    found = {row.period for row in workbooks.select("period").distinct().collect()}
-    if missing := set(periods) - found:
-        raise MissingPeriodError(missing)
-    return workbooks
+    months = workbooks.groupBy("period").agg(F.min("path"), F.max("path"), F.max("modified_at")).collect()
+    folders = sorted({"".join(commonprefix([first, last]).rpartition("/")[:2]) for _, first, last, _ in months})
+    return FoundWorkbooks(
+        files=workbooks.where(reduce(or_, map(F.col("path").startswith, folders), F.lit(False))),
+        missing=frozenset(periods) - {month.period for month in months},
+        newest_save=max((saved for *_, saved in months if saved), default=None),
+    )
+
+
+def require_workbooks(files: DataFrame, periods: Sequence[date]) -> DataFrame:
+    """The workbooks of the given months, each of which must have at least one."""
+    return find_workbooks(files, periods).required().files
 
 
 def read_workbooks(workbooks: DataFrame, sheets: Sequence[str] = ALL_SHEETS, header_row: int = 2) -> DataFrame:
@@ -118,4 +150,4 @@ def _as_files(binary_files: DataFrame) -> DataFrame:
 def _spread_over_cores(files: DataFrame) -> DataFrame:
     """Shuffle the files only if they are too few to fill the cores: decoding costs far more than reading."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if estimated_bytes(files) > cores * _SPLIT_BYTES else files.repartition(cores, "path")
+    return files if estimated_bytes(files) > cores * BYTES_PER_TASK else files.repartition(cores, "path")

@@ -12,8 +12,9 @@ from tallyhouse.sources.workbooks import (
     scan_period_files,
     select_workbooks,
     sheet_cells,
+    watch_files,
 )
-from tests.support.compare import rows_of
+from tests.support.compare import plan_of, rows_of
 from tests.support.workbooks import file_frame, package, workbook
 
 STYLES = """
@@ -122,19 +123,21 @@ def test_scanning_reads_only_the_wanted_month_folders(spark, tmp_path):
         scan_period_files(spark, str(tmp_path), [date(2022, 3, 1), date(2022, 4, 1)])
 
 
-def test_workbooks_that_spark_passes_over_are_reported(spark, tmp_path):
+def test_hidden_workbooks_are_loaded_and_empty_or_vanished_ones_reported(spark, tmp_path):
     (tmp_path / "2022-3" / "folder.xlsx").mkdir(parents=True)
     sound = workbook({"s": [["h"], [1]]})
-    for name, content in {"甲.xlsx": sound, "empty.xlsx": b"", "_hidden.xlsx": sound}.items():
+    for name, content in {"甲 %20.xlsx": sound, "empty.xlsx": b"", "_hidden.xlsx": sound, "gone.xlsx": sound}.items():
         (tmp_path / "2022-3" / name).write_bytes(content)
 
     rows = read_workbooks(select_workbooks(scan_period_files(spark, str(tmp_path), [date(2022, 3, 1)])), ["s"])
+    (tmp_path / "2022-3" / "gone.xlsx").unlink()
 
-    expected = [("_hidden", "unreadable_file"), ("empty", "unreadable_file"), ("甲", None)]
+    assert plan_of(rows).count(") Exchange") == 1, "only the names are shuffled, never the content"
+    expected = [("_hidden", None), ("empty", "unreadable_file"), ("gone", "unreadable_file"), ("甲 %20", None)]
     assert rows_of(rows, paths.entity(), "error") == expected
 
 
 def test_a_locale_that_would_hide_names_is_refused(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getSystemProperty", lambda _: "ANSI_X3.4-1968")
     with pytest.raises(ValueError, match="non-ASCII"):
-        scan_period_files(spark, str(tmp_path), [date(2022, 3, 1)])
+        watch_files(spark, str(tmp_path))

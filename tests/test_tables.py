@@ -10,7 +10,7 @@ from tallyhouse.session import run_together
 from tallyhouse.sources import scratch as scratch_module
 from tallyhouse.sources.scratch import CHECKPOINT_SETTING, Scratch, shared_folder
 from tallyhouse.sources.storage import Location, claim_folder
-from tallyhouse.sources.tables import PartitionedTable
+from tallyhouse.sources.tables import PartitionedTable, Table
 from tests.support.compare import data_files, rows_of
 from tests.support.tables import frame
 
@@ -33,6 +33,10 @@ def double_part_one(stored):
     return stored.where("part = 1").withColumn("value", F.col("value") * 2)
 
 
+def stop(*_):
+    raise InterruptedError
+
+
 def test_a_table_that_was_never_written_is_empty(spark, tmp_path):
     empty = PartitionedTable(Location(spark, str(tmp_path / "none")), SCHEMA, "part").read()
     assert (empty.dtypes, empty.count()) == (list(SCHEMA.items()), 0)
@@ -67,6 +71,33 @@ def test_a_failed_write_leaves_the_old_rows(table):
     assert rows_of(table.read()) == [(1, 10), (2, 20), (3, 30)]
 
 
+def test_a_table_that_is_replaced_as_a_whole_is_never_seen_empty(spark, rows, tmp_path, monkeypatch):
+    whole = Table(Location(spark, str(tmp_path / "whole")), SCHEMA)
+    whole.overwrite(rows((1, 10)))
+    with pytest.raises(PySparkException):
+        whole.overwrite(rows((2, 20)).withColumn("value", F.raise_error(F.lit("lost"))))
+    assert rows_of(whole.read()) == [(1, 10)]
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_data_into", stop)
+        whole.overwrite(rows((3, 30)))
+    assert rows_of(whole.read()) == [(3, 30)]
+    whole.append(rows((4, 40)))
+    assert rows_of(spark.read.parquet(whole.location.uri)) == [(3, 30), (4, 40)]
+
+
+def test_update_writes_its_rows_only_once(table, tmp_path, monkeypatch):
+    move, staged = Location.move_data_into, set()
+
+    def note_and_move(source, target):
+        staged.update(file.name for file in data_files(source.uri))
+        move(source, target)
+
+    monkeypatch.setattr(Location, "move_data_into", note_and_move)
+    table.update([1], double_part_one)
+    assert staged == {file.name for file in data_files(tmp_path / "t" / "part=1")} != set()
+
+
 def test_update_changes_its_partitions_and_leaves_no_copy_behind(table, tmp_path):
     table.update([1, 2], double_part_one)
     assert rows_of(table.read()) == [(1, 20), (3, 30)]
@@ -76,13 +107,8 @@ def test_update_changes_its_partitions_and_leaves_no_copy_behind(table, tmp_path
 @pytest.fixture
 def interrupted_table(table, monkeypatch):
     """The table after an update that stopped with the old rows gone and the new ones not yet in."""
-
-    def stop_halfway(self, partitions, _):
-        self._empty(partitions)
-        raise InterruptedError
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "_swap", stop_halfway)
+        patch.setattr(Location, "move_data_into", stop)
         table.update([1, 2], double_part_one)
     assert rows_of(table.read()) == [(3, 30)]
     return table
