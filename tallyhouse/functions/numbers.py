@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import ascii_digits
 from tallyhouse.schemas import MEMO_NUMBER, MONEY, TOTAL
 
-# Spark's cast alone would accept tabs and non-ASCII digits, and an exponent in the millions
-# makes it stall or throw, so a text must have this shape before it is cast.
-_DECIMAL_TEXT = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?0*\d{1,3})? *\z"
+# Spark's cast alone would accept tabs and non-ASCII digits, and an exponent in the millions makes it
+# stall or throw, so a text must have this shape before it is cast. A cell holds at most 32,767
+# characters, so with a longer exponent its value is certain to be too large or to vanish.
+_MANTISSA = r"(?:\d+(?:\.\d*)?|\.\d+)"
+_DECIMAL_TEXT = rf"^ *[+-]?{_MANTISSA}(?:[eE][+-]?0*\d{{1,5}})? *\z"
+_ZERO = r"^ *[+-]?(?:0+(?:\.0*)?|\.0+)[eE][+-]?\d+ *\z"
+_VANISHING = rf"{_ZERO}|^ *[+-]?{_MANTISSA}[eE]-0*+\d{{6,}} *\z"
 
 
 def parse_number(text: Column, dtype: str = MONEY) -> Column:
@@ -20,16 +24,18 @@ def parse_number(text: Column, dtype: str = MONEY) -> Column:
 
     Anything else, and a value too large for the type, gives null.
     """
-    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast(dtype))
+    cast = F.when(text.rlike(_DECIMAL_TEXT), text.try_cast(dtype))
+    return F.coalesce(cast, F.when(text.rlike(_VANISHING), F.lit(0).cast(dtype)))
 
 
 def parse_whole_number(text: Column) -> Column:
-    """A count: ``12``, ``12.0`` and ``1e3`` are read, while ``12.5`` gives null."""
-    exact = text.try_cast("decimal(38,19)")
-    whole = exact.try_cast("bigint")
+    """A count: ``12``, ``12.0`` and ``1e3`` are read, while ``12.5`` gives null, however small its fraction."""
+    whole = text.try_cast("decimal(38,19)").try_cast("bigint")
+    # A number is whole if cutting off its fraction loses none of its non-zero digits.
+    is_whole = F.regexp_replace(text, "[eE].*|[^1-9]", "") == F.translate(whole.cast("string"), "-0", "")
     # Nearly all counts are bare digits, and the first branch spares them the decimal arithmetic.
     bare_digits = F.when(text.rlike(r"^\d+\z"), text.try_cast("bigint"))
-    return bare_digits.when(text.rlike(_DECIMAL_TEXT) & (exact == whole), whole)
+    return bare_digits.when(text.rlike(_ZERO), 0).when(text.rlike(_DECIMAL_TEXT) & is_whole, whole)
 
 
 def parse_grouped_number(text: Column, dtype: str = MEMO_NUMBER) -> Column:
@@ -50,7 +56,8 @@ def extract_decimal(text: Column, dtype: str = MONEY) -> Column:
     """
     plain = ascii_digits(F.replace(text, F.lit(",")))
     embedded = F.regexp_extract(plain, r"(?<!\d)\d+\.\d+", 0)
-    return F.when(plain.rlike(_DECIMAL_TEXT), plain).otherwise(embedded).try_cast(dtype)
+    figure = F.when(plain.rlike(_VANISHING), "0").when(plain.rlike(_DECIMAL_TEXT), plain)
+    return figure.otherwise(embedded).try_cast(dtype)
 
 
 def line_total(quantity: Column, unit_price: Column) -> Column:

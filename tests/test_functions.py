@@ -17,11 +17,14 @@ CASES = {
     numbers.parse_number: {
         **{"0": 0, "-3": -3, " 12.5 ": Decimal("12.5"), "1e3": 1000, "+.5": Decimal("0.5"), "7.": 7},
         **{"0.00005": Decimal("0.0001"), "-0.00005": Decimal("-0.0001"), "9" * 16: 10**16 - 1},
-        **dict.fromkeys(["", "合计", "1,200", "NaN", "12d", "１２", "\t5", "5\n", "1e16", "1e-999999999", None]),
+        **dict.fromkeys(["", "合计", "1,200", "NaN", "12d", "１２", "\t5", "5\n", "1e16", "1e999999999", None]),
+        **dict.fromkeys(["1e-1000", "0e1000", "1e-999999999", "-.0E999999999"], 0),
+        **{"1" + "0" * 1000 + "e-1000": 1, "1e1000": None},
     },
     numbers.parse_whole_number: {
         **{"12": 12, "012": 12, "12.0": 12, "-4": -4, "1e3": 1000, str(2**63 - 1): 2**63 - 1},
         **dict.fromkeys(["12.5", "-0.5", str(2**63), "1e-999999999", "补", None]),
+        **{"0e1000": 0, "-1050.000": -1050, "1.00000000000000000001": None, "0." + "9" * 25: None, "1e-30": None},
     },
     numbers.parse_grouped_number: {"1,500": 1500, "1,2,3.5": Decimal("123.5"), ",": None, "1个月": None},
     numbers.first_number: {"USD12.5": Decimal("12.5"), "-7.": 7, "1,200": 1, "待定": None},
