@@ -1,6 +1,7 @@
 """Scoring ledger entries by how unlike their entity's normal bookings they are.
 
-Both steps take converted entries with parsed memos, as a warehouse holds them.
+Both steps take converted entries with parsed memos, as a warehouse holds them. Sizes are compared in
+the entity's own currency, so a missing rate hides nothing.
 """
 
 from __future__ import annotations
@@ -117,7 +118,7 @@ def _with_traits(ledger: DataFrame) -> DataFrame:
             "subject": F.concat_ws("/", "subject_l1", "subject_l2", "subject_l3", direction),
             "timing": timing,
             "party": F.coalesce(*(F.when(F.col(name) != "", F.col(name)) for name in ("other_card", "counterparty"))),
-            "size": F.log1p(F.abs("amount_converted").cast("double")),
+            "size": F.log1p(F.abs("amount").cast("double")),
         }
     )
 

@@ -11,23 +11,24 @@ from tallyhouse.functions.text import upper_text
 from tallyhouse.layout import DEPOSIT
 from tallyhouse.sources.scratch import checkpoint
 
-HISTORY_DAYS = 28
+RECENT_DAYS = 28
 NEEDED_DAYS = 14
 HORIZON_DAYS = 7
+HALF_LIFE_DAYS = 14
 
 
 def deposit_forecast(report: DataFrame, last_known_day: date) -> DataFrame:
     """Each entity's deposits for the week after `last_known_day`, with the `actual` figure where known.
 
-    A forecast is the entity's level times a weekday factor. Four weeks are too few to learn a weekly
-    pattern for one entity, so the seven factors are pooled over all of them. The level is the median
-    with that pattern taken out, which a mistyped or not yet received day barely moves. Entities with
-    figures for fewer than half of those days get no forecast.
+    A forecast is the entity's level times a weekday factor, and both are learned from every day so
+    far. The seven factors compare each day with the four weeks around it, pooled over all entities.
+    The level is a median with that pattern taken out, in which a day's weight halves every two weeks.
+    So it follows a trend, but a mistyped or not yet received day barely moves it. Entities with figures
+    for fewer than half of the last 28 days get no forecast.
     """
-    first_day = last_known_day - timedelta(days=HISTORY_DAYS - 1)
     horizon = [last_known_day + timedelta(days=ahead) for ahead in range(1, HORIZON_DAYS + 1)]
     daily = checkpoint(
-        report.where((F.col("item") == DEPOSIT) & F.col("biz_date").between(first_day, horizon[-1]))
+        report.where((F.col("item") == DEPOSIT) & (F.col("biz_date") <= horizon[-1]))
         .dropna(subset="amount")
         .groupBy(upper_text("entity"), "biz_date")
         .agg(F.max("amount").alias("actual"))
@@ -35,10 +36,10 @@ def deposit_forecast(report: DataFrame, last_known_day: date) -> DataFrame:
 
     entity, weekday = Window.partitionBy("entity"), F.dayofweek("biz_date")
     value = F.greatest(F.col("actual").cast("double"), F.lit(0.0))
-    history = (
-        daily.where(F.col("biz_date") <= last_known_day)
-        .withColumns({"weekday": weekday, "days": F.count("*").over(entity), "mean": F.avg(value).over(entity)})
-        .where(F.col("days") >= NEEDED_DAYS)
+    age = F.datediff(F.lit(last_known_day), "biz_date")
+    around = entity.orderBy(age).rangeBetween(-RECENT_DAYS // 2, RECENT_DAYS // 2 - 1)
+    history = daily.where(age >= 0).withColumns(
+        {"weekday": weekday, "days": F.count_if(age < RECENT_DAYS).over(entity), "mean": F.avg(value).over(around)}
     )
     # Counting in one ordinary day keeps a factor positive, and near 1 where there is little evidence.
     relative = F.try_divide(value, F.col("mean"))
@@ -49,7 +50,10 @@ def deposit_forecast(report: DataFrame, last_known_day: date) -> DataFrame:
     def with_factor(days: DataFrame) -> DataFrame:
         return days.withColumn("weekday", weekday).join(factors, "weekday", "left").fillna({"factor": 1.0})
 
-    levels = with_factor(history).groupBy("entity").agg(F.median(value / F.col("factor")).alias("level"))
+    adjusted, weight = value / F.col("factor"), F.pow(0.5, age / HALF_LIFE_DAYS)
+    past_half = F.sum(weight).over(entity.orderBy(adjusted)) >= F.sum(weight).over(entity) / 2
+    qualified = with_factor(history.where(F.col("days") >= NEEDED_DAYS)).withColumn("past_half", past_half)
+    levels = qualified.where("past_half").groupBy("entity").agg(F.min(adjusted).alias("level"))
     return (
         with_factor(levels.withColumn("biz_date", F.explode(F.lit(horizon))))
         .join(daily, ["entity", "biz_date"], "left")

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.text import upper_text
 from tallyhouse.layout import EXPENSE
-from tallyhouse.schemas import TOTAL
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sequences import total_before
 from tallyhouse.sources.scratch import checkpoint
 
 SEGMENTS = 4
@@ -21,6 +23,7 @@ def entity_cost_segments(ledger: DataFrame, segments: int = SEGMENTS) -> DataFra
 
     An entity's profile is the share of each second-level subject in its expenses, so neither its
     size nor its currency matters. Profiles are clustered with k-means until the centres stand still.
+    They are sparse, so any number of hand-typed subjects will do.
     """
     spending = checkpoint(
         ledger.where((F.col("subject_l1") == EXPENSE) & (F.col("amount") < 0))
@@ -28,28 +31,45 @@ def entity_cost_segments(ledger: DataFrame, segments: int = SEGMENTS) -> DataFra
         .groupBy(upper_text("entity"), "subject_l2")
         .agg(total(-F.col("amount")).alias("spend"))
     )
-    # The pivot refuses more subjects than ``spark.sql.pivotMaxValues``, which bounds a profile's length.
-    by_subject = spending.groupBy("entity").pivot("subject_l2").agg(F.first("spend"))
-    subjects = [f"subject_{number}" for number in range(len(by_subject.columns) - 1)]
-    if not subjects:
+    subjects = spending.select("subject_l2").distinct().withColumn("one", F.lit(1))
+    places = checkpoint(total_before(subjects, "one", ["subject_l2"]).selectExpr("subject_l2", "total_before as place"))
+    if not (length := places.count()):
         return spending.select("entity", "spend", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
+    spends = spending.groupBy("entity").agg(total("spend").alias("spend"))
+    parts = lookup(spending.withColumnRenamed("spend", "part"), places, ["subject_l2"], spread_by=["entity"])
     # Shares are divided as decimals, so that equal mixes give exactly equal profiles.
-    shares = F.array(*((F.col(subject) / F.col("spend")).cast("double") for subject in subjects))
-    spend = F.aggregate(F.array(*subjects), F.lit(0).cast(TOTAL), lambda so_far, part: so_far + part)
+    share = (F.col("part") / F.col("spend")).cast("double").alias("share")
     profiles = checkpoint(
-        by_subject.toDF("entity", *subjects)
-        .fillna(0)
-        .withColumn("spend", spend)
-        .select("entity", "spend", shares.alias("profile"), array_to_vector(shares).alias("features"))
+        parts.join(spends, "entity")
+        .groupBy("entity", "spend")
+        .agg(F.sort_array(F.collect_list(F.struct("place", share))).alias("profile"))
+        .withColumn("features", _sparse_vector(length, F.col("profile.place"), F.col("profile.share")))
         .sortWithinPartitions("entity")
     )
     # The default solver fails where there are fewer different profiles than segments, and the default
     # two seeding steps can leave a segment without a seed.
     kmeans = KMeans(k=segments, solver="row", initSteps=segments, tol=1e-4, maxIter=300, seed=0)
-    model = kmeans.setPredictionCol("segment").fit(profiles)
+    return _with_distance(kmeans.setPredictionCol("segment").fit(profiles).transform(profiles))
 
-    centre = F.get(F.lit([centre.tolist() for centre in model.clusterCenters()]), F.col("segment"))
-    gaps = F.zip_with("profile", centre, lambda share, typical: share - typical)
-    distance = F.aggregate(gaps, F.lit(0.0), F.hypot)
-    return model.transform(profiles).select("entity", "spend", "segment", distance.alias("distance"))
+
+def _sparse_vector(length: int, places: Column, values: Column) -> Column:
+    """No SQL function makes a sparse vector, but the JSON reader takes one in its stored form."""
+    fields = {"type": F.lit(0), "size": F.lit(length), "indices": places, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+
+
+def _with_distance(segmented: DataFrame) -> DataFrame:
+    """Each entity's distance from its segment's mean, worked out from the subjects that it has."""
+    shares = checkpoint(segmented.select("entity", "spend", "segment", F.inline("profile")))
+    # One row for each segment.
+    members = F.broadcast(segmented.groupBy("segment").agg(F.count("*").alias("members")))
+    sums = shares.groupBy("segment", "place").agg(F.sum("share").alias("shares")).join(members, "segment")
+    means = checkpoint(sums.select("segment", "place", (F.col("shares") / F.col("members")).alias("mean")))
+    lengths = F.broadcast(means.groupBy("segment").agg(F.sum(F.pow("mean", 2)).alias("squared_length")))
+
+    own = F.sum(F.col("share") * (F.col("share") - 2 * F.col("mean"))).alias("own")
+    gaps = lookup(shares, means, ["segment", "place"], spread_by=["entity"]).groupBy("entity", "spend", "segment")
+    distance = F.sqrt(F.abs(F.round(F.col("own") + F.col("squared_length"), 12)))
+    return gaps.agg(own).join(lengths, "segment").select("entity", "spend", "segment", distance.alias("distance"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import upper_text
 from tallyhouse.layout import CUSTOMER_FUNDS
+from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import MONEY
 from tallyhouse.sources.scratch import checkpoint
 
@@ -38,7 +39,7 @@ def amount_quantiles(ledger: DataFrame) -> DataFrame:
         exact = estimates.withColumns({name: cut.cast(MONEY) for name, cut in cuts.items()})
     else:
         originals = (F.min(F.when(rough == cut, F.col("size"))).alias(name) for name, cut in cuts.items())
-        exact = sizes.join(estimates, "kind").groupBy("kind", "entries").agg(*originals)
+        exact = lookup(sizes, estimates, ["kind"], spread_by=["size"]).groupBy("kind", "entries").agg(*originals)
     return exact.select("kind.*", "entries", *QUANTILES)
 
 
@@ -63,15 +64,9 @@ def distinct_cards(ledger: DataFrame) -> DataFrame:
 def frequent_cards(ledger: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
     """The cards that appear in at least `share` of all entries with a card, with their exact counts.
 
-    A frequent-items summary, which can't miss such a card, names at most ``2 / share`` suspects.
-    A second pass counts those alone, so the millions of rare cards are never shuffled.
+    Each task counts its own cards first, so even the busiest card sends just one row from each.
     """
-    cards = ledger.where(F.col("other_card") != "").select("other_card")
-    summary = cards.stat.freqItems(["other_card"], share / 2).toDF("suspects")
-    suspects = F.broadcast(summary.select(F.explode("suspects").alias("suspect")))
-    marked = cards.join(suspects, F.col("other_card") == F.col("suspect"), "left")
-    counts = checkpoint(marked.groupBy(F.col("suspect").alias("other_card")).agg(F.count("*").alias("entries")))
-    return (
-        counts.withColumn("total_entries", counts.select(F.sum("entries")).scalar())
-        .where(F.col("other_card").isNotNull() & (F.col("entries") / F.col("total_entries") >= share))
-    )
+    cards = ledger.where(F.col("other_card") != "")
+    counts = cards.groupBy("other_card").agg(F.count("*").alias("entries"))
+    counts = counts.withColumn("total_entries", F.lit(cards.count()).cast("bigint"))
+    return counts.where(F.try_divide("entries", "total_entries") >= share)

@@ -135,6 +135,26 @@ def test_forecasts_need_fourteen_days_and_are_never_negative(spark):
     assert forecasts == [*[("IDLE", 0)] * 7, *[("REFUNDS", 0)] * 7, *[("STEADY", 100)] * 7]
 
 
+def test_history_older_than_four_weeks_moves_the_forecast(spark):
+    def forecasts(days):
+        # Until four weeks ago, Tuesdays brought three times as much.
+        amounts = {back: 300 if back >= 28 and back % 7 == 0 else 100 for back in range(days)}
+        rows = [{"item": "充值", "biz_date": MAY_10 - timedelta(days=back), "amount": a} for back, a in amounts.items()]
+        return dict(rows_of(deposit_forecast(fact_rows(spark, REPORT, rows), MAY_10), "biz_date", "forecast"))
+
+    assert forecasts(28)[date(2022, 5, 17)] == 100
+    assert forecasts(280)[date(2022, 5, 17)] > 200
+
+
+def test_segments_take_any_number_of_subjects(spark):
+    ledger = spark.range(40_000).selectExpr(
+        "string(id % 8) as entity", "'费用' as subject_l1", "string(id div 2) as subject_l2", "-1.0 as amount"
+    )
+    entities, spends, segments, distances = zip(*rows_of(entity_cost_segments(ledger)))
+    assert segments[::2] == segments[1::2] and sorted(segments[::2]) == [0, 1, 2, 3]
+    assert (len(entities), set(spends), set(distances)) == (8, {5000}, {0})
+
+
 def test_segments_are_a_settled_and_tight_clustering(spark, data_dir):
     spending = connect(data_dir).execute(
         """SELECT upper(entity) AS entity, subject_l2, -sum(amount)::DOUBLE AS spend FROM ledger_entries
@@ -196,6 +216,13 @@ def test_planted_oddities_get_the_highest_scores_for_the_right_reasons(spark, tm
     assert rows_of(scores.where("score > 2"), "account_alias", "main_reason") == [(r, r) for r in sorted(oddities)]
 
 
+def test_a_huge_amount_stands_out_in_a_month_without_a_rate(spark, tmp_path):
+    entries = [{**BOOKING, "amount": amount} for amount in (*range(80, 120), 10_000_000)]
+    data_dir = write_books(tmp_path, ledger_entries=entries, entity_currency=[{"entity": "a", "currency": "MYR"}])
+    unusual = queries.unusual_entry_scores(spark, data_dir).where("score > 2")
+    assert rows_of(unusual, "amount", "amount_converted", "main_reason") == [(10_000_000, None, "amount")]
+
+
 def test_saved_norms_score_entries_that_they_have_never_seen(spark, tmp_path):
     def entries(*rows):
         stored = fact_rows(spark, LEDGER, ({"subject_l1": "费用", "amount": -100, **row} for row in rows))
