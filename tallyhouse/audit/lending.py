@@ -19,6 +19,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import Scratch, checkpoint
 
 _HOPS_PER_MERGE = 8
+_FEW_HOLDERS = 8
 
 
 def intercompany_positions(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -143,30 +144,45 @@ def _lending_edges(loans: DataFrame, holders: DataFrame) -> DataFrame:
 def _direct_borrowers(members: DataFrame, loans: DataFrame, holders: DataFrame, scratch: Scratch) -> DataFrame:
     """(entity, borrowers): how many other members of its group hold a card that the entity pays.
 
-    The holders of a lender's most widely shared card are counted without being listed. Only those
-    of its other cards are listed, to leave out the ones already counted.
+    Lenders are paired with holders only for cards that few hold. The holders of a widely shared card
+    are counted instead, less those whom one of the lender's wider cards reaches already. That number
+    depends only on the card and those wider ones, so it is worked out once for all lenders alike in
+    this, against the holders grouped in the same way.
     """
-    membership = members.select("entity", "component")
-    group_card = ["component", "card"]
-    held = scratch.save(_by_entity(holders, membership).withColumnRenamed("entity", "holder"))
-    widths = held.groupBy(*group_card).agg(F.count("*").alias("width"))
-    paid = scratch.save(lookup(_by_entity(loans, membership), widths, group_card, "inner", spread_by=["entity"]))
-    widest = paid.groupBy("entity").agg(F.max(F.struct("width", "card")).alias("widest"))
-    holds = held.select("card", "holder")
-
-    other_cards = _by_entity(paid, widest).where(F.col("card") != F.col("widest.card"))
-    others = (
-        other_cards.join(held, group_card)
-        .where(F.col("holder") != F.col("entity"))
-        .select("entity", "widest.card", "holder")
-        .join(holds, ["card", "holder"], "anti")
-        .groupBy("entity")
-        .agg(F.count_distinct("holder").alias("others"))
+    membership, group_card = members.select("entity", "component"), ["component", "card"]
+    held = _by_entity(holders, membership)
+    widths = scratch.save(held.groupBy(*group_card).agg(F.count("*").alias("width")))
+    held, paid = (
+        scratch.save(lookup(cards, widths, group_card, "inner", spread_by=["entity"]))
+        for cards in (held, _by_entity(loans, membership))
     )
-    own_cards = holds.select("card", F.col("holder").alias("entity"), F.lit(1).alias("itself"))
-    return (
-        widest.select("entity", "widest.*")
-        .join(own_cards, ["card", "entity"], "left")
-        .join(others, "entity", "left")
-        .select("entity", (F.col("width") - or_zero("itself") + or_zero("others")).alias("borrowers"))
+    is_wide = F.col("width") > _FEW_HOLDERS
+    widest_first = F.sort_array(F.collect_list(F.struct("width", "card")), asc=False)["card"].alias("wide")
+    held_wide, paid_wide = (
+        scratch.save(cards.where(is_wide).groupBy("entity", "component").agg(widest_first)) for cards in (held, paid)
     )
+
+    # Each lender is also paired with itself, to take it out again where a wide card has counted it.
+    few = held.where(~is_wide).select(*group_card, F.col("entity").alias("holder"))
+    pairs = lookup(paid, few, group_card, "inner", spread_by=["entity"]).select("entity", "holder")
+    pairs = pairs.union(members.select("entity", "entity")).distinct()
+    pairs = lookup(pairs, paid_wide.select("entity", "wide"), ["entity"], spread_by=["holder"])
+    pairs = lookup(pairs, held_wide.selectExpr("entity as holder", "wide as held"), ["holder"], spread_by=["entity"])
+    listed = (F.col("holder") != F.col("entity")).cast("int") - or_zero(F.arrays_overlap("wide", "held").cast("int"))
+
+    counts = _counted_holders(paid_wide, held_wide).union(pairs.select("entity", listed))
+    return counts.groupBy("entity").agg(F.sum("holders").alias("borrowers"))
+
+
+def _counted_holders(paid_wide: DataFrame, held_wide: DataFrame) -> DataFrame:
+    """(entity, holders) for each wide card of a lender: how many hold it but none of the lender's wider ones."""
+
+    def steps(entities: DataFrame, wider: str) -> DataFrame:
+        cards = entities.select("*", F.posexplode("wide").alias("rank", "card"))
+        return cards.select("entity", "component", "card", F.slice("wide", 1, F.col("rank")).alias(wider))
+
+    lenders, step = steps(paid_wide, "paid"), ["component", "card", "paid"]
+    holders = steps(held_wide, "held").groupBy("component", "card", "held").count()
+    met = lookup(lenders.select(step).distinct(), holders, step[:2], "inner", spread_by=["paid"])
+    new = met.where(~F.arrays_overlap("paid", "held")).groupBy(step).agg(F.sum("count").alias("holders"))
+    return lookup(lenders, new, step, "inner", spread_by=["entity"]).select("entity", "holders")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -71,19 +74,26 @@ def _claim_receipts(days: DataFrame, by_day: WindowSpec, settlement_days: int) -
     up_to_today = by_day.rangeBetween(Window.unboundedPreceding, 0)
     up_to_deadline = by_day.rangeBetween(Window.unboundedPreceding, settlement_days)
     numbered = days.withColumns(
-        {"through": F.sum("received").over(up_to_today), "reach": F.sum("received").over(up_to_deadline)}
+        {
+            "through": F.sum("received").over(up_to_today),
+            "reach": F.sum("received").over(up_to_deadline),
+            "is_first": F.row_number().over(by_day) == 1,
+        }
     ).withColumn("before", F.col("through") - F.col("received"))
 
-    def advance(position: Column, day: Column) -> Column:
-        return F.least(F.greatest(position, day["before"]) + day["sent"], day["reach"])
-
-    today = F.struct("before", "sent", "reach")
-    earlier_days = F.collect_list(today).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        numbered.withColumn("earlier_days", earlier_days)
-        .withColumn("left_off", F.aggregate("earlier_days", F.lit(0).cast("bigint"), advance))
-        .withColumns({"start": F.greatest("left_off", "before"), "end": advance(F.col("left_off"), today)})
-    )
+    # Each day starts from where the day before ended, which no window can say. So this is one pass in order.
+    def claim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        position = 0
+        for batch in batches:
+            starts, ends = [], []
+            columns = (batch[name].to_numpy(False).tolist() for name in ("is_first", "before", "sent", "reach"))
+            for is_first, before, sent, reach in zip(*columns):
+                starts.append(0 if is_first else max(position, before))
+                ends.append(position := min(starts[-1] + sent, reach))
+            yield batch.append_column("start", pa.array(starts)).append_column("end", pa.array(ends))
+
+    schema = f"{numbered.schema.toDDL()}, start bigint, end bigint"
+    return numbered.sortWithinPartitions(*_ROUTE, F.unix_date("day")).mapInArrow(claim, schema)
 
 
 def _outcome(sent_day: Column, received_day: Column, status: str, times: Column) -> Column:

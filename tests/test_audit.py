@@ -9,6 +9,8 @@ from random import Random
 
 import pytest
 
+from tallyhouse.audit.lending import circular_lending_groups
+from tallyhouse.audit.transfers import transfer_matching
 from tallyhouse.catalog import named_queries, sql_definitions
 from tests.support.compare import assert_matches_sql, connect, rows_of, values_of
 from tests.support.tables import write_books
@@ -62,6 +64,19 @@ def test_transfers_on_busy_routes(checked):
     checked("transfer_matching", ledger_entries=[transfer(draw.randrange(120), amount) for amount in amounts])
 
 
+def test_a_route_of_very_many_days_is_matched_in_one_pass(spark):
+    ledger = spark.range(200_000).selectExpr(
+        "'a' as entity",
+        "'内部转账' as subject_l2",
+        "timestampadd(day, id div 2 + id % 2 * 3, timestamp_ntz '1900-01-01') as entry_ts",
+        "if(id % 2 = 0, -5, 5) as amount",
+        "string(id % 2) as own_card",
+        "string(1 - id % 2) as other_card",
+    )
+    matched = transfer_matching(ledger).selectExpr("status", "datediff(received_day, sent_day) as days")
+    assert rows_of(matched.groupBy("status", "days").count()) == [("matched", 3, 100_000)]
+
+
 def test_sampling_from_masses_of_identical_entries(checked, as_if_large):
     copies = {"0.0001": 50, "33333.3333": 2000, "-50000": 300, "100000": 7, "250000.5": 9, "7": 20_000}
     entries = [{**BOOKING, "amount": amount} for amount, count in copies.items() for _ in range(count)]
@@ -91,6 +106,21 @@ def test_loans_to_cards_that_many_entities_registered(checked, name):
     assert checked(name, ledger_entries=loans, account_register=holdings).count() > 20
 
 
+def test_borrowers_are_counted_once_across_many_overlapping_cards(checked):
+    draw = Random(1)
+    holdings = [holding(entity, card) for card in range(12) for entity in draw.sample(range(60), 1 + 3 * card)]
+    loans = [loan(lender, card) for lender in range(60) for card in draw.sample(range(12), 3)]
+    assert checked("circular_lending_groups", ledger_entries=loans, account_register=holdings).count() > 50
+
+
+def test_fifty_thousand_entities_share_two_cards_without_being_paired(spark):
+    # Everybody pays both cards, and the middle fifth holds both.
+    cards = spark.range(50_000).selectExpr("id", "string(id) as entity", "explode(array('x', 'y')) as account_no")
+    ledger = cards.selectExpr("entity", "'借入借出' as subject_l1", "-1 as amount", "account_no as other_card")
+    groups = circular_lending_groups(ledger, cards.where("if(account_no = 'x', id < 30000, id >= 20000)"))
+    assert rows_of(groups.groupBy("group_size", "borrowers").count()) == [(50_000, 49_999, 50_000)]
+
+
 def test_a_long_chain_of_loans_is_followed_to_its_end(checked):
     loans, holdings = [loan(n, n + 1) for n in range(18)], [holding(n, n) for n in range(19)]
     assert max(values_of(checked("loan_chain_reach", ledger_entries=loans, account_register=holdings), "hops")) == 18
