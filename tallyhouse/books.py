@@ -85,6 +85,11 @@ class Books:
         """One row per data row of the workbooks that arrive already decoded."""
         return self.read_table("sheet_rows", schemas.SHEET_ROWS)
 
+    @property
+    def close_log(self) -> DataFrame:
+        """One row per attempt to load a month into history."""
+        return self.read_table("close_log", schemas.CLOSE_LOG)
+
     @cached_property
     def rates(self) -> Rates:
         """Who books in which currency, and the monthly exchange rates."""

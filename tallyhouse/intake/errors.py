@@ -46,16 +46,21 @@ UNDATED_EXPENSE = "undated_expense"
 TEXT_MEASURE = "text_measure"
 BAD_DAY_HEADER = "bad_day_header"
 MALFORMED_MEMO = "malformed_memo"
-MISSING_RATE = "missing_rate"
 
 
-def load_errors(rows: DataFrame, layout: Layout = CURRENT, sheets: Sequence[str] = ALL_SHEETS) -> DataFrame:
-    """Every rejected file, sheet, row and cell among the given sheets, with its reason."""
+def load_errors(
+    rows: DataFrame, layout: Layout = CURRENT, sheets: Sequence[str] = ALL_SHEETS, lines: DataFrame | None = None
+) -> DataFrame:
+    """Every rejected file, sheet, row and cell among the given sheets, with its reason.
+
+    Args:
+        lines: The rows' `report_lines`, if the caller has them already.
+    """
     findings = [sheet_errors(rows, layout, sheets)]
     if _forms_among(layout, sheets):
         findings.append(cell_errors(rows, layout, sheets))
     if REPORT_SHEET in sheets:
-        findings.append(report_errors(rows, layout))
+        findings.append(report_errors(rows if lines is None else lines, layout))
     if EXPENSE_SHEET in sheets and not layout.history:
         findings.append(memo_errors(rows))
     return as_load_errors(stack(findings))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import paths
 from tallyhouse.functions.text import upper_text
 from tallyhouse.operators.joins import lookup
-from tallyhouse.periods import OPEN_MONTHS, closing_period, open_periods, relative_period
+from tallyhouse.periods import closing_period, open_periods, relative_period
 from tallyhouse.sources.workbooks import select_workbooks
 
 
@@ -45,18 +45,19 @@ def retired_workbooks(files: DataFrame, as_of: date) -> DataFrame:
     return lookup(retired, continuing, keys, spread_by=["file_name"]).fillna({"entity_continues": False})
 
 
-def late_workbook_saves(files: DataFrame) -> DataFrame:
-    """The workbooks saved after their month had left the open tier, with the `days_late`.
+def late_workbook_saves(files: DataFrame, close_log: DataFrame) -> DataFrame:
+    """The workbooks saved since their month was last loaded into history, with `closed_at` and `days_late`.
 
-    No refresh reads them any more, so a change made after the close is missing from the books until
-    the month is reloaded.
+    No refresh reads them any more, so the change is missing from the books until the month is
+    reloaded. Only successful loads count, from the moment they began, since a save during a load may
+    have been missed. A month whose close is still to come has no late saves: that close will read them.
     """
-    closed_on = F.add_months("period", OPEN_MONTHS)
-    days_late = F.datediff(F.col("modified_at").cast("date"), closed_on)
+    closes = close_log.where(F.col("status") == "done").groupBy("period").agg(F.max("started_at").alias("closed_at"))
+    days_late = F.datediff(F.col("modified_at").cast("date"), F.col("closed_at").cast("date"))
     return (
-        select_workbooks(files)
-        .where(days_late >= 0)
-        .select("path", "entity", "period", "modified_at", closed_on.alias("closed_on"), days_late.alias("days_late"))
+        lookup(select_workbooks(files), closes, ["period"], "inner")
+        .where(F.col("modified_at") >= F.col("closed_at"))
+        .select("path", "entity", "period", "modified_at", "closed_at", days_late.alias("days_late"))
     )
 
 
@@ -66,8 +67,13 @@ def latest_snapshot(files: DataFrame, as_of: date) -> DataFrame:
     These are all of this month's, and last month's where this month has no file of that exact name.
     Presence decides, so a broken new file hides the old one instead of reviving stale accounts.
     """
+    return select_workbooks(files, [relative_period(as_of)]).select("path").union(fallback_workbooks(files, as_of))
+
+
+def fallback_workbooks(files: DataFrame, as_of: date) -> DataFrame:
+    """The `path` of each of last month's workbooks for which this month has no file of the same name."""
     last_month, this_month = (
         select_workbooks(files, [period]).select("path", paths.file_name().alias("file_name"))
         for period in open_periods(as_of)
     )
-    return this_month.unionByName(last_month.join(this_month, "file_name", "anti")).select("path")
+    return last_month.join(this_month, "file_name", "anti").select("path")

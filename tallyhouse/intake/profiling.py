@@ -15,7 +15,7 @@ from tallyhouse.functions.text import upper_text
 from tallyhouse.intake.cleaning import clean_ledger
 from tallyhouse.layout import HISTORY, LEDGER_SHEETS, REPORT_SHEET
 from tallyhouse.operators.facts import stack
-from tallyhouse.sources.workbooks import read_workbooks, select_workbooks, sheet_cells
+from tallyhouse.sources.workbooks import find_workbooks, read_workbooks, sheet_cells
 
 _PROFILED_KINDS = ("number", "text", "date", "blank")
 
@@ -56,7 +56,7 @@ def sheet_header_drift(rows: DataFrame) -> DataFrame:
 def reload_impact(files: DataFrame, closed_ledger: DataFrame, periods: Sequence[date]) -> DataFrame:
     """The closed ledger beside what a reload of these months would make of it. Nothing is written."""
     stored = closed_ledger.where(F.col("period").isin(list(periods)))
-    reloaded = clean_ledger(read_workbooks(select_workbooks(files, periods), LEDGER_SHEETS), HISTORY)
+    reloaded = clean_ledger(read_workbooks(find_workbooks(files, periods).files, LEDGER_SHEETS), HISTORY)
     sides = {"stored": stored, "workbook": reloaded}
     amounts = stack(rows.select(upper_text("entity"), "period", F.col("amount").alias(s)) for s, rows in sides.items())
     return (

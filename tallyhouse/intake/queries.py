@@ -38,8 +38,9 @@ def retired_workbooks(spark: SparkSession, data_dir: str, *, as_of: date = RUN_D
 
 
 def late_workbook_saves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the workbooks saved after their month was no longer open, which may need a reload."""
-    return inventory.late_workbook_saves(Books(spark, data_dir).workbook_files)
+    """Find the workbooks saved after their month was last loaded into history, which need a reload."""
+    books = Books(spark, data_dir)
+    return inventory.late_workbook_saves(books.workbook_files, books.close_log)
 
 
 def register_sources(spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE) -> DataFrame:

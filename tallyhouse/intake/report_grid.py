@@ -13,7 +13,6 @@ from tallyhouse.functions.cells import cell_under, cells_through, is_named, numb
 from tallyhouse.functions.dates import parse_date
 from tallyhouse.intake.sheets import PLACE, STRICT_NUMBER
 from tallyhouse.layout import CURRENT, ITEM_HEADER, REPORT_SHEET, Layout
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.projection import evaluate_once
 from tallyhouse.periods import day_header, folder_name
 
@@ -43,8 +42,11 @@ def report_lines(rows: DataFrame, layout: Layout = CURRENT) -> DataFrame:
     nothing. In the history layout everything from the marker on goes. A marker's first row counts,
     and a sheet that lacks one gives no rows.
 
-    Marker rows are aggregated and joined back, because a window would sort whole sheets.
+    Marker rows are aggregated and joined back, because a window would sort whole sheets. Rows that
+    are lines already are returned as they are, so every function here also takes stored lines.
     """
+    if "item" in rows.columns:
+        return rows
     item, row_no = F.col("item"), F.col("row_no")
     sheets = rows.where(F.col("sheet") == REPORT_SHEET).select(*PLACE, "cells", F.col("cells.header").alias("headers"))
     lines = evaluate_once(sheets, item=line_item()).where(item.isNotNull())
@@ -56,8 +58,8 @@ def report_lines(rows: DataFrame, layout: Layout = CURRENT) -> DataFrame:
 
     start, end = F.col("section_start"), F.col("section_end")
     outside_section = row_no < start if layout.history else (row_no <= start) | (row_no >= end)
-    placed = lookup(lines, sections, ["path"], "inner", spread_by=["row_no"])
-    return placed.where(outside_section).drop(*markers)
+    # One workbook fits into a task, so no path needs a salt.
+    return lines.join(sections, "path").where(outside_section).drop(*markers)
 
 
 def report_cells(rows: DataFrame, layout: Layout = CURRENT) -> DataFrame:

@@ -71,6 +71,7 @@ CUSTOMER_FUNDS = "充值提现"
 EXPENSE = "费用"
 FROZEN_FUNDS = "冻结"
 LOANS = "借入借出"
+OUTSIDE_LOANS = "借出台湾"
 
 # Second-level ledger subjects; the first two are also line items of the daily report.
 DEPOSIT = "充值"

@@ -12,14 +12,16 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import upper_text
 from tallyhouse.operators.joins import lookup
-from tallyhouse.schemas import MONEY
+from tallyhouse.schemas import MONEY, MONEY_LIMIT
 
 AMOUNT = {"amount_converted": "amount"}
+MISSING_RATE = "missing_rate"
+AMOUNT_OVERFLOW = "amount_overflow"
 
 _DUPLICATE_RATE = "the rate table has more than one row for %s in %s"
 
@@ -58,13 +60,22 @@ class Rates:
 
     def validate(self) -> None:
         """Raise `DuplicateRateError` now, so that a job fails before its first write."""
-        if duplicate := self._by_month.where(F.col("copies") > 1).first():
-            raise DuplicateRateError(_DUPLICATE_RATE % (duplicate.currency, duplicate.rate_month))
+        if self._summary.duplicate:
+            raise DuplicateRateError(_DUPLICATE_RATE % tuple(self._summary.duplicate))
+
+    @property
+    def currencies(self) -> DataFrame:
+        """The `currency` of each upper-cased foreign `entity`."""
+        return self.entity_currency.select(upper_text("entity"), "currency")
+
+    @property
+    def safe_amount(self) -> float:
+        """A size below which no amount can overflow the money type at any of the rates."""
+        return 0.99 * MONEY_LIMIT / max(1.0, float(self._summary.highest or 0))
 
     def with_currency(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add the `currency` of each row's entity; null, or no row if ``inner``, for domestic ones."""
-        currencies = self.entity_currency.select(upper_text("entity"), "currency")
-        return lookup(rows, currencies, {"entity": F.upper("entity")}, how)
+        return lookup(rows, self.currencies, {"entity": F.upper("entity")}, how)
 
     def with_rate(self, rows: DataFrame, month: Column, name: str = "rate", currency: str = "currency") -> DataFrame:
         """Add the rate of the `currency` column for exactly `month`, as column `name`."""
@@ -79,15 +90,21 @@ class Rates:
         """Fill reporting-currency columns from own-currency ones, rounding half up to four places.
 
         The originals are only read, so converting again never compounds. A product too large for
-        the money type is null, so that one mistyped amount can't stop a load.
+        the money type is null, so that one mistyped amount can't stop a load; `unconverted` finds it.
 
         Args:
             columns: Each column to fill, with the column that holds its original.
             rate_month: Each row's rate month; by default `previous_month`. A row for which it is
                 null is out of scope and, like a domestic one, keeps its own amounts.
         """
+        return self.convert_from_currency(self.with_currency(rows), columns, rate_month)
+
+    def convert_from_currency(
+        self, rows: DataFrame, columns: Mapping[str, str] = AMOUNT, rate_month: Column | None = None
+    ) -> DataFrame:
+        """`convert` for rows that have their `currency` already."""
         month = previous_month() if rate_month is None else rate_month
-        rated = self.with_rate(self.with_currency(rows), month)
+        rated = self.with_rate(rows, month)
         applies, rate = F.col("currency").isNotNull() & month.isNotNull(), F.col("rate")
 
         def converted(original: Column) -> Column:
@@ -96,13 +113,34 @@ class Rates:
         filled = {name: converted(F.col(original)) for name, original in columns.items()}
         return rated.withColumns(filled).drop("currency", "rate")
 
-    def without_rate(self, rows: DataFrame, rate_month: Column | None = None) -> DataFrame:
-        """The rows that `convert` can't convert, with the `currency` and `rate_month` they lack."""
-        month = previous_month() if rate_month is None else rate_month
+    def unconverted(self, rows: DataFrame, largest: Column, rate_month: Column | None = None) -> DataFrame:
+        """The rows of which `convert` leaves a figure null, with their `currency`, `rate_month` and the `reason`.
+
+        Args:
+            largest: The size of a row's largest original figure.
+        """
+        month, rate = previous_month() if rate_month is None else rate_month, F.col("rate")
         foreign = self.with_currency(rows, "inner").withColumn("rate_month", month).dropna(subset="rate_month")
-        return self.with_rate(foreign, F.col("rate_month")).where(F.col("rate").isNull()).drop("rate")
+        overflows = F.abs(F.round(largest * rate, 4)) >= MONEY_LIMIT
+        reason = F.when(rate.isNull(), MISSING_RATE).when(overflows, AMOUNT_OVERFLOW)
+        rated = self.with_rate(foreign, F.col("rate_month"))
+        return rated.withColumn("reason", reason).dropna(subset="reason").drop("rate")
+
+    def without_rate(self, rows: DataFrame, rate_month: Column | None = None) -> DataFrame:
+        """The rows that `convert` has no rate for, with the `currency` and `rate_month` they lack."""
+        return self.unconverted(rows, F.lit(0), rate_month)
+
+    @cached_property
+    def _summary(self) -> Row:
+        duplicate = F.min(F.when(F.col("copies") > 1, F.struct("currency", "rate_month")))
+        return self._by_month.agg(duplicate.alias("duplicate"), F.max(F.abs("rate")).alias("highest")).first()
 
     @cached_property
     def _by_month(self) -> DataFrame:
         months = self.fx_rates.groupBy("currency", "rate_month")
         return months.agg(F.count("*").alias("copies"), F.max("rate").alias("rate"))
+
+
+def largest_figure(names: Iterable[str]) -> Column:
+    """The greatest size among a row's figures; 0 if it has none."""
+    return F.greatest(*map(F.abs, names), F.lit(0))

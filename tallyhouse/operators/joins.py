@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +55,18 @@ def lookup(
     return rows.withColumns(keys).join(table, list(keys), how).drop(*keys)
 
 
+def lookup_together(rows: DataFrame, tables: Sequence[DataFrame], on: Mapping[str, Column]) -> DataFrame:
+    """A left `lookup` in each of several tables with the same keys, shuffling the rows once at most.
+
+    The tables that are too large to broadcast are first joined to each other.
+    """
+    limit = broadcast_limit(rows.sparkSession)
+    small = [table for table in tables if estimated_bytes(table) <= limit]
+    large = [table for table in tables if table not in small]
+    combined = [reduce(lambda left, right: left.join(right, list(on), "full"), large)] if large else []
+    return reduce(lambda joined, table: lookup(joined, table, on), [*combined, *small], rows)
+
+
 def _salt_count(table_bytes: int, tasks: int) -> int:
     """As many salts as are cheap and useful. Each costs a copy of the table, and a few per task even out."""
     affordable = tasks * _COPIED_BYTES_PER_TASK // max(table_bytes, 1)

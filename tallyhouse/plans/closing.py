@@ -57,9 +57,7 @@ def backfill_history(
         layout: The old layout loads neither operations nor memo fields. Pass `MONTH_END` to read
             the months exactly as a close would.
     """
-    periods = period_range(first, last)
-    if not periods:
-        raise ValueError(f"the range from {first} to {last} holds no month")
+    periods = _months(first, last)
     if rate_months is not None and len(rate_months) != len(periods):
         raise ValueError(f"{len(periods)} months need as many rate months, not {len(rate_months)}")
     rate_month = None if rate_months is None else chosen_months(zip(rate_months, periods))
@@ -79,10 +77,15 @@ def reload_periods(
 
     The months are replaced whole: an entity that no longer has a workbook loses its rows.
     """
+    _load_closed(files, rates, warehouse, months_to_reload(as_of, first_month, last_month), layout)
+
+
+def months_to_reload(as_of: date, first_month: int, last_month: int) -> list[date]:
+    """The periods that month numbers of the run date's year stand for. All of them must be closed."""
     first, last = (date(as_of.year, month, 1) for month in (first_month, last_month))
     if last > closing_period(as_of):
         raise ValueError(f"{last:%Y-%m} isn't closed yet on {as_of}")
-    backfill_history(files, rates, warehouse, first, last, layout=layout)
+    return _months(first, last)
 
 
 def delete_periods(tables: Iterable[PartitionedTable], first: date, last: date) -> None:
@@ -91,6 +94,12 @@ def delete_periods(tables: Iterable[PartitionedTable], first: date, last: date)
         run_together(tables[0].spark, (partial(table.delete, period_range(first, last)) for table in tables))
 
 
+def _months(first: date, last: date) -> list[date]:
+    if periods := period_range(first, last):
+        return periods
+    raise ValueError(f"the range from {first} to {last} holds no month")
+
+
 def _load_closed(
     files: DataFrame,
     rates: Rates,

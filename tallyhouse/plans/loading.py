@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import paths
+from tallyhouse.functions.numbers import extract_decimal
 from tallyhouse.intake.cleaning import clean_fact
-from tallyhouse.intake.errors import MISSING_RATE, as_load_errors, load_errors
-from tallyhouse.layout import Layout
-from tallyhouse.operators.conversion import Rates
-from tallyhouse.operators.facts import keep_originals
-from tallyhouse.schemas import FACTS, Fact
+from tallyhouse.intake.errors import as_load_errors, load_errors
+from tallyhouse.intake.report_grid import report_lines
+from tallyhouse.layout import HEADERS, REPORT_SHEET, Layout
+from tallyhouse.operators.conversion import AMOUNT_OVERFLOW, Rates, largest_figure
+from tallyhouse.operators.facts import keep_originals, stack
+from tallyhouse.schemas import FACTS, MONEY, REPORT, Fact
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.workbooks import read_workbooks
@@ -32,35 +34,54 @@ def decoded_once(workbooks: DataFrame, sheets: Sequence[str]) -> Iterator[DataFr
     """The workbooks' rows, kept on shared storage for the length of the ``with`` block.
 
     Decoding is the costly part of a load, and clerks may save a file again at any moment. Keeping
-    the rows pays for it once and makes all tables of a run show the same state. They are sorted by
-    sheet within each file, so that a cleaner's scan skips the other sheets' pages.
+    the rows pays for it once and makes all tables of a run show the same state. They are partitioned
+    by sheet, so a cleaner opens only its own sheets' files. The folders are numbered, since not every
+    file system takes Chinese names.
     """
+    decoded, names = read_workbooks(workbooks, sheets), F.lit(list(sheets))
+    number = F.coalesce(F.array_position(names, F.col("sheet")), F.lit(0)).cast("int")
     with Scratch(workbooks.sparkSession) as scratch:
-        yield scratch.save(read_workbooks(workbooks, sheets).sortWithinPartitions("sheet"))
+        stored = scratch.save(decoded.withColumn("sheet", number), partition_by=["sheet"])
+        yield stored.withColumn("sheet", F.get(names, F.col("sheet") - 1))
 
 
-@dataclass(frozen=True, eq=False)
 class Load:
     """The decoded `rows` of some `sheets`, together with the way a job reads and converts them."""
 
-    rows: DataFrame
-    sheets: Sequence[str]
-    layout: Layout
-    rates: Rates
-    rate_month: Column | None = None
+    def __init__(
+        self,
+        rows: DataFrame,
+        sheets: Sequence[str],
+        layout: Layout,
+        rates: Rates,
+        rate_month: Column | None,
+        scratch: Scratch,
+    ):
+        self.rows, self.sheets, self.layout = rows, sheets, layout
+        self.rates, self.rate_month = rates, rate_month
+        self.facts = [fact for fact in FACTS if set(fact.sheets) <= set(sheets)]
+        self._scratch, self._lines, self._lines_lock = scratch, None, Lock()
+
+    @property
+    def report_lines(self) -> DataFrame:
+        """The report's rows outside its balance section, found once for its records, errors and alerts."""
+        with self._lines_lock:
+            if self._lines is None:
+                self._lines = self._scratch.save(report_lines(self.rows, self.layout))
+        return self._lines
 
     def records(self, fact: Fact) -> DataFrame:
         """A fact's cleaned records with their original and converted amounts."""
-        cleaned = keep_originals(fact, clean_fact(fact, self.rows, self.layout))
-        return self.rates.convert(cleaned, fact.converted, self.rate_month).select(*fact.schema)
+        return self.rates.convert(self._cleaned(fact), fact.converted, self.rate_month).select(*fact.schema)
 
     def errors(self) -> DataFrame:
-        """What couldn't be read, and each workbook that couldn't be converted for want of a rate."""
+        """What couldn't be read, each workbook that has no rate, and each row whose converted amount overflows."""
         workbooks = self.rows.dropna(subset="row_no").select("path").distinct()
-        unconverted = self.rates.without_rate(workbooks.select("path", paths.entity(), paths.period()), self.rate_month)
+        unrated = self.rates.without_rate(workbooks.select("path", paths.entity(), paths.period()), self.rate_month)
         detail = F.format_string("no %s rate for %s", "currency", F.col("rate_month").cast("string"))
-        missing_rates = unconverted.withColumns({"reason": F.lit(MISSING_RATE), "detail": detail})
-        return load_errors(self.rows, self.layout, self.sheets).unionByName(as_load_errors(missing_rates))
+        unconverted = stack([unrated.withColumn("detail", detail), *self._overflows()])
+        lines = self.report_lines if REPORT in self.facts else None
+        return load_errors(self.rows, self.layout, self.sheets, lines).unionByName(as_load_errors(unconverted))
 
     def store(
         self,
@@ -73,14 +94,33 @@ class Load:
         def store_fact(fact: Fact) -> None:
             write_fact(fact, self.records(fact))
 
-        fact_writes = (partial(store_fact, fact) for fact in FACTS if set(fact.sheets) <= set(self.sheets))
+        fact_writes = (partial(store_fact, fact) for fact in self.facts)
         run_together(self.rows.sparkSession, [lambda: write_errors(self.errors()), *fact_writes, *other_writes])
 
+    def _cleaned(self, fact: Fact) -> DataFrame:
+        return keep_originals(fact, clean_fact(fact, self.report_lines if fact is REPORT else self.rows, self.layout))
+
+    def _overflows(self) -> Iterator[DataFrame]:
+        """The rows of each fact that overflow. They are cleaned a second time only if some money cell is huge."""
+        headers = [HEADERS[name] for fact in self.facts for name, dtype in fact.fields.items() if dtype == MONEY]
+
+        def is_huge(cell: Column) -> Column:
+            is_money = (F.col("sheet") == REPORT_SHEET) | cell["header"].isin(headers)
+            return is_money & (F.abs(extract_decimal(cell["text"], "double")) >= self.rates.safe_amount)
+
+        if self.rows.where(F.exists("cells", is_huge)).count():
+            for fact in self.facts:
+                largest = largest_figure(fact.converted.values())
+                rows = self.rates.unconverted(self._cleaned(fact), largest, self.rate_month)
+                rows = rows.where(F.col("reason") == AMOUNT_OVERFLOW).withColumnRenamed("source_sheet", "sheet")
+                sheet = "sheet" if "sheet" in rows.columns else F.lit(fact.sheets[0]).alias("sheet")
+                yield rows.select("path", sheet, "row_no", largest.cast("string").alias("text"), "reason")
+
 
 @contextmanager
 def load_workbooks(
     workbooks: DataFrame, sheets: Sequence[str], layout: Layout, rates: Rates, rate_month: Column | None = None
 ) -> Iterator[Load]:
     """A `Load` of the workbooks that is valid for the length of the ``with`` block."""
-    with decoded_once(workbooks, sheets) as rows:
-        yield Load(rows, sheets, layout, rates, rate_month)
+    with decoded_once(workbooks, sheets) as rows, Scratch(workbooks.sparkSession) as scratch:
+        yield Load(rows, sheets, layout, rates, rate_month, scratch)

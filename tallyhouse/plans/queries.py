@@ -2,7 +2,7 @@
 
 Each writes its tables into `output_dir`, by default a new folder on shared storage, and returns
 what it reads back from them. Control totals are row counts and sums per fact, entity and month.
-Jobs that change existing books first import the stored facts, unless that folder has them.
+Jobs that change existing books check for their workbooks, then import the stored facts that the folder lacks.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from tallyhouse.defaults import FIRST_WORKBOOK_PERIOD, LAST_RUN, RESTATEMENT, RU
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.text import upper_text
 from tallyhouse.operators.facts import control_totals, stack
-from tallyhouse.periods import closing_period
-from tallyhouse.plans import closing, converting, publishing, refresh, rollover
+from tallyhouse.periods import closing_period, period_range
+from tallyhouse.plans import closing, converting, publishing, refresh, repairing, rollover
 from tallyhouse.schemas import (
     BALANCE_COUNTS,
     BALANCES,
@@ -37,8 +37,9 @@ from tallyhouse.schemas import (
 from tallyhouse.session import run_together
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.scratch import output_folder
-from tallyhouse.sources.tables import PartitionedTable, Table
+from tallyhouse.sources.tables import PartitionedTable, Table, by_month
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.workbooks import require_workbooks
 
 _AMOUNT_FACTS = (LEDGER, REPORT, OPERATIONS)
 
@@ -77,7 +78,7 @@ def incremental_refresh(
 ) -> DataFrame:
     """Merge the workbooks saved since the last run into the stored open tier; returns control totals."""
     books, warehouse = _open(spark, data_dir, output_dir)
-    converting.import_books(books.facts(tier=OPEN), books.rates, warehouse)
+    converting.import_books(books.facts(), books.rates, warehouse, [OPEN])
     refresh.incremental_refresh(books.workbook_files, books.rates, warehouse, as_of, last_run)
     return control_totals(warehouse.read(tier=OPEN))
 
@@ -87,6 +88,7 @@ def monthly_close(
 ) -> DataFrame:
     """Move the month two months back from the open tier into history; returns control totals by tier."""
     books, warehouse = _open(spark, data_dir, output_dir)
+    require_workbooks(books.workbook_files, [closing_period(as_of)])
     converting.import_books(books.facts(), books.rates, warehouse)
     closing.monthly_close(books.workbook_files, books.rates, warehouse, as_of)
     return control_totals(warehouse.read(), by=["tier"])
@@ -97,6 +99,7 @@ def month_rollover_restart(
 ) -> DataFrame:
     """Roll into a new month in two sittings, stopping while both tiers hold the old one; returns control totals."""
     books, warehouse = _open(spark, data_dir, output_dir)
+    require_workbooks(books.workbook_files, period_range(closing_period(as_of), as_of))
     converting.import_books(books.facts(), books.rates, warehouse)
     run = partial(rollover.roll_over, books.workbook_files, books.rates, warehouse, as_of, run_id=uuid4().hex)
     run(stop_after=rollover.ARCHIVE)
@@ -130,7 +133,8 @@ def period_reload(
 ) -> DataFrame:
     """Replace closed months of this year by what their workbooks now say; returns control totals."""
     books, warehouse = _open(spark, data_dir, output_dir)
-    converting.import_books(books.facts(HISTORY_FACTS, CLOSED), books.rates, warehouse)
+    require_workbooks(books.workbook_files, closing.months_to_reload(as_of, first_month, last_month))
+    converting.import_books(books.facts(HISTORY_FACTS), books.rates, warehouse, [CLOSED])
     closing.reload_periods(books.workbook_files, books.rates, warehouse, as_of, first_month, last_month)
     return control_totals(warehouse.read(HISTORY_FACTS, CLOSED))
 
@@ -146,7 +150,7 @@ def delete_closed_periods(
     """Delete months from a copy of closed ledger, balances and report; returns row counts before and after."""
     stored, folder = Books(spark, data_dir).facts(), output_folder(spark, output_dir)
     copies = {fact: Table(folder / fact.source, fact.source_schema, ["tier", "period"]) for fact in FACTS}
-    run_together(spark, (partial(copies[fact].overwrite, stored[fact]) for fact in FACTS))
+    run_together(spark, (partial(copies[fact].overwrite, by_month(stored[fact])) for fact in FACTS))
     closed = (PartitionedTable(copies[fact].location / f"tier={CLOSED}", fact.source_schema) for fact in HISTORY_FACTS)
     closing.delete_periods(closed, first, last)
 
@@ -159,6 +163,13 @@ def delete_closed_periods(
     return tagged.groupBy("fact", "tier", "period").agg(*(F.count_if(F.col("side") == s).alias(s) for s in sides))
 
 
+def repair_double_loads(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Undo the loads that a rerun repeated and quarantine the surplus; returns what each batch kept and lost."""
+    repair = repairing.LoadRepair(output_folder(spark, output_dir))
+    repair.repair(Books(spark, data_dir).facts())
+    return repair.summary()
+
+
 def convert_open_amounts(
     spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
@@ -211,9 +222,8 @@ def restate_balances(
 
 def publish_extracts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Publish the four analyst datasets from the stored books; returns their totals per entity and month."""
-    books = Books(spark, data_dir)
-    facts = {fact: books.converted(fact) for fact in FACTS}
-    published = publishing.publish_extracts(facts, books.accounts, books.mappings, output_folder(spark, output_dir).uri)
+    books, folder = Books(spark, data_dir), output_folder(spark, output_dir)
+    published = publishing.publish_extracts(books.facts(), books.accounts, books.mappings, folder.uri, books.rates)
     amounts = stack(
         rows.select(
             F.lit(publishing.DATASETS[fact]).alias("dataset"),
@@ -238,6 +248,7 @@ def refresh_and_publish(
     published = publishing.refresh_and_publish(
         books.workbook_files, books.rates, books.mappings, warehouse, as_of, extracts, history
     )
+    publishing.note_gaps(books.facts(tier=CLOSED), books.rates, warehouse.root / "extracts")
     return published[REPORT]
 
 
@@ -249,12 +260,13 @@ def database_export(
     Without `database`, the ``spark.tallyhouse.database.*`` settings name the connection. A
     single-machine session that has none gets an embedded database in `output_dir`, which only it can see.
     """
-    books = Books(spark, data_dir)
-    database = database or Database.from_settings(spark) or Database.embedded(output_folder(spark, output_dir))
-    books.rates.validate()
-    converted = {fact: books.converted(fact) for fact in FACTS}
+    books, folder = Books(spark, data_dir), output_folder(spark, output_dir)
+    database = database or Database.from_settings(spark) or Database.embedded(folder)
+    publishing.note_gaps(books.facts(tier=OPEN), books.rates, folder)
+    converted = {fact: books.converted(fact).where(F.col("tier") == OPEN) for fact in FACTS}
     publishing.export_open_tier(converted, database)
-    return control_totals({fact: database.read(publishing.database_table(fact), split_by="period") for fact in FACTS})
+    tables = {fact: database.read(publishing.database_table(fact), fact.headline, converted[fact]) for fact in FACTS}
+    return control_totals(tables)
 
 
 def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Books, Warehouse]:
@@ -286,7 +298,7 @@ def _restate(
     output_dir: str | None,
 ) -> dict[Fact, DataFrame]:
     books, warehouse = _open(spark, data_dir, output_dir)
-    converting.import_books(books.facts(facts, CLOSED), books.rates, warehouse)
+    converting.import_books(books.facts(facts), books.rates, warehouse, [CLOSED])
     converting.restate_periods(books.rates, warehouse, pairs, facts)
     return warehouse.read(facts, CLOSED)
 

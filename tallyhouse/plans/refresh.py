@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import upper_text
 from tallyhouse.intake.cleaning import clean_accounts
 from tallyhouse.intake.errors import load_errors
-from tallyhouse.intake.inventory import latest_snapshot
+from tallyhouse.intake.inventory import fallback_workbooks, latest_snapshot
 from tallyhouse.intake.report_grid import zero_profit_alerts
 from tallyhouse.layout import ACCOUNT_SHEET, ALL_SHEETS, Layout
 from tallyhouse.operators.conversion import Rates
@@ -22,7 +22,7 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import Scratch, checkpoint
 from tallyhouse.sources.tables import PartitionedTable
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.sources.workbooks import require_workbooks, select_workbooks
+from tallyhouse.sources.workbooks import FoundWorkbooks, find_workbooks, require_workbooks
 
 
 def daily_refresh(files: DataFrame, rates: Rates, warehouse: Warehouse, as_of: date) -> None:
@@ -32,38 +32,39 @@ def daily_refresh(files: DataFrame, rates: Rates, warehouse: Warehouse, as_of: d
     are left out. The run also rewrites `alerts` and both months of `load_errors`.
     """
     periods, cutoff = open_periods(as_of), cutoff_day(as_of)
-    workbooks = require_workbooks(files, periods)
+    found = find_workbooks(files, periods).required()
     rates.validate()
 
-    with load_workbooks(workbooks, ALL_SHEETS, Layout(cutoff=cutoff), rates) as load:
+    with load_workbooks(found.files, ALL_SHEETS, Layout(cutoff=cutoff), rates) as load:
         newest_rows = load.rows.join(latest_snapshot(files, as_of), "path", "semi")
         load.store(
             lambda fact, records: warehouse.table(fact, OPEN).overwrite(records),
             lambda errors: warehouse.load_errors.replace(periods, errors),
             lambda: warehouse.accounts.overwrite(clean_accounts(newest_rows)),
-            lambda: warehouse.alerts.overwrite(zero_profit_alerts(load.rows, cutoff)),
+            lambda: warehouse.alerts.overwrite(zero_profit_alerts(load.report_lines, cutoff)),
         )
-    _record_newest_save(warehouse, workbooks)
+    _record_newest_save(warehouse, found)
 
 
 def preview_errors(files: DataFrame, rates: Rates, as_of: date) -> DataFrame:
     """The load errors that `daily_refresh` would write, so that clerks can fix them beforehand."""
-    workbooks = select_workbooks(files, open_periods(as_of))
+    workbooks = find_workbooks(files, open_periods(as_of)).files
     with load_workbooks(workbooks, ALL_SHEETS, Layout(cutoff=cutoff_day(as_of)), rates) as load:
         return checkpoint(load.errors())
 
 
 def refresh_accounts(files: DataFrame, warehouse: Warehouse, as_of: date) -> None:
     """Rebuild only the account register, from each file's newest workbook. Writes `register_errors` too."""
-    workbooks = require_workbooks(files, open_periods(as_of)).join(latest_snapshot(files, as_of), "path", "semi")
-    with decoded_once(workbooks, [ACCOUNT_SHEET]) as rows:
-        run_together(
-            warehouse.spark,
-            [
+    last_month, this_month = (require_workbooks(files, [period]) for period in open_periods(as_of))
+    with Scratch(warehouse.spark) as scratch:
+        # Few workbooks lack a successor, so their paths can be broadcast and no content is shuffled.
+        stand_ins = lookup(last_month, scratch.save(fallback_workbooks(files, as_of)), ["path"], "semi", spread_by=())
+        with decoded_once(this_month.unionByName(stand_ins), [ACCOUNT_SHEET]) as rows:
+            writes = [
                 lambda: warehouse.accounts.overwrite(clean_accounts(rows)),
                 lambda: warehouse.register_errors.overwrite(load_errors(rows, sheets=[ACCOUNT_SHEET])),
-            ],
-        )
+            ]
+            run_together(warehouse.spark, writes)
 
 
 def incremental_refresh(
@@ -80,9 +81,9 @@ def incremental_refresh(
             a record, every workbook counts as changed.
     """
     rates.validate()
-    workbooks = select_workbooks(files, open_periods(as_of))
+    found = find_workbooks(files, open_periods(as_of))
     since = last_run or warehouse.refresh_state.read().select(F.max("newest_save")).first()[0] or datetime.min
-    saved_since = workbooks.where(F.col("modified_at") >= F.lit(since.isoformat()).cast("timestamp_ntz"))
+    saved_since = found.files.where(F.col("modified_at") >= F.lit(since.isoformat()).cast("timestamp_ntz"))
     entity_month = {"entity": F.upper("entity"), "period": F.col("period")}
 
     with Scratch(warehouse.spark) as scratch:
@@ -94,15 +95,19 @@ def incremental_refresh(
         def merge(table: PartitionedTable, fresh: DataFrame) -> None:
             table.update(periods, lambda stored: lookup(stored, changed, entity_month, "anti").unionByName(fresh))
 
-        to_reload = lookup(workbooks, changed, entity_month, "semi", spread_by=["path"])
+        to_reload = lookup(found.files, changed, entity_month, "semi", spread_by=["path"])
         with load_workbooks(to_reload, ALL_SHEETS, Layout(cutoff=cutoff_day(as_of)), rates) as load:
             load.store(
                 lambda fact, records: merge(warehouse.table(fact, OPEN), records),
                 lambda errors: merge(warehouse.load_errors, errors),
             )
-    _record_newest_save(warehouse, workbooks)
+    _record_newest_save(warehouse, found)
 
 
-def _record_newest_save(warehouse: Warehouse, workbooks: DataFrame) -> None:
-    """The last write of a run, so that one that stopped earlier is picked up from the old mark."""
-    warehouse.refresh_state.overwrite(workbooks.select(F.max("modified_at").alias("newest_save")))
+def _record_newest_save(warehouse: Warehouse, found: FoundWorkbooks) -> None:
+    """The last write of a run, so that one that stopped earlier is picked up from the old mark.
+
+    The mark was taken before any file was chosen or read, so whatever was saved during the run lies beyond it.
+    """
+    mark = F.lit(found.newest_save and found.newest_save.isoformat()).cast("timestamp_ntz")
+    warehouse.refresh_state.overwrite(warehouse.spark.range(1, numPartitions=1).select(mark.alias("newest_save")))

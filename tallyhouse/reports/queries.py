@@ -9,26 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.books import Books
 from tallyhouse.defaults import RUN_DATE
 from tallyhouse.operators.expenses import structured_expenses
-from tallyhouse.reports import cash, currency, profit, spending, statements, views
+from tallyhouse.reports import cash, cash_flow, currency, profit, spending, statements, views
 from tallyhouse.schemas import BALANCES, LEDGER, OPERATIONS, REPORT, Fact
 
 
 def daily_report_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line item and day in both currencies, with entity, subjects and week. Also offered as a SQL view."""
     books = Books(spark, data_dir)
-    return _offered(REPORT, views.daily_report_view(books.converted(REPORT), books.mappings))
+    return _offered(REPORT, views.daily_report_view(books.report, books.mappings, rates=books.rates))
 
 
 def ledger_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry with memo fields, both amounts, account, provider and entity. Also offered as a SQL view."""
     books = Books(spark, data_dir)
-    return _offered(LEDGER, views.ledger_view(books.converted(LEDGER), books.accounts, books.mappings))
+    return _offered(LEDGER, views.ledger_view(books.ledger, books.accounts, books.mappings, books.rates))
 
 
 def balance_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's day in the reporting currency, with its attributes. Also offered as a SQL view."""
     books = Books(spark, data_dir)
-    return _offered(BALANCES, views.balance_view(books.converted(BALANCES), books.accounts, books.mappings))
+    return _offered(BALANCES, views.balance_view(books.balances, books.accounts, books.mappings, books.rates))
 
 
 def operations_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +89,12 @@ def daily_cash_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return cash.daily_cash_position(Books(spark, data_dir).balances)
 
 
+def cash_flow_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entity's months from opening to closing cash, with the exchange-rate effect and what stays unexplained."""
+    books = Books(spark, data_dir)
+    return cash_flow.cash_flow_statement(books.ledger, books.balances, books.rates)
+
+
 def idle_accounts(spark: SparkSession, data_dir: str, *, as_of: date = RUN_DATE) -> DataFrame:
     """The registered accounts without a booking for thirty days, and the money left in them."""
     books = Books(spark, data_dir)

@@ -1,6 +1,8 @@
 """The four datasets that analysts query: each fact of both tiers with everything looked up.
 
-The tiers are stacked before the joins, so each lookup runs once.
+The tiers are stacked before the joins, so each lookup runs once. A view takes converted rows, or
+stored ones together with `rates`. It then finds an entity's currency and attributes in one lookup, and
+parses memos last, so that even with large lookup tables narrow rows are shuffled only twice.
 """
 
 from __future__ import annotations
@@ -12,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import week_number
 from tallyhouse.functions.text import upper_text
+from tallyhouse.operators.conversion import Rates
+from tallyhouse.operators.facts import keep_originals, prepare_stored
+from tallyhouse.operators.joins import lookup_together
 from tallyhouse.operators.mappings import Mappings, join_accounts
 from tallyhouse.schemas import BALANCES, LEDGER, OPERATIONS, REPORT, Fact
 
@@ -54,47 +59,52 @@ def week_bounds(report: DataFrame, by_year: bool = False) -> DataFrame:
     )
 
 
-def daily_report_view(report: DataFrame, mappings: Mappings, by_year: bool = False) -> DataFrame:
+def daily_report_view(
+    report: DataFrame, mappings: Mappings, by_year: bool = False, rates: Rates | None = None
+) -> DataFrame:
     """Converted report rows with their entity's attributes, their subjects and their week.
 
     The week bounds are joined rather than windowed. There are at most 54 for a tier and year, so
     they are broadcast and no report row is shuffled.
     """
-    rows = mappings.join_subjects(_with_entity(report, mappings, DAILY_REPORT_COLUMNS))
+    rows = mappings.join_subjects(_with_entity(REPORT, report, mappings, DAILY_REPORT_COLUMNS, rates))
     bounds = F.broadcast(week_bounds(report, by_year))
     return _with_week(rows).join(bounds, _week_key(by_year), "left").select(DAILY_REPORT_COLUMNS)
 
 
-def ledger_view(ledger: DataFrame, accounts: DataFrame, mappings: Mappings) -> DataFrame:
+def ledger_view(ledger: DataFrame, accounts: DataFrame, mappings: Mappings, rates: Rates | None = None) -> DataFrame:
     """Converted entries with their memo fields and their account, provider and entity attributes.
 
     The provider is the one in the register, which is better kept than the one typed on the entry.
     """
-    rows = join_accounts(ledger.drop("provider"), accounts, upper_text("provider"), upper_text("account_memo"))
-    rows = _with_entity(mappings.join_providers(rows), mappings, LEDGER_COLUMNS)
+    rows = _with_entity(LEDGER, ledger.drop("provider"), mappings, LEDGER_COLUMNS, rates)
+    rows = join_accounts(rows, accounts, upper_text("provider"), upper_text("account_memo"))
+    rows = prepare_stored(LEDGER, mappings.join_providers(rows))
     return rows.withColumns({name: F.upper(name) for name in ("account_alias", "memo")}).select(LEDGER_COLUMNS)
 
 
-def balance_view(balances: DataFrame, accounts: DataFrame, mappings: Mappings) -> DataFrame:
+def balance_view(balances: DataFrame, accounts: DataFrame, mappings: Mappings, rates: Rates | None = None) -> DataFrame:
     """Converted balances with their account, provider and entity attributes.
 
     Alias and provider both come from the register, so an unregistered account shows neither.
     """
     registered = (F.upper("account_alias").alias("registered"), upper_text("provider"), upper_text("account_memo"))
     rows = join_accounts(balances.drop("provider"), accounts, *registered, "leased_card_bank")
-    rows = _with_entity(mappings.join_providers(rows), mappings, BALANCE_COLUMNS)
+    rows = _with_entity(BALANCES, mappings.join_providers(rows), mappings, BALANCE_COLUMNS, rates)
     return rows.withColumns({"account_alias": F.col("registered"), "memo": F.upper("memo")}).select(BALANCE_COLUMNS)
 
 
-def view_of(fact: Fact, rows: DataFrame, accounts: DataFrame, mappings: Mappings) -> DataFrame:
-    """The analysts' view of one fact's converted rows."""
+def view_of(
+    fact: Fact, rows: DataFrame, accounts: DataFrame, mappings: Mappings, rates: Rates | None = None
+) -> DataFrame:
+    """The analysts' view of one fact's rows."""
     if fact is REPORT:
-        return daily_report_view(rows, mappings)
+        return daily_report_view(rows, mappings, rates=rates)
     if fact is LEDGER:
-        return ledger_view(rows, accounts, mappings)
+        return ledger_view(rows, accounts, mappings, rates)
     if fact is BALANCES:
-        return balance_view(rows, accounts, mappings)
-    return rows.select(OPERATIONS_COLUMNS)
+        return balance_view(rows, accounts, mappings, rates)
+    return (rates.convert(rows, fact.converted) if rates else rows).select(OPERATIONS_COLUMNS)
 
 
 def register_views(facts: Mapping[Fact, DataFrame], accounts: DataFrame, mappings: Mappings) -> None:
@@ -106,10 +116,16 @@ def register_views(facts: Mapping[Fact, DataFrame], accounts: DataFrame, mapping
         view_of(fact, rows, accounts, mappings).createOrReplaceTempView(VIEW_NAMES[fact])
 
 
-def _with_entity(rows: DataFrame, mappings: Mappings, view_columns: list[str]) -> DataFrame:
-    """Add those attributes of the entity that the view shows."""
-    shown = (name for name in mappings.entity_map.columns if name in view_columns and name != "entity")
-    return mappings.join_entities(rows, *shown)
+def _with_entity(
+    fact: Fact, rows: DataFrame, mappings: Mappings, view_columns: list[str], rates: Rates | None
+) -> DataFrame:
+    """Add those attributes of the entity that the view shows, and with `rates` the converted amounts."""
+    shown = [name for name in mappings.entity_map.columns if name in view_columns and name != "entity"]
+    if not rates:
+        return mappings.join_entities(rows, *shown)
+    tables = [mappings.entity_map.select(upper_text("entity"), *shown), rates.currencies]
+    rows = lookup_together(rows, tables, {"entity": F.upper("entity")})
+    return rates.convert_from_currency(keep_originals(fact, rows), fact.converted)
 
 
 def _with_week(rows: DataFrame) -> DataFrame:

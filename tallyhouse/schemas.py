@@ -10,6 +10,7 @@ from tallyhouse import layout
 Schema = Mapping[str, str]
 
 MONEY = "decimal(20,4)"
+MONEY_LIMIT = 10**16
 TOTAL = "decimal(38,4)"
 RATE = "decimal(16,4)"
 MEMO_NUMBER = "decimal(20,6)"
@@ -92,6 +93,11 @@ PROVIDER_MAP = _strings("provider", "provider_code", "bank_tier")
 SUBJECT_MAP = _strings("item", "subject_l1", "subject_l2", "subject_l3", "account_code")
 ENTITY_CURRENCY = _strings("entity", "currency")
 FX_RATES = {"currency": "string", "rate_month": "date", "rate": RATE}
+CLOSE_LOG = {
+    "period": "date",
+    **_strings("job", "status"),
+    **dict.fromkeys(("started_at", "finished_at"), "timestamp_ntz"),
+}
 
 LOAD_ERRORS = {
     **_strings("path", "sheet"),
@@ -100,7 +106,7 @@ LOAD_ERRORS = {
     **_strings("header", "text", "reason", "detail"),
 }
 ALERTS = {"path": "string", **BOOKING, "cutoff_day": "date", "alert": "string"}
-MISSING_RATES = {**BOOKING, "currency": "string", "rate_month": "date", "row_count": "bigint"}
+MISSING_RATES = {**BOOKING, "currency": "string", "rate_month": "date", "row_count": "bigint", "reason": "string"}
 REFRESH_STATE = {"newest_save": "timestamp_ntz"}
 
 
@@ -129,6 +135,11 @@ class Fact:
     def __repr__(self) -> str:
         return self.name
 
+    @property
+    def own_amount(self) -> str:
+        """The column of the unconverted input table that `headline` comes from."""
+        return self.headline if self.headline in self.fields else self.converted[self.headline]
+
     @property
     def source_schema(self) -> Schema:
         """The columns of the unconverted input table."""

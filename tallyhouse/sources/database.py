@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
+from itertools import pairwise
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -55,8 +57,18 @@ class Database:
         folder.spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{address.path}/derby.log")
         return cls(folder.spark, f"jdbc:derby:{address.path}/database;create=true")
 
-    def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """A table's rows, fetched in parallel ranges of the date or number column `split_by`."""
+    def read(self, table: str, split_by: str | None = None, like: DataFrame | None = None) -> DataFrame:
+        """A table's rows, fetched in parallel ranges of the date or number column `split_by`.
+
+        The ranges are equally wide. Given rows `like` the table's, those of a number are equally full instead.
+        """
+        if like is not None:
+            shares = [part / self.connections for part in range(1, self.connections)]
+            if cuts := sorted(set(map(round, like.approxQuantile(split_by, shares, 0.01)))):
+                column = self._quoted(split_by)
+                inner = (f"{column} >= {low} and {column} < {high}" for low, high in pairwise(cuts))
+                ranges = [f"{column} < {cuts[0]} or {column} is null", *inner, f"{column} >= {cuts[-1]}"]
+                return self._reader().jdbc(self.url, table, predicates=ranges)
         low, high = self._extremes(table, split_by) if split_by else (None, None)
         if low is None:
             return self._reader(dbtable=table).load()
@@ -72,29 +84,66 @@ class Database:
         self._writer(table, rows).mode("append").save()
 
     def refresh(self, table: str, rows: DataFrame) -> None:
-        """Empty a table, keeping its definition, indexes and grants, and load `rows` into it.
+        """Empty a table, keeping its definition, indexes and grants, and load `rows` into it."""
+
+        def load() -> int:
+            self._writer(table, rows).mode("overwrite").option("truncate", True).save()
+            return self.row_count(table)
+
+        self._load_exactly(table, rows.count(), load)
+
+    def replace_months(self, table: str, rows: DataFrame) -> None:
+        """Replace a table's rows of each `period` that occurs in `rows`, creating the table if there is none."""
+        months = dict(rows.groupBy("period").count().collect())
+        self.append(table, rows.limit(0))
+
+        def load() -> int:
+            self._execute([f"delete from {table} where {self._quoted('period')} = {{d '{month}'}}" for month in months])
+            others = self.row_count(table)
+            self.append(table, rows)
+            return self.row_count(table) - others
 
-        Each task commits on its own, so one that is rerun after losing its executor can insert its
-        rows twice. The load is therefore counted, and repeated if the count is off.
+        self._load_exactly(table, sum(months.values()), load)
+
+    def _load_exactly(self, table: str, expected: int, load: Callable[[], int]) -> None:
+        """Repeat a load until it has added the expected number of rows.
+
+        Each task commits on its own, so one that is rerun after losing its executor can insert its rows twice.
         """
-        expected = rows.count()
         for _ in range(_LOAD_ATTEMPTS):
-            self._writer(table, rows).mode("overwrite").option("truncate", True).save()
-            loaded = self.row_count(table)
-            if loaded == expected:
+            if (loaded := load()) == expected:
                 return
-            log.warning("table %s holds %d rows instead of %d", table, loaded, expected)
+            log.warning("table %s got %d rows instead of %d", table, loaded, expected)
         raise RuntimeError(f"could not load exactly {expected} rows into table {table}")
 
+    def _execute(self, statements: Iterable[str]) -> None:
+        """Run statements that Spark's writer has no mode for, over a connection made just as the writer's are."""
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap({"url": self.url, **self.options, "dbtable": "unused"})
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        with closing(self._dialect.createConnectionFactory(options).apply(-1)) as connection:
+            for text in statements:
+                with closing(connection.createStatement()) as statement:
+                    statement.executeUpdate(text)
+
     def _extremes(self, table: str, column: str) -> tuple:
         """A column's least and greatest value, found by the database so that no rows are fetched."""
-        quoted = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+        quoted = self._quoted(column)
         return self._reader(query=f"select min({quoted}) as low, max({quoted}) as high from {table}").load().first()
 
+    def _quoted(self, column: str) -> str:
+        return self._dialect.quoteIdentifier(column)
+
+    @property
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
     def _reader(self, **options: object) -> DataFrameReader:
         defaults = {"url": self.url, "fetchsize": BATCH_ROWS, "preferTimestampNTZ": True}
         return self.spark.read.format("jdbc").options(**{**defaults, **self.options, **options})
 
     def _writer(self, table: str, rows: DataFrame) -> DataFrameWriter:
-        defaults = {"url": self.url, "batchsize": BATCH_ROWS, "numPartitions": self.connections}
-        return rows.write.format("jdbc").options(**{**defaults, **self.options, "dbtable": table})
+        defaults = {"url": self.url, "batchsize": BATCH_ROWS}
+        # A shuffle, unlike the source's own limit on connections, lets the rows be computed at full parallelism.
+        writer = rows.repartition(self.connections).write.format("jdbc")
+        return writer.options(**{**defaults, **self.options, "dbtable": table})

@@ -41,8 +41,13 @@ class Warehouse:
         return Table(self.root / fact.name, {**fact.schema, "tier": "string"}, folders_by=["tier", "period"])
 
     def missing_rates(self, fact: Fact, tier: str) -> PartitionedTable:
-        """The rates that the last conversion of each month of a table had to do without."""
-        return PartitionedTable(self.root / "missing_rates" / tier / fact.name, schemas.MISSING_RATES)
+        """What the last conversion of each month of a table left null, for want of a rate or because it overflowed."""
+        return PartitionedTable(self.all_missing_rates(fact).location / f"tier={tier}", schemas.MISSING_RATES)
+
+    def all_missing_rates(self, fact: Fact) -> Table:
+        """A fact's `missing_rates` of both tiers, with a `tier` column."""
+        columns = {**schemas.MISSING_RATES, "tier": "string"}
+        return Table(self.root / "missing_rates" / fact.name, columns, folders_by=["tier", "period"])
 
     def read(self, facts: Iterable[Fact] = FACTS, tier: str | None = None) -> dict[Fact, DataFrame]:
         """The rows of each fact: of one tier, or of both with a `tier` column."""

@@ -35,6 +35,13 @@ DATE_CELLS = [
     *["2021年5月3日", "月底", 44630, None],
 ]
 TEXT_CELLS = ["x", "Ab", "ab", " 007\t", "　007", "NaT", " None ", "None", "finance", 12, False, None]
+CLOSES = [
+    ("2021-12-01", "2022-02-05", "done"),
+    ("2021-12-01", "2022-05-19", "done"),
+    ("2022-01-01", "2022-03-05", "done"),
+    ("2022-01-01", "2022-05-20", None),
+    ("2022-03-01", "2022-05-02", "failed"),
+]
 
 
 def write_awkward_books(folder, seed=1):
@@ -60,6 +67,10 @@ def write_awkward_books(folder, seed=1):
             for currency in ("MYR", "USD")
             for month in draw.sample(PERIODS, 7)
         ],
+        close_log=[
+            {"period": period, "job": "monthly_close", "started_at": started_at, "status": status}
+            for period, started_at, status in 2 * CLOSES
+        ],
     )
 
 

@@ -20,6 +20,7 @@ INPUT_TABLES = {
     "subject_map": schemas.SUBJECT_MAP,
     "entity_currency": schemas.ENTITY_CURRENCY,
     "fx_rates": schemas.FX_RATES,
+    "close_log": schemas.CLOSE_LOG,
 }
 
 _ARROW_TYPES = {

@@ -74,7 +74,7 @@ def test_restating_starts_from_the_originals_and_notes_missing_rates(spark, rate
     for _ in range(2):
         restate_periods(rates, warehouse, [(FEB, DEC), (NOV, JAN)], [BALANCES])
         assert closings(warehouse, CLOSED) == {DEC: 152, JAN: None, FEB: 151}
-        assert rows_of(missing.read()) == [("ABROAD", JAN, "MYR", NOV, 1)]
+        assert rows_of(missing.read()) == [("ABROAD", JAN, "MYR", NOV, 1, "missing_rate")]
 
     restate_periods(rates, warehouse, [(DEC, JAN)], [BALANCES])
     assert closings(warehouse, CLOSED)[JAN] == 150

@@ -1,5 +1,6 @@
 """The loading and publishing jobs: what they write, what they leave alone, and how they take a stop."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -7,19 +8,20 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.books import Books
-from tallyhouse.catalog import named_queries
+from tallyhouse.catalog import named_queries, sql_definitions
 from tallyhouse.layout import MONTH_END
 from tallyhouse.plans import rollover
 from tallyhouse.plans.closing import backfill_history, monthly_close, reload_periods
-from tallyhouse.plans.converting import import_books
+from tallyhouse.plans.converting import convert_open, import_books
+from tallyhouse.plans.loading import Load
 from tallyhouse.plans.publishing import publish_extracts, refresh_and_publish
 from tallyhouse.plans.refresh import daily_refresh, incremental_refresh, preview_errors, refresh_accounts
 from tallyhouse.reports.views import register_views
 from tallyhouse.schemas import BALANCES, CLOSED, FACTS, HISTORY_FACTS, LEDGER, OPEN, OPERATIONS
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.sources.workbooks import MissingPeriodError
-from tests.support.compare import data_files, rows_of, values_of
+from tallyhouse.sources.workbooks import MissingPeriodError, scan_period_files
+from tests.support.compare import assert_matches_sql, connect, data_files, rows_of, values_of
 from tests.support.share import APR, FEB, MAR, MAY, RUN_DATE, simple_share, simple_workbook
 from tests.support.tables import fact_rows, ringgit_rates, write_books
 from tests.support.workbooks import file_frame
@@ -85,8 +87,8 @@ def failing_writes(patch, part_of_path):
 
 
 def test_an_import_is_redone_after_a_stop_but_never_replaces_existing_books(spark, files, rates, empty_warehouse):
-    def import_entry(fact, amount):
-        rows = fact_rows(spark, fact, [{"period": FEB, "tier": CLOSED}]).withColumn("amount", amount)
+    def import_entry(fact, amount, periods=(FEB,)):
+        rows = fact_rows(spark, fact, [{"period": p, "tier": CLOSED} for p in periods]).withColumn("amount", amount)
         import_books({fact: rows}, rates, empty_warehouse)
 
     with pytest.raises(PySparkException):
@@ -96,8 +98,72 @@ def test_an_import_is_redone_after_a_stop_but_never_replaces_existing_books(spar
     assert totals(empty_warehouse, [OPERATIONS]) == {(CLOSED, FEB): 1}
 
     backfill_history(files, rates, empty_warehouse, MAR, MAR)
-    import_entry(LEDGER, F.lit(1))
-    assert totals(empty_warehouse, [LEDGER]) == ARCHIVED
+    import_entry(LEDGER, F.lit(1), [FEB, MAR])
+    assert totals(empty_warehouse, [LEDGER]) == {(CLOSED, FEB): 1, **ARCHIVED}
+
+
+def test_an_import_that_would_reopen_a_month_is_refused(spark, rates, empty_warehouse, tmp_path):
+    march, april = ({OPERATIONS: fact_rows(spark, OPERATIONS, [{"period": period}])} for period in (MAR, APR))
+    convert_open(april, rates, empty_warehouse, RUN_DATE)
+    before = data_files(tmp_path)
+    with pytest.raises(ValueError, match="lacks months"):
+        import_books(march, rates, empty_warehouse)
+    assert data_files(tmp_path) == before
+
+
+def test_restating_after_converting_gives_all_closed_rows_and_all_missing_rates(spark, awkward_dir, tmp_path):
+    for name in ("convert_open_balances", "convert_closed_balances", "restate_balances"):
+        result = named_queries()[name](spark, awkward_dir, output_dir=str(tmp_path))
+    assert_matches_sql(result, connect(awkward_dir), sql_definitions()["restate_balances"])
+
+    nulled = set(rows_of(result.where("closing IS NULL AND closing_orig IS NOT NULL"), F.upper("entity"), "period"))
+    noted = Warehouse(spark, str(tmp_path)).missing_rates(BALANCES, CLOSED).read()
+    assert set() < nulled <= set(rows_of(noted, "entity", "period"))
+
+
+@pytest.mark.parametrize("name", ["monthly_close", "month_rollover_restart", "period_reload"])
+def test_a_named_job_refuses_a_month_without_workbooks_before_it_imports(spark, awkward_dir, tmp_path, name):
+    with pytest.raises(MissingPeriodError):
+        named_queries()[name](spark, awkward_dir, as_of=date(2023, 5, 20), output_dir=str(tmp_path))
+    assert not data_files(tmp_path)
+
+
+def test_a_load_and_an_import_log_a_converted_amount_that_overflows(spark, rates, empty_warehouse):
+    files = file_frame(spark, {f"share/2022-3/{name}.xlsx": simple_workbook(9 * 10**15) for name in ("abroad", "home")})
+    monthly_close(files, rates, empty_warehouse, RUN_DATE)
+    assert set(rows_of(empty_warehouse.load_errors.read(), "entity", "sheet", "row_no", "reason")) == {
+        ("abroad", sheet, 3, "amount_overflow") for sheet in ("费用", "余额表-银行", "日报", "运营信息")
+    }
+
+    entries = [{"entity": "abroad", "amount": amount} for amount in (1, 5 * 10**15 - 1, 5 * 10**15, -9 * 10**15)]
+    import_books({LEDGER: fact_rows(spark, LEDGER, entries)}, rates, empty_warehouse)
+    noted = empty_warehouse.missing_rates(LEDGER, OPEN).read()
+    assert rows_of(noted, "entity", "row_count", "reason") == [("ABROAD", 2, "amount_overflow")]
+
+
+def test_workbooks_saved_during_a_run_are_loaded_by_the_next(spark, rates, empty_warehouse, tmp_path, monkeypatch):
+    def save(name, amount, minute):
+        file = tmp_path / "share" / "2022-5" / f"{name}.xlsx"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(simple_workbook(amount))
+        os.utime(file, (1_653_000_000 + 60 * minute,) * 2)
+
+    def refresh():
+        incremental_refresh(scan_period_files(spark, str(tmp_path / "share"), [MAY]), rates, empty_warehouse, RUN_DATE)
+
+    def save_then_store(*arguments, store=Load.store):
+        save("a", 10, minute=1)
+        save("_b", 20, minute=2)
+        store(*arguments)
+
+    save("a", 1, minute=0)
+    save("_b", 2, minute=0)
+    with monkeypatch.context() as patch:
+        patch.setattr(Load, "store", save_then_store)
+        refresh()
+    assert totals(empty_warehouse) == {(OPEN, MAY): 3}
+    refresh()
+    assert totals(empty_warehouse) == {(OPEN, MAY): 30}
 
 
 def test_daily_refresh_rebuilds_the_open_tier_and_the_tables_around_it(files, rates, warehouse):

@@ -1,6 +1,7 @@
 """Properties of the query plans that decide how they fare on large tables, and behaviour on empty ones."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -8,12 +9,14 @@ from tallyhouse.books import Books
 from tallyhouse.catalog import named_queries
 from tallyhouse.intake import cleaning
 from tallyhouse.intake.errors import sheet_errors
+from tallyhouse.layout import ALL_SHEETS
 from tallyhouse.operators.facts import prepare_stored, stack
 from tallyhouse.plans.converting import import_books
+from tallyhouse.plans.loading import decoded_once
 from tallyhouse.reports.views import view_of
 from tallyhouse.schemas import BALANCES, LEDGER
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.sources.workbooks import MissingPeriodError, read_workbooks
+from tallyhouse.sources.workbooks import MissingPeriodError, read_workbooks, require_workbooks
 from tests.support.compare import plan_of
 from tests.support.tables import write_books
 
@@ -78,6 +81,26 @@ def test_listings_never_read_the_files_content(spark, sample_dir, name):
     assert "content" not in "".join(re.findall("ReadSchema: .*", plan_of(QUERIES[name](spark, sample_dir))))
 
 
+def test_a_load_reads_only_its_months_and_a_cleaner_only_its_sheets(spark, sample_dir):
+    workbooks = require_workbooks(Books(spark, sample_dir).workbook_files, [date(2022, 3, 1)])
+    assert re.search(r"PushedFilters: .*StringStartsWith\(path,share/2022-3/\)", plan_of(workbooks))
+    with decoded_once(workbooks, ALL_SHEETS) as rows:
+        assert re.search(r"PartitionFilters: .*sheet#", plan_of(cleaning.clean_operations(rows)))
+
+
+def test_the_ledger_view_shuffles_the_ledger_twice_when_the_growing_lookups_are_large(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    many = [{"entity": f"entity {number}"} for number in range(30_000)]
+    data_dir = write_books(tmp_path, entity_map=many, entity_currency=many, account_register=many)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(QUERIES["ledger_view"](spark, data_dir)))
+    assert sum("own_card" in columns for columns in shuffled) == 2
+    assert not any("unit_price" in columns for columns in shuffled)
+
+
+def test_no_single_task_gathers_the_counts_of_all_cards(spark, sample_dir):
+    assert "SinglePartition" not in plan_of(QUERIES["frequent_cards"](spark, sample_dir))
+
+
 def test_a_mass_of_identical_rows_is_split_in_every_join_of_a_view(spark, tmp_path, settings, as_if_large):
     settings(
         {
