@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -39,6 +41,16 @@ class WorkbookIntake(StreamingJob):
                 lambda errors: self.load_errors.write(errors, batch_id),
             )
 
+    def restate(self, periods: Sequence[date]) -> None:
+        """Convert the records of the given months again at today's rates, say after one arrived late.
+
+        Call it while the stream is stopped. The load errors stay as a record of each batch.
+        """
+        rates = self.read_rates()
+        rates.validate()
+        for fact, table in self.facts.items():
+            table.update(periods, partial(rates.convert, columns=fact.converted))
+
     def read(self) -> dict[Fact, DataFrame]:
         """The records loaded so far."""
         return {fact: table.read() for fact, table in self.facts.items()}

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -47,12 +48,19 @@ class BatchLog:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Record one batch's rows."""
-        Table(self._table.location / f"batch_id={batch_id}", self._schema, ["period"]).overwrite(rows)
+        PartitionedTable(self._table.location / f"batch_id={batch_id}", self._schema).overwrite(rows)
 
     def read(self) -> DataFrame:
         """The rows of all batches, with their `batch_id`."""
         return self._table.read()
 
+    def update(self, periods: Sequence[date], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Apply `change` to the rows of the given months, in each batch that has any."""
+        for name in self._table.location.children():
+            batch = PartitionedTable(self._table.location / name, self._schema)
+            if name.startswith("batch_id=") and (held := set(batch.partitions()) & set(map(str, periods))):
+                batch.update(held, change)
+
 
 def fold_into(
     table: PartitionedTable, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]

@@ -20,27 +20,29 @@ from tallyhouse.streaming.jobs import StreamingJob, fold_into
 class LatestBalances(StreamingJob):
     """Keeps each account's latest closing balance. An older row that arrives late never wins.
 
+    A batch writes only its own latest rows, into the next of a ring of `slots` partitions, and reading
+    takes the latest over all of them. When the ring is full, it is folded into partition 0.
+
     Args:
-        buckets: Entities are hashed into this many partitions, of which a batch rewrites only those
-            it touches. It must stay the same for the life of the table.
+        slots: How many batches pass between two compactions. It must stay the same for the life of the table.
     """
 
     _COLUMNS = {**dict.fromkeys(ACCOUNT, "string"), "biz_date": "date", "period": "date", "closing": MONEY}
 
-    def __init__(self, folder: Location, buckets: int = 16):
+    def __init__(self, folder: Location, slots: int = 64):
         super().__init__(folder)
-        self.buckets = buckets
-        self.table = PartitionedTable(folder / "balances", {**self._COLUMNS, "bucket": "int"}, "bucket")
+        self.slots = slots
+        self.table = PartitionedTable(folder / "balances", {**self._COLUMNS, "slot": "int"}, "slot")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fold_into(self.table, self._latest(batch), lambda stored, new: self._latest(stored.unionByName(new)))
+        slot = 1 + batch_id % self.slots
+        if slot == 1 and batch_id > 0:
+            self.table.update(range(self.slots + 1), lambda rows: latest_balances(rows).withColumn("slot", F.lit(0)))
+        self.table.replace([slot], latest_balances(batch).withColumn("slot", F.lit(slot)))
 
     def read(self) -> DataFrame:
         """The latest balances so far."""
-        return self.table.read().select(*self._COLUMNS)
-
-    def _latest(self, balances: DataFrame) -> DataFrame:
-        return latest_balances(balances).withColumn("bucket", F.pmod(F.hash("entity"), F.lit(self.buckets)))
+        return latest_balances(self.table.read())
 
 
 class MissingFigureAlerts(StreamingJob):

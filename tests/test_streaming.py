@@ -9,14 +9,16 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.books import Books
 from tallyhouse.catalog import named_queries, sql_definitions
-from tallyhouse.schemas import LEDGER
+from tallyhouse.schemas import BALANCES, LEDGER
 from tallyhouse.sources.storage import claim_folder
 from tallyhouse.sources.streams import file_stream
 from tallyhouse.streaming.intake import WorkbookIntake
 from tallyhouse.streaming.ledger import DailyLedgerTotals, DistinctLedger
 from tallyhouse.streaming.monitors import LatestBalances, MissingFigureAlerts
-from tests.support.compare import assert_matches_sql, connect, rows_of
-from tests.support.tables import arrow_table, write_books
+from tests.support.compare import assert_matches_sql, connect, data_files, rows_of
+from tests.support.share import FEB, MAR, simple_workbook
+from tests.support.tables import arrow_table, fact_rows, ringgit_rates, write_books
+from tests.support.workbooks import file_frame
 
 JOBS = {
     "stream_workbook_intake": (WorkbookIntake, "workbook_files"),
@@ -84,3 +86,28 @@ def test_a_running_job_picks_up_a_new_rate(spark, tmp_path):
         running.stop()
 
     assert rows_of(job.read(), "entries", "money_in", "unconverted_entries") == [(2, 500, 0)]
+
+
+def test_a_batch_of_balances_leaves_earlier_files_alone_until_the_ring_is_full(spark, tmp_path):
+    job = LatestBalances(claim_folder(spark, str(tmp_path)), slots=2)
+
+    def apply(batch_id, aliases):
+        rows = ({"account_alias": alias, "biz_date": f"2022-03-1{batch_id}", "closing": batch_id} for alias in aliases)
+        job.apply(fact_rows(spark, BALANCES, rows), batch_id)
+        return data_files(tmp_path)
+
+    first, second = apply(0, "abc"), apply(1, "bc")
+    assert first < second
+    for _ in range(2):
+        assert not second & apply(2, "c")
+        assert rows_of(job.read(), "account_alias", "closing") == [("A", 0), ("B", 1), ("C", 2)]
+
+
+def test_loaded_workbooks_can_be_restated_when_their_rate_arrives(spark, tmp_path):
+    quotes = []
+    job = WorkbookIntake(claim_folder(spark, str(tmp_path)), lambda: ringgit_rates(spark, *quotes))
+    job.apply(file_frame(spark, {"share/2022-3/abroad.xlsx": simple_workbook(10)}), 0)
+    assert rows_of(job.read()[LEDGER], "amount", "amount_converted") == [(10, None)]
+    quotes.append((FEB, 2))
+    job.restate([MAR])
+    assert [rows.groupBy().sum(fact.headline).first()[0] for fact, rows in job.read().items()] == [20] * 4
