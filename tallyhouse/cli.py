@@ -16,11 +16,12 @@ from tallyhouse.books import Books
 from tallyhouse.catalog import named_queries
 from tallyhouse.layout import HISTORY, MONTH_END
 from tallyhouse.periods import closing_period, open_periods, period_range
-from tallyhouse.plans import closing, converting, publishing, refresh, rollover
+from tallyhouse.plans import closing, converting, publishing, refresh, rollover, syncing
+from tallyhouse.plans.archiving import WorkbookArchive
 from tallyhouse.schemas import CLOSED, HISTORY_FACTS, TIERS, WORKBOOK_FILES
 from tallyhouse.session import build_session
 from tallyhouse.sources.database import SETTING_PREFIX, Database
-from tallyhouse.sources.storage import claim_folder
+from tallyhouse.sources.storage import Location, claim_folder
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sources.workbooks import scan_period_files, watch_files
 from tallyhouse.streaming.intake import WorkbookIntake
@@ -36,6 +37,7 @@ _OPTIONS = {
     "name": {"choices": list(named_queries()), "metavar": "NAME", "help": "a query that `list` shows"},
     "--tables": {"required": True, "metavar": "DIR", "help": "the folder of input tables"},
     "--workbooks": {"metavar": "DIR", "help": "the shared folder (default: the workbook_files table)"},
+    "--share": {"required": True, "metavar": "DIR", "help": "the shared folder"},
     "--warehouse": {"required": True, "metavar": "DIR", "help": "the folder that holds the consolidated books"},
     "--as-of": {"type": date.fromisoformat, "metavar": "DAY", "help": "the run date (for jobs, by default today)"},
     "--since": {"type": datetime.fromisoformat, "metavar": "TIME", "help": "default: the newest save already loaded"},
@@ -102,6 +104,12 @@ class _Run:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.args.warehouse)
 
+    @cached_property
+    def database(self) -> Database:
+        if database := Database.from_settings(self.spark):
+            return database
+        raise ValueError(f"the setting {SETTING_PREFIX}url must name the database")
+
     @cached_property
     def as_of(self) -> date:
         return self.args.as_of or date.today()
@@ -205,10 +213,31 @@ def _publish(run: _Run) -> None:
 @_command("export-database", "--warehouse")
 def _export_database(run: _Run) -> None:
     """Load the open months into the database that the session's settings name."""
-    database = Database.from_settings(run.spark)
-    if database is None:
-        raise ValueError(f"the setting {SETTING_PREFIX}url must name the database")
-    publishing.export_open_tier(run.warehouse.read(), database)
+    publishing.export_open_tier(run.warehouse.read(), run.database)
+
+
+@_command("copy-lookups", "--tables")
+def _copy_lookups(run: _Run) -> None:
+    """Set the database up with the rates and mappings, which are then maintained there."""
+    syncing.copy_lookups(run.books.rates, run.books.mappings, run.database)
+
+
+@_command("fetch-lookups", "--to")
+def _fetch_lookups(run: _Run) -> None:
+    """Copy the database's rates and mappings into a folder that any job takes as its --tables."""
+    syncing.fetch_lookups(run.database, claim_folder(run.spark, run.args.to))
+
+
+@_command("sync-history", "--warehouse")
+def _sync_history(run: _Run) -> None:
+    """Load closed history and the register into the database, converted at the database's rates."""
+    syncing.sync_history(run.warehouse.read(), run.warehouse.accounts.read(), run.database)
+
+
+@_command("archive", "--share", "--to")
+def _archive(run: _Run) -> None:
+    """Keep a copy of every workbook save that the archive doesn't have yet."""
+    WorkbookArchive(claim_folder(run.spark, run.args.to)).add_new_saves(Location(run.spark, run.args.share))
 
 
 @_command("watch", "--tables", "--workbooks", "--to", "--every")

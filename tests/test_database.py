@@ -1,12 +1,16 @@
 """Loading tables into a database, using one that is embedded in the test's own process."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.schemas import LEDGER
+from tallyhouse.books import Books
+from tallyhouse.catalog import sql_statements
+from tallyhouse.plans import syncing
+from tallyhouse.schemas import FACTS, LEDGER, REPORT
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.storage import Location
-from tests.support.compare import rows_of
-from tests.support.tables import fact_rows
+from tests.support.compare import assert_matches_sql, connect, rows_of, values_of
+from tests.support.tables import fact_rows, ringgit_rates
 
 
 @pytest.fixture
@@ -50,6 +54,44 @@ def test_rows_that_a_retried_task_inserted_twice_are_loaded_again(database, entr
     assert rows_of(database.read("entries")) == rows_of(entries)
 
 
+def test_rows_are_computed_in_all_tasks_and_read_back_in_even_ranges(spark, database):
+    rows = spark.range(0, 2000, 1, 20).select((F.col("id") ** 3).alias("amount"), F.spark_partition_id().alias("task"))
+    database.refresh("spread", rows)
+    read = database.read("spread", split_by="amount", like=rows)
+    assert rows_of(read) == rows_of(rows)
+    assert max(values_of(read.groupBy(F.spark_partition_id()).count(), "count")) < 350
+
+
+def test_history_is_kept_under_the_databases_own_rates_and_mappings(spark, database, awkward_dir, tmp_path):
+    books, statements = Books(spark, awkward_dir), sql_statements()
+    syncing.copy_lookups(books.rates, books.mappings, database)
+    syncing.sync_history(books.facts(), books.accounts, database)
+
+    closed = connect(awkward_dir)
+    for table in (fact.source for fact in FACTS):
+        closed.execute(f"CREATE OR REPLACE VIEW {table} AS FROM '{awkward_dir}/{table}.parquet' WHERE tier = 'closed'")
+    expected = f"""
+        SELECT dataset, company, code, period, count(*) AS row_count, sum(amount_converted) AS amount_converted FROM (
+            SELECT 'daily' AS dataset, company, account_code AS code, period, amount_converted
+            FROM ({statements["daily_report_view"]})
+            UNION ALL SELECT 'third_party', company, provider_code, period, closing FROM ({statements["balance_view"]})
+            UNION ALL SELECT 'log', company, provider_code, period, amount_converted FROM ({statements["ledger_view"]})
+            UNION ALL SELECT 'operation', NULL, NULL, period, amount_converted FROM ({statements["operations_extract"]})
+        ) GROUP BY ALL"""
+    assert_matches_sql(syncing.history_totals(database), closed, expected)
+
+    new_rates = ringgit_rates(spark, ("2022-02-01", 7))
+    syncing.copy_lookups(new_rates, books.mappings, database)
+    other_months = rows_of(database.read("closed_report").where("period != '2022-03-01'"))
+    march = fact_rows(spark, REPORT, [{"entity": "abroad", "tier": "closed", "amount": 3}])
+    syncing.sync_history({REPORT: march}, books.accounts, database)
+    assert values_of(database.read("closed_report").where("period = '2022-03-01'"), "amount_converted") == [21]
+    assert rows_of(database.read("closed_report").where("period != '2022-03-01'")) == other_months != []
+
+    syncing.fetch_lookups(database, Location(spark, str(tmp_path / "tables")))
+    assert rows_of(Books(spark, str(tmp_path / "tables")).rates.fx_rates) == rows_of(new_rates.fx_rates)
+
+
 def test_the_connection_comes_from_settings_and_stays_out_of_logs(spark, settings):
     assert Database.from_settings(spark) is None
     # The address and the password are made up for the test.
