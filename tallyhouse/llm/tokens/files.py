@@ -62,7 +62,7 @@ def write_token_files(
     target = claim_folder(spark, folder)
     if (target / MANIFEST).exists():
         raise FileExistsError(f"{folder} holds token files already")
-    uri = _arrow_uri(target)
+    uri = target.arrow_uri()
     encoder = once_per_worker(spark, _library_encoder, Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -109,7 +109,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 
     With `packed`, the ids are bytes of little-endian unsigned 32-bit integers instead of an array.
     """
-    uri = _arrow_uri(Location(spark, folder))
+    uri = Location(spark, folder).arrow_uri()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = FileSystem.from_uri(uri)
@@ -141,10 +141,3 @@ def _library_encoder(content: str) -> ChunkMemo:
         return lists(offsets_of(np.concatenate(sizes)), np.array(ids, np.int32))
 
     return ChunkMemo(encode_each)
-
-
-def _arrow_uri(folder: Location) -> str:
-    """The folder's full address, with Hadoop's name for S3 replaced by PyArrow's."""
-    file_system, path = folder.hadoop()
-    scheme, _, rest = file_system.makeQualified(path).toUri().toASCIIString().partition(":")
-    return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
