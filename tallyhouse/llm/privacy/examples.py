@@ -6,10 +6,10 @@ look-alikes are written between words of the corpus itself, so their places and
 
 from __future__ import annotations
 
+import json
 import string
 from itertools import product
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +60,7 @@ _HARMLESS = (
     (("{}", "see {}"), ("https://~~~~~.com/~~~~/~~~~~~~~/###", "/usr/~~~~~/~~~/~~~~~~~", "1#:3#:0#", "add::face")),
     (("Note: {}", "name={}", 'class="{}"', "color: {}"), ("~" * 7, "~" * 11, "%" * 6, "~~~~-~~~#")),
 )
+_RECIPE = "struct<setting: array<string>, form: string, private: boolean>"
 _ENDINGS = (" ", " ", " ", "\n", ". ", ", ", "! ", "; ")
 _CONTEXT_WORDS, _CONTEXT_CHARS = 5, 200
 
@@ -88,13 +89,15 @@ def planted_examples(docs: DataFrame, examples: int = 6000, contexts: int = 500,
     ]
     phrases = ["", *_phrases(docs, contexts, seed)]
     rows = spark.range(examples, numPartitions=1)
-    for table, number in (
-        (pa.Table.from_pylist(recipes), F.col("id") % len(recipes)),
-        (pa.table({"leading": phrases}), pick(len(phrases), "leading")),
-        (pa.table({"trailing": phrases}), pick(len(phrases), "trailing")),
+    for name, dtype, choices, number in (
+        ("recipe", _RECIPE, recipes, F.col("id") % len(recipes)),
+        ("leading", "string", phrases, pick(len(phrases), "leading")),
+        ("trailing", "string", phrases, pick(len(phrases), "trailing")),
     ):
-        choices = spark.createDataFrame(table.append_column("number", pa.array(range(len(table)))))
-        rows = rows.withColumn("number", number).join(F.broadcast(choices), "number")
+        listed = F.from_json(F.lit(json.dumps(choices)), f"array<{dtype}>")
+        numbered = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("number", name))
+        rows = rows.withColumn("number", number).join(F.broadcast(numbered), "number")
+    rows = rows.select("id", "leading", "trailing", "recipe.*")
 
     before = F.concat("leading", F.lit(" "), F.col("setting")[0])
     value = F.concat_ws("", F.transform(F.split("form", ""), filled))
