@@ -38,15 +38,14 @@ def expense_subject_classifier(
 ) -> DataFrame:
     """Learn expense subjects from the closed months and suggest one for each later memo.
 
-    Each run saves its model in a new folder below `subject_models`, for `PipelineModel.load`.
+    Each run saves its model in a new folder below `subject_models`, where `SubjectModel` finds it again.
     """
     expenses = Books(spark, data_dir).ledger.where(F.col("subject_l1") == EXPENSE)
     last_learned = closing_period(as_of)
-    model = subjects.train_subject_model(expenses.where(F.col("period") <= last_learned))
-    if model:
-        version = f"through-{last_learned:%Y-%m}-{uuid4().hex[:8]}"
-        model.save((output_folder(spark, output_dir) / "subject_models" / version).uri)
-    return subjects.suggest_subjects(model, expenses.where(F.col("period") > last_learned))
+    version = f"through-{last_learned:%Y-%m}-{uuid4().hex[:8]}"
+    model = subjects.SubjectModel(output_folder(spark, output_dir) / "subject_models" / version)
+    model.learn(expenses.where(F.col("period") <= last_learned))
+    return model.suggest(expenses.where(F.col("period") > last_learned))
 
 
 def deposit_forecast(spark: SparkSession, data_dir: str, *, as_of: date = date(2022, 5, 10)) -> DataFrame:

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import upper_text
-from tallyhouse.sources.scratch import checkpoint
-
-TERM_BUCKETS = 2**16
+from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.scratch import Scratch, checkpoint
+from tallyhouse.sources.storage import Location
+from tallyhouse.sources.tables import Table
 
 _WORD_OR_HAN_CHARACTER = r"[\p{L}&&[^\p{IsHan}]]+|\p{IsHan}"
 _HAN_PAIR = r"(?=(\p{IsHan}{2}))"
@@ -24,38 +21,63 @@ def memo_terms(memo: Column) -> Column:
     return F.array_union(singles, F.regexp_extract_all(memo, F.lit(_HAN_PAIR), 1))
 
 
-def train_subject_model(expenses: DataFrame) -> PipelineModel | None:
-    """A naive Bayes model of `subject_l3` given `memo`; None if no expense has both.
+class SubjectModel:
+    """A naive Bayes model of `subject_l3` given `memo`, kept as tables so that later months can use it.
 
-    It is the complement variant, which doesn't favour the few subjects that hold most entries. Terms
-    are hashed, so the model's size depends only on the number of subjects. Recurring memos are
-    learned once, with their count as weight.
+    It is the complement variant, which doesn't favour the few subjects that hold most entries. It has a
+    weight for each term and subject that occurred together, so no number of hand-typed subjects is too many.
     """
-    examples = checkpoint(_distinct_memos(expenses.dropna(subset="subject_l3"), "subject_l3"))
-    if examples.isEmpty():
-        return None
-    stages = [
-        StringIndexer(inputCol="subject_l3", outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_BUCKETS),
-        NaiveBayes(weightCol="entries", modelType="complement"),
-    ]
-    return Pipeline(stages=stages).fit(examples)
 
+    def __init__(self, folder: Location):
+        weights = {"term": "string", "subject": "string", "weight": "double", "base": "double"}
+        self._weights = Table(folder / "weights", weights)
+        self._subjects = Table(folder / "subjects", {"subject": "string", "entries": "bigint"})
 
-def suggest_subjects(model: PipelineModel | None, expenses: DataFrame) -> DataFrame:
-    """Each distinct memo with its likeliest subject and the model's probability for it.
+    def learn(self, expenses: DataFrame) -> None:
+        """Replace the model by that of the expenses with memo and subject. A recurring memo is read only once."""
+        entries = F.sum("entries")
+        with Scratch(expenses.sparkSession) as scratch:
+            labelled = expenses.withColumn("subject", F.col("subject_l3")).dropna(subset="subject")
+            examples = scratch.save(_distinct_memos(labelled, "subject"))
+            self._subjects.overwrite(examples.groupBy("subject").agg(entries.alias("entries")))
 
-    The expenses' own subjects are never read. Without a model, both columns are null.
-    """
-    memos = _distinct_memos(expenses)
-    if model is None:
-        subject, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    else:
-        indexer, hasher, classifier = model.stages
-        memos = classifier.transform(hasher.transform(memos))
-        subject = F.get(F.lit(list(indexer.labels)), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array(F.col("probability")))
-    return memos.select("memo", "entries", subject.alias("suggested_subject"), confidence.alias("confidence"))
+            uses = examples.withColumn("term", F.explode("terms")).groupBy("term", "subject")
+            uses = scratch.save(uses.agg(entries.alias("entries")))
+            by_term, by_subject = (
+                scratch.save(uses.groupBy(key).agg(entries.alias(f"{key}_uses"))) for key in ("term", "subject")
+            )
+            smoothed_uses = by_term.agg(F.sum(F.col("term_uses") + 1)).first()[0] or 0
+            uses = lookup(uses, by_term, ["term"], spread_by=["subject"])
+            uses = lookup(uses, by_subject, ["subject"], spread_by=["term"])
+            # A term's improbability outside a subject, split into what depends on the pair and on the subject alone.
+            weight = -F.log1p(-F.col("entries") / (F.col("term_uses") + 1))
+            base = F.log(smoothed_uses - F.col("subject_uses"))
+            self._weights.overwrite(uses.withColumns({"weight": weight, "base": base}))
+
+    def suggest(self, expenses: DataFrame) -> DataFrame:
+        """Each distinct memo with the likeliest of the subjects that share a term with it, and its probability.
+
+        A memo without any known term gets the most common subject, with that subject's share. The
+        expenses' own subjects are never read. If nothing has been learned, both columns are null.
+        """
+        commonest = F.max_by("subject", F.struct("entries", "subject"))
+        usual, share = self._subjects.read().agg(commonest, F.max("entries") / F.sum("entries")).first()
+        memos = checkpoint(_distinct_memos(expenses).withColumn("memo_id", F.unhex(F.sha2("memo", 256))))
+
+        terms = memos.select("memo_id", F.size("terms").alias("length"), F.explode("terms").alias("term"))
+        weighed = lookup(terms, self._weights.read(), ["term"], "inner", spread_by=["memo_id"])
+        # Decimal sums don't depend on the order of their terms.
+        score = F.sum(F.col("weight").cast("decimal(18,12)")).cast("double") + F.max(F.col("length") * F.col("base"))
+        scores = weighed.groupBy("memo_id", "subject").agg(score.alias("score"))
+        odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("memo_id"))).cast("decimal(18,12)")
+        best = scores.withColumn("odds", odds).groupBy("memo_id")
+        best = best.agg(F.max_by("subject", F.struct("score", "subject")).alias("subject"), F.sum("odds").alias("odds"))
+        return memos.join(best, "memo_id", "left").select(
+            "memo",
+            "entries",
+            F.coalesce("subject", F.lit(usual)).alias("suggested_subject"),
+            F.coalesce(1 / F.col("odds").cast("double"), F.lit(share)).alias("confidence"),
+        )
 
 
 def _distinct_memos(expenses: DataFrame, *also_by: str) -> DataFrame:

@@ -38,6 +38,8 @@ class DailyLedgerTotals(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         amount = F.col("amount_converted")
+        # Undated entries and mistyped years share a partition, which bounds how many there can be.
+        month = F.when(F.year("entry_day").between(2000, 2099), F.trunc("entry_day", "month").cast("string"))
         changes = (
             self.read_rates()
             .convert(batch)
@@ -48,7 +50,7 @@ class DailyLedgerTotals(StreamingJob):
                 total_or_zero(F.when(amount < 0, -amount)).alias("money_out"),
                 F.count_if(amount.isNull()).alias("unconverted_entries"),
             )
-            .withColumn("entry_month", F.coalesce(F.trunc("entry_day", "month").cast("string"), F.lit("undated")))
+            .withColumn("entry_month", month.otherwise("other"))
         )
 
         def add_once(stored: DataFrame, new: DataFrame) -> DataFrame:

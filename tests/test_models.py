@@ -7,7 +7,6 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tallyhouse.books import Books
@@ -17,10 +16,10 @@ from tallyhouse.models.anomalies import BookingNorms
 from tallyhouse.models.forecast import deposit_forecast
 from tallyhouse.models.segments import entity_cost_segments
 from tallyhouse.models.sketches import distinct_cards, frequent_cards
-from tallyhouse.models.subjects import suggest_subjects
+from tallyhouse.models.subjects import SubjectModel
 from tallyhouse.operators.facts import prepare_stored
 from tallyhouse.schemas import LEDGER, REPORT
-from tallyhouse.sources.storage import claim_folder
+from tallyhouse.sources.storage import Location, claim_folder
 from tests.support.compare import connect, rows_of, values_of
 from tests.support.tables import fact_rows, ringgit_rates, write_books
 
@@ -90,7 +89,7 @@ def test_subjects_of_later_months_are_mostly_right_and_the_model_can_be_reused(s
     assert np.mean([suggested[memo] == subject for memo, subject in booked if subject]) > 0.8
     assert all(0 < confidence <= 1 for confidence in values_of(result, "confidence"))
     (saved,) = (tmp_path / "subject_models").iterdir()
-    assert rows_of(suggest_subjects(PipelineModel.load(str(saved)), later.select("memo"))) == rows_of(result)
+    assert rows_of(SubjectModel(Location(spark, str(saved))).suggest(later.select("memo"))) == rows_of(result)
 
 
 @pytest.mark.parametrize(
