@@ -8,12 +8,18 @@ import pytest
 from tallyhouse.session import build_session
 from tests.support.awkward import write_awkward_books
 
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # Many tests compile the same generated code.
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -59,7 +65,7 @@ def settings(spark):
 @pytest.fixture
 def as_if_large(settings):
     """Plan as for large tables: nothing is small enough to broadcast, and no partitions are merged."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings(AS_IF_LARGE)
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -68,3 +74,12 @@ def data_dir(request):
     if request.param == "awkward":
         request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def data_sets(spark, sample_dir, awkward_dir):
+    """The same two data sets by name, each with a session of its own, for tests that run side by side."""
+    large = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        large.conf.set(key, value)
+    return {"sample": (spark, sample_dir), "awkward": (large, awkward_dir)}

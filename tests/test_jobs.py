@@ -24,6 +24,7 @@ from tallyhouse.sources.workbooks import MissingPeriodError, scan_period_files
 from tests.support.compare import assert_matches_sql, connect, data_files, rows_of, values_of
 from tests.support.share import APR, FEB, MAR, MAY, RUN_DATE, simple_share, simple_workbook
 from tests.support.tables import fact_rows, ringgit_rates, write_books
+from tests.support.threads import side_by_side
 from tests.support.workbooks import file_frame
 
 REFRESHED = {(OPEN, APR): 4 + 40 * 3 + 400, (OPEN, MAY): 505}
@@ -311,6 +312,8 @@ def test_a_view_query_also_offers_its_result_to_sql(spark, awkward_dir, name):
 
 
 @pytest.mark.parametrize("name", ["incremental_refresh", "restate_amounts", "delete_closed_periods", "database_export"])
-def test_a_second_run_into_the_same_folder_gives_the_same_result(spark, awkward_dir, tmp_path, name):
-    first, second = (rows_of(named_queries()[name](spark, awkward_dir, output_dir=str(tmp_path))) for _ in range(2))
+@side_by_side
+def test_a_second_run_into_the_same_folder_gives_the_same_result(spark, awkward_dir, tmp_path_factory, name):
+    folder = str(tmp_path_factory.mktemp(name))
+    first, second = (rows_of(named_queries()[name](spark, awkward_dir, output_dir=folder)) for _ in range(2))
     assert first == second != []

@@ -19,6 +19,7 @@ from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sources.workbooks import MissingPeriodError, read_workbooks, require_workbooks
 from tests.support.compare import plan_of
 from tests.support.tables import write_books
+from tests.support.threads import side_by_side
 
 QUERIES = named_queries()
 NEED_WORKBOOKS = {
@@ -37,6 +38,7 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", QUERIES)
+@side_by_side
 def test_empty_books_give_an_empty_result_or_a_refusal(spark, empty_dir, name):
     if name in NEED_WORKBOOKS:
         with pytest.raises(MissingPeriodError):
