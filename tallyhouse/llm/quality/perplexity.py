@@ -21,21 +21,24 @@ class Thresholds:
         holdout_one_in: One in so many trusted texts sets the cutoffs instead of training the model.
         quantile: The share of a language's held-out documents that lies on the good side of its quantiles.
         margin: A document is rejected only if it is this many times worse than a quantile.
+        allowance: The surprise, in nats, that a whole document may have beyond its cutoff. A few rare
+            words would otherwise condemn a text of one sentence; in a long one this makes no difference.
         min_documents: A language with fewer held-out documents is judged no more strictly than all together.
     """
 
     holdout_one_in: int = 5
     quantile: float = 0.99
     margin: float = 1.5
+    allowance: float = 40.0
     min_documents: int = 100
 
 
 def classify_by_perplexity(docs: DataFrame, trusted_ids: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Train a Kneser-Ney model on the trusted documents, score every whole `text`, and judge it within its `lang`.
 
-    A document is kept unless its perplexity is above its language's cutoff. A phrase repeated over and
-    over surprises no language model, so the share of different trigrams has a lower cutoff as well.
-    The holdout is chosen by the texts' hashes, which keeps exact copies on one side.
+    A document is kept unless its perplexity is above its language's cutoff by more than the allowance.
+    A phrase repeated over and over surprises no language model, so the share of different trigrams has
+    a lower cutoff as well. The holdout is chosen by the texts' hashes, which keeps exact copies on one side.
 
     A null or blank text has no scores and is rejected. Null is a language like any other. A language
     without held-out documents has no cutoffs, and its documents are kept. A score equal to its cutoff
@@ -46,7 +49,7 @@ def classify_by_perplexity(docs: DataFrame, trusted_ids: DataFrame, thresholds:
         trusted_ids: A column `doc_id` that names the documents known to be good.
 
     Returns:
-        The documents with perplexity, diversity, max_perplexity, min_diversity and kept.
+        The documents with n_tokens, perplexity, diversity, max_perplexity, min_diversity and kept.
     """
     spark = docs.sparkSession
     has_words = or_empty("text").rlike(WORD)
@@ -60,11 +63,12 @@ def classify_by_perplexity(docs: DataFrame, trusted_ids: DataFrame, thresholds:
             is_held_out = F.pmod(F.xxhash64("text"), F.lit(thresholds.holdout_one_in)) == 0
             held_out = checkpoint(trusted.where(is_held_out).select("key", "lang").distinct())
             model = train_ngram_model(trusted.where(~is_held_out))
-        scores = checkpoint(score_texts(texts, model).drop("n_tokens"))
+        scores = checkpoint(score_texts(texts, model))
     cutoffs = checkpoint(_cutoffs(checkpoint(held_out.join(scores, "key")), thresholds))
 
     judged = attach(attach(docs, scores, key), cutoffs, null_safe("lang"), spread_by=F.col("doc_id"))
-    fails = (F.col("perplexity") > F.col("max_perplexity")) | (F.col("diversity") < F.col("min_diversity"))
+    excess = F.col("n_tokens") * F.log(F.col("perplexity") / F.col("max_perplexity"))
+    fails = (excess > thresholds.allowance) | (F.col("diversity") < F.col("min_diversity"))
     return judged.withColumn("kept", F.col("perplexity").isNotNull() & ~F.coalesce(fails, F.lit(False)))
 
 

@@ -124,6 +124,7 @@ def test_odd_long_and_repeated_rows(spark, as_if_large):
         (-7, good, "en", True),
         (-7, good, "en", True),
         (-8, prose(901, 60_000), "en", True),
+        (-9, "Ka lo Zanzibar.", "en", True),
         (None, good, None, True),
         (None, gibberish, "en", False),
     ]
