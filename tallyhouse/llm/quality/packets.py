@@ -1,14 +1,15 @@
 """Many small integer records as one compressed row, so that shuffling n-grams costs less than the text.
 
 As rows of their own, a corpus's n-grams would take several times its size. A packet holds all records
-that one slice of a task sends to one `route`. Each column is stored as variable-length integers and
-compressed, the first as differences. `kind` tells apart the tables that share a shuffle.
+that one slice of a task sends to one `route`. Its columns, the first as differences, are cut into planes
+of seven bits. Each plane holds only the values that need it and gets its own entropy code. `kind`
+tells apart the tables that share a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +17,9 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.common.arrays import bounded_ranges, lists, offsets_of, run_starts, sum_by_key
+from tallyhouse.llm.common.arrays import bounded_ranges, offsets_of, run_starts, sum_by_key
 
-PACKETS = "route int, kind int, size int, columns array<binary>"
+PACKETS = "route int, kind int, size int, columns array<array<binary>>"
 RECORDS_AT_ONCE = 400_000
 
 
@@ -40,28 +41,35 @@ def pack(routes: np.ndarray, kind: int, *columns: np.ndarray) -> pa.RecordBatch:
     steps = np.diff(first, prepend=0)
     steps[starts] = first[starts]
 
-    compress, blobs = zstandard.ZstdCompressor(compression_params=_huffman_only()).compress, []
-    for column in (steps.view(np.uint64), *others):
-        data, offsets = _to_varints(column)
-        blobs.append([compress(data[start:stop]) for start, stop in pairwise(offsets[bounds])])
-    blobs = pa.array([blob for packet in zip(*blobs) for blob in packet], pa.binary())
+    compress = zstandard.ZstdCompressor(compression_params=_huffman_only()).compress
+    packets = [[[] for _ in columns] for _ in starts]
+    for number, column in enumerate((steps.view(np.uint64), *others)):
+        for plane, cuts in _planes(column, bounds):
+            for packet in np.flatnonzero(np.diff(cuts)):
+                packets[packet][number].append(compress(plane[cuts[packet] : cuts[packet + 1]]))
     numbers = {"route": routes[starts], "kind": np.full(len(starts), kind), "size": np.diff(bounds)}
     numbers = {name: values.astype(np.int32) for name, values in numbers.items()}
-    return pa.record_batch({**numbers, "columns": lists(np.arange(len(bounds)) * len(columns), blobs)})
+    return pa.record_batch({**numbers, "columns": pa.array(packets, pa.list_(pa.list_(pa.binary())))})
 
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
     """The records of packets, in order and in pieces of bounded size."""
     decompress = zstandard.ZstdDecompressor().decompress
+
+    def column(packets: Iterable[list[bytes]]) -> np.ndarray:
+        values = np.empty(0, np.int64)
+        for blobs in reversed(list(zip_longest(*packets))):
+            plane = np.frombuffer(b"".join(map(decompress, filter(None, blobs))), np.uint8)
+            higher, values = values << 7, (plane & 0x7F).astype(np.int64)
+            values[np.flatnonzero(plane > 0x7F)] |= higher
+        return values
+
     for batch in batches:
         routes, kinds, sizes = (batch[name].to_numpy().astype(np.int64) for name in ("route", "kind", "size"))
         for first, stop in pairwise([*run_starts(routes << 32 | kinds), len(batch)]):
             for start, end in bounded_ranges(offsets_of(sizes[first:stop]), RECORDS_AT_ONCE):
                 rows = slice(first + start, first + end)
-                steps, *others = (
-                    _from_varints(np.frombuffer(b"".join(map(decompress, blobs)), np.uint8))
-                    for blobs in zip(*batch["columns"][rows].to_pylist())
-                )
+                steps, *others = map(column, zip(*batch["columns"][rows].to_pylist()))
                 sums = offsets_of(steps)
                 restored = sums[1:] - np.repeat(sums[offsets_of(sizes[rows])[:-1]], sizes[rows])
                 yield Records(int(routes[first]), int(kinds[first]), [restored, *others])
@@ -99,30 +107,10 @@ def _huffman_only() -> zstandard.ZstdCompressionParameters:
     return zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=6)
 
 
-def _to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Seven bits a byte, lowest first, with the top bit set where more follow; and each value's offset."""
-    sizes = np.ones(len(values), np.uint8)
-    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
-        sizes += values >= 1 << bits
-    offsets = offsets_of(sizes)
-    data, at = np.empty(offsets[-1], np.uint8), offsets[:-1]
+def _planes(values: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Seven bits a byte, lowest first, with the top bit set where more follow; and where `bounds` fall among them."""
     while len(values):
         more = values > 0x7F
-        data[at] = values.astype(np.uint8) & 0x7F | more.view(np.uint8) << 7
+        yield values.astype(np.uint8) & 0x7F | more.view(np.uint8) << 7, bounds
         longer = np.flatnonzero(more)
-        values, at = values[longer] >> 7, at[longer] + 1
-    return data, offsets
-
-
-def _from_varints(data: np.ndarray) -> np.ndarray:
-    more = data > 0x7F
-    at = np.flatnonzero(~more)
-    values = data[at].astype(np.int64)
-    # Read each value backwards from its last byte. Before the first value lies the last byte of all.
-    rows = np.flatnonzero(more[at - 1])
-    at = at[rows] - 1
-    while len(rows):
-        values[rows] = values[rows] << 7 | data[at] & 0x7F
-        longer = np.flatnonzero(more[at - 1])
-        rows, at = rows[longer], at[longer] - 1
-    return values
+        values, bounds = values[longer] >> 7, np.searchsorted(longer, bounds)
