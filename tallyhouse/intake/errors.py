@@ -6,7 +6,7 @@ A bad file loses only that file, a bad sheet only that sheet, and a bad cell onl
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import replace
 from functools import reduce
 from operator import and_, or_
@@ -48,22 +48,22 @@ BAD_DAY_HEADER = "bad_day_header"
 MALFORMED_MEMO = "malformed_memo"
 
 
-def load_errors(
-    rows: DataFrame, layout: Layout = CURRENT, sheets: Sequence[str] = ALL_SHEETS, lines: DataFrame | None = None
-) -> DataFrame:
-    """Every rejected file, sheet, row and cell among the given sheets, with its reason.
+def load_errors(rows: DataFrame, layout: Layout = CURRENT, sheets: Sequence[str] = ALL_SHEETS) -> DataFrame:
+    """Every rejected file, sheet, row and cell among the given sheets, with its reason."""
+    return as_load_errors(stack(check() for check in error_checks(rows, layout, sheets, lambda: rows)))
 
-    Args:
-        lines: The rows' `report_lines`, if the caller has them already.
-    """
-    findings = [sheet_errors(rows, layout, sheets)]
+
+def error_checks(
+    rows: DataFrame, layout: Layout, sheets: Sequence[str], report_rows: Callable[[], DataFrame]
+) -> Iterator[Callable[[], DataFrame]]:
+    """The independent checks that make up `load_errors`. `report_rows` gives the rows or their stored lines."""
+    yield lambda: sheet_errors(rows, layout, sheets)
     if _forms_among(layout, sheets):
-        findings.append(cell_errors(rows, layout, sheets))
+        yield lambda: cell_errors(rows, layout, sheets)
     if REPORT_SHEET in sheets:
-        findings.append(report_errors(rows if lines is None else lines, layout))
+        yield lambda: report_errors(report_rows(), layout)
     if EXPENSE_SHEET in sheets and not layout.history:
-        findings.append(memo_errors(rows))
-    return as_load_errors(stack(findings))
+        yield lambda: memo_errors(rows)
 
 
 def as_load_errors(findings: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial
 
@@ -13,25 +13,32 @@ from tallyhouse.operators.conversion import Rates, chosen_months
 from tallyhouse.periods import closing_period, period_range
 from tallyhouse.plans.loading import load_workbooks, sheets_of
 from tallyhouse.schemas import CLOSED, FACTS, HISTORY_FACTS, OPEN
-from tallyhouse.session import run_together
+from tallyhouse.session import meanwhile, run_together
 from tallyhouse.sources.tables import PartitionedTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sources.workbooks import require_workbooks
 
+# A step such as an import. It starts once a job has accepted its input, and ends before the job's first write.
+SetUp = Callable[[], None]
 
-def monthly_close(files: DataFrame, rates: Rates, warehouse: Warehouse, as_of: date) -> None:
+
+def monthly_close(
+    files: DataFrame, rates: Rates, warehouse: Warehouse, as_of: date, set_up: SetUp | None = None
+) -> None:
     """Close the month two months before the run date.
 
     History is written before the open tier lets go, so a stop in between can show the month twice
     but never lose it.
     """
-    archive_month(files, rates, warehouse, as_of)
+    archive_month(files, rates, warehouse, as_of, set_up)
     release_month(warehouse, as_of)
 
 
-def archive_month(files: DataFrame, rates: Rates, warehouse: Warehouse, as_of: date) -> None:
+def archive_month(
+    files: DataFrame, rates: Rates, warehouse: Warehouse, as_of: date, set_up: SetUp | None = None
+) -> None:
     """Load the closing month into history from its workbooks, which may be newer than its open rows."""
-    _load_closed(files, rates, warehouse, [closing_period(as_of)], MONTH_END)
+    _load_closed(files, rates, warehouse, [closing_period(as_of)], MONTH_END, set_up=set_up)
 
 
 def release_month(warehouse: Warehouse, as_of: date) -> None:
@@ -72,20 +79,16 @@ def reload_periods(
     first_month: int,
     last_month: int,
     layout: Layout = HISTORY,
+    set_up: SetUp | None = None,
 ) -> None:
     """Correct closed months of the run date's year, given by number, by reading them again.
 
     The months are replaced whole: an entity that no longer has a workbook loses its rows.
     """
-    _load_closed(files, rates, warehouse, months_to_reload(as_of, first_month, last_month), layout)
-
-
-def months_to_reload(as_of: date, first_month: int, last_month: int) -> list[date]:
-    """The periods that month numbers of the run date's year stand for. All of them must be closed."""
     first, last = (date(as_of.year, month, 1) for month in (first_month, last_month))
     if last > closing_period(as_of):
         raise ValueError(f"{last:%Y-%m} isn't closed yet on {as_of}")
-    return _months(first, last)
+    _load_closed(files, rates, warehouse, _months(first, last), layout, set_up=set_up)
 
 
 def delete_periods(tables: Iterable[PartitionedTable], first: date, last: date) -> None:
@@ -107,13 +110,19 @@ def _load_closed(
     periods: Sequence[date],
     layout: Layout,
     rate_month: Column | None = None,
+    set_up: SetUp | None = None,
 ) -> None:
     workbooks = require_workbooks(files, periods)
     rates.validate()
     facts = HISTORY_FACTS if layout.history else FACTS
 
-    with load_workbooks(workbooks, sheets_of(facts), layout, rates, rate_month) as load:
-        load.store(
-            lambda fact, records: warehouse.table(fact, CLOSED).replace(periods, records),
-            lambda errors: warehouse.load_errors.replace(periods, errors),
-        )
+    with (
+        meanwhile(warehouse.spark, set_up or (lambda: None)) as wait_for_set_up,
+        load_workbooks(workbooks, sheets_of(facts), layout, rates, rate_month) as load,
+    ):
+
+        def write(table: PartitionedTable, rows: DataFrame) -> None:
+            wait_for_set_up()
+            table.replace(periods, rows)
+
+        load.store(lambda fact, rows: write(warehouse.table(fact, CLOSED), rows), partial(write, warehouse.load_errors))

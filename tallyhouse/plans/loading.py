@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import paths
 from tallyhouse.functions.numbers import extract_decimal
 from tallyhouse.intake.cleaning import clean_fact
-from tallyhouse.intake.errors import as_load_errors, load_errors
+from tallyhouse.intake.errors import as_load_errors, error_checks
 from tallyhouse.intake.report_grid import report_lines
 from tallyhouse.layout import HEADERS, REPORT_SHEET, Layout
 from tallyhouse.operators.conversion import AMOUNT_OVERFLOW, Rates, largest_figure
@@ -76,12 +76,12 @@ class Load:
 
     def errors(self) -> DataFrame:
         """What couldn't be read, each workbook that has no rate, and each row whose converted amount overflows."""
-        workbooks = self.rows.dropna(subset="row_no").select("path").distinct()
-        unrated = self.rates.without_rate(workbooks.select("path", paths.entity(), paths.period()), self.rate_month)
-        detail = F.format_string("no %s rate for %s", "currency", F.col("rate_month").cast("string"))
-        unconverted = stack([unrated.withColumn("detail", detail), *self._overflows()])
-        lines = self.report_lines if REPORT in self.facts else None
-        return load_errors(self.rows, self.layout, self.sheets, lines).unionByName(as_load_errors(unconverted))
+
+        def found_by(check: Callable[[], DataFrame]) -> DataFrame:
+            return self._scratch.save(check())
+
+        checks = [*error_checks(self.rows, self.layout, self.sheets, lambda: self.report_lines), self._unconverted]
+        return as_load_errors(stack(run_together(self.rows.sparkSession, (partial(found_by, c) for c in checks))))
 
     def store(
         self,
@@ -100,6 +100,12 @@ class Load:
     def _cleaned(self, fact: Fact) -> DataFrame:
         return keep_originals(fact, clean_fact(fact, self.report_lines if fact is REPORT else self.rows, self.layout))
 
+    def _unconverted(self) -> DataFrame:
+        workbooks = self.rows.dropna(subset="row_no").select("path").distinct()
+        unrated = self.rates.without_rate(workbooks.select("path", paths.entity(), paths.period()), self.rate_month)
+        detail = F.format_string("no %s rate for %s", "currency", F.col("rate_month").cast("string"))
+        return stack([unrated.withColumn("detail", detail), *self._overflows()])
+
     def _overflows(self) -> Iterator[DataFrame]:
         """The rows of each fact that overflow. They are cleaned a second time only if some money cell is huge."""
         headers = [HEADERS[name] for fact in self.facts for name, dtype in fact.fields.items() if dtype == MONEY]

@@ -88,9 +88,8 @@ def monthly_close(
 ) -> DataFrame:
     """Move the month two months back from the open tier into history; returns control totals by tier."""
     books, warehouse = _open(spark, data_dir, output_dir)
-    require_workbooks(books.workbook_files, [closing_period(as_of)])
-    converting.import_books(books.facts(), books.rates, warehouse)
-    closing.monthly_close(books.workbook_files, books.rates, warehouse, as_of)
+    set_up = partial(converting.import_books, books.facts(), books.rates, warehouse)
+    closing.monthly_close(books.workbook_files, books.rates, warehouse, as_of, set_up)
     return control_totals(warehouse.read(), by=["tier"])
 
 
@@ -133,9 +132,8 @@ def period_reload(
 ) -> DataFrame:
     """Replace closed months of this year by what their workbooks now say; returns control totals."""
     books, warehouse = _open(spark, data_dir, output_dir)
-    require_workbooks(books.workbook_files, closing.months_to_reload(as_of, first_month, last_month))
-    converting.import_books(books.facts(HISTORY_FACTS), books.rates, warehouse, [CLOSED])
-    closing.reload_periods(books.workbook_files, books.rates, warehouse, as_of, first_month, last_month)
+    set_up = partial(converting.import_books, books.facts(HISTORY_FACTS), books.rates, warehouse, [CLOSED])
+    closing.reload_periods(books.workbook_files, books.rates, warehouse, as_of, first_month, last_month, set_up=set_up)
     return control_totals(warehouse.read(HISTORY_FACTS, CLOSED))
 
 

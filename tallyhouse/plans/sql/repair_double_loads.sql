@@ -18,7 +18,7 @@ WITH contents AS (
 ), judged AS (
     SELECT fact, tier, entity, period, unnest(kinds, recursive := true),
            CASE WHEN len(counts) = 1 THEN 1
-                ELSE list_max([n FOR n IN generate_series(1, list_min(counts)) IF list_max([c % n FOR c IN counts]) = 0])
+                ELSE list_max([n FOR n IN generate_series(1, counts[1]) IF list_max([c % n FOR c IN counts]) = 0])
            END AS loads
     FROM batches
 )

@@ -16,7 +16,7 @@ WITH months AS (
     FROM ledger_entries GROUP BY ALL
 ), own AS (
     SELECT m.entity, m.period, CASE WHEN c.currency IS NULL THEN 1 ELSE r.rate END AS factor,
-           (SELECT coalesce(sum(closing), 0) FROM standing AS s WHERE s.entity = m.entity AND s.period = m.period) AS cash,
+           (SELECT coalesce(sum(closing), 0) FROM standing WHERE entity = m.entity AND period = m.period) AS cash,
            coalesce(customers, 0) AS customers, coalesce(expenses, 0) AS expenses, coalesce(loans, 0) AS loans,
            coalesce(everything, 0) AS everything
     FROM months AS m

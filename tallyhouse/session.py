@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+Result = TypeVar("Result")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without `master`, ``spark-submit`` decides."""
@@ -45,13 +49,21 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions side by side, so that small ones fill idle executors.
 
-    Returns once all have ended. If any failed, the first failure is raised then, so no write is
-    still under way when the caller sees the error.
+    Returns their results once all have ended. If any failed, the first failure is raised then, so no
+    write is still under way when the caller sees the error.
     """
     with ThreadPoolExecutor() as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for outcome in pending:
-        outcome.result()
+    return [outcome.result() for outcome in pending]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], Result]) -> Iterator[Callable[[], Result]]:
+    """Run an action beside the ``with`` block. The block gets a function that waits for it, and never ends first."""
+    with ThreadPoolExecutor(1) as pool:
+        outcome = pool.submit(inheritable_thread_target(spark)(action))
+        yield outcome.result
+    outcome.result()
