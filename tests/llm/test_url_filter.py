@@ -3,7 +3,6 @@
 import re
 
 import numpy as np
-import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.corpus import URL_RULES
