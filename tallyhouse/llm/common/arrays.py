@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2_300_000
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -63,6 +63,8 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[sli
     texts = texts.fill_null("") if texts.null_count else texts
     for start, stop in bounded_ranges(utf8(texts)[1], limit):
         yield slice(start, stop), texts[start:stop]
+    # Workers live on from task to task, and Arrow would keep what it has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:

@@ -14,7 +14,9 @@ from tallyhouse.sources.scratch import checkpoint
 
 # Far above Spark's default, since the alternative is to shuffle whole texts.
 BROADCAST_BYTES = 48 * 2**20
+ARROW_BATCH_BYTES = 4 * 2**20
 
+_ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -64,6 +66,16 @@ def attach(
     return rows.join(table, keys, how).drop(*keys)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on the batches that Python workers get to `ARROW_BATCH_BYTES`.
+
+    Each task holds several copies of a batch outside the heap, and Spark's default lets a batch of texts
+    reach 64 MB. The setting has to stay, since results are computed later. It changes no result.
+    """
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > ARROW_BATCH_BYTES:
+        spark.conf.set(_ARROW_BATCH, ARROW_BATCH_BYTES)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each query in the block as soon as that query ends."""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tallyhouse.llm.common.frames import attach, spare_name
+from tallyhouse.llm.common.frames import attach, limit_arrow_batches, spare_name
 from tallyhouse.llm.dedup.components import components
 from tallyhouse.llm.dedup.pigeonring import BITS, Ring, spanning_links
 from tallyhouse.sources.scratch import Scratch, checkpoint
@@ -51,6 +51,7 @@ def near_duplicate_groups(
     doc_id that links reach. All texts without words form one group. A row with a null or repeated id
     is grouped by its own text like any other; a group without any id has a null `component_id`.
     """
+    limit_arrow_batches(docs.sparkSession)
     with Scratch(docs.sparkSession) as scratch:
         prints = scratch.save(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
         distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
@@ -72,6 +73,7 @@ def drop_near_duplicates(
     The smallest doc_id stays, null counting as the largest. Equal ids are decided by their texts'
     hashes, and a row that repeats stays once.
     """
+    limit_arrow_batches(docs.sparkSession)
     identity = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("digest"))
     repeats, stamp = spare_name(docs, "repeats"), spare_name(docs, "identity")
     with Scratch(docs.sparkSession) as scratch:

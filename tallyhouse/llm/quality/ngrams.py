@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common.arrays import offsets_of, run_starts, sum_by_key, text_slices
-from tallyhouse.llm.common.frames import releasing_shuffles
+from tallyhouse.llm.common.arrays import SLICE_BYTES, offsets_of, run_starts, sum_by_key, text_slices
+from tallyhouse.llm.common.frames import limit_arrow_batches, releasing_shuffles
 from tallyhouse.llm.quality.packets import PACKETS, Records, by_route, pack, running_sums, unpack
 from tallyhouse.llm.quality.smoothing import Level, estimate_discounts
 from tallyhouse.llm.quality.vocabulary import BOUNDARY, FIRST_WORD, ID_BITS, Vocabulary, learn_vocabulary
@@ -35,7 +35,7 @@ NATS_PER_UNIT = 2.0**-12
 _UNIGRAMS, _BIGRAMS, _TRIGRAMS, _REQUESTS, _SCORES = range(1, 6)
 _WORD_MASK = 2**ID_BITS - 1
 _FEWEST_PER_TASK, _MOST_PER_TASK = 100_000, 4_000_000
-_SLICE_BYTES, _SLICE_ROWS = 4 * 2**20, 2**15
+_SLICE_BYTES, _SLICE_ROWS = 2 * SLICE_BYTES, 2**15
 _LOAD_SAMPLE = 0.02
 
 
@@ -87,6 +87,7 @@ class NgramModel:
 def train_ngram_model(texts: DataFrame) -> NgramModel:
     """Count every trigram of the column `text`. Each text is padded with two boundaries before and one after."""
     spark = texts.sparkSession
+    limit_arrow_batches(spark)
     with releasing_shuffles(spark):
         vocabulary = learn_vocabulary(texts)
         sharding = Sharding.even(vocabulary.counts, _tasks_for(spark, vocabulary.counts.sum()))
@@ -123,6 +124,7 @@ def score_texts(texts: DataFrame, model: NgramModel) -> DataFrame:
     trigrams per token. Rows that share a key are added up. A text's trigrams are counted before they
     travel, and each shard sends back one sum per text.
     """
+    limit_arrow_batches(texts.sparkSession)
     vocabulary, sharding = model.vocabulary, model.sharding
     first_lane = _lanes(texts, vocabulary, sharding)
     lanes, tasks = np.diff(first_lane), int(first_lane[-1])

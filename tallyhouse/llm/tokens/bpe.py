@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.common.arrays import bounded_ranges, list_parts, lists, offsets_of, text_slices
+from tallyhouse.llm.common.frames import limit_arrow_batches
 from tallyhouse.llm.tokens.chunks import ChunkMemo, once_per_worker
 from tallyhouse.llm.tokens.ids import ids_column, ids_type
 from tallyhouse.llm.tokens.merges import MergeTable
@@ -88,6 +89,7 @@ def _codec(rows: DataFrame, tokenizer_file: str) -> Callable[[], BpeCodec]:
     options += [name for name in _ADDED_TOKEN_OPTIONS if any(token[name] for token in spec["added_tokens"])]
     if options:
         raise ValueError(f"{tokenizer_file} uses options that aren't supported: {', '.join(options)}")
+    limit_arrow_batches(rows.sparkSession)
     return once_per_worker(rows.sparkSession, BpeCodec, content)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.common.arrays import list_parts, lists, offsets_of, text_slices
+from tallyhouse.llm.common.frames import limit_arrow_batches
 from tallyhouse.llm.tokens.chunks import ChunkMemo, once_per_worker
 
 # SentencePiece writes a space as this mark, and scores an unknown character this far below the rarest piece.
@@ -74,6 +75,7 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     A null or empty text has 0 tokens. Every row is counted on its own, however often it repeats,
     in time linear in its length. Nothing is shuffled.
     """
+    limit_arrow_batches(docs.sparkSession)
     counter = once_per_worker(docs.sparkSession, TokenCounter, vocabulary)
 
     @F.arrow_udf("long")
