@@ -11,7 +11,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from tallyhouse.llm.search.vectors import Vectors, contenders, rerank, row_slice
 from tallyhouse.sources.scratch import Scratch, checkpoint
 
 _CELL_BUCKETS = 32
+_SCOUT_ONE_IN = 16
 _PAIRS = "query_id long, vec_id long, score double"
 
 log = logging.getLogger(__name__)
@@ -119,9 +120,28 @@ def _placed(rows: DataFrame, tables: CrossPolytopeTables, probes: int, contender
 def _search(
     index: DataFrame, probing: DataFrame, dimensions: int, k: int, tile_rows: int, scratch: Scratch
 ) -> DataFrame:
-    """Each query's k best among the members of its probed buckets."""
-    sides = {"item": index, "query": probing}
-    sides = {side: rows.select("id", "vector", F.inline("places")) for side, rows in sides.items()}
+    """Each query's k best among the members of its probed buckets.
+
+    A query probes ever more cells as the table grows, and each would send it k rows. So a small share
+    of the cells is searched first. A query's k-th score there is a `floor` that all its final neighbours
+    reach, and in the full search only the few candidates that do so leave their cells.
+    """
+
+    def by_cell(rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.inline("places")).drop("places")
+
+    best = partial(_best_in_cells, dimensions=dimensions, k=k, tile_rows=tile_rows, scratch=scratch)
+    scouted = F.pmod(F.xxhash64("cell"), F.lit(_SCOUT_ONE_IN)) == 0
+    scouts = by_cell(probing).where(scouted).withColumn("floor", F.lit(None).cast("double"))
+    floors = best(by_cell(index).where(scouted), scouts).where(F.col("rank") == k)
+    floors = scratch.save(floors.select("query_id", F.col("score").alias("floor")))
+    return best(by_cell(index), by_cell(attach(probing, floors, F.col("id"))))
+
+
+def _best_in_cells(
+    members: DataFrame, visitors: DataFrame, dimensions: int, k: int, tile_rows: int, scratch: Scratch
+) -> DataFrame:
+    sides = {"item": members, "query": visitors}
     needed = F.ceil(F.count("*") / tile_rows)
     counts = [rows.groupBy("cell").agg(needed.alias(f"{side}_blocks")) for side, rows in sides.items()]
     blocks = scratch.save(counts[0].join(counts[1], "cell"))
@@ -137,9 +157,11 @@ def _search(
         if item_rows and query_rows:
             items, queries = Vectors.of(item_rows, dimensions), Vectors.of(query_rows, dimensions)
             homes, probed = item_rows["mask"].to_numpy(), query_rows["mask"].to_numpy()
+            floors = query_rows["floor"].fill_null(-math.inf).to_numpy()[:, None]
             for rows in row_slices(len(query_rows), len(item_rows)):
                 some = queries[rows]
-                query, item, scores = rerank(some, items, _bucket_cosines(some, probed[rows], items, homes), k)
+                cosines = _bucket_cosines(some, probed[rows], items, homes)
+                query, item, scores = rerank(some, items, cosines, k, floors[rows])
                 found.append(_pairs(some.ids[query], items.ids[item], scores))
         return pa.Table.from_batches(found)
 

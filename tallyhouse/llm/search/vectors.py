@@ -56,15 +56,17 @@ def contenders(vectors: Vectors, k: int) -> np.ndarray:
     return np.sort(rows[rank_in_run(original) <= k])
 
 
-def rerank(queries: Vectors, items: Vectors, rough: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query row, item row, exact cosine) of each query's k best candidates, other than its own id.
+def rerank(
+    queries: Vectors, items: Vectors, rough: np.ndarray, k: int, floors: np.ndarray | float = -np.inf
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query row, item row, exact cosine) of each query's k best candidates that reach its floor, other than itself.
 
     `rough` holds the cosines as a matrix product gives them, and minus infinity where the item is no
     candidate. Ties go to the smaller id. Where ids repeat, enough rows for k different ids are returned.
     """
     rough[queries.ids[:, None] == items.ids] = -np.inf
     count = min(len(items.ids), k + len(items.ids) - len(np.unique(items.ids)))
-    needed = np.partition(rough, -count, axis=1)[:, -count, None]
+    needed = np.maximum(np.partition(rough, -count, axis=1)[:, -count, None], floors)
     query, item = np.nonzero((rough >= needed - _ROUNDING) & np.isfinite(rough))
 
     scores = np.empty(len(query))
