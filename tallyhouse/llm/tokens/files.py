@@ -19,8 +19,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyhouse.llm.common.arrays import list_parts, lists, offsets_of, text_slices
+from tallyhouse.llm.common.arrays import list_parts, lists, offsets_of, text_slices, utf8
+from tallyhouse.llm.common.frames import limit_arrow_batches
 from tallyhouse.llm.tokens.chunks import ChunkMemo, once_per_worker
 from tallyhouse.llm.tokens.ids import ids_column, ids_type
 from tallyhouse.llm.tokens.pfor import PERCENTILE
@@ -33,7 +36,7 @@ TOKENS_PER_FILE = 2**27
 MANIFEST = "manifest"
 
 _FILES = "name string, n_docs long, n_tokens long, n_bytes long"
-_CHUNKS_PER_CALL = 256
+_CHUNKS_PER_CALL = 128
 
 
 def write_token_files(
@@ -63,6 +66,7 @@ def write_token_files(
     if (target / MANIFEST).exists():
         raise FileExistsError(f"{folder} holds token files already")
     uri = target.arrow_uri()
+    limit_arrow_batches(spark)
     encoder = once_per_worker(spark, _library_encoder, Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -130,14 +134,47 @@ def _library_encoder(content: str) -> ChunkMemo:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_each(chunks: list[str]) -> pa.ListArray:
+    # Each item of pretokenized input goes through the whole pipeline on its own.
+    def split_by_word_ids(chunks: list[str]) -> pa.ListArray:
         ids, sizes = [], []
-        for first in range(0, len(chunks), _CHUNKS_PER_CALL):
-            some = chunks[first : first + _CHUNKS_PER_CALL]
-            # Each item of pretokenized input goes through the whole pipeline on its own.
+        for some in _calls(chunks):
             encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += encoding.ids
             sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
         return lists(offsets_of(np.concatenate(sizes)), np.array(ids, np.int32))
 
-    return ChunkMemo(encode_each)
+    token_bytes = _token_bytes(tokenizer)
+
+    def split_by_bytes(chunks: list[str]) -> pa.ListArray:
+        ids = []
+        for some in _calls(chunks):
+            ids += tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
+        ids = np.array(ids, np.int32)
+        return lists(np.searchsorted(offsets_of(token_bytes[ids]), utf8(pa.array(chunks))[1]), ids)
+
+    # The library is a third faster if it needn't track where its tokens came from.
+    return ChunkMemo(split_by_word_ids if token_bytes is None else split_by_bytes)
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes each id stands for, if the tokenizer is a plain byte-level one that keeps every byte."""
+    vocabulary, added, splitter = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder(), tokenizer.pre_tokenizer
+    is_plain = (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and not splitter.add_prefix_space
+        and isinstance(tokenizer.model, BPE)
+        and not (tokenizer.model.continuing_subword_prefix or tokenizer.model.end_of_word_suffix)
+        and vocabulary.keys() >= set(ByteLevel.alphabet())
+        and not any(token.lstrip or token.rstrip for token in added.values())
+    )
+    if not is_plain:
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    for token, number in vocabulary.items():
+        sizes[number] = len(token.encode() if number in added else token)
+    return sizes
+
+
+def _calls(chunks: list[str]) -> Iterator[list[str]]:
+    return (chunks[first : first + _CHUNKS_PER_CALL] for first in range(0, len(chunks), _CHUNKS_PER_CALL))

@@ -10,11 +10,11 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.corpus import BYTE_TOKENIZER, END_ID, tokenizer_file
+from tallyhouse.llm.corpus import BYTE_TOKENIZER, END_ID, WORD_TOKENIZER, tokenizer_file
 from tallyhouse.llm.tokens.files import read_token_files, write_token_files
 from tallyhouse.llm.tokens.pfor import BLOCK, decode_blocks, encode_blocks
 from tallyhouse.llm.tokens.shards import ShardReader, ShardWriter
-from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, sample_rows, with_clashing_columns
 from tests.support.compare import rows_of
 
 
@@ -75,6 +75,13 @@ def test_odd_long_and_repeated_rows_are_stored_in_order(spark, tmp_path, ids_of)
         write_token_files(docs, folder, tokenizer_file(BYTE_TOKENIZER), END_ID)
 
 
+def test_a_tokenizer_that_normalizes_is_stored_just_as_exactly(spark, tmp_path):
+    library = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    write_token_files(documents(spark, ODD_TEXTS), str(tmp_path), tokenizer_file(WORD_TOKENIZER), END_ID)
+    expected = [[*library.encode(text or "", add_special_tokens=False).ids, END_ID] for text in ODD_TEXTS]
+    assert rows_of(read_token_files(spark, str(tmp_path)), "doc_id", "token_ids") == list(enumerate(expected))
+
+
 def test_an_empty_table_gives_no_files(spark, tmp_path):
     manifest = write_token_files(documents(spark, []), str(tmp_path), tokenizer_file(BYTE_TOKENIZER), END_ID)
     assert manifest.collect() == read_token_files(spark, str(tmp_path)).collect() == []
