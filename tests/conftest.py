@@ -17,8 +17,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Many tests compile the same generated code.
-        "spark.sql.codegen.cache.maxEntries": "4000",
+        # Sessions then share their generated code.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.ui.enabled": "false",
