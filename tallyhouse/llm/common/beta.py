@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.common.columns import let
 
-_BISECTIONS = 30
 _STIRLING_SHIFT = 10
 
 
@@ -21,13 +20,13 @@ def beta_cdf(x: Column, alpha: Column, beta: Column) -> Column:
     )
 
 
-def beta_quantile(probability: float, alpha: Column, beta: Column) -> Column:
-    """The value below which a Beta(alpha, beta) variable lies with the given probability, to nine places."""
+def beta_quantile(probability: float, alpha: Column, beta: Column, places: int = 9) -> Column:
+    """The value below which a Beta(alpha, beta) variable lies with the given probability, to so many places."""
 
     def halve(x: Column, step: Column) -> Column:
         return x + F.when(beta_cdf(x, alpha, beta) < probability, 1).otherwise(-1) * F.pow(0.5, step + 1)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_BISECTIONS)), F.lit(0.5), halve)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(math.ceil(places * math.log2(10)))), F.lit(0.5), halve)
 
 
 def binomial_cdf(hits: Column, trials: Column, rate: float) -> Column:

@@ -19,6 +19,7 @@ from tallyhouse.llm.common.beta import beta_quantile
 from tallyhouse.llm.common.frames import attach
 from tallyhouse.llm.urls import addresses
 from tallyhouse.llm.urls.addresses import ALLOW, BLOCK, COMPOUND_SUFFIXES, UrlRule, host_of, path_of, site_of
+from tallyhouse.session import shuffle_tasks
 from tallyhouse.sources.scratch import checkpoint
 
 # A prior is worth at least and at most so many pages. The weakest also stands in where nothing can be estimated.
@@ -90,8 +91,10 @@ def site_reputation(
         posterior = _pass_down(checkpoint(posterior), levels[depth], _TREE[:depth])
 
     alpha, total = F.col("alpha"), F.col("total")
-    bound = beta_quantile(1 - credibility, alpha, total - alpha)
-    return posterior.select("site", "criterion", (alpha / total).alias("bad_rate"), bound.alias("bad_rate_bound"))
+    bound = beta_quantile(1 - credibility, alpha, total - alpha, places=3)
+    # A bound costs far more than its row's few bytes suggest, so adaptive execution mustn't merge these tasks.
+    spread = posterior.repartition(shuffle_tasks(pages.sparkSession), "site")
+    return spread.select("site", "criterion", (alpha / total).alias("bad_rate"), bound.alias("bad_rate_bound"))
 
 
 def _pass_up(nodes: DataFrame, parent: Sequence[str]) -> tuple[DataFrame, DataFrame]:
