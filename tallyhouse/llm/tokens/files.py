@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyhouse.llm.common.arrays import list_parts, lists, offsets_of, text_slices, utf8
+from tallyhouse.llm.common.arrays import SLICE_BYTES, list_parts, lists, offsets_of, text_slices, utf8
 from tallyhouse.llm.common.frames import limit_arrow_batches
 from tallyhouse.llm.tokens.chunks import ChunkMemo, once_per_worker
 from tallyhouse.llm.tokens.ids import ids_column, ids_type
@@ -71,7 +71,8 @@ def write_token_files(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         for batch in batches:
-            for rows, texts in text_slices(batch["text"]):
+            # Files end between slices, so a slice mustn't hold more tokens than a file.
+            for rows, texts in text_slices(batch["text"], min(SLICE_BYTES, tokens_per_file)):
                 offsets, ids = list_parts(encoder()(texts))
                 # A copy of the ids, since a view would keep the batch's texts in memory until the file ends.
                 doc_ids = pa.concat_arrays([batch["doc_id"][rows]])
