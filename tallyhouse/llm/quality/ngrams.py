@@ -1,87 +1,88 @@
 """A trigram language model with interpolated modified Kneser-Ney smoothing, sharded over the cluster.
 
-Apart from one table with an entry per word, everything needed to score the trigram (a, b, c) belongs
-to its middle word b: the trigrams after (a, b), and the bigrams after b. So counts are sharded by
-ranges of (b, a), and a single join brings a corpus's trigrams to the counts of all orders. A frequent
-b spans several shards, which each get a copy of its bigrams.
+Everything needed to score the trigram (a, b, c) belongs to its middle word b: the trigrams after
+(a, b), the bigrams after b, and b's own count. So counts are sharded by ranges of (b, a), and a single
+join brings a corpus's trigrams to the counts of all orders. A frequent b spans several shards, which
+each get a copy of its bigrams. Trigrams are columns of ids in that order: middle, first, word.
 
-No count is pruned, and none of the second or third order is ever broadcast or collected.
+No word and no count is left out, and no count is ever broadcast or collected.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.common.arrays import SLICE_BYTES, offsets_of, run_starts, sum_by_key, text_slices
+from tallyhouse.llm.common.arrays import offsets_of, sum_by_key, text_slices
 from tallyhouse.llm.common.frames import limit_arrow_batches, releasing_shuffles
 from tallyhouse.llm.quality.packets import PACKETS, Records, by_route, pack, running_sums, unpack
-from tallyhouse.llm.quality.smoothing import Level, estimate_discounts
-from tallyhouse.llm.quality.vocabulary import BOUNDARY, FIRST_WORD, ID_BITS, Vocabulary, learn_vocabulary
+from tallyhouse.llm.quality.smoothing import BIGRAMS, ORDERS, TRIGRAMS, UNIGRAMS, Shard, Smoothing
+from tallyhouse.llm.quality.vocabulary import BOUNDARY, SLOT_BITS, SLOTS, Vocabulary, learn_vocabulary
 from tallyhouse.session import shuffle_tasks
 from tallyhouse.sources.scratch import checkpoint
 
-# A word without an id is taken for one of so many equally likely words of its shape.
-WORDS_PER_SHAPE = 2**ID_BITS
 # Log-probabilities are added as whole multiples of this, so that the order of adding can't matter.
 NATS_PER_UNIT = 2.0**-12
 
-_UNIGRAMS, _BIGRAMS, _TRIGRAMS, _REQUESTS, _SCORES = range(1, 6)
-_WORD_MASK = 2**ID_BITS - 1
+_REQUESTS, _SCORES = TRIGRAMS + 1, TRIGRAMS + 2
+_COLUMNS = {UNIGRAMS: 2, BIGRAMS: 4, TRIGRAMS: 4}
+_SLOT_MASK = SLOTS - 1
 _FEWEST_PER_TASK, _MOST_PER_TASK = 100_000, 4_000_000
-_SLICE_BYTES, _SLICE_ROWS = 2 * SLICE_BYTES, 2**15
+_ROW_BITS = 15
+_SLICE_ROWS = 2**_ROW_BITS
 _LOAD_SAMPLE = 0.02
+_SPECTRUM = range(1, 6)
 
 
 @dataclass(frozen=True)
 class Sharding:
-    """Ranges of contexts (b, a) that hold about equally many trigrams. `bounds` start all but the first."""
+    """Ranges of the slots of (b, a) that hold about equally many trigrams. `bounds` start all but the first."""
 
     bounds: np.ndarray
 
     @classmethod
-    def even(cls, counts: np.ndarray, shards: int) -> Sharding:
-        """Estimate the ranges from the words' counts, as if neighbouring words were independent."""
-        shares = (counts + 1) / (counts + 1).sum()
+    def even(cls, slot_counts: np.ndarray, shards: int) -> Sharding:
+        """Estimate the ranges from the slots' counts, as if neighbouring words were independent."""
+        shares = slot_counts / slot_counts.sum()
         ends, cuts = np.cumsum(shares), np.arange(1, shards) / shards
         middle = np.searchsorted(ends, cuts)
         first = np.searchsorted(ends[:-1], 1 - (ends[middle] - cuts) / shares[middle])
         worth_splitting = shares[middle] * shards > 0.25
-        return cls(np.unique(middle << ID_BITS | first * worth_splitting))
+        return cls(np.unique(middle << SLOT_BITS | first * worth_splitting))
 
     def __len__(self) -> int:
         return len(self.bounds) + 1
 
-    def of_trigrams(self, trigrams: np.ndarray) -> np.ndarray:
-        """The shard of each trigram."""
-        return np.searchsorted(self.bounds, trigrams >> ID_BITS, "right")
+    def of_contexts(self, middle: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """The shard of each context's trigrams."""
+        return np.searchsorted(self.bounds, (middle & _SLOT_MASK) << SLOT_BITS | first & _SLOT_MASK, "right")
 
-    def of_bigrams(self, bigrams: np.ndarray) -> np.ndarray:
-        """The first shard that needs each bigram."""
-        return np.searchsorted(self.bounds, bigrams & ~_WORD_MASK, "right")
+    def of_words(self, words: np.ndarray) -> np.ndarray:
+        """The first shard that has each word in the middle. Its lower-order counts are stored there."""
+        return np.searchsorted(self.bounds, (words & _SLOT_MASK) << SLOT_BITS, "right")
 
-    def bigram_reach(self) -> np.ndarray:
-        """For the bigrams stored with each shard, the last shard that needs some of them."""
-        last = np.append(self.bounds - 1, 2 ** (2 * ID_BITS) - 1)
-        shards, reach = np.arange(len(self)), np.searchsorted(self.bounds, last | _WORD_MASK, "right")
-        return np.where(self.of_bigrams(last) == shards, reach, shards)
+    def word_reach(self) -> np.ndarray:
+        """For the lower-order counts stored with each shard, the last shard that needs some of them."""
+        last = np.append(self.bounds - 1, SLOTS**2 - 1)
+        shards, reach = np.arange(len(self)), np.searchsorted(self.bounds, last | _SLOT_MASK, "right")
+        return np.where(self.of_words(last >> SLOT_BITS) == shards, reach, shards)
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A trained model. `counts` holds trigram counts and bigram continuation counts, as packets by shard."""
+    """A trained model. `counts` holds the columns of each `Shard` as packets, with their order as the kind."""
 
     vocabulary: Vocabulary
     sharding: Sharding
     counts: DataFrame
-    discounts: dict[int, np.ndarray]
-    word_probabilities: np.ndarray
+    smoothing: Smoothing
 
 
 def train_ngram_model(texts: DataFrame) -> NgramModel:
@@ -90,116 +91,149 @@ def train_ngram_model(texts: DataFrame) -> NgramModel:
     limit_arrow_batches(spark)
     with releasing_shuffles(spark):
         vocabulary = learn_vocabulary(texts)
-        sharding = Sharding.even(vocabulary.counts, _tasks_for(spark, vocabulary.counts.sum()))
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for _, some in text_slices(batch["text"], _SLICE_BYTES):
-                    trigrams, counts = _tally(_trigrams(*vocabulary.ids(some))[1])
-                    yield _pack_counts(sharding.of_trigrams(trigrams), _TRIGRAMS, trigrams, counts)
-
-        shards = len(sharding)
-        trigrams = checkpoint(_summed(texts.select("text").mapInArrow(count, PACKETS), _TRIGRAMS, shards))
-        bigrams = checkpoint(_continuations(trigrams, _BIGRAMS, _last_two, sharding.of_bigrams, shards))
-        unigrams = _continuations(bigrams, _UNIGRAMS, _last_word, lambda words: words % shards, shards).toArrow()
-        counts = trigrams.union(bigrams)
+        sharding = Sharding.even(vocabulary.slot_counts, _tasks_for(spark, vocabulary.slot_counts.sum()))
+        trigrams = checkpoint(_trigram_counts(texts, vocabulary, sharding))
+        counts = trigrams.union(checkpoint(_continuation_counts(trigrams, sharding)))
         spectra = counts.mapInArrow(_spectra, "kind long, times long, n long").groupBy("kind", "times").sum("n")
-        seen = {(kind, times): n for kind, times, n in spectra.collect()}
+        seen = {(order, times): n for order, times, n in spectra.collect()}
+    smoothing = Smoothing.estimate({order: [seen.get((order, times), 0) for times in _SPECTRUM] for order in ORDERS})
+    return NgramModel(vocabulary, sharding, counts, smoothing)
 
-    words, continuations = _merged_counts(list(unpack(unigrams.to_batches())))
-    seen |= {(_UNIGRAMS, times): np.count_nonzero(continuations == times) for times in range(1, 5)}
-    discounts = {
-        kind: estimate_discounts([seen.get((kind, times), 0) for times in range(1, 5)])
-        for kind in (_UNIGRAMS, _BIGRAMS, _TRIGRAMS)
-    }
-    ids = np.arange(len(vocabulary.counts))
-    word_probabilities = Level(words, continuations, discounts[_UNIGRAMS]).probability(ids, 1 / len(ids))
-    return NgramModel(vocabulary, sharding, counts, discounts, word_probabilities)
 
-
-def score_texts(texts: DataFrame, model: NgramModel) -> DataFrame:
+def score_texts(texts: DataFrame, model: NgramModel, max_passes: int = 3) -> DataFrame:
     """(key, n_tokens, perplexity, diversity) for rows of a non-null long `key` and a `text`.
 
     Tokens include the boundary that ends each text, and `diversity` is the number of different
     trigrams per token. Rows that share a key are added up. A text's trigrams are counted before they
     travel, and each shard sends back one sum per text.
+
+    Args:
+        max_passes: The texts are scored in up to so many parts, and each part's shuffle files are freed
+            before the next. More passes need less disk but read the texts more often. No score depends on it.
     """
-    limit_arrow_batches(texts.sparkSession)
-    vocabulary, sharding = model.vocabulary, model.sharding
-    first_lane = _lanes(texts, vocabulary, sharding)
-    lanes, tasks = np.diff(first_lane), int(first_lane[-1])
+    spark, vocabulary, sharding = texts.sparkSession, model.vocabulary, model.sharding
+    limit_arrow_batches(spark)
+    loads = _loads(texts, vocabulary, sharding)
+    passes = min(max_passes, math.ceil(loads.sum() / _MOST_PER_TASK))
+    # A shard gets as many tasks as its load calls for, so a phrase found all over the corpus is scored in many.
+    lanes = np.maximum(1, np.rint(_tasks_for(spark, loads.sum() / passes) * loads / loads.sum())).astype(np.int64)
+    first_lane, tasks = offsets_of(lanes), int(lanes.sum())
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, row, trigrams, counts in _trigrams_by_text(batches, vocabulary):
-            shard = sharding.of_trigrams(trigrams)
-            route = first_lane[shard] + (_scattered(keys)[row] * lanes[shard] >> 32)
-            words = ((trigrams >> place * ID_BITS).astype(np.uint16) for place in (2, 1, 0))
-            yield pack(route, _REQUESTS, keys[row], *words, counts)
-
-    # Two rows for each shard say which tasks need its counts.
-    reaches = {_TRIGRAMS: range(len(sharding)), _BIGRAMS: sharding.bigram_reach()}
-    needs = [
-        {"route": shard, "kind": kind, "first": int(first_lane[shard]), "last": int(first_lane[last + 1]) - 1}
-        for kind, reach in reaches.items()
-        for shard, last in enumerate(reach)
-    ]
-    needs = texts.sparkSession.createDataFrame(pa.Table.from_pylist(needs))
-    counts = model.counts.join(F.broadcast(needs), ["route", "kind"])
-    counts = counts.withColumn("route", F.explode(F.sequence("first", "last").cast("array<int>"))).drop("first", "last")
+        for keys, middle, first, word, counts in _trigrams_by_text(batches, vocabulary):
+            shard = sharding.of_contexts(middle, first)
+            route = first_lane[shard] + (_scattered([keys], 32) * lanes[shard] >> 32)
+            yield pack(route, _REQUESTS, keys, middle, first, word, counts)
+
+    counts = _counts_by_lane(model, first_lane)
 
-    requests = texts.select("key", "text").mapInArrow(ask, PACKETS)
-    answers = by_route(counts.unionByName(requests), tasks, _shard_scorer(model, tasks))
-    sums = by_route(answers, tasks, _add_answers, "key long, units long, n_tokens long, different long")
+    def score_part(part: int) -> DataFrame:
+        some = texts.where(F.pmod(F.xxhash64("key"), F.lit(passes)) == part)
+        requests = some.select("key", "text").mapInArrow(ask, PACKETS)
+        answers = by_route(counts.unionByName(requests), tasks, _shard_scorer(model.smoothing, tasks))
+        return checkpoint(by_route(answers, tasks, _add_answers, "key long, units long, n_tokens long, different long"))
+
+    with releasing_shuffles(spark):
+        sums = reduce(DataFrame.union, map(score_part, range(passes)))
     perplexity = F.exp(F.col("units") * NATS_PER_UNIT / F.col("n_tokens"))
     diversity = F.col("different") / F.col("n_tokens")
     return sums.select("key", "n_tokens", perplexity.alias("perplexity"), diversity.alias("diversity"))
 
 
-def _shard_scorer(model: NgramModel, tasks: int) -> Callable[[int, Iterator[Records]], Iterator[pa.RecordBatch]]:
+def _trigram_counts(texts: DataFrame, vocabulary: Vocabulary, sharding: Sharding) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, some in text_slices(batch["text"]):
+                trigrams = _trigrams(*vocabulary.ids(some))
+                counted = _sum_ngrams(*trigrams, np.ones_like(trigrams[0]))
+                yield pack(sharding.of_contexts(*counted[:2]), TRIGRAMS, *counted)
+
+    def add(route: int, pieces: Iterator[Records]) -> Iterator[pa.RecordBatch]:
+        counted = running_sums((piece.columns for piece in pieces), _sum_ngrams)
+        yield pack(np.full(len(counted[0]), route), TRIGRAMS, *counted)
+
+    return by_route(texts.select("text").mapInArrow(count, PACKETS), len(sharding), add)
+
+
+def _continuation_counts(trigrams: DataFrame, sharding: Sharding) -> DataFrame:
+    """The two lower orders: how many different words precede each bigram and each word.
+
+    Bigrams are summed by their last word, so each can take that word's count along to its own shard.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for middle, _, word, _ in (piece.columns for piece in unpack(batches)):
+            counted = _sum_ngrams(word, middle, np.ones_like(word))
+            yield pack(sharding.of_words(counted[0]), BIGRAMS, *counted)
+
+    def add(route: int, pieces: Iterator[Records]) -> Iterator[pa.RecordBatch]:
+        word, middle, counts = running_sums((piece.columns for piece in pieces), _sum_ngrams)
+        words, preceding = np.unique(word, return_counts=True)
+        yield pack(np.full(len(words), route), UNIGRAMS, words, preceding)
+        order = np.argsort(middle, kind="stable")
+        bigrams = [column[order] for column in (middle, word, counts, np.repeat(preceding, preceding))]
+        yield pack(sharding.of_words(bigrams[0]), BIGRAMS, *bigrams)
+
+    return by_route(trigrams.mapInArrow(count, PACKETS), len(sharding), add)
+
+
+def _spectra(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, order, columns in unpack(batches):
+        seen = np.bincount(np.minimum(columns[order], _SPECTRUM[-1]), minlength=_SPECTRUM.stop)[1:]
+        yield pa.record_batch({"kind": [order] * len(seen), "times": list(_SPECTRUM), "n": seen})
+
+
+def _counts_by_lane(model: NgramModel, first_lane: np.ndarray) -> DataFrame:
+    """A copy of the model's packets for each task that needs them, by a table with three rows for each shard."""
+    shards, reach = range(len(model.sharding)), model.sharding.word_reach()
+    needs = [
+        {"route": shard, "kind": order, "first": int(first_lane[shard]), "last": int(first_lane[last + 1]) - 1}
+        for order in ORDERS
+        for shard, last in enumerate(shards if order == TRIGRAMS else reach)
+    ]
+    needs = model.counts.sparkSession.createDataFrame(pa.Table.from_pylist(needs))
+    counts = model.counts.join(F.broadcast(needs), ["route", "kind"])
+    return counts.withColumn("route", F.explode(F.sequence("first", "last").cast("array<int>"))).drop("first", "last")
+
+
+def _shard_scorer(smoothing: Smoothing, tasks: int) -> Callable[[int, Iterator[Records]], Iterator[pa.RecordBatch]]:
     """The join within a task: it loads its shard's counts, which come first, and streams through the requests."""
-    discounts, word_probabilities = model.discounts, model.word_probabilities
-    ids = np.arange(len(word_probabilities))
-    spelling_cost = np.where((ids > BOUNDARY) & (ids < FIRST_WORD), math.log(WORDS_PER_SHAPE), 0.0)
 
     def answer(_: int, pieces: Iterator[Records]) -> Iterator[pa.RecordBatch]:
-        held, levels = {_BIGRAMS: [], _TRIGRAMS: []}, None
+        held, shard = {order: [np.empty((width, 0), np.int64)] for order, width in _COLUMNS.items()}, None
         for piece in pieces:
             if piece.kind != _REQUESTS:
-                held[piece.kind].append(piece)
+                held[piece.kind].append(piece.columns)
                 continue
-            levels = levels or {kind: Level(*_merged_counts(held.pop(kind)), discounts[kind]) for kind in list(held)}
-            keys, middle, first, word, counts = piece.columns
-            probability = levels[_BIGRAMS].probability(middle << ID_BITS | word, word_probabilities[word])
-            probability = levels[_TRIGRAMS].probability(_trigram(first, middle, word), probability)
-            units = np.rint((spelling_cost[word] - np.log(probability)) / NATS_PER_UNIT).astype(np.int64)
+            shard = shard or Shard(*(np.hstack(held.pop(order)) for order in ORDERS), smoothing)
+            keys, *trigrams, counts = piece.columns
+            units = np.rint(shard.surprise(*trigrams) / NATS_PER_UNIT).astype(np.int64)
             keys, *sums = sum_by_key(keys, units * counts, counts, np.ones_like(counts))
-            yield pack(_scattered(keys) * tasks >> 32, _SCORES, keys, *sums)
+            # A shard's part of a text's surprise can be negative, and packets hold no signs.
+            plus, minus = np.maximum(sums[0], 0), np.maximum(-sums[0], 0)
+            yield pack(_scattered([keys], 32) * tasks >> 32, _SCORES, keys, plus, minus, *sums[1:])
 
     return answer
 
 
 def _add_answers(_: int, pieces: Iterator[Records]) -> Iterator[pa.RecordBatch]:
-    sums = running_sums(piece.columns for piece in pieces)
-    yield pa.record_batch(list(sums), names=["key", "units", "n_tokens", "different"])
-
+    keys, plus, minus, n_tokens, different = running_sums(piece.columns for piece in pieces)
+    yield pa.record_batch({"key": keys, "units": plus - minus, "n_tokens": n_tokens, "different": different})
 
-def _lanes(texts: DataFrame, vocabulary: Vocabulary, sharding: Sharding) -> np.ndarray:
-    """Offsets that give each shard as many tasks as its share of a sample's trigrams calls for.
 
-    The sample only balances the work, so that a phrase found all over the corpus is scored in many
-    tasks. No score depends on it.
-    """
+def _loads(texts: DataFrame, vocabulary: Vocabulary, sharding: Sharding) -> np.ndarray:
+    """About how many trigrams each shard will be asked for. The sample only balances the work."""
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, trigrams, _ in _trigrams_by_text(batches, vocabulary):
-            yield pa.record_batch(list(_tally(sharding.of_trigrams(trigrams))), names=["shard", "n"])
+        for _, middle, first, _, _ in _trigrams_by_text(batches, vocabulary):
+            shards, counts = np.unique(sharding.of_contexts(middle, first), return_counts=True)
+            yield pa.record_batch({"shard": shards, "n": counts})
 
     sample = texts.select("key", "text").sample(_LOAD_SAMPLE, seed=0).mapInArrow(load, "shard long, n long")
     loads = np.ones(len(sharding))
     for shard, n in sample.groupBy("shard").sum("n").collect():
         loads[shard] = n / _LOAD_SAMPLE
-    tasks = _tasks_for(texts.sparkSession, loads.sum())
-    return offsets_of(np.maximum(1, np.rint(tasks * loads / loads.sum())).astype(np.int64))
+    return loads
 
 
 def _tasks_for(spark: SparkSession, ngrams: float) -> int:
@@ -207,88 +241,49 @@ def _tasks_for(spark: SparkSession, ngrams: float) -> int:
     return max(1, math.ceil(ngrams / _MOST_PER_TASK), min(shuffle_tasks(spark), math.ceil(ngrams / _FEWEST_PER_TASK)))
 
 
-def _trigrams(offsets: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many trigrams each padded text has, and all of them in order."""
-    word = np.insert(ids, offsets[1:], BOUNDARY).astype(np.int64)
+def _trigrams(offsets: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The trigrams of all padded texts in order: one for each token, and one for each text's end."""
+    word = np.insert(ids, offsets[1:], BOUNDARY)
     middle = np.roll(word, 1)
-    first = np.where(middle == BOUNDARY, BOUNDARY, np.roll(word, 2))
-    return np.diff(offsets) + 1, _trigram(first, middle, word)
+    return middle, np.where(middle == BOUNDARY, BOUNDARY, np.roll(word, 2)), word
 
 
 def _trigrams_by_text(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per slice: its keys in ascending order, and (index of the key, trigram, count) for each text's trigrams."""
-    row_shift = 3 * ID_BITS
-    for batch in (whole.slice(start, _SLICE_ROWS) for whole in batches for start in range(0, len(whole), _SLICE_ROWS)):
-        for rows, texts in text_slices(batch["text"], _SLICE_BYTES):
-            keys = batch["key"].to_numpy()[rows]
-            order = np.argsort(keys)
-            sizes, trigrams = _trigrams(*vocabulary.ids(texts))
-            found, counts = _tally(np.repeat(np.argsort(order), sizes) << row_shift | trigrams)
-            yield keys[order], found >> row_shift, found & 2**row_shift - 1, counts
-
-
-def _continuations(
-    packets: DataFrame,
-    kind: int,
-    shorten: Callable[[np.ndarray], np.ndarray],
-    route: Callable[[np.ndarray], np.ndarray],
-    shards: int,
-) -> DataFrame:
-    """The next lower order: for each shortened n-gram, how many different words precede it."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in unpack(batches):
-            ngrams, counts = _tally(shorten(_counts_in(piece)[0]))
-            yield _pack_counts(route(ngrams), kind, ngrams, counts)
-
-    return _summed(packets.mapInArrow(count, PACKETS), kind, shards)
-
-
-def _summed(packets: DataFrame, kind: int, shards: int) -> DataFrame:
-    def add(route: int, pieces: Iterator[Records]) -> Iterator[pa.RecordBatch]:
-        ngrams, counts = running_sums(map(_counts_in, pieces))
-        yield _pack_counts(np.full(len(ngrams), route), kind, ngrams, counts)
+    """Per slice, (key, middle, first, word, count) for the different trigrams of each text, by ascending key."""
 
-    return by_route(packets, shards, add)
+    def count(keys: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        offsets, ids = vocabulary.ids(texts)
+        by_key, trigrams, hash_bits = np.argsort(keys), _trigrams(offsets, ids), 63 - _ROW_BITS
+        rank = np.repeat(np.argsort(by_key), np.diff(offsets) + 1)
+        order = np.argsort(rank << hash_bits | _scattered(trigrams, hash_bits))
+        rank, *counted = _sum_runs([rank, *trigrams], np.ones_like(rank), order)
+        return keys[by_key][rank], *counted
 
-
-def _spectra(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in unpack(batches):
-        seen = np.bincount(np.minimum(_counts_in(piece)[1], 5), minlength=5)
-        yield pa.record_batch({"kind": [piece.kind] * 4, "times": [1, 2, 3, 4], "n": seen[1:5]})
-
-
-def _pack_counts(routes: np.ndarray, kind: int, ngrams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pack(routes, kind, ngrams >> ID_BITS, _last_word(ngrams).astype(np.uint16), counts)
-
-
-def _counts_in(piece: Records) -> tuple[np.ndarray, np.ndarray]:
-    contexts, words, counts = piece.columns
-    return contexts << ID_BITS | words, counts
-
-
-def _merged_counts(pieces: list[Records]) -> tuple[np.ndarray, ...]:
-    return running_sums(map(_counts_in, pieces)) if pieces else (np.empty(0, np.int64), np.empty(0, np.int64))
-
-
-def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    values = np.sort(values)
-    starts = run_starts(values)
-    return values[starts], np.diff(starts, append=len(values))
-
-
-def _trigram(first: np.ndarray, middle: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return (middle << ID_BITS | first) << ID_BITS | word
+    for batch in (whole.slice(start, _SLICE_ROWS) for whole in batches for start in range(0, len(whole), _SLICE_ROWS)):
+        for rows, texts in text_slices(batch["text"]):
+            yield count(batch["key"].to_numpy()[rows], texts)
 
 
-def _last_two(trigrams: np.ndarray) -> np.ndarray:
-    return trigrams >> 2 * ID_BITS << ID_BITS | _last_word(trigrams)
+def _sum_ngrams(*columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Columns of ids and then counts, with equal n-grams added up, in ascending order."""
+    *ngrams, counts = columns
+    return _sum_runs(ngrams, counts, np.lexsort(ngrams[::-1]))
 
 
-def _last_word(ngrams: np.ndarray) -> np.ndarray:
-    return ngrams & _WORD_MASK
+def _sum_runs(keys: Sequence[np.ndarray], counts: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The different rows of the key columns and their total counts, given an order that brings equal ones together."""
+    opens = np.zeros(len(order), bool)
+    opens[:1] = True
+    for column in (column[order] for column in keys):
+        opens[1:] |= column[1:] != column[:-1]
+    starts = np.flatnonzero(opens)
+    chosen = order[starts]
+    return *(column[chosen] for column in keys), np.add.reduceat(counts[order], starts)
 
 
-def _scattered(keys: np.ndarray) -> np.ndarray:
-    """A 32-bit hash of each key."""
-    return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32).view(np.int64)
+def _scattered(columns: Sequence[np.ndarray], bits: int) -> np.ndarray:
+    """A hash of so many bits for each row."""
+    mixed = np.uint64(0)
+    for column in columns:
+        mixed = (mixed ^ mixed >> 32 ^ column.view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> 64 - bits).view(np.int64)

@@ -90,16 +90,18 @@ def by_route(
     return packets.repartitionById(routes, "route").sortWithinPartitions("route", "kind").mapInArrow(deliver, schema)
 
 
-def running_sums(pieces: Iterable[Iterable[np.ndarray]]) -> tuple[np.ndarray, ...]:
-    """Sum pieces of (keys, columns...) by key, holding little more than the distinct keys at any time."""
+def running_sums(
+    pieces: Iterable[Iterable[np.ndarray]], add_up: Callable[..., tuple[np.ndarray, ...]] = sum_by_key
+) -> tuple[np.ndarray, ...]:
+    """Sum pieces of columns by key with `add_up`, holding little more than the distinct keys at any time."""
     held, summed, waiting = [], 0, 0
     for piece in pieces:
         held.append(tuple(piece))
         waiting += len(held[-1][0])
         if waiting > max(summed, RECORDS_AT_ONCE):
-            held = [sum_by_key(*map(np.concatenate, zip(*held)))]
+            held = [add_up(*map(np.concatenate, zip(*held)))]
             summed, waiting = len(held[0][0]), 0
-    return sum_by_key(*map(np.concatenate, zip(*held)))
+    return add_up(*map(np.concatenate, zip(*held)))
 
 
 def _huffman_only() -> zstandard.ZstdCompressionParameters:

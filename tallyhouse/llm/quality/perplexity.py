@@ -63,7 +63,7 @@ def classify_by_perplexity(docs: DataFrame, trusted_ids: DataFrame, thresholds:
             is_held_out = F.pmod(F.xxhash64("text"), F.lit(thresholds.holdout_one_in)) == 0
             held_out = checkpoint(trusted.where(is_held_out).select("key", "lang").distinct())
             model = train_ngram_model(trusted.where(~is_held_out))
-        scores = checkpoint(score_texts(texts, model))
+    scores = score_texts(texts, model)
     cutoffs = checkpoint(_cutoffs(checkpoint(held_out.join(scores, "key")), thresholds))
 
     judged = attach(attach(docs, scores, key), cutoffs, null_safe("lang"), spread_by=F.col("doc_id"))

@@ -1,16 +1,14 @@
-"""Interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998) over sorted arrays of counts.
-
-An n-gram is one integer: the id of its last word in the low bits, and its context above.
-"""
+"""Interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998) over the counts that one task holds."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
-from tallyhouse.llm.common.arrays import run_starts
-from tallyhouse.llm.quality.vocabulary import ID_BITS
+UNIGRAMS, BIGRAMS, TRIGRAMS = ORDERS = (1, 2, 3)
 
 # For counts of 0, 1, 2, and 3 or more, where the data are too scant to estimate discounts.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
@@ -26,28 +24,91 @@ def estimate_discounts(spectrum: Sequence[int]) -> np.ndarray:
     return np.array(FALLBACK_DISCOUNTS)
 
 
-class Level:
-    """One order of the model, for the contexts whose n-grams are all among the ascending `ngrams`."""
-
-    def __init__(self, ngrams: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        starts = run_starts(ngrams >> ID_BITS)
-        taken = discounts[np.minimum(counts, 3)]
-        totals = np.add.reduceat(counts, starts)
-        shares = (counts - taken) / np.repeat(totals, np.diff(starts, append=len(ngrams)))
-        self._share = _Table(ngrams, shares, missing=0.0)
-        self._backoff = _Table(ngrams[starts] >> ID_BITS, np.add.reduceat(taken, starts) / totals, missing=1.0)
-
-    def probability(self, ngrams: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
-        """The probability of each n-gram's last word in its context, given that under the next lower order."""
-        return self._share[ngrams] + self._backoff[ngrams >> ID_BITS] * lower
-
-
-class _Table:
-    """Values by ascending keys, with a default for all other keys."""
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray, missing: float):
-        self._keys, self._values = np.append(keys, np.iinfo(np.int64).max), np.append(values, missing)
-
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self._keys, keys)
-        return self._values[np.where(self._keys[at] == keys, at, -1)]
+@dataclass(frozen=True)
+class Smoothing:
+    """The few numbers that all shards share.
+
+    Attributes:
+        discounts: By order.
+        bigrams: How many different bigrams there are, which is the sum of all words' continuation counts.
+        unseen: The lowest order's probability of a word that the trusted text lacks.
+    """
+
+    discounts: dict[int, np.ndarray]
+    bigrams: int
+    unseen: float
+
+    @classmethod
+    def estimate(cls, spectra: Mapping[int, Sequence[int]]) -> Smoothing:
+        """From how many n-grams of each order have a count of 1, 2, 3, 4 and more."""
+        discounts = {order: estimate_discounts(spectra[order][:4]) for order in ORDERS}
+        words, bigrams = sum(spectra[UNIGRAMS]), sum(spectra[BIGRAMS])
+        freed = np.dot(discounts[UNIGRAMS][[1, 2, 3, 3, 3]], spectra[UNIGRAMS]) / bigrams if bigrams else 1.0
+        return cls(discounts, bigrams, freed / (words + 1))
+
+    def word_probability(self, continuations: np.ndarray) -> np.ndarray:
+        """The lowest order's probability of words that follow so many different words."""
+        kept = continuations - self.discounts[UNIGRAMS][np.minimum(continuations, 3)]
+        return kept / max(self.bigrams, 1) + self.unseen
+
+
+class Shard:
+    """The model for some contexts, from columns of ids and counts.
+
+    Args:
+        unigrams: (middle, continuations) for the contexts' middle words.
+        bigrams: (middle, word, continuations of both, continuations of the word) for all that follows them.
+        trigrams: (middle, first, word, count) for all that follows the contexts.
+    """
+
+    def __init__(
+        self,
+        unigrams: Sequence[np.ndarray],
+        bigrams: Sequence[np.ndarray],
+        trigrams: Sequence[np.ndarray],
+        smoothing: Smoothing,
+    ):
+        known = pd.Index(pd.unique(np.concatenate([unigrams[0], *bigrams[:2], *trigrams[:3]])))
+        self._number = known.get_indexer
+        self._word_probabilities = np.full(len(known) + 1, smoothing.unseen)
+        self._word_probabilities[self._number(unigrams[0])] = smoothing.word_probability(unigrams[1])
+        self._follower_probabilities = np.append(smoothing.word_probability(bigrams[3]), 1.0)
+        self._bigrams = _Level(*map(self._number, bigrams[:2]), bigrams[2], smoothing.discounts[BIGRAMS])
+        middle, first, word = map(self._number, trigrams[:3])
+        self._trigrams = _Level(_pair(middle, first), word, trigrams[3], smoothing.discounts[TRIGRAMS])
+
+    def surprise(self, middle: np.ndarray, first: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Nats for each trigram that add up, over a whole text, to minus its log-probability.
+
+        A word's probability is its lowest-order probability times a gain from its context. A shard knows
+        the gain, since the former cancels out wherever the bigram is new. The lowest-order factor is
+        charged one trigram later, where the word is in the middle, and the final boundary's at the start.
+        """
+        middle, first, word = map(self._number, (middle, first, word))
+        bigram, share, backoff = self._bigrams.find(middle, word)
+        lowest = self._follower_probabilities[bigram]
+        lower = share + backoff * lowest
+        _, share, backoff = self._trigrams.find(_pair(middle, first), word)
+        return -np.log((share + backoff * lower) / lowest * self._word_probabilities[middle])
+
+
+class _Level:
+    """One order of the model. What it lacks has position -1, where each array holds its default."""
+
+    def __init__(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
+        context, distinct = pd.factorize(contexts)
+        taken, totals = discounts[np.minimum(counts, 3)], np.bincount(context, counts)
+        self._contexts, self._ngrams = pd.Index(distinct), pd.Index(_pair(context, words))
+        self._shares = np.append((counts - taken) / totals[context], 0.0)
+        self._backoffs = np.append(np.bincount(context, taken) / totals, 1.0)
+
+    def find(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each n-gram's position, its discounted share of its context, and the weight of the next lower order."""
+        context = self._contexts.get_indexer(contexts)
+        ngram = self._ngrams.get_indexer(_pair(context, words))
+        return ngram, self._shares[ngram], self._backoffs[context]
+
+
+def _pair(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Two positions as one key, which is negative if either is."""
+    return high << 32 | low

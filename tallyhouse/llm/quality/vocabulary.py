@@ -1,9 +1,10 @@
-"""The tokens of the n-gram model and their 16-bit ids.
+"""The tokens of the n-gram model and their ids.
 
 A token is a run of letters and digits, a run of ASCII punctuation, or one character from U+2000 on,
-which covers typographic marks and the scripts of East Asia. Case is kept. The most frequent tokens of
-the trusted text have an id each. Every other token counts under its shape: the kinds of its first and
-last character, and its rough length.
+which covers typographic marks and the scripts of East Asia. Case is kept.
+
+Every token has an id of its own, however many there are. The most frequent ones are numbered, which
+only makes them cheaper to shuffle. Any other is named by a 48-bit hash, so tasks need no list of them.
 """
 
 from __future__ import annotations
@@ -17,73 +18,71 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.common.arrays import strings, text_slices, utf8
 from tallyhouse.sources.scratch import Scratch
 
-ID_BITS = 16
 BOUNDARY = 0
-LONGEST_WORD = 64
+# The low bits of an id are its slot. Work is shared out by slots, which unlike words are few.
+SLOT_BITS = 16
+SLOTS = 2**SLOT_BITS
 
-_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.punctuation)
-_KIND_OF = np.uint8([sum(number for number, kind in enumerate(_KINDS, 1) if chr(byte) in kind) for byte in range(256)])
-_PUNCTUATION = len(_KINDS)
-_LENGTH_STEPS = (4, 7, 10, 20)
-FIRST_WORD = 1 + (len(_KINDS) + 1) ** 2 * (len(_LENGTH_STEPS) + 1)
+_HASH_BITS = 48
+_LONGEST_NUMBERED = 64
+_IS_PUNCTUATION = np.array([chr(byte) in string.punctuation for byte in range(256)])
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """`words` in order of their ids from `FIRST_WORD`, and `counts`, how often each id occurs in the trusted text."""
+    """The `numbered` words in order of their ids from 1, and about how many trusted tokens fall into each slot."""
 
-    words: pa.Array
-    counts: np.ndarray
+    numbered: pa.Array
+    slot_counts: np.ndarray
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(offsets, ids) of the texts' tokens."""
         offsets, tokens = split_tokens(texts)
-        ids = pc.index_in(tokens, value_set=self.words).fill_null(-1).to_numpy() + FIRST_WORD
-        unknown = np.flatnonzero(ids < FIRST_WORD)
-        ids[unknown] = shapes(tokens, unknown)
-        return offsets, ids.astype(np.uint16)
-
+        ids = pc.index_in(tokens, value_set=self.numbered).fill_null(-1).to_numpy().astype(np.int64) + 1
+        others = np.flatnonzero(ids == 0)
+        spellings = tokens.take(others).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxh64_intdigest, spellings), np.uint64, len(others))
+        ids[others] = hashes >> 64 - _HASH_BITS | 1 << _HASH_BITS
+        return offsets, ids
 
-def learn_vocabulary(texts: DataFrame) -> Vocabulary:
-    """Count all tokens of the column `text`, and give ids to as many of the most frequent as fit.
 
-    Tokens seen only once get none, so the model learns how often and where new words turn up. Equally
-    frequent tokens get ids all or none.
-    """
+def learn_vocabulary(texts: DataFrame, most_numbered: int = SLOTS - 1) -> Vocabulary:
+    """Count all tokens of the column `text`, and number the most frequent of those that recur."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, some in text_slices(batch["text"]):
                 tokens, counts = split_tokens(some)[1].value_counts().flatten()
-                words = pc.if_else(pc.greater(pc.binary_length(tokens), LONGEST_WORD), None, tokens).cast(pa.string())
-                yield pa.record_batch({"word": words, "shape": shapes(tokens, np.arange(len(tokens))), "n": counts})
+                words = pc.if_else(pc.greater(pc.binary_length(tokens), _LONGEST_NUMBERED), None, tokens)
+                yield pa.record_batch({"word": words.cast(pa.string()), "n": counts})
 
     with Scratch(texts.sparkSession) as scratch:
-        tokens = texts.select("text").mapInArrow(count, "word string, shape long, n long")
-        tokens = scratch.save(tokens.groupBy("word", "shape").agg(F.sum("n").alias("n")))
+        tokens = texts.select("text").mapInArrow(count, "word string, n long")
+        tokens = scratch.save(tokens.groupBy("word").agg(F.sum("n").alias("n")))
         # There are far fewer different counts than words: fewer than the square root of twice the tokens.
         spectrum = tokens.where(F.col("word").isNotNull()).groupBy("n").count()
         spectrum = spectrum.withColumn("ids", F.sum("count").over(Window.orderBy(F.desc("n"))))
-        too_rare = spectrum.where(F.col("ids") > 2**ID_BITS - FIRST_WORD).agg(F.max("n")).first()[0] or 1
+        too_rare = spectrum.where(F.col("ids") > most_numbered).agg(F.max("n")).first()[0] or 1
         word = F.when(F.col("n") > too_rare, F.col("word")).alias("word")
-        entries = tokens.groupBy(word, "shape").agg(F.sum("n").alias("n")).toArrow()
+        entries = tokens.groupBy(word).agg(F.sum("n").alias("n")).toArrow()
 
     words = entries.drop_null().sort_by([("n", "descending"), ("word", "ascending")])
-    others = entries.filter(pc.field("word").is_null())
-    by_shape = np.bincount(others["shape"].to_numpy(), others["n"].to_numpy(), FIRST_WORD)
-    counts = np.concatenate([by_shape.astype(np.int64), words["n"].to_numpy()])
-    return Vocabulary(words["word"].combine_chunks().cast(pa.large_string()), counts)
+    hashed = entries.filter(pc.field("word").is_null())["n"].to_numpy().sum()
+    slot_counts = np.full(SLOTS, (hashed + 1) / SLOTS)
+    slot_counts[1 : len(words) + 1] += words["n"].to_numpy()
+    return Vocabulary(words["word"].combine_chunks().cast(pa.large_string()), slot_counts)
 
 
 def split_tokens(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The offsets that say which tokens make up which text, and all tokens in order."""
     data, offsets = utf8(texts)
     visible = data > 0x20
-    group = visible.view(np.uint8) + (_KIND_OF.take(data) == _PUNCTUATION)
+    group = visible.view(np.uint8) + _IS_PUNCTUATION.take(data)
     opens = np.ones(len(data) + 1, bool)
     opens[1:-1] = group[1:] != group[:-1]
     single = np.flatnonzero(data >= 0xE2)
@@ -92,11 +91,3 @@ def split_tokens(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     runs = np.flatnonzero(opens)
     is_token = visible[runs[:-1]]
     return np.searchsorted(runs[:-1][is_token], offsets), strings(data, runs).filter(is_token)
-
-
-def shapes(tokens: pa.Array, chosen: np.ndarray) -> np.ndarray:
-    """The shape ids of the chosen tokens."""
-    data, offsets = utf8(tokens)
-    starts, ends = offsets[chosen], offsets[chosen + 1]
-    outline = _KIND_OF[data[starts]] * (len(_KINDS) + 1) + _KIND_OF[data[ends - 1]]
-    return 1 + outline * (len(_LENGTH_STEPS) + 1) + np.searchsorted(_LENGTH_STEPS, ends - starts)

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,19 +15,19 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.quality import ngrams
 from tallyhouse.llm.quality.packets import pack, unpack
 from tallyhouse.llm.quality.perplexity import classify_by_perplexity
-from tallyhouse.llm.quality.vocabulary import FIRST_WORD, learn_vocabulary, split_tokens
+from tallyhouse.llm.quality.vocabulary import SLOTS, learn_vocabulary, split_tokens
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, sample_rows, with_clashing_columns
 from tests.support.compare import rows_of
 
 
-def trigrams_of(ids):
-    padded = [0, 0, *ids, 0]
+def trigrams_of(tokens):
+    padded = [0, 0, *tokens, 0]
     return list(zip(padded, padded[1:], padded[2:]))
 
 
 def textbook_model(texts, size):
     """The probability of an n-gram's last word, from plain dictionaries."""
-    counts = {3: Counter(trigram for ids in texts for trigram in trigrams_of(ids))}
+    counts = {3: Counter(trigram for tokens in texts for trigram in trigrams_of(tokens))}
     for order in (2, 1):
         counts[order] = Counter(ngram[1:] for ngram in counts[order + 1])
     after, discounts = defaultdict(dict), {}
@@ -64,32 +65,38 @@ def test_tokens_are_words_punctuation_runs_and_single_wide_characters():
     assert offsets.tolist() == [0, 9, 9, 14, 15]
 
 
-def test_words_beyond_the_vocabulary_count_under_their_shapes(spark):
-    common, rare = (" ".join(f"{prefix}{n}" for n in range(40_000)) for prefix in "cr")
-    vocabulary = learn_vocabulary(documents(spark, [common] * 3 + [rare] * 2 + ["x" * 100] * 9))
-    assert sorted(vocabulary.words.to_pylist()) == sorted(common.split())
-    assert vocabulary.counts.sum() == 200_009
+def test_every_word_of_a_large_vocabulary_keeps_its_own_contexts(spark):
+    common, rare = ([f"{prefix}{n}" for n in range(10_000, 60_000)] for prefix in "cr")
+    model = ngrams.train_ngram_model(documents(spark, [" ".join(common)] * 3 + [" ".join(rare)] * 2))
+    assert len(model.vocabulary.numbered) < SLOTS < len(common + rare)
 
+    texts = [" ".join(rare[:500]), " ".join(rare[500:0:-1]), " ".join(rare[:500]).replace("r", "u")]
+    scores = ngrams.score_texts(documents(spark, texts).withColumnRenamed("doc_id", "key"), model)
+    (_, as_trained), (_, reordered), (_, unseen) = rows_of(scores, "key", "perplexity")
+    assert as_trained < 2 and min(reordered, unseen) > len(common + rare)
 
-def test_sharded_scores_equal_the_textbook_model(spark, monkeypatch):
+
+@pytest.mark.parametrize(("most_numbered", "passes"), [(SLOTS - 1, 1), (20, 3)])
+def test_sharded_scores_equal_the_textbook_model(spark, monkeypatch, most_numbered, passes):
     monkeypatch.setattr(ngrams, "_MOST_PER_TASK", 1000)
+    monkeypatch.setattr(ngrams, "learn_vocabulary", partial(learn_vocabulary, most_numbered=most_numbered))
     training = [prose(seed, 200, vocabulary=3000) for seed in range(60)] + ["ka ka ka lo ka " * 500]
     scored = [*ODD_TEXTS, training[0], prose(100, 20_000, vocabulary=5000), *(f"ka ka {n}" for n in range(3000))]
     model = ngrams.train_ngram_model(documents(spark, training))
-    assert len(model.sharding) > 10 and (model.sharding.bigram_reach() > np.arange(len(model.sharding))).any()
+    assert len(model.sharding) > 10 and (model.sharding.word_reach() > np.arange(len(model.sharding))).any()
 
-    def ids_of(text):
-        return model.vocabulary.ids(pa.array([text or ""]))[1].tolist()
+    def tokens_of(text):
+        return split_tokens(pa.array([text or ""]))[1].to_pylist()
 
-    size = len(model.vocabulary.counts)
-    probability = textbook_model(list(map(ids_of, training)), size)
-    assert sum(probability((*ids_of("ka lo"), word)) for word in range(size)) == pytest.approx(1)
+    outcomes = {0, "any unseen word"}.union(*map(tokens_of, training))
+    probability = textbook_model(list(map(tokens_of, training)), len(outcomes))
+    assert sum(probability(("ka", "lo", word)) for word in outcomes) == pytest.approx(1)
 
-    scores = rows_of(ngrams.score_texts(documents(spark, scored).withColumnRenamed("doc_id", "key"), model))
+    scores = rows_of(ngrams.score_texts(documents(spark, scored).withColumnRenamed("doc_id", "key"), model, passes))
     assert len(scores) == len(scored)
     for (_, n_tokens, perplexity, diversity), text in zip(scores, scored):
-        trigrams = trigrams_of(ids_of(text))
-        nats = [-math.log(probability(t) / (ngrams.WORDS_PER_SHAPE if 0 < t[2] < FIRST_WORD else 1)) for t in trigrams]
+        trigrams = trigrams_of(tokens_of(text))
+        nats = [-math.log(probability(trigram)) for trigram in trigrams]
         assert (n_tokens, diversity) == (len(trigrams), len(set(trigrams)) / len(trigrams))
         assert perplexity == pytest.approx(math.exp(np.mean(nats)), rel=2e-4)
 
