@@ -100,7 +100,7 @@ def train_ngram_model(texts: DataFrame) -> NgramModel:
     return NgramModel(vocabulary, sharding, counts, smoothing)
 
 
-def score_texts(texts: DataFrame, model: NgramModel, max_passes: int = 3) -> DataFrame:
+def score_texts(texts: DataFrame, model: NgramModel, max_passes: int = 4) -> DataFrame:
     """(key, n_tokens, perplexity, diversity) for rows of a non-null long `key` and a `text`.
 
     Tokens include the boundary that ends each text, and `diversity` is the number of different
