@@ -11,7 +11,7 @@ from tallyhouse.functions.dates import entry_day
 from tallyhouse.functions.numbers import total_or_zero
 from tallyhouse.functions.text import upper_text
 from tallyhouse.operators.conversion import Rates
-from tallyhouse.schemas import LEDGER, TOTAL
+from tallyhouse.schemas import LEDGER, MONEY, TOTAL
 from tallyhouse.sources.storage import Location
 from tallyhouse.sources.tables import PartitionedTable
 from tallyhouse.streaming.jobs import BatchLog, StreamingJob, distinct_values, fold_into
@@ -20,53 +20,60 @@ from tallyhouse.streaming.jobs import BatchLog, StreamingJob, distinct_values, f
 class DailyLedgerTotals(StreamingJob):
     """Keeps converted money in and out per entity, day and subject. A late entry corrects its own day.
 
-    Adding twice would double a total, so each one remembers the last batch that it includes, and a
-    replayed batch is added only where it isn't in yet.
+    Adding twice would double a total, so each month remembers the last batch that it includes, and a
+    replayed batch is added only where it isn't in yet. Entries that can't be converted are counted by
+    their period and own amount, so they join the totals as soon as their rate arrives.
 
     Args:
-        read_rates: Called for each batch, so that a long run picks up each new month's rate.
+        read_rates: Called for each batch and each reading, so that a long run picks up each new rate.
     """
 
     _KEY = {"entity": "string", "entry_day": "date", "subject_l1": "string"}
+    _WAITING = {"period": "date", "amount": MONEY}
     _TOTALS = {"entries": "bigint", "money_in": TOTAL, "money_out": TOTAL, "unconverted_entries": "bigint"}
 
     def __init__(self, folder: Location, read_rates: Callable[[], Rates]):
         super().__init__(folder)
         self.read_rates = read_rates
-        schema = {**self._KEY, **self._TOTALS, "last_batch": "bigint", "entry_month": "string"}
+        schema = {**self._KEY, **self._WAITING, **self._TOTALS, "last_batch": "bigint", "entry_month": "string"}
         self.table = PartitionedTable(folder / "totals", schema, "entry_month")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         amount = F.col("amount_converted")
+        waiting = (F.when(amount.isNull(), F.col(name)).alias(name) for name in self._WAITING)
         # Undated entries and mistyped years share a partition, which bounds how many there can be.
         month = F.when(F.year("entry_day").between(2000, 2099), F.trunc("entry_day", "month").cast("string"))
         changes = (
             self.read_rates()
             .convert(batch)
-            .groupBy(upper_text("entity"), entry_day().alias("entry_day"), "subject_l1")
+            .groupBy(upper_text("entity"), entry_day().alias("entry_day"), "subject_l1", *waiting)
             .agg(
                 F.count("*").alias("entries"),
                 total_or_zero(F.when(amount > 0, amount)).alias("money_in"),
                 total_or_zero(F.when(amount < 0, -amount)).alias("money_out"),
                 F.count_if(amount.isNull()).alias("unconverted_entries"),
             )
-            .withColumn("entry_month", month.otherwise("other"))
+            .withColumns({"last_batch": F.lit(batch_id), "entry_month": month.otherwise("other")})
         )
 
         def add_once(stored: DataFrame, new: DataFrame) -> DataFrame:
-            was_stored, is_replay = F.col("last_batch").isNotNull(), F.max("last_batch") >= batch_id
-            totals = (
-                F.when(is_replay, F.sum(F.when(was_stored, F.col(name)))).otherwise(F.sum(name)).alias(name)
-                for name in self._TOTALS
-            )
-            both = stored.unionByName(new, allowMissingColumns=True).groupBy(*self._KEY, "entry_month")
-            return both.agg(*totals, F.max(F.coalesce("last_batch", F.lit(batch_id))).alias("last_batch"))
+            included = stored.where(F.col("last_batch") >= batch_id).select("entry_month").distinct()
+            both = stored.unionByName(new.join(F.broadcast(included), "entry_month", "anti"))
+            totals = [*(F.sum(name).alias(name) for name in self._TOTALS), F.max("last_batch").alias("last_batch")]
+            return both.groupBy(*self._KEY, *self._WAITING, "entry_month").agg(*totals)
 
         fold_into(self.table, changes, add_once)
 
     def read(self) -> DataFrame:
-        """The totals so far."""
-        return self.table.read().select(*self._KEY, *self._TOTALS)
+        """The totals so far, including the entries whose rate has arrived since they did."""
+        late = F.col("amount_converted") * F.col("unconverted_entries")
+        days = self.read_rates().convert(self.table.read()).groupBy(*self._KEY)
+        return days.agg(
+            F.sum("entries").alias("entries"),
+            total_or_zero(F.when(late > 0, late).otherwise(F.col("money_in"))).alias("money_in"),
+            total_or_zero(F.when(late < 0, -late).otherwise(F.col("money_out"))).alias("money_out"),
+            F.sum(F.when(late.isNull(), F.col("unconverted_entries")).otherwise(0)).alias("unconverted_entries"),
+        )
 
 
 class DistinctLedger(StreamingJob):

@@ -1,6 +1,7 @@
 """Streaming jobs give the batch answer, however rows are split up and wherever a run stops."""
 
 import os
+from decimal import Decimal
 from random import Random
 
 import pyarrow.parquet as pq
@@ -88,6 +89,22 @@ def test_a_running_job_picks_up_a_new_rate(spark, tmp_path):
     assert rows_of(job.read(), "entries", "money_in", "unconverted_entries") == [(2, 500, 0)]
 
 
+def test_daily_totals_take_a_late_rate_once_even_if_it_comes_before_a_replay(spark, tmp_path):
+    quotes = []
+    job = DailyLedgerTotals(claim_folder(spark, str(tmp_path)), lambda: ringgit_rates(spark, *quotes))
+    amounts = [Decimal("0.0001"), Decimal("0.0001"), -10]
+    batch = fact_rows(spark, LEDGER, [{"entity": "abroad", "period": "2022-03-01", "amount": x} for x in amounts])
+    columns = ("entries", "money_in", "money_out", "unconverted_entries")
+    job.apply(batch, 0)
+    assert rows_of(job.read(), *columns) == [(3, 0, 0, 3)]
+
+    quotes.append((FEB, Decimal("1.5")))
+    job.apply(batch, 0)
+    assert rows_of(job.read(), *columns) == [(3, Decimal("0.0004"), 15, 0)]
+    job.apply(batch, 1)
+    assert rows_of(job.read(), *columns) == [(6, Decimal("0.0008"), 30, 0)]
+
+
 def test_a_batch_of_balances_leaves_earlier_files_alone_until_the_ring_is_full(spark, tmp_path):
     job = LatestBalances(claim_folder(spark, str(tmp_path)), slots=2)
 
