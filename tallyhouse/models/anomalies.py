@@ -6,6 +6,8 @@ the entity's own currency, so a missing rate hides nothing.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +24,21 @@ from tallyhouse.sources.tables import Table
 _TAIL_DEGREES = 8
 _PRIOR_ENTRIES = 4
 
+# An entity's subject is cut into lanes of about so many entries and listed parties at most, so that a
+# busy one is scored in many tasks and each entry searches only a short list for its party.
+_ENTRIES_PER_LANE = 50_000
+_PARTIES_PER_LANE = 128
+
+_SUBJECT = ("owner", "subject")
+
 
 class BookingNorms:
     """What is normal for each entity, kept as three tables so that later entries can be scored too.
 
     A ``typical_...`` figure says how many entries share their value with the average entry. Rarity
     is measured against it, so where every card is new, a new card is nothing unusual.
+
+    A fourth table lists the few subjects that need several lanes. It spreads the work and changes no score.
     """
 
     def __init__(self, folder: Location):
@@ -41,26 +52,23 @@ class BookingNorms:
             {**subject, "subject_entries": "bigint", **_doubles("size_mean", "size_variance", "typical_party")},
         )
         self._parties = Table(folder / "parties", {**subject, "party": "string", "party_entries": "bigint"})
+        self._lanes = Table(folder / "lanes", {**subject, "lanes": "bigint"})
 
     def learn(self, ledger: DataFrame) -> None:
         """Replace the norms by those of the given entries, which are read once."""
-        spark, entries = ledger.sparkSession, F.sum("entries").alias("entries")
-        sizes = {"sized": F.count("size"), "size_sum": F.sum("size"), "size_squares": F.sum(F.pow("size", 2))}
-        traits = _with_traits(ledger).groupBy("owner", "subject", "timing", "party")
-
+        spark = ledger.sparkSession
         with Scratch(spark) as scratch:
-            counts = scratch.save(traits.agg(F.count("*").alias("entries"), *(v.alias(k) for k, v in sizes.items())))
-            parties = counts.groupBy("owner", "subject", "party").agg(entries, *(F.sum(k).alias(k) for k in sizes))
-            timings = counts.groupBy("owner", "timing").agg(entries)
-
-            def write_profiles() -> None:
-                self._subjects.overwrite(_subject_norms(parties))
-                self._entities.overwrite(_entity_norms(self._subjects.read(), timings))
-
-            # Most cards appear once, and one that isn't listed is scored just the same.
-            recurring = parties.where(F.col("party").isNotNull() & (F.col("entries") > 1))
-            listed = recurring.withColumnRenamed("entries", "party_entries")
-            run_together(spark, [write_profiles, lambda: self._parties.overwrite(listed)])
+            counts = scratch.save(_count_traits(ledger))
+            timings = counts.dropna(subset="timing").groupBy("owner", "timing").agg(F.sum("entries").alias("entries"))
+            listed = counts.dropna(subset="party").withColumnRenamed("entries", "party_entries")
+            subjects = scratch.save(_subject_norms(counts))
+            contents = {
+                self._entities: _entity_norms(subjects, timings),
+                self._subjects: subjects,
+                self._parties: listed,
+                self._lanes: subjects.where(F.col("lanes") > 1),
+            }
+            run_together(spark, (partial(table.overwrite, rows) for table, rows in contents.items()))
 
     def score(self, ledger: DataFrame) -> DataFrame:
         """Every entry with four partial scores, their sum as `score` and the largest as `main_reason`.
@@ -73,31 +81,55 @@ class BookingNorms:
         * timing: how seldom it books at such a time, such as at night, undated or out of period;
         * counterparty: how seldom that card or payee appears under that subject.
         """
-        entries = lookup(_with_traits(ledger), self._entities.read(), ["owner"])
-        entries = lookup(entries, self._subjects.read(), ["owner", "subject"])
-        entries = lookup(entries, self._parties.read(), ["owner", "subject", "party"])
-
-        deviation = F.pow(F.col("size") - F.col("size_mean"), 2) / F.col("size_variance")
-        aspects = {
-            "amount": (_TAIL_DEGREES + 1) / 2 * F.log1p(deviation / _TAIL_DEGREES),
-            "subject": _rarity("typical_subject", F.col("subject_entries")),
-            "timing": _rarity("typical_timing", F.try_element_at("timings", "timing")),
-            "counterparty": F.when(F.col("party").isNotNull(), _rarity("typical_party", F.col("party_entries"))),
-        }
-        scores = {aspect: F.col(f"{aspect}_score") for aspect in aspects}
+        traits = _traits()
+        owner, subject = {"owner": traits["owner"]}, {name: traits[name] for name in _SUBJECT}
+        shown = ("entity", "period", "entry_ts", "subject_l1", "subject_l2", "subject_l3", "account_alias")
+        amounts = ("amount", "amount_converted")
+
+        # Entries travel with only the columns shown, and each norm becomes a score before they move again.
+        entries = lookup(ledger.select(*shown, traits["party"].alias("party"), *amounts), self._lanes.read(), subject)
+        lane = F.when(F.col("party").isNull(), _lane("period", "entry_ts", "amount")).otherwise(_lane("party"))
+        # Hashing the profiles spares sorting the entries, of which there are many times more.
+        entries = lookup(entries, self._profiles().hint("shuffle_hash"), {**subject, "lane": lane}, spread_by=())
+        deviation = F.pow(traits["size"] - F.col("size_mean"), 2) / F.col("size_variance")
+        party_rarity = _rarity("typical_party", F.try_element_at("parties", "party"))
+        entries = _with_scores(
+            entries,
+            amount=(_TAIL_DEGREES + 1) / 2 * F.log1p(deviation / _TAIL_DEGREES),
+            counterparty=F.when(F.col("party").isNotNull(), party_rarity),
+        )
+        entries = _with_scores(
+            lookup(entries, self._entities.read(), owner),
+            subject=_rarity("typical_subject", F.col("subject_entries")),
+            timing=_rarity("typical_timing", F.try_element_at("timings", traits["timing"])),
+        )
+
+        scores = {aspect: F.col(f"{aspect}_score") for aspect in ("amount", "subject", "timing", "counterparty")}
         labelled = (F.struct(score.alias("score"), F.lit(name).alias("aspect")) for name, score in scores.items())
         top = F.greatest(*labelled)
-        return entries.withColumns({f"{name}_score": _four_places(value) for name, value in aspects.items()}).select(
-            *("entity", "period", "entry_ts", "subject_l1", "subject_l2", "subject_l3", "account_alias"),
+        return entries.select(
+            *shown,
             F.col("party").alias("counterparty"),
-            *("amount", "amount_converted", *scores.values()),
+            *amounts,
+            *scores.values(),
             _four_places(sum(scores.values())).alias("score"),
             F.when(top["score"] > 0, top["aspect"]).alias("main_reason"),
         )
 
+    def _profiles(self) -> DataFrame:
+        """One row per `lane` of each subject, with the subject's norms and the counts of that lane's `parties`."""
+        lanes = self._lanes.read()
+        parties = lookup(self._parties.read(), lanes, _SUBJECT, spread_by=["party"])
+        parties = parties.groupBy(*_SUBJECT, _lane("party").alias("lane")).agg(
+            F.map_from_entries(F.collect_list(F.struct("party", "party_entries"))).alias("parties")
+        )
+        every_lane = F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1))
+        subjects = lookup(self._subjects.read(), lanes, _SUBJECT, spread_by=()).withColumn("lane", every_lane)
+        return subjects.drop("lanes").join(parties, [*_SUBJECT, "lane"], "left")
+
 
-def _with_traits(ledger: DataFrame) -> DataFrame:
-    """Add what entries are compared by: `owner`, `subject`, `timing`, `party` and the log `size`."""
+def _traits() -> dict[str, Column]:
+    """What entries are compared by: `owner`, `subject`, `timing`, `party` and the log `size`."""
     moment, month = F.col("entry_ts"), F.trunc(entry_day(), "month")
     direction = F.when(F.col("amount") < 0, "out").when(F.col("amount") > 0, "in").otherwise("zero")
     time_of_day = (
@@ -112,25 +144,45 @@ def _with_traits(ledger: DataFrame) -> DataFrame:
         .when(month > F.col("period"), "booked early")
         .otherwise(F.concat_ws(" ", F.when(F.weekday(entry_day()) >= 5, "weekend"), time_of_day))
     )
-    return ledger.withColumns(
-        {
-            "owner": F.upper("entity"),
-            "subject": F.concat_ws("/", "subject_l1", "subject_l2", "subject_l3", direction),
-            "timing": timing,
-            "party": F.coalesce(*(F.when(F.col(name) != "", F.col(name)) for name in ("other_card", "counterparty"))),
-            "size": F.log1p(F.abs("amount").cast("double")),
-        }
+    return {
+        "owner": F.upper("entity"),
+        "subject": F.concat_ws("/", "subject_l1", "subject_l2", "subject_l3", direction),
+        "timing": timing,
+        "party": F.coalesce(*(F.when(F.col(name) != "", F.col(name)) for name in ("other_card", "counterparty"))),
+        "size": F.log1p(F.abs("amount").cast("double")),
+    }
+
+
+def _count_traits(ledger: DataFrame) -> DataFrame:
+    """Each subject's `entries` by `timing`, with the sums of their sizes, and in further rows by recurring `party`."""
+    party, is_timed, blank = F.col("party"), F.col("timing").isNotNull(), F.lit(None)
+    by_timing, by_party = ("timing", blank, "size", party.isNotNull()), (blank, party, blank, blank)
+    both = F.stack(F.lit(2), *by_timing, *by_party).alias("timing", "party", "size", "has_party")
+    traits = ledger.withColumns(_traits()).select(*_SUBJECT, both).where(is_timed | party.isNotNull())
+    counts = traits.groupBy(*_SUBJECT, "timing", "party").agg(
+        F.count("*").alias("entries"),
+        F.count_if("has_party").alias("with_party"),
+        F.count("size").alias("sized"),
+        F.sum("size").alias("size_sum"),
+        F.sum(F.pow("size", 2)).alias("size_squares"),
     )
+    # Most cards appear once, and one that isn't listed is scored just the same.
+    return counts.where(is_timed | (F.col("entries") > 1))
 
 
-def _subject_norms(parties: DataFrame) -> DataFrame:
+def _subject_norms(counts: DataFrame) -> DataFrame:
     sized, size_sum = F.sum("sized"), F.sum("size_sum")
     mean = F.try_divide(size_sum, sized)
-    return parties.groupBy("owner", "subject").agg(
-        F.sum("entries").alias("subject_entries"),
+    entries, is_listed = F.col("entries"), F.col("party").isNotNull()
+    subject_entries = F.sum(F.when(~is_listed, entries))
+    # Every entry shares its party with itself, and those of a listed party also with its other entries.
+    with_party, others = F.sum("with_party"), F.sum(F.when(is_listed, F.pow(entries, 2) - entries).otherwise(0))
+    return counts.groupBy(*_SUBJECT).agg(
+        subject_entries.alias("subject_entries"),
         mean.alias("size_mean"),
         ((F.sum("size_squares") - size_sum * mean + _PRIOR_ENTRIES) / (sized + _PRIOR_ENTRIES)).alias("size_variance"),
-        _typical(F.when(F.col("party").isNotNull(), F.col("entries"))).alias("typical_party"),
+        F.try_divide(with_party + others, with_party).alias("typical_party"),
+        F.ceil(F.greatest(subject_entries / _ENTRIES_PER_LANE, F.count("party") / _PARTIES_PER_LANE)).alias("lanes"),
     )
 
 
@@ -144,6 +196,14 @@ def _entity_norms(subjects: DataFrame, timings: DataFrame) -> DataFrame:
     return by_subject.join(by_timing, "owner")
 
 
+def _lane(*spread_by: str) -> Column:
+    return F.pmod(F.xxhash64(*spread_by), F.coalesce("lanes", F.lit(1)))
+
+
+def _with_scores(entries: DataFrame, **aspects: Column) -> DataFrame:
+    return entries.withColumns({f"{name}_score": _four_places(value) for name, value in aspects.items()})
+
+
 def _typical(entries: Column) -> Column:
     """Aggregate: the count of a group's values, averaged over its entries rather than over its values."""
     return F.sum(F.pow(entries, 2)) / F.sum(entries)

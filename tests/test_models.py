@@ -1,5 +1,6 @@
 """Estimates against exact answers, and learned models against data that they haven't seen."""
 
+import re
 from bisect import bisect_left, bisect_right
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -20,7 +21,7 @@ from tallyhouse.models.subjects import SubjectModel
 from tallyhouse.operators.facts import prepare_stored
 from tallyhouse.schemas import LEDGER, REPORT
 from tallyhouse.sources.storage import Location, claim_folder
-from tests.support.compare import connect, rows_of, values_of
+from tests.support.compare import connect, plan_of, rows_of, values_of
 from tests.support.tables import fact_rows, ringgit_rates, write_books
 
 BOOKING = {"entity": "a", "period": "2022-03-01", "tier": "open"}
@@ -234,6 +235,26 @@ def test_saved_norms_score_entries_that_they_have_never_seen(spark, tmp_path):
     assert rows_of(scores, "entity", "score", "main_reason") == expected
 
 
+def test_entries_are_shuffled_once_and_without_norms_when_subjects_and_parties_are_many(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    entries = [{**BOOKING, "subject_l1": f"subject {n}", "other_card": f"card {n}", "amount": n} for n in range(10_000)]
+    scores = queries.unusual_entry_scores(spark, write_books(tmp_path, ledger_entries=entries * 2))
+    steps = re.findall(r"\) (Exchange|Sort)\nInput \[\d+\]: (.*account_alias.*)", plan_of(scores))
+    assert [step for step, _ in steps] == ["Exchange"]
+    assert not re.search("timing|typical|size", steps[0][1])
+
+
+def test_every_party_of_a_busy_subject_is_scored_by_its_own_count(spark, tmp_path):
+    counts = {f"card {number}": 1 + number % 5 for number in range(1000)}
+    cards = [card for card, count in counts.items() for _ in range(count)] + [None] * 50
+    entries = [{**BOOKING, "other_card": card, "amount": 1 + at} for at, card in enumerate(cards)]
+    scores = queries.unusual_entry_scores(spark, write_books(tmp_path, ledger_entries=entries))
+
+    typical = sum(count**2 for count in counts.values()) / sum(counts.values())
+    expected = [(card, round(max(np.log(typical / counts[card]), 0), 4), 0) for card in sorted(filter(None, cards))]
+    assert rows_of(scores, "counterparty", "counterparty_score", "subject_score") == [(None, 0, 0)] * 50 + expected
+
+
 def test_every_entry_gets_one_finite_score(spark, data_dir):
     scores = queries.unusual_entry_scores(spark, data_dir)
     shown = ("entity", "period", "entry_ts", "amount")
