@@ -17,11 +17,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.common.frames import attach
-from tallyhouse.llm.dedup.components import Forest
+from tallyhouse.llm.dedup.components import Forest, components
 from tallyhouse.sources.scratch import Scratch
 
 BITS = 64
@@ -94,9 +94,10 @@ class Ring:
 def spanning_links(fingerprints: DataFrame, ring: Ring, scratch: Scratch, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Links (src, dst) that connect exactly what all close pairs of the distinct `fingerprint` values would.
 
-    A bucket of more than `bucket_rows` is dealt into blocks, and each two blocks are compared in a
-    cell of their own, so no pair is lost and no task gets a whole crowd. Each cell gives at most one
-    link per member, never all its pairs.
+    A bucket of more than `bucket_rows` is a crowd, and no task gets a whole one. It is dealt into blocks
+    that are first compared each on its own, which already connects nearly all of a mass of near copies.
+    Only the members left outside the crowd's largest group then meet the other blocks, so no link
+    between two groups is lost. Each cell gives at most one link per member, never all its pairs.
     """
     count = fingerprints.count()
     masks = ring.keys_for(count)
@@ -108,17 +109,53 @@ def spanning_links(fingerprints: DataFrame, ring: Ring, scratch: Scratch, bucket
     keyed = fingerprints.select(value, F.inline(F.array(*keys)))
     sizes = keyed.groupBy("bucket").agg(F.ceil(F.count("*") / bucket_rows).alias("blocks"))
     crowded = scratch.save(sizes.where(F.col("blocks") > 1))
+    if crowded.isEmpty():
+        return _compare(_in_cells(keyed), count * len(masks), ring)
 
-    blocks = F.coalesce("blocks", F.lit(1))
-    own = F.pmod(F.xxhash64(value), blocks)
-    # Two members of one block meet in every cell of that block, so no block needs a cell to itself.
-    steps = F.explode(F.sequence(F.lit(1), F.greatest(blocks - 1, F.lit(1))))
-    other = F.pmod(own + F.col("step"), blocks)
-    cells = attach(keyed, crowded, F.col("bucket"), spread_by=value).withColumn("step", steps)
-    cell = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
-    cells = cells.select(value, "start", cell.alias("cell"))
+    ordinary = attach(keyed, crowded.select("bucket"), F.col("bucket"), "anti", spread_by=value)
+    crowds = scratch.save(attach(keyed, crowded, F.col("bucket"), "inner", spread_by=value))
+    cells = _in_cells(ordinary).union(_in_cells(crowds, _block(F.col("blocks"))))
+    roots = components(_compare(cells, count * len(masks), ring), scratch)
 
-    chains, calls = ring.chain_masks(), max(1, math.ceil(count * len(masks) / _ROWS_PER_CALL))
+    members = attach(crowds.drop("blocks"), roots, value).withColumn("root", F.coalesce("root", value))
+    unsettled = _cells_with_strays(scratch.save(members), bucket_rows, scratch)
+    return roots.toDF("src", "dst").union(_compare(unsettled, unsettled.count(), ring))
+
+
+def _cells_with_strays(members: DataFrame, bucket_rows: int, scratch: Scratch) -> DataFrame:
+    """Cells in which any two members of a crowd meet, unless both belong to its largest group, the core.
+
+    The others are strays, and fill a crowd's first blocks. Each block of strays shares a cell with every
+    other block. Its own members meet there too, so it needs no cell to itself.
+    """
+    groups = members.groupBy("bucket", "root").agg(F.count("*").alias("rows"))
+    layouts = groups.groupBy("bucket").agg(
+        F.max(F.struct("rows", "root"))["root"].alias("core"),
+        F.ceil(F.max("rows") / bucket_rows).alias("core_blocks"),
+        F.ceil((F.sum("rows") - F.max("rows")) / bucket_rows).alias("stray_blocks"),
+    )
+    stray_blocks, core_blocks = F.col("stray_blocks"), F.col("core_blocks")
+    layouts = scratch.save(layouts.where(stray_blocks > 0))
+    placed = attach(members, layouts, F.col("bucket"), "inner", spread_by=F.col("fingerprint"))
+
+    is_stray = F.col("root") != F.col("core")
+    own = F.when(is_stray, _block(stray_blocks)).otherwise(stray_blocks + _block(core_blocks))
+    met, other = stray_blocks + F.when(is_stray, core_blocks).otherwise(0), F.col("other")
+    meetings = placed.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1))).where(other != own)
+    return _in_cells(meetings, F.least(own, other), F.greatest(own, other))
+
+
+def _block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("fingerprint"), blocks)
+
+
+def _in_cells(keyed: DataFrame, *blocks: Column) -> DataFrame:
+    return keyed.select("fingerprint", "start", F.xxhash64("bucket", *blocks).alias("cell"))
+
+
+def _compare(cells: DataFrame, count: int, ring: Ring) -> DataFrame:
+    """The links within each cell, for cells of `count` rows in all."""
+    chains, calls = ring.chain_masks(), max(1, math.ceil(count / _ROWS_PER_CALL))
 
     def link(rows: pa.Table) -> pa.Table:
         return _link_cells(rows, chains, ring.max_distance)

@@ -10,6 +10,7 @@ import pytest
 import xxhash
 
 from tallyhouse.llm import queries
+from tallyhouse.llm.dedup import pigeonring
 from tallyhouse.llm.dedup.components import components
 from tallyhouse.llm.dedup.pigeonring import Ring, spanning_links
 from tallyhouse.llm.dedup.simhash import drop_near_duplicates, near_duplicate_groups
@@ -52,6 +53,19 @@ def odd_rows():
     return [*enumerate(ODD_TEXTS), (5, ODD_TEXTS[5]), (5, "other"), (50, prose(5, 40_000)), *near, *copies, *nameless]
 
 
+@pytest.fixture
+def compared(spark, monkeypatch):
+    """Counts the rows that tasks are given to compare."""
+    counter, link_cells = spark.sparkContext.accumulator(0), pigeonring._link_cells
+
+    def counting(rows, *arguments):
+        counter.add(len(rows))
+        return link_cells(rows, *arguments)
+
+    monkeypatch.setattr(pigeonring, "_link_cells", counting)
+    return counter
+
+
 @pytest.mark.parametrize("distance, length", [(0, 1), (1, 2), (3, 2), (4, 1), (4, 2), (4, 3)])
 def test_every_close_pair_shares_a_key_from_which_all_chains_keep_their_budgets(distance, length):
     ring = Ring(distance)
@@ -87,6 +101,27 @@ def test_crowded_buckets_and_long_chains_lose_no_link(spark, as_if_large):
     assert len({root for _, root in roots}) == len({group for group in expected.values() if len(group) > 1})
 
 
+def test_a_mass_of_near_copies_is_not_compared_block_by_block(spark, compared):
+    centre = random.Random(2).getrandbits(63)
+    near, stray = {centre ^ flips for flips in range(2000)}, centre ^ 0b11111 << 58
+    with Scratch(spark) as scratch:
+        prints = spark.createDataFrame(zip([*near, stray]), "fingerprint long")
+        roots = dict(components(spanning_links(prints, Ring(4), scratch, bucket_rows=50), scratch).collect())
+    assert set(roots) == near and len(set(roots.values())) == 1
+    assert 0 < compared.value <= 2 * len(near) * len(Ring(4).keys_for(len(near)))
+
+
+def test_links_that_only_cross_the_blocks_of_crowds_are_found(spark):
+    chance = random.Random(3)
+    values = {sum(chance.getrandbits(1) << bit for bit in range(0, 63, 3)) for _ in range(250)}
+    expected = groups_of(values, [(a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= 4])
+
+    with Scratch(spark) as scratch:
+        prints = spark.createDataFrame(zip(values), "fingerprint long")
+        links = spanning_links(prints, Ring(4), scratch, bucket_rows=1).collect()
+    assert groups_of(values, links) == expected
+
+
 def test_odd_long_and_repeated_rows_are_grouped(spark, as_if_large):
     docs = with_clashing_columns(spark.createDataFrame(odd_rows(), "doc_id long, text string"))
     found = [(doc_id, value % 2**64, first) for doc_id, value, first in near_duplicate_groups(docs).collect()]
