@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 import xxhash
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.dedup import pigeonring
+from tallyhouse.llm.dedup import pigeonring, simhash
 from tallyhouse.llm.dedup.components import components
 from tallyhouse.llm.dedup.pigeonring import Ring, spanning_links
 from tallyhouse.llm.dedup.simhash import drop_near_duplicates, near_duplicate_groups
@@ -138,6 +139,19 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert sorted((row[:2] for row in kept.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_dropping_a_mass_of_near_copies_takes_few_rows_for_each(spark, compared, monkeypatch):
+    monkeypatch.setattr(simhash, "spanning_links", partial(spanning_links, bucket_rows=10))
+    base = prose(1, 1200)
+    rows = [(at, f"{base} {prose(at + 2, 20)}") for at in range(1500)]
+    expected = plain_groups(rows)
+
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+
+    assert rows_of(kept, "doc_id") == sorted({(first,) for _, _, first in expected})
+    distinct = len({value for _, value, _ in expected})
+    assert 0 < compared.value <= 3 * distinct * len(Ring(4).keys_for(distinct))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
     assert drop_near_duplicates(documents(spark, [])).collect() == []
