month_rollover_restart: import large months in pieces

Symptom: Importing the stored books spills to disk while it sorts rows into their tier and month folders.
Evidence: Rows were rebalanced by month alone, and Spark can't split what one reading task sends under one key. On 0.10 GB one task sorted 437,619 ledger rows in 235 MB.
Fix: Rebalance by month and a hash of entity and day, in a number of pieces that follows the table's size, so that adaptive execution can size the writing tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2838 -> 2500 s, shuffle 4.37 -> 4.25 GB, spill 0.58 -> 0.00 GB, read 2.42 -> 2.47 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 805 -> 268 MB; at 6 GB of input CPU 11601 -> 10175 s, shuffle 24.16 -> 23.74 GB, spill 7.32 -> 0.00 GB, read 14.33 -> 14.50 GB, longest task 85 -> 83 s, peak JVM execution memory of a task 805 -> 504 MB; with hot keys, at 1 GB of input CPU 2793 -> 2384 s, shuffle 4.49 -> 4.34 GB, spill 0.57 -> 0.00 GB, read 2.45 -> 2.49 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 805 -> 268 MB.

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import Schema, ddl
@@ -21,9 +21,16 @@ _ROWS, _REPLACES = "rows", "replaces"
 _READY, _CLEARED, _APPLIED = "_READY", "_CLEARED", "_APPLIED"
 
 
-def by_month(rows: DataFrame) -> DataFrame:
-    """Gather each month in as few tasks as its size allows, so that not every task writes a file into every month."""
-    return rows.hint("rebalance", "period")
+def by_month(rows: DataFrame, piece: Column | None = None) -> DataFrame:
+    """Gather each month in as few tasks as its size allows, so that not every task writes a file into every month.
+
+    Args:
+        piece: The part of its month that a row belongs to. Without it, all the rows that one task has read
+            of a month go to one writing task, however many they are.
+    """
+    if piece is None:
+        return rows.hint("rebalance", "period")
+    return rows.withColumn("_piece", piece).hint("rebalance", "period", "_piece").drop("_piece")
 
 
 class Table:
