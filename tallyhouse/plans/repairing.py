@@ -66,16 +66,26 @@ class LoadRepair:
     def _repair(self, fact: Fact, rows: DataFrame, scratch: Scratch) -> None:
         alike = rows.groupBy("tier", F.upper("entity").alias("owner"), "period", *fact.fields)
         distinct = scratch.save(alike.agg(F.min("entity").alias("entity"), F.count("*").alias("copies")).drop("owner"))
+        repeats = scratch.save(_repeats(fact, distinct))
         # A batch of n rows has fewer than the square root of 2n different numbers of copies.
         divisor = F.aggregate(F.collect_set("copies"), F.lit(0).cast("bigint"), _greatest_common_divisor)
         loads = F.when(F.count("*") > 1, divisor).otherwise(1)
-        self._loads[fact].overwrite(distinct.groupBy(*_batch_key()).agg(loads.alias("loads")))
+        self._loads[fact].overwrite(repeats.groupBy(*_batch_key()).agg(loads.alias("loads")))
 
-        counted = lookup(distinct, self._loads[fact].read(), dict(zip(_BATCH, _batch_key())))
-        kept = F.expr("copies div loads")
-        self.quarantined[fact].overwrite(repeat_rows(counted.withColumn("times", F.col("copies") - kept), "times"))
-        several = repeat_rows(counted.where(kept > 1).withColumn("times", kept), "times")
-        self.repaired[fact].overwrite(stack([counted.where(kept == 1), several]))
+        # Every distinct row of a batch keeps its first copy, so only the further ones depend on the loads.
+        counted = lookup(repeats.where(F.col("copies") > 1), self._loads[fact].read(), dict(zip(_BATCH, _batch_key())))
+        further = scratch.save(repeat_rows(counted.withColumn("times", F.col("copies") - 1), "times"))
+        is_kept = F.col("copy_no") < F.expr("copies div loads")
+        self.quarantined[fact].overwrite(further.where(~is_kept))
+        self.repaired[fact].overwrite(stack([distinct.dropna(subset=list(_BATCH)), further.where(is_kept)]))
+
+
+def _repeats(fact: Fact, distinct: DataFrame) -> DataFrame:
+    """The distinct rows that have several copies, and a blank row for all those that an entity's month holds once.
+
+    A row held once makes its batch's divisor 1, whatever it says and however many such rows there are.
+    """
+    return distinct.withColumns({name: F.when(F.col("copies") > 1, F.col(name)) for name in fact.fields}).distinct()
 
 
 def _batch_key() -> list[Column]:

@@ -1,15 +1,20 @@
 """Archiving workbook saves and repairing doubled loads. The files' contents are made up for the tests."""
 
 import os
-from datetime import datetime
+from datetime import date, datetime
+
+from pyspark.sql import functions as F
 
 from tallyhouse.catalog import sql_definitions
 from tallyhouse.plans.archiving import WorkbookArchive
 from tallyhouse.plans.queries import repair_double_loads
+from tallyhouse.plans.repairing import LoadRepair
+from tallyhouse.schemas import LEDGER
 from tallyhouse.sources.folders import list_files, with_content
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.storage import Location, claim_folder
 from tests.support.compare import assert_matches_sql, connect, rows_of, values_of
-from tests.support.tables import write_books
+from tests.support.tables import fact_rows, write_books
 
 
 def save(share, name, content, day):
@@ -64,3 +69,41 @@ def test_only_batches_whose_copies_share_a_divisor_are_thinned(spark, tmp_path):
         assert_matches_sql(result, connect(data_dir), sql_definitions()["repair_double_loads"])
     assert dict(rows_of(result, "entity", "loads")) == {"TWICE": 2, "GENUINE": 1, "LONE": 1, "THRICE": 3, "COPRIME": 1}
     assert values_of(repair_double_loads(spark, repaired), "removed_rows") == [0] * 5
+
+
+def test_a_repair_reads_rows_held_once_only_twice_more(spark, tmp_path, monkeypatch):
+    rows_read, save_rows = spark.sparkContext.accumulator(0), Scratch.save
+
+    @F.udf("boolean")
+    def counted():
+        rows_read.add(1)
+        return True
+
+    monkeypatch.setattr(Scratch, "save", lambda *arguments: save_rows(*arguments).where(counted.asNondeterministic()()))
+    entries = [{"amount": amount} for amount in [*range(1000), 1, 2]]
+    repair = LoadRepair(Location(spark, str(tmp_path)))
+    repair.repair({LEDGER: fact_rows(spark, LEDGER, entries)})
+
+    assert repair.repaired[LEDGER].read().count() == len(entries)
+    assert len(entries) < rows_read.value < 2.1 * len(entries)
+
+
+def test_a_repair_matches_nulls_and_spellings_and_leaves_out_rows_without_a_batch(spark, tmp_path, as_if_large):
+    doubled = [{"entity": "twice"}, {"entity": "Twice"}, *[{"entity": "twice", "memo": ""}] * 4]
+    genuine = [{"entity": "once"}, {"entity": "ONCE", "memo": "x"}, *[{"entity": "once", "memo": "y"}] * 2]
+    blank = [{"entity": "blank"}, {"entity": "blank"}, {"entity": "blank", "memo": "x"}]
+    unplaced = [{"entity": None}, {"tier": None}, {"period": None}, {"period": None}]
+    repair = LoadRepair(Location(spark, str(tmp_path)))
+    repair.repair({LEDGER: fact_rows(spark, LEDGER, doubled + genuine + blank + unplaced)})
+
+    assert rows_of(repair.repaired[LEDGER].read(), "entity", "memo") == [
+        *[("ONCE", "x"), ("Twice", None), ("blank", None), ("blank", None), ("blank", "x")],
+        *[("once", None), ("once", "y"), ("once", "y"), ("twice", ""), ("twice", "")],
+    ]
+    assert rows_of(repair.quarantined[LEDGER].read(), "entity", "memo") == [("Twice", None), *[("twice", "")] * 2]
+    march = date(2022, 3, 1)
+    assert rows_of(repair.summary().where("kept_rows = 0"), "tier", "entity", "period", "loads") == [
+        (None, "A", march, 1),
+        ("open", None, march, 1),
+        ("open", "A", None, 1),
+    ]
